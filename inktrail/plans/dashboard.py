@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inktrail.functions.timestamps import month_label
-from inktrail.plans.ingest import read_snapshots
+from inktrail.plans.common import read_snapshots
 from inktrail.reports import running_totals, views
 from inktrail.reports.extracts import MANIFEST, refresh_extract
 from inktrail.schemas import ENVELOPE_FEED, ENVELOPES

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from inktrail.functions.timestamps import time_literal
 from inktrail.operators import documents
 from inktrail.operators.merge import upsert
+from inktrail.plans.common import read_snapshots, read_verdicts
 from inktrail.plans.dates import RUN_AT
 from inktrail.schemas import (
     ENVELOPE_FEED,
@@ -25,17 +26,6 @@ from inktrail.sync.checkpoint import request_bound, resume_point, with_checkpoin
 from inktrail.sync.runs import ENVELOPE_KEY, RECIPIENT_KEY, report_failed_listings
 
 
-def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed rows that pass the envelope stage, typed."""
-    return documents.accepted_envelopes(read_table(spark, data_dir, ENVELOPE_FEED))
-
-
-def read_verdicts(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    """The verdict on every feed row, with the columns in `keep`."""
-    deliveries = read_table(spark, data_dir, ENVELOPE_FEED)
-    return documents.judge_documents(deliveries, read_table(spark, data_dir, RECIPIENT_DOCS), *keep)
-
-
 def paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per document on the pages of complete listings. Failed listings are reported."""
     responses = read_table(spark, data_dir, LISTING_PAGES)

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from inktrail.plans.common import committed_envelopes, seeded_store
 from inktrail.plans.dates import RUN_AT
-from inktrail.plans.syncs import committed_envelopes, seeded_store
 from inktrail.reports.running_totals import current_kpis
 from inktrail.schemas import ENVELOPE_FEED, ENVELOPES, LISTING_PAGES, RECIPIENT_DOCS, RECIPIENTS
 from inktrail.sources.store import Snapshot

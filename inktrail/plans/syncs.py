@@ -5,12 +5,17 @@ from contextlib import suppress
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inktrail.functions.timestamps import time_literal
+from inktrail.plans.common import (
+    committed_envelopes,
+    read_verdicts,
+    seeded_store,
+    with_recipient_counts,
+)
 from inktrail.plans.dates import RUN_AT
-from inktrail.plans.ingest import read_verdicts
 from inktrail.reports.views import query_views
 from inktrail.schemas import (
     ENVELOPE_FEED,
@@ -24,7 +29,7 @@ from inktrail.schemas import (
 from inktrail.session import new_folder
 from inktrail.sources.database import Database, embedded_database
 from inktrail.sources.store import Snapshot, Store
-from inktrail.sources.tables import read_table, table_path, write_table
+from inktrail.sources.tables import read_table, write_table
 from inktrail.sync.checkpoint import LOOKBACK_DAYS, read_checkpoint
 from inktrail.sync.effects import compare_written, rebuild_run_log
 from inktrail.sync.runs import RunSummary, move_checkpoint, sync_feed, sync_pages
@@ -44,31 +49,6 @@ LEFT JOIN people ON people.year_month <=> months.year_month
 """
 
 
-def seeded_store(spark: SparkSession, data_dir: str) -> Store:
-    """A new store that starts from the stored tables in `data_dir`, without copying them."""
-    store = Store(spark, new_folder(spark, "store"))
-    seed = store.begin()
-    for table in SYNCED_TABLES:
-        seed.adopt(table, table_path(data_dir, table))
-    seed.commit()
-    return store
-
-
-def with_recipient_counts(envelopes: DataFrame, recipients: DataFrame, **more: Column) -> DataFrame:
-    """Envelopes without their raw JSON, with `recipient_count` and `more` such counts."""
-    counts = {"recipient_count": F.count("*"), **more}
-    people = recipients.groupBy("envelope_id").agg(
-        *(count.alias(name) for name, count in counts.items())
-    )
-    shown = envelopes.drop("raw_json")
-    joined = shown.join(people, "envelope_id", "left")
-    return joined.fillna(0, list(counts)).select(*shown.columns, *counts)
-
-
-def committed_envelopes(state: Snapshot, **more: Column) -> DataFrame:
-    return with_recipient_counts(state.read(ENVELOPES), state.read(RECIPIENTS), **more)
-
-
 def _sync_from(data_dir: str, store: Store, now: datetime, **options) -> Snapshot:
     feed = read_table(store.spark, data_dir, ENVELOPE_FEED)
     sync_feed(store, feed, read_table(store.spark, data_dir, RECIPIENT_DOCS), now, **options)
