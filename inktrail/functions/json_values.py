@@ -26,7 +26,12 @@ class Json:
 
     def string(self) -> Column:
         """A string's content; null for any other value."""
-        return F.when(self.literal().startswith('"'), self.text())
+        return self.cast("binary").cast("string")
+
+    def number(self) -> Column:
+        """A number, or an integer written as text, as a double; null for any other value."""
+        is_numeric = F.when(self.is_string(), self.string().rlike(r"\A *[+-]?\d+ *\z"))
+        return F.when(is_numeric.otherwise(self.is_number()), self.text().try_cast("double"))
 
     def literal(self) -> Column:
         """The value as JSON, so that strings keep their quotes; null only if absent."""
@@ -35,6 +40,18 @@ class Json:
     def is_present(self) -> Column:
         return F.isnotnull(self.cast("variant"))
 
+    def is_string(self) -> Column:
+        """Of all JSON values only a string casts to binary, which makes a cheap test."""
+        return F.isnotnull(self.cast("binary"))
+
+    def is_number(self) -> Column:
+        return self.literal().rlike(r"^-?\d")
+
+    def is_blank(self) -> Column:
+        """Whether the value is absent, null, false, zero or empty."""
+        blanks = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
+        return F.coalesce(self.literal().isin(*blanks), F.lit(True))
+
     def is_object(self) -> Column:
         return F.isnotnull(self.cast("struct<>"))
 

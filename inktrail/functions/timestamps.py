@@ -14,6 +14,9 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# The form that the service normally writes. Spark casts it as it stands, several times faster.
+_USUAL_FORM = r"\A[1-9]\d{3}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?Z\z"
+
 # ISO 8601 in extended or compact form. The last branch takes all other text and captures nothing.
 _ISO_8601 = (
     r"(?s)\A(?:(?!0000)(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)"
@@ -35,13 +38,13 @@ def parse_time(text: Column) -> Column:
 
     An offset is dropped rather than applied, and the fraction is cut to microseconds.
     """
-    parts = F.regexp_replace(text, _ISO_8601, _SQL_FORM)
-    written = F.btrim(parts, F.lit(" :."))
-    return F.replace(written, F.lit(":."), F.lit(":00.")).try_cast("timestamp_ntz")
+    parts = F.btrim(F.regexp_replace(text, _ISO_8601, _SQL_FORM), F.lit(" :."))
+    rewritten = F.replace(parts, F.lit(":."), F.lit(":00."))
+    return F.when(text.rlike(_USUAL_FORM), text).otherwise(rewritten).try_cast("timestamp_ntz")
 
 
 def _iso_clock(time: Column) -> Column:
-    return F.translate(F.substring(time.cast("string"), 1, 19), " ", "T")
+    return F.overlay(F.substring(time.cast("string"), 1, 19), F.lit("T"), 11)
 
 
 def iso_seconds(time: Column) -> Column:

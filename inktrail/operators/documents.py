@@ -19,9 +19,9 @@ from inktrail.functions.timestamps import (
     parse_time,
     time_literal,
 )
-from inktrail.operators.joins import join_salted
 from inktrail.schemas import ENVELOPES, RECIPIENTS
 from inktrail.session import materialize
+from inktrail.sources.tables import spread
 
 # Stored columns, and the keys of the service's documents that fill them.
 ENVELOPE_TEXTS = {
@@ -57,12 +57,6 @@ ROUTING_ORDER = "routingOrder"
 # The arrays of a recipients document that are stored, in the order in which they are applied.
 RECIPIENT_KINDS = ("signers", "carbonCopies", "certifiedDeliveries", "agents")
 
-# Patterns over JSON literals. The service writes "no value" in any of the blank forms.
-_BLANK = r'^(null|false|-?0(\.0)?|""|\[\]|\{\})$'
-_TEXT_OR_BLANK = f'^"|{_BLANK}'
-_TEXT_OR_NUMBER = r'^["\d-]'
-_NUMBER_OR_INTEGER_TEXT = r'^-?\d|^" *[+-]?\d+ *"$'
-
 
 def _first_fault(checks: dict[str, Column]) -> Column:
     """The description of the first check that is true, or null."""
@@ -70,22 +64,12 @@ def _first_fault(checks: dict[str, Column]) -> Column:
 
 
 def _is_mistyped_time(value: Json) -> Column:
-    return ~value.literal().rlike(_TEXT_OR_BLANK)
-
-
-def _whole_number(text: Column) -> Column:
-    return text.try_cast("double").try_cast("int")
-
-
-def _is_bad_order(value: Json) -> Column:
-    literal = value.literal()
-    overflows = F.isnotnull(value.root) & F.isnull(_whole_number(value.text()))
-    return ~literal.rlike(_NUMBER_OR_INTEGER_TEXT) | overflows
+    return ~value.is_string() & ~value.is_blank()
 
 
 def _envelope_columns(document: Json) -> dict[str, Column]:
     identifier, sender = document["envelopeId"], document["sender"]
-    envelope_id = F.when(identifier.literal().rlike(_TEXT_OR_NUMBER), identifier.text())
+    envelope_id = F.when(identifier.is_string() | identifier.is_number(), identifier.text())
     checks = {
         "the payload is not a JSON object": ~document.is_object(),
         "envelopeId is neither text nor a number": F.isnull(envelope_id),
@@ -96,7 +80,7 @@ def _envelope_columns(document: Json) -> dict[str, Column]:
     return {
         "envelope_id": envelope_id,
         **{name: document[key].text() for name, key in ENVELOPE_TEXTS.items()},
-        **{name: parse_time(document[key].text()) for name, key in ENVELOPE_TIMES.items()},
+        **{name: parse_time(document[key].string()) for name, key in ENVELOPE_TIMES.items()},
         "envelope_fault": _first_fault(checks),
     }
 
@@ -112,7 +96,9 @@ def _recipient_fault(element: Column) -> Column:
     checks = {"a recipient is not an object": F.isnull(element)}
     for key in RECIPIENT_TIMES.values():
         checks[f"a recipient's {key} is not text"] = _is_mistyped_time(Json(element[key]))
-    checks["a routingOrder is not an integer"] = _is_bad_order(Json(element[ROUTING_ORDER]))
+    order = element[ROUTING_ORDER]
+    unreadable = F.isnull(Json(order).number().try_cast("int"))
+    checks["a routingOrder is not an integer"] = F.isnotnull(order) & unreadable
     return _first_fault(checks)
 
 
@@ -132,7 +118,7 @@ def _recipients_columns(recipients: Json) -> dict[str, Column]:
 
 def _lacks_recipients(document: Json) -> Column:
     embedded = document["recipients"]
-    return ~embedded.has_members() & F.coalesce(embedded.literal().rlike(_BLANK), F.lit(True))
+    return ~embedded.has_members() & embedded.is_blank()
 
 
 def _with_parsed(deliveries: DataFrame, parsed: DataFrame, columns: dict[str, Column]) -> DataFrame:
@@ -160,24 +146,32 @@ def parse_documents(deliveries: DataFrame) -> DataFrame:
     return _with_parsed(deliveries, rows, columns)
 
 
+def _look_up(lacking: DataFrame, recipient_docs: DataFrame) -> DataFrame:
+    """The usable answers for the envelopes of `lacking`, each parsed once however often needed.
+
+    Checkpointing them also lets adaptive execution split the join of a looping envelope.
+    """
+    wanted = recipient_docs.join(lacking.select("envelope_id").distinct(), "envelope_id", "semi")
+    rows, recipients = parse_json(wanted, "recipients")
+    answers = rows.where(recipients.is_object()).withColumns(_recipients_columns(recipients))
+    return materialize(
+        answers.select("envelope_id", "recipients", "recipients_fault", F.lit(True).alias("found"))
+    )
+
+
 def resolve_recipients(parsed: DataFrame, recipient_docs: DataFrame) -> DataFrame:
     """Fill in the recipients that documents lack from `recipient_docs`, and give the verdict.
 
     Only the rows that need a lookup are joined, so `parsed` is read more than once and should
-    be cached or checkpointed. Adds `source` (embedded, lookup or unavailable), and the `stage`
+    be written or checkpointed. Adds `source` (embedded, lookup or unavailable), and the `stage`
     and `reason` of a failure, both null for a sound document.
     """
     lacking = parsed.where("needs_lookup").drop("recipients", "recipients_fault")
-    wanted = recipient_docs.join(lacking.select("envelope_id").distinct(), "envelope_id", "semi")
-    wanted, recipients = parse_json(wanted, "recipients")
-    answers = wanted.withColumns(_recipients_columns(recipients)).select(
-        "envelope_id", "recipients", "recipients_fault", recipients.is_object().alias("answered")
-    )
-    answered = F.col("answered")
-    looked_up = join_salted(lacking, answers, ["envelope_id"], "seq", "left").withColumns(
+    found = F.col("found")
+    looked_up = lacking.join(_look_up(lacking, recipient_docs), "envelope_id", "left").withColumns(
         {
-            "source": F.when(answered, "lookup").otherwise("unavailable"),
-            "recipients_fault": F.when(answered, F.col("recipients_fault")).otherwise(
+            "source": F.when(found, "lookup").otherwise("unavailable"),
+            "recipients_fault": F.when(found, F.col("recipients_fault")).otherwise(
                 "the recipients are not embedded and their lookup failed"
             ),
         }
@@ -198,7 +192,7 @@ def judge_documents(deliveries: DataFrame, recipient_docs: DataFrame, *keep: str
     computed and checkpointed.
     """
     needed = ["seq", "envelope_id", "envelope_fault", "needs_lookup", "recipients_fault", *keep]
-    parsed = materialize(parse_documents(deliveries).select(needed))
+    parsed = materialize(parse_documents(spread(deliveries, "seq")).select(needed))
     verdicts = resolve_recipients(parsed, recipient_docs)
     return verdicts.select("seq", "envelope_id", "source", "stage", "reason", *keep)
 
@@ -226,7 +220,7 @@ def recipient_rows(verdicts: DataFrame, *keep: str) -> DataFrame:
     typed = {
         **{name: element[key] for name, key in RECIPIENT_TEXTS.items()},
         **{name: parse_time(element[key]) for name, key in RECIPIENT_TIMES.items()},
-        "routing_order": F.coalesce(_whole_number(element[ROUTING_ORDER]), F.lit(0)),
+        "routing_order": F.coalesce(element[ROUTING_ORDER].cast("double").cast("int"), F.lit(0)),
     }
     return (
         elements.withColumns(typed)

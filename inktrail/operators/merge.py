@@ -9,16 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.operators.joins import join_null_safe
 from inktrail.operators.ordered import ordered_groups, row_number
 from inktrail.session import materialize
 
 
-def last_versions(changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each key. As an aggregate, it shrinks a hot key before the shuffle."""
+def last_versions(
+    changes: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """The last row of each key, with any further `aggregates` over all its rows.
+
+    Being an aggregate and not a window, it shrinks a hot key before the shuffle.
+    """
     values = F.struct(*(column for column in changes.columns if column not in keys))
-    winners = changes.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("last"))
-    return winners.select(*keys, "last.*")
+    last = F.max_by(values, F.struct(*order)).alias("_last")
+    return changes.groupBy(*keys).agg(last, *aggregates).select("*", "_last.*").drop("_last")
 
 
 def largest_id(table: DataFrame) -> Column:
@@ -26,6 +30,20 @@ def largest_id(table: DataFrame) -> Column:
     return table.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
 
 
+def _hide_nulls(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Mark text keys so that null is an ordinary value, the empty string.
+
+    An aggregate and a join on such keys share one shuffle, which a null-safe join would not.
+    """
+    return rows.withColumns({key: F.coalesce(F.concat(key, F.lit(".")), F.lit("")) for key in keys})
+
+
+def _restore_nulls(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumns(
+        {key: F.when(F.col(key) != "", F.left(key, F.length(key) - 1)) for key in keys}
+    )
+
+
 def rows_to_write(
     stored: DataFrame,
     changes: DataFrame,
@@ -37,27 +55,24 @@ def rows_to_write(
     """The rows that merging `changes` into `stored` inserts or replaces, each with its `id`.
 
     A stored key keeps its id. New keys count on from `last_id` in the order of their first
-    change, so merging a batch whole or in consecutive pieces gives the same ids. Ids are worked
-    out on keys alone, and `stored` needs to hold only the rows that may match.
+    change, so merging a batch whole or in consecutive pieces gives the same ids. Of `stored`
+    only keys and ids are read, and it needs to hold only the rows that may match.
 
     `stored_order` tells, as a struct like `order`, which change a stored row came from. Where
     it is not null, an earlier change leaves the row alone: batches may then come in any order.
     """
-    arrival = F.struct(*order)
-    touched = changes.groupBy(*keys).agg(
-        F.min(arrival).alias("first"), F.max(arrival).alias("last")
-    )
-    applied = F.lit(None) if stored_order is None else stored_order
-    matched = materialize(
-        join_null_safe(touched, stored.select(*keys, "id", applied.alias("applied")), keys, "left")
-        .where(F.isnull("applied") | (F.col("applied") <= F.col("last")))
-        .select(*keys, "id", "first")
-    )
-    inserts = ordered_groups(matched.where(F.isnull("id")), [], ["first"]).scan(place=row_number())
-    new_ids = inserts.rows.select(*keys, (last_id + F.col("place")).alias("id"))
-    ids = matched.where(F.isnotnull("id")).select(*keys, "id").unionByName(new_ids)
-    winners = last_versions(changes, keys, order)
-    return join_null_safe(winners, ids, keys).select("id", *changes.columns)
+    arrival, applied = F.struct(*order), F.col("_applied")
+    winners = last_versions(_hide_nulls(changes, keys), keys, order, F.min(arrival).alias("_first"))
+    known = stored.select(*keys, "id", F.lit(stored_order).alias("_applied"))
+    matched = winners.join(_hide_nulls(known, keys), list(keys), "left")
+    matched = matched.where(F.isnull(applied) | (applied <= arrival)).drop("_applied")
+    matched = materialize(_restore_nulls(matched, keys))
+
+    inserts = matched.where(F.isnull("id")).drop("id")
+    places = ordered_groups(inserts.select("_first"), [], ["_first"]).scan(place=row_number())
+    new_ids = places.rows.select("_first", (last_id + F.col("place")).alias("id"))
+    written = matched.where(F.isnotnull("id")).unionByName(inserts.join(new_ids, "_first"))
+    return written.select("id", *changes.columns)
 
 
 def upsert(
@@ -65,5 +80,5 @@ def upsert(
 ) -> DataFrame:
     """The whole merged table. Columns that only `changes` has are null in untouched rows."""
     written = rows_to_write(stored, changes, keys, order, largest_id(stored))
-    untouched = join_null_safe(stored, changes.select(*keys).distinct(), keys, "anti")
+    untouched = stored.join(written.select("id"), "id", "anti")
     return untouched.unionByName(written, allowMissingColumns=True)

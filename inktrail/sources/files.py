@@ -1,12 +1,16 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from inktrail.session import new_folder
+
 
 class Folder:
-    """A folder that need not exist yet. Nothing here removes or overwrites a file."""
+    """A folder that need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
@@ -44,3 +48,14 @@ class Folder:
             stream.close()
         if self.contains(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.uri()}/{name}")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder with a random name, made for one block of work and removed after it."""
+    own = Folder(spark, new_folder(spark, "scratch"))
+    own._files.mkdirs(own._path)
+    try:
+        yield own.uri()
+    finally:
+        own._files.delete(own._path, True)

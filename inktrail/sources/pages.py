@@ -14,19 +14,13 @@ from inktrail.session import materialize
 
 PAGE_SIZE = 100
 
-_WHOLE_NUMBER = r'^-?\d|^" *[+-]?\d+ *"$'
-
 
 def page_headers(responses: DataFrame) -> DataFrame:
     """Add `is_good`, the declared `total` and the number of `documents` to each response."""
     rows, body = parse_json(responses, "body")
     declared, documents = body["totalSetSize"], body["envelopes"]
-    number = declared.text().try_cast("double")
-    total = (
-        F.when(~declared.is_present(), 0)
-        .when(declared.literal().rlike(_WHOLE_NUMBER) & (number == F.rint(number)), number)
-        .try_cast("bigint")
-    )
+    number = F.when(declared.is_present(), declared.number()).otherwise(0)
+    total = F.when(number == F.rint(number), number).try_cast("bigint")
     count = F.coalesce(documents.length(), F.when(~documents.is_present(), 0))
     answered = F.col("http_status").eqNullSafe(200) & body.is_object()
     return rows.select(
@@ -64,7 +58,7 @@ def walk_listings(headers: DataFrame) -> DataFrame:
         .groupBy("listing_id")
         .agg(F.min(F.struct(offset, F.isnull(page).alias("failed"))).alias("stop"))
     )
-    return join_salted(slots, stops, ["listing_id"], "offset")
+    return materialize(join_salted(slots, stops, ["listing_id"], "offset"))
 
 
 def audit_listings(walk: DataFrame) -> DataFrame:
@@ -112,4 +106,5 @@ def unnest_pages(responses: DataFrame) -> DataFrame:
 def listed_documents(responses: DataFrame, walk: DataFrame) -> DataFrame:
     """The documents on the followed pages of every listing that did not fail."""
     followed = walk.where(~F.col("stop.failed") & (F.col("offset") <= F.col("stop.offset")))
-    return unnest_pages(responses.join(followed.select("page.page_no"), "page_no", "semi"))
+    pages = spread(responses, "page_no").join(followed.select("page.page_no"), "page_no", "semi")
+    return unnest_pages(pages)

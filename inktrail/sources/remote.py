@@ -77,7 +77,7 @@ class Service:
                     )
 
         schema = f"{key} {kind}, body string, error string, fetched_at timestamp_ntz"
-        return keys.repartition(self.connections, key).mapInPandas(request_all, schema)
+        return keys.repartition(self.connections).mapInPandas(request_all, schema)
 
 
 def _land_listing(run: Transaction, service: Service, from_date: str, status: str) -> DataFrame:

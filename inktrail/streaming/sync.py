@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from inktrail.operators.joins import key_filter
 from inktrail.schemas import LISTING_PAGES
-from inktrail.session import cached, materialize, run_together
+from inktrail.session import materialize, run_together
+from inktrail.sources.files import scratch_folder
 from inktrail.sources.pages import audit_listings, listed_documents, page_headers, walk_listings
 from inktrail.sources.store import Store, Transaction
 from inktrail.streaming.base import start_job
@@ -57,20 +57,23 @@ def stage_pages(
     that is merged already are repeats or lie past its end, and are ignored.
     """
     is_waiting = F.col("outcome") == "failed"
-    with cached(page_headers(responses)) as arrived:
-        in_batch = key_filter(arrived, "listing_id", arrived.count())
-        merged = run.read(LISTINGS, in_batch).where(~is_waiting)
-        held = run.read(HELD_PAGES, in_batch).join(arrived, "listing_id", "semi")
-        pages = arrived.unionByName(held)
-        walk = materialize(walk_listings(pages.join(merged, "listing_id", "anti")))
-        audit = materialize(audit_listings(walk))
+    with scratch_folder(run.store.spark) as scratch:
+        arrived = write_table(page_headers(responses), "pages", f"{scratch}/pages")
+        listings = arrived.select("listing_id").distinct()
+        pages = arrived.unionByName(run.read(HELD_PAGES))
+        merged = run.read_all_versions(LISTINGS).where(~is_waiting)
+        unsettled = materialize(listings.join(merged, "listing_id", "anti"))
+        walk = walk_listings(pages.join(unsettled, "listing_id", "semi"))
         documents = page_documents(listed_documents(pages, walk))
-        to_hold = arrived.join(audit.where(is_waiting), "listing_id", "semi")
+
+        def hold_back() -> None:
+            waiting = run.add(LISTINGS, audit_listings(walk)).where(is_waiting)
+            run.add(HELD_PAGES, arrived.join(waiting, "listing_id", "semi"))
+
         run_together(
             responses.sparkSession,
             lambda: stage_documents(run, documents, recipient_docs, now, PAGES, keep_later=True),
-            lambda: run.add(HELD_PAGES, to_hold),
-            lambda: run.add(LISTINGS, audit),
+            hold_back,
         )
 
 

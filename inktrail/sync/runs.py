@@ -23,11 +23,12 @@ from inktrail.operators.documents import (
 from inktrail.operators.joins import key_filter
 from inktrail.operators.merge import largest_id, rows_to_write
 from inktrail.schemas import ENVELOPES, RECIPIENTS, SYNC_STATE, Table
-from inktrail.session import cached, run_together
+from inktrail.session import run_together
 from inktrail.sources.feed import not_before
+from inktrail.sources.files import scratch_folder
 from inktrail.sources.pages import audit_listings, listed_documents, page_headers, walk_listings
 from inktrail.sources.store import Store, Transaction
-from inktrail.sources.tables import single_row
+from inktrail.sources.tables import single_row, spread, write_table
 from inktrail.sync.checkpoint import LOOKBACK_DAYS, resume_point, with_checkpoint
 
 log = logging.getLogger(__name__)
@@ -98,7 +99,7 @@ class RunSummary:
 
 def feed_documents(feed: DataFrame) -> DataFrame:
     """Feed rows in the form that `stage_documents` takes."""
-    return feed.select("seq", F.lit(0).alias("item"), "payload")
+    return spread(feed, "seq").select("seq", F.lit(0).alias("item"), "payload")
 
 
 def page_documents(listed: DataFrame) -> DataFrame:
@@ -124,18 +125,11 @@ def _stage_parsed(
         applied = F.when(F.col("origin") == guarded_origin, F.struct(*order))
         run.add(table, rows_to_write(stored, changes, keys, order, last_id, applied))
 
-    def quarantine() -> int:
-        with cached(reject_rows(verdicts, *position)) as rejects:
-            errors = rejects.count()
-            if errors:
-                run.add(QUARANTINE, rejects.hint("rebalance"))
-            return errors
-
     envelopes = envelope_rows(parsed, now, *position)
     recipients = recipient_rows(verdicts, *position)
     errors, *_ = run_together(
         parsed.sparkSession,
-        quarantine,
+        lambda: run.add(QUARANTINE, reject_rows(verdicts, *position).hint("rebalance")).count(),
         lambda: merge(TRACED_ENVELOPES, envelopes, ENVELOPE_KEY, list(DOCUMENT_ORDER)),
         lambda: merge(TRACED_RECIPIENTS, recipients, RECIPIENT_KEY, list(RECIPIENT_ORDER)),
     )
@@ -152,11 +146,15 @@ def stage_documents(
 ) -> RunSummary:
     """Write what `documents` change, their rejects and a log row into an open transaction.
 
+    The documents are parsed once into a scratch table, of which each output reads its columns.
+
     With `keep_later`, a stored row survives documents that lie before its own in the same
     origin. Streams need that, since their batches can overtake each other; a replay must not
     use it.
     """
-    with cached(parse_documents(documents.withColumn("origin", F.lit(origin)))) as parsed:
+    with scratch_folder(run.store.spark) as scratch:
+        parsed = parse_documents(documents.withColumn("origin", F.lit(origin)))
+        parsed = write_table(parsed, "documents", f"{scratch}/documents")
         found, errors = parsed.count(), 0
         if found:
             guarded_origin = origin if keep_later else None
