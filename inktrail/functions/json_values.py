@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 class Json:
     """The value at `path` in a variant column. Reading it never raises, whatever it holds."""
 
-    root: Column
+    root: Column | str
     path: str = "$"
 
     def __getitem__(self, key: str) -> "Json":
@@ -65,30 +65,6 @@ class Json:
         return F.array_size(self.cast("array<struct<>>"))
 
 
-def pin(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is computed exactly once per row.
-
-    Spark copies a column's expression into each filter that it pushes down. The output of a
-    generator cannot be copied, so filters on it stay above it.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def parse_json(rows: DataFrame, column: str) -> tuple[DataFrame, Json]:
-    """Parse a text column once. Returns the rows with a working column, and its JSON value.
-
-    Malformed text reads as an absent value. Spark's parser stops at the end of the first value,
-    so the text is parsed as the first of two array elements, which trailing junk breaks.
-    Of a repeated key the last value counts; Spark offers this only as a session setting.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    name = f"_{column}_json"
-    framed = F.col(name)
-    rows = pin(rows, name, F.try_parse_json(F.concat(F.lit("["), column, F.lit(",0]"))))
-    rows = pin(rows, name, F.when(Json(framed).length() == 2, framed))
-    return rows, Json(framed, "$[0]")
-
-
 def custom_field(document: Json, name: str) -> Column:
     """The value of an envelope document's first custom text field called `name`."""
     fields = document["customFields.textCustomFields"].cast(

@@ -3,15 +3,20 @@
 A document is judged in two stages. If the *envelope* stage fails it gives no rows. If the
 *recipients* stage fails it still gives its envelope row, but none of its recipients. A faulty
 document never raises, so one bad record cannot stop a batch.
+
+Reading values out of a document is most of the cost of a sync, so each is read once into a
+working column, from which both the checks and the stored columns follow.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cache, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.functions.json_values import Json, parse_json, pin
+from inktrail.functions.json_values import Json
 from inktrail.functions.timestamps import (
     hours_to_sign,
     iso_micros,
@@ -19,9 +24,9 @@ from inktrail.functions.timestamps import (
     parse_time,
     time_literal,
 )
+from inktrail.operators.parsing import parse_json, pin
 from inktrail.schemas import ENVELOPES, RECIPIENTS
 from inktrail.session import materialize
-from inktrail.sources.tables import spread
 
 # Stored columns, and the keys of the service's documents that fill them.
 ENVELOPE_TEXTS = {
@@ -57,34 +62,48 @@ ROUTING_ORDER = "routingOrder"
 # The arrays of a recipients document that are stored, in the order in which they are applied.
 RECIPIENT_KINDS = ("signers", "carbonCopies", "certifiedDeliveries", "agents")
 
+_ENVELOPE_COLUMNS = ("envelope_id", *ENVELOPE_TEXTS, *ENVELOPE_TIMES, "envelope_fault")
+
 
 def _first_fault(checks: dict[str, Column]) -> Column:
     """The description of the first check that is true, or null."""
     return F.coalesce(*(F.when(failed, reason) for reason, failed in checks.items()))
 
 
-def _is_mistyped_time(value: Json) -> Column:
-    return ~value.is_string() & ~value.is_blank()
-
-
-def _envelope_columns(document: Json) -> dict[str, Column]:
-    identifier, sender = document["envelopeId"], document["sender"]
-    envelope_id = F.when(identifier.is_string() | identifier.is_number(), identifier.text())
+@cache
+def _envelope_steps(document: Json) -> dict[str, Column]:
+    identifier, sender, times = document["envelopeId"], document["sender"], F.col("_times")
     checks = {
         "the payload is not a JSON object": ~document.is_object(),
-        "envelopeId is neither text nor a number": F.isnull(envelope_id),
+        "envelopeId is neither text nor a number": F.isnull("envelope_id"),
         "sender is not an object": ~sender.is_object() & sender.is_present(),
     }
     for key in ENVELOPE_TIMES.values():
-        checks[f"{key} is not text"] = _is_mistyped_time(document[key])
+        checks[f"{key} is not text"] = F.isnull(times[key]) & ~document[key].is_blank()
+    numeric_id = F.when(identifier.is_number(), identifier.text())
     return {
-        "envelope_id": envelope_id,
-        **{name: document[key].text() for name, key in ENVELOPE_TEXTS.items()},
-        **{name: parse_time(document[key].string()) for name, key in ENVELOPE_TIMES.items()},
+        "envelope_id": F.coalesce(identifier.string(), numeric_id),
+        "_times": F.struct(*(document[key].string().alias(key) for key in ENVELOPE_TIMES.values())),
         "envelope_fault": _first_fault(checks),
     }
 
 
+@cache
+def _envelope_columns(document: Json) -> dict[str, Column]:
+    return {
+        **{name: document[key].text() for name, key in ENVELOPE_TEXTS.items()},
+        **{name: parse_time(F.col("_times")[key]) for name, key in ENVELOPE_TIMES.items()},
+    }
+
+
+def _read_envelopes(deliveries: DataFrame) -> tuple[DataFrame, Json]:
+    """Add `_ENVELOPE_COLUMNS` and some working columns; also returns the parsed payload."""
+    rows, document = parse_json(deliveries, "payload")
+    for name, value in _envelope_steps(document).items():
+        rows = pin(rows, name, value)
+    return rows.withColumns(_envelope_columns(document)), document
+
+
 def listed_recipients(recipients: Json, keys: Sequence[str], kind: str = "string") -> Column:
     """The elements of the four stored arrays, as structs of `keys`; null for a non-object."""
     fields = ",".join(f"{key}:{kind}" for key in keys)
@@ -92,44 +111,56 @@ def listed_recipients(recipients: Json, keys: Sequence[str], kind: str = "string
     return F.concat(*(F.coalesce(array, F.array()) for array in arrays))
 
 
-def _recipient_fault(element: Column) -> Column:
-    checks = {"a recipient is not an object": F.isnull(element)}
+def _is_plainly_sound(texts: Column) -> Column:
+    """Whether a recipient's texts rule out a fault, so that its JSON types need no look.
+
+    Only a string's text can end in Z, and an integer is fine as a number or as a string.
+    """
+    order = texts[ROUTING_ORDER]
+    times = (F.isnull(texts[key]) | texts[key].endswith("Z") for key in RECIPIENT_TIMES.values())
+    return reduce(and_, times, order.try_cast("int").cast("string") == order)
+
+
+def _recipient_fault(values: Column) -> Column:
+    checks = {"a recipient is not an object": F.isnull(values)}
     for key in RECIPIENT_TIMES.values():
-        checks[f"a recipient's {key} is not text"] = _is_mistyped_time(Json(element[key]))
-    order = element[ROUTING_ORDER]
+        time = Json(values[key])
+        checks[f"a recipient's {key} is not text"] = ~time.is_string() & ~time.is_blank()
+    order = values[ROUTING_ORDER]
     unreadable = F.isnull(Json(order).number().try_cast("int"))
     checks["a routingOrder is not an integer"] = F.isnotnull(order) & unreadable
     return _first_fault(checks)
 
 
-def _recipients_columns(recipients: Json) -> dict[str, Column]:
-    checks = {"the recipients are unavailable or not an object": ~recipients.is_object()}
+@cache
+def _recipients_steps(recipients: Json) -> dict[str, Column]:
+    checks = {"the recipients are unavailable or not an object": F.isnull("recipients")}
     for name in RECIPIENT_KINDS:
         array = recipients[name]
         checks[f"{name} is not an array"] = F.isnull(array.length()) & array.is_present()
     checked = [ROUTING_ORDER, *RECIPIENT_TIMES.values()]
     faults = F.transform(listed_recipients(recipients, checked, "variant"), _recipient_fault)
+    is_sound = F.forall("recipients", _is_plainly_sound)
     elements = listed_recipients(recipients, [*RECIPIENT_TEXTS.values(), *checked])
     return {
         "recipients": F.when(recipients.is_object(), elements),
-        "recipients_fault": F.coalesce(_first_fault(checks), F.array_min(faults)),
+        "recipients_fault": F.coalesce(
+            _first_fault(checks), F.when(is_sound, None).otherwise(F.array_min(faults))
+        ),
     }
 
 
-def _lacks_recipients(document: Json) -> Column:
-    embedded = document["recipients"]
-    return ~embedded.has_members() & embedded.is_blank()
-
-
-def _with_parsed(deliveries: DataFrame, parsed: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    return parsed.withColumns(columns).select(*deliveries.columns, *columns)
+def _read_recipients(rows: DataFrame, recipients: Json) -> DataFrame:
+    """Add the listed `recipients`, as structs of texts, and their `recipients_fault`."""
+    for name, value in _recipients_steps(recipients).items():
+        rows = rows.withColumn(name, value)
+    return rows
 
 
 def accepted_envelopes(deliveries: DataFrame) -> DataFrame:
     """The rows whose `payload` passes the envelope stage, with the envelope's typed columns."""
-    rows, document = parse_json(deliveries, "payload")
-    parsed = _with_parsed(deliveries, rows, _envelope_columns(document))
-    return parsed.where(F.isnull("envelope_fault"))
+    rows, _ = _read_envelopes(deliveries)
+    return rows.where(F.isnull("envelope_fault")).select(*deliveries.columns, *_ENVELOPE_COLUMNS)
 
 
 def parse_documents(deliveries: DataFrame) -> DataFrame:
@@ -138,12 +169,16 @@ def parse_documents(deliveries: DataFrame) -> DataFrame:
     Adds the envelope's typed columns, `envelope_fault`, the embedded `recipients` with their
     `recipients_fault`, and `needs_lookup` for accepted documents that embed none.
     """
-    rows, document = parse_json(deliveries, "payload")
-    columns = _envelope_columns(document) | _recipients_columns(document["recipients"])
-    rows = pin(rows, "envelope_fault", columns["envelope_fault"])
-    columns["envelope_fault"] = F.col("envelope_fault")
-    columns["needs_lookup"] = F.isnull("envelope_fault") & _lacks_recipients(document)
-    return _with_parsed(deliveries, rows, columns)
+    rows, document = _read_envelopes(deliveries)
+    embedded = document["recipients"]
+    needs_lookup = F.isnull("envelope_fault") & ~embedded.has_members() & embedded.is_blank()
+    return _read_recipients(rows, embedded).select(
+        *deliveries.columns,
+        *_ENVELOPE_COLUMNS,
+        "recipients",
+        "recipients_fault",
+        needs_lookup.alias("needs_lookup"),
+    )
 
 
 def _look_up(lacking: DataFrame, recipient_docs: DataFrame) -> DataFrame:
@@ -153,7 +188,7 @@ def _look_up(lacking: DataFrame, recipient_docs: DataFrame) -> DataFrame:
     """
     wanted = recipient_docs.join(lacking.select("envelope_id").distinct(), "envelope_id", "semi")
     rows, recipients = parse_json(wanted, "recipients")
-    answers = rows.where(recipients.is_object()).withColumns(_recipients_columns(recipients))
+    answers = _read_recipients(rows.where(recipients.is_object()), recipients)
     return materialize(
         answers.select("envelope_id", "recipients", "recipients_fault", F.lit(True).alias("found"))
     )
@@ -192,7 +227,7 @@ def judge_documents(deliveries: DataFrame, recipient_docs: DataFrame, *keep: str
     computed and checkpointed.
     """
     needed = ["seq", "envelope_id", "envelope_fault", "needs_lookup", "recipients_fault", *keep]
-    parsed = materialize(parse_documents(spread(deliveries, "seq")).select(needed))
+    parsed = materialize(parse_documents(deliveries).select(needed))
     verdicts = resolve_recipients(parsed, recipient_docs)
     return verdicts.select("seq", "envelope_id", "source", "stage", "reason", *keep)
 
@@ -208,6 +243,16 @@ def envelope_rows(parsed: DataFrame, now: datetime, *keep: str) -> DataFrame:
     return accepted.withColumns(derived).select(*keep, *ENVELOPES.columns_except("id"))
 
 
+@cache
+def _recipient_columns(element: str) -> dict[str, Column]:
+    texts = F.col(element)
+    return {
+        **{name: texts[key] for name, key in RECIPIENT_TEXTS.items()},
+        **{name: parse_time(texts[key]) for name, key in RECIPIENT_TIMES.items()},
+        "routing_order": F.coalesce(texts[ROUTING_ORDER].cast("double").cast("int"), F.lit(0)),
+    }
+
+
 def recipient_rows(verdicts: DataFrame, *keep: str) -> DataFrame:
     """One row of the recipients table, less its id, per recipient of each sound document.
 
@@ -216,14 +261,8 @@ def recipient_rows(verdicts: DataFrame, *keep: str) -> DataFrame:
     elements = verdicts.where(F.isnull("stage")).select(
         *keep, "envelope_id", F.posexplode("recipients").alias("pos", "element")
     )
-    element = F.col("element")
-    typed = {
-        **{name: element[key] for name, key in RECIPIENT_TEXTS.items()},
-        **{name: parse_time(element[key]) for name, key in RECIPIENT_TIMES.items()},
-        "routing_order": F.coalesce(element[ROUTING_ORDER].cast("double").cast("int"), F.lit(0)),
-    }
     return (
-        elements.withColumns(typed)
+        elements.withColumns(_recipient_columns("element"))
         .withColumn("hours_to_sign", hours_to_sign(F.col("sent_at"), F.col("signed_at")))
         .select(*keep, "pos", *RECIPIENTS.columns_except("id"))
     )

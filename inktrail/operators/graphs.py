@@ -5,9 +5,12 @@ leaves plain scans with true sizes under every join, which adaptive execution ca
 vertex attracts a large share of the links.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inktrail.session import keep_and_measure
 from inktrail.sources.tables import write_table
 
 
@@ -21,24 +24,23 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
     start = links.groupBy("node").agg(F.min("parent").alias("root"))
     start = start.withColumns({"depth": F.lit(1).cast("bigint"), "done": F.lit(False)})
     paths, done, unfinished = write_table(start, "paths"), F.col("done"), None
+    finished = paths.limit(0)
     while True:
-        ahead = paths.select(F.col("node").alias("root"), F.struct("*").alias("ahead"))
-        doubled = (
-            paths.where(~done)
-            .join(ahead, "root", "left")
-            .select(
-                "node",
-                F.coalesce("ahead.root", "root").alias("root"),
-                (F.col("depth") + F.coalesce("ahead.depth", F.lit(0))).alias("depth"),
-                F.coalesce("ahead.done", F.lit(True)).alias("done"),
-            )
+        known = finished.unionByName(paths)
+        ahead = known.select(F.col("node").alias("root"), F.struct("*").alias("ahead"))
+        doubled = paths.join(ahead, "root", "left").select(
+            "node",
+            F.coalesce("ahead.root", "root").alias("root"),
+            (F.col("depth") + F.coalesce("ahead.depth", F.lit(0))).alias("depth"),
+            F.coalesce("ahead.done", F.lit(True)).alias("done"),
+        )
+        step, figures = keep_and_measure(
+            doubled, partial(write_table, name="paths"), unfinished=F.count_if(~done)
         )
-        paths = write_table(paths.where(done).unionByName(doubled), "paths")
-        before, unfinished = unfinished, paths.where(~done).count()
+        finished, paths = finished.unionByName(step.where(done)), step.where(~done)
+        before, unfinished = unfinished, figures["unfinished"]
         if unfinished in (0, before):
-            return paths.select(
-                "node", *(F.when(done, F.col(name)).alias(name) for name in ("root", "depth"))
-            )
+            return finished.drop("done").unionByName(paths.select("node"), allowMissingColumns=True)
 
 
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.session import max_group_rows, max_pieces
+from inktrail.operators.skew import hot_keys, max_group_rows
 
 # The most 8-byte key hashes that are sent to every executor.
-MAX_BROADCAST_KEYS = 5_000_000
+MAX_BROADCAST_KEYS = 2_000_000
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -37,23 +37,14 @@ def join_salted(
     Adaptive execution splits a skewed join only when both sides come straight from a shuffle;
     use this where `facts` is an aggregate or the result of another join on the same keys.
     `spread_by` names a column that varies within a key. `rows` is read twice.
-
-    Only the `max_pieces` most frequent keys are salted, which bounds the broadcast. Any other
-    key is smaller than an average shuffle partition and joins unsalted.
     """
-    spark = rows.sparkSession
-    limit = max_pieces(spark)
-    frequent = (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (piece_rows or max_group_rows(spark))).alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-        .orderBy(F.desc("_pieces"), *keys)
-        .limit(limit)
-    )
-    pieces = F.least(F.coalesce("_pieces", F.lit(1)), F.lit(limit))
+    hot, hot_count = hot_keys(rows, keys, piece_rows or max_group_rows(rows.sparkSession))
+    if not hot_count:
+        return rows.join(facts, list(keys), how)
+    pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(frequent), list(keys), "left")
+        marked = side.join(F.broadcast(hot), list(keys), "left")
         return marked.withColumn("_salt", salt).drop("_pieces")
 
     spread = salted(rows, F.pmod(F.xxhash64(spread_by), pieces))

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.operators.ordered import ordered_groups, row_number
-from inktrail.session import materialize
 
 
 def last_versions(
@@ -66,13 +65,11 @@ def rows_to_write(
     known = stored.select(*keys, "id", F.lit(stored_order).alias("_applied"))
     matched = winners.join(_hide_nulls(known, keys), list(keys), "left")
     matched = matched.where(F.isnull(applied) | (applied <= arrival)).drop("_applied")
-    matched = materialize(_restore_nulls(matched, keys))
-
-    inserts = matched.where(F.isnull("id")).drop("id")
-    places = ordered_groups(inserts.select("_first"), [], ["_first"]).scan(place=row_number())
-    new_ids = places.rows.select("_first", (last_id + F.col("place")).alias("id"))
-    written = matched.where(F.isnotnull("id")).unionByName(inserts.join(new_ids, "_first"))
-    return written.select("id", *changes.columns)
+    # The new keys are the one group without an id, and are numbered like any other large group.
+    placed = ordered_groups(_restore_nulls(matched, keys), ["id"], ["_first"])
+    return placed.scan(_place=row_number()).rows.select(
+        F.coalesce("id", last_id + F.col("_place")).alias("id"), *changes.columns
+    )
 
 
 def upsert(

@@ -1,13 +1,12 @@
 """Window functions over groups of any size.
 
 A plain window sorts a whole group in one task, and one mailbox or one looping envelope can hold
-a third of a table. Here rows are first range-partitioned by group and order into even slices.
-The window runs within each slice, and a group that crosses a border gets a carry: what its
-other slices contribute. A slice has at most two such groups, its first and its last, so the
-carry table has at most two rows per slice and is safe to broadcast.
+a third of a table. Here such a group is cut, along its order, into even slices. The window runs
+within each slice, and each slice gets a carry: what the other slices of its group contribute.
+Only cut groups have carries, one row per slice, so they are safe to broadcast. Without a large
+group, all that remains is the plain window.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -15,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from inktrail.operators.joins import join_null_safe
-from inktrail.session import materialize, max_group_rows, max_pieces
+from inktrail.operators.skew import slice_borders
+from inktrail.session import keep_and_count
 
 _SLICE = "_slice"
 
@@ -106,7 +106,7 @@ class OrderedGroups:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    slices: int
+    borders: DataFrame | None
 
     @property
     def rows(self) -> DataFrame:
@@ -122,7 +122,7 @@ class OrderedGroups:
         rows = self.sliced.withColumns(
             {name: scan.within_slice(window) for name, scan in scans.items()}
         )
-        if self.slices > 1:
+        if self.borders is not None:
             carries = F.broadcast(self._carries(scans))
             combined = {
                 name: scan.combine(F.col(name), F.col("_carry")[name])
@@ -133,35 +133,40 @@ class OrderedGroups:
         return replace(self, sliced=rows)
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
-        """One row for each slice of each group that lies in several."""
-        order = F.struct(*self.order)
-        summaries = self.sliced.groupBy(_SLICE, *self.keys).agg(
+        """One row for each slice of each group that is cut."""
+        cut, order = self.sliced, F.struct(*self.order)
+        if self.keys:
+            cut_keys = F.broadcast(self.borders.select(*self.keys))
+            cut = join_null_safe(cut, cut_keys, self.keys, "semi")
+        summaries = cut.groupBy(_SLICE, *self.keys).agg(
             *(scan.summarize_slice(order).alias(name) for name, scan in scans.items())
         )
-        group = Window.partitionBy(*self.keys)
-        carried = [
-            scan.across_slices(F.col(name), group.orderBy(_SLICE)).alias(name)
-            for name, scan in scans.items()
-        ]
-        return (
-            summaries.withColumns(
-                {"_carry": F.struct(*carried), "_spans": F.count("*").over(group)}
-            )
-            .where(F.col("_spans") > 1)
-            .select(_SLICE, *self.keys, "_carry")
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        carried = (
+            scan.across_slices(F.col(name), slices).alias(name) for name, scan in scans.items()
         )
+        return summaries.select(_SLICE, *self.keys, F.struct(*carried).alias("_carry"))
+
+
+def _number_slices(rows: DataFrame, borders: DataFrame, border_count: int) -> DataFrame:
+    """Number each row's slice by the borders that lie before it, counted by bisection."""
+    position, number = F.struct(*borders.columns), F.col(_SLICE)
+    ascending = borders.agg(F.sort_array(F.collect_list(position))).scalar()
+    for bit in reversed(range(border_count.bit_length())):
+        is_past = F.get(ascending, number + (2**bit - 1)) < position
+        rows = rows.withColumn(_SLICE, number + F.when(is_past, 2**bit).otherwise(0))
+    return rows
 
 
 def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Prepare `rows` for scans per `keys` (none for one global order), ascending by `order`.
 
     `order` must tell the rows of a group apart, because equal rows cannot be cut between slices.
-    Slices are checkpointed: their borders would differ if they were computed a second time.
+    The rows are checkpointed, since borders, carries and the window each read them.
     """
-    spark = rows.sparkSession
-    sliced = materialize(rows.withColumn(_SLICE, F.lit(0)))
-    slices = min(math.ceil(sliced.count() / max_group_rows(spark)), max_pieces(spark))
-    if slices > 1:
-        ranges = sliced.repartitionByRange(slices, *keys, *order)
-        sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-    return OrderedGroups(sliced, keys, order, slices)
+    rows, row_count = keep_and_count(rows)
+    borders, border_count = slice_borders(rows, row_count, keys, order)
+    whole = rows.withColumn(_SLICE, F.lit(0))
+    if not border_count:
+        return OrderedGroups(whole, keys, order, None)
+    return OrderedGroups(_number_slices(whole, borders, border_count), keys, order, borders)

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.operators.joins import join_salted
-from inktrail.session import cached, materialize, max_group_rows
+from inktrail.operators.skew import max_group_rows
+from inktrail.session import cached, materialize
 from inktrail.sources.tables import write_table
 
 STEPS_PER_JOB = 10

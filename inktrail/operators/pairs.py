@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.operators.joins import join_salted
-from inktrail.session import materialize, max_group_rows
+from inktrail.operators.skew import max_group_rows
+from inktrail.session import materialize
 
 
 def _prefixes(memberships: DataFrame) -> DataFrame:

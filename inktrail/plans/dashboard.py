@@ -10,9 +10,9 @@ from inktrail.plans.common import read_snapshots
 from inktrail.reports import running_totals, views
 from inktrail.reports.extracts import MANIFEST, refresh_extract
 from inktrail.schemas import ENVELOPE_FEED, ENVELOPES
-from inktrail.session import cached, new_folder
+from inktrail.session import new_folder
 from inktrail.sources.store import Snapshot, Store
-from inktrail.sources.tables import read_stored, read_table
+from inktrail.sources.tables import read_stored, read_table, write_table
 
 SENDER_BACKLOG_SQL = """
 WITH waiting AS (
@@ -89,13 +89,14 @@ def monthly_volume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     load_month = month_label(F.col("fetched_at"))
     loads = read_table(spark, data_dir, ENVELOPE_FEED).agg(F.collect_set(load_month)).first()[0]
+    snapshots = read_snapshots(spark, data_dir).withColumn("load", load_month)
+    facts = running_totals.counted_facts(snapshots, "load")
+    facts = write_table(facts, "loads", partition_by=["load"])
     store = Store(spark, new_folder(spark, "totals"))
     running_totals.start_totals(store, read_table(spark, data_dir, ENVELOPES))
     reports = [report(None, store.snapshot()).limit(0)]
-    snapshots = read_snapshots(spark, data_dir).withColumn("load_month", load_month)
-    with cached(running_totals.counted_facts(snapshots, "load_month")) as facts:
-        for load in sorted(loads):
-            run = store.begin()
-            running_totals.stage_load(run, facts.where(F.col("load_month") == load))
-            reports.append(report(load, run.commit()))
+    for load in sorted(loads):
+        run = store.begin()
+        running_totals.stage_load(run, facts.where(F.col("load") == load))
+        reports.append(report(load, run.commit()))
     return reduce(DataFrame.unionByName, reports)

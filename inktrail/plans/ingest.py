@@ -19,7 +19,6 @@ from inktrail.schemas import (
     RECIPIENTS,
     SYNC_STATE,
 )
-from inktrail.session import cached
 from inktrail.sources import feed, pages
 from inktrail.sources.tables import empty_table, read_table, write_table
 from inktrail.sync.checkpoint import request_bound, resume_point, with_checkpoint
@@ -95,10 +94,9 @@ def upsert_envelopes(
 ) -> DataFrame:
     """Write the envelopes table with the whole feed merged in; return it without the raw JSON."""
     stored = read_table(spark, data_dir, ENVELOPES)
-    with cached(flatten_envelopes(spark, data_dir, now)) as changes:
-        merged = upsert(stored, changes, ENVELOPE_KEY, ["seq"])
-        written = write_table(merged.withColumnRenamed("seq", "source_seq"), "envelopes", output)
-    return written.drop("raw_json")
+    merged = upsert(stored, flatten_envelopes(spark, data_dir, now), ENVELOPE_KEY, ["seq"])
+    merged = merged.withColumnRenamed("seq", "source_seq")
+    return write_table(merged, "envelopes", output).drop("raw_json")
 
 
 def upsert_recipients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,11 +1,15 @@
-"""A profile of every key path and type in the delivered documents."""
+"""A profile of every key path and type in the delivered documents.
+
+Most documents differ only in their texts. So the texts are emptied first, equal *outlines* are
+counted, and only the distinct outlines are parsed and walked.
+"""
 
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.functions.json_values import parse_json, pin
+from inktrail.operators.parsing import parse_json, pin
 from inktrail.session import materialize
 
 # Levels of nesting that one pass over the documents opens. Ordinary documents have four.
@@ -13,6 +17,24 @@ LEVELS_PER_PASS = 5
 
 _CONTAINERS = ("object", "array")
 
+# A well-formed JSON string. Emptying only these keeps a malformed document malformed.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+# All text up to the next string that is not a key, and then that string.
+_NEXT_TEXT_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
+
+
+def _seen() -> list[Column]:
+    return [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+
+
+def _outlines(feed: DataFrame) -> DataFrame:
+    outline = F.regexp_replace("payload", _NEXT_TEXT_VALUE, '$1""')
+    return feed.groupBy(outline.alias("outline")).agg(
+        F.count("*").alias("copies"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+    )
+
 
 def _json_type(value: Column) -> Column:
     scalars = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
@@ -63,19 +85,14 @@ def _tally(documents: DataFrame) -> DataFrame:
     shapes = F.when(F.size("unopened") == 0, F.col("shapes"))
     is_first = F.col("place") < F.col("distinct_shapes")
     return (
-        documents.select("fetched_at", "shapes", F.array_distinct(shapes).alias("once"))
-        .select(
-            "fetched_at",
-            F.size("once").alias("distinct_shapes"),
-            F.concat("once", "shapes").alias("listed"),
-        )
-        .select("*", F.posexplode_outer("listed").alias("place", "shape"))
+        documents.withColumn("once", F.array_distinct(shapes))
+        .withColumn("distinct_shapes", F.size("once"))
+        .select("*", F.posexplode_outer(F.concat("once", "shapes")).alias("place", "shape"))
         .groupBy("shape.path", "shape.json_type")
         .agg(
-            F.count_if(~is_first).alias("occurrences"),
-            F.count_if(is_first).alias("documents"),
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
+            F.sum(F.when(~is_first, F.col("copies"))).alias("occurrences"),
+            F.sum(F.when(is_first, F.col("copies"))).alias("documents"),
+            *_seen(),
         )
     )
 
@@ -86,9 +103,11 @@ def profile_payloads(feed: DataFrame) -> DataFrame:
     Keys are discovered at any depth. Documents nested deeper than one pass reaches go on to
     another pass by themselves.
     """
-    rows, document = parse_json(feed, "payload")
+    rows, document = parse_json(_outlines(feed), "outline")
     remaining = rows.where(document.is_object()).select(
-        "fetched_at",
+        "copies",
+        "first_seen",
+        "last_seen",
         F.array().cast("array<struct<path:string,json_type:string>>").alias("shapes"),
         F.array(_node(F.lit("$"), document.cast("variant"))).alias("unopened"),
     )
@@ -106,7 +125,6 @@ def profile_payloads(feed: DataFrame) -> DataFrame:
         .agg(
             F.sum("occurrences").alias("occurrences"),
             F.sum("documents").alias("documents"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
+            *_seen(),
         )
     )

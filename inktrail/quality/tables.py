@@ -8,10 +8,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.functions.json_values import parse_json
 from inktrail.functions.status import KNOWN, PENDING, has_status
 from inktrail.operators.documents import listed_recipients
 from inktrail.operators.joins import join_null_safe
+from inktrail.operators.parsing import parse_json
 from inktrail.session import materialize
 
 

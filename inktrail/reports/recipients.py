@@ -81,7 +81,8 @@ def group_into_sessions(
         .scan(before=previous_row("signed_at"))
         .scan(session_no=running_sum(F.when(continues, 0).otherwise(1)))
     )
-    return numbered.rows.groupBy("address", F.col("session_no").cast("int").alias("session_no")).agg(
+    session_no = F.col("session_no").cast("int").alias("session_no")
+    return numbered.rows.groupBy("address", session_no).agg(
         F.min("signed_at").alias("started_at"),
         F.max("signed_at").alias("ended_at"),
         F.count("*").alias("signatures"),

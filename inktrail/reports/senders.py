@@ -109,15 +109,13 @@ def find_double_sends(
     A set of addresses is compared by its size and a 128-bit digest that does not depend on
     order. Unlike a collected list, that stays small for an envelope with millions of them.
     """
+    digest = (F.bit_xor(F.xxhash64(F.lit(half), "address")).alias(half) for half in ("high", "low"))
     audiences = (
         with_address(recipients)
         .select("envelope_id", "address")
         .distinct()
         .groupBy("envelope_id")
-        .agg(
-            F.count("*").alias("address_count"),
-            *(F.bit_xor(F.xxhash64(F.lit(half), "address")).alias(half) for half in ("high", "low")),
-        )
+        .agg(F.count("*").alias("address_count"), *digest)
     )
     likeness = ["high", "low", "address_count", "sender", "subject"]
     sent = (

@@ -25,8 +25,8 @@ def with_periods(months: DataFrame, *levels: str) -> DataFrame:
         "year": year,
         "all": F.lit("all"),
     }
-    chosen = (F.struct(F.lit(name).alias("level"), periods[name].alias("period")) for name in levels)
-    return months.select("*", F.inline(F.array(*chosen)))
+    rows = (F.struct(F.lit(name).alias("level"), periods[name].alias("period")) for name in levels)
+    return months.select("*", F.inline(F.array(*rows)))
 
 
 def roll_up_periods(envelopes: DataFrame) -> DataFrame:

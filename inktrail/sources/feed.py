@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.functions.json_values import parse_json
 from inktrail.functions.timestamps import time_literal
 from inktrail.operators.documents import RECIPIENT_KINDS
 from inktrail.operators.merge import last_versions
+from inktrail.operators.parsing import parse_json
 
 ANY_STATUS = "any"
 

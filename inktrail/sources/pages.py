@@ -8,10 +8,9 @@ listing has failed and yields nothing: a corrupt page is never taken for an empt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.functions.json_values import parse_json
 from inktrail.operators.joins import join_salted
+from inktrail.operators.parsing import parse_json
 from inktrail.session import materialize
-from inktrail.sources.tables import spread
 
 PAGE_SIZE = 100
 
@@ -107,5 +106,4 @@ def unnest_pages(responses: DataFrame) -> DataFrame:
 def listed_documents(responses: DataFrame, walk: DataFrame) -> DataFrame:
     """The documents on the followed pages of every listing that did not fail."""
     followed = walk.where(~F.col("stop.failed") & (F.col("offset") <= F.col("stop.offset")))
-    pages = spread(responses, "page_no").join(followed.select("page.page_no"), "page_no", "semi")
-    return unnest_pages(pages)
+    return unnest_pages(responses.join(followed.select("page.page_no"), "page_no", "semi"))

@@ -22,10 +22,10 @@ from inktrail.schemas import Table
 from inktrail.sources.files import Folder
 from inktrail.sources.tables import empty_table
 
-# With more layers than this, a table's layers of changes are folded into one.
+# With more layers than this, a table's newest layers are folded into one.
 MAX_LAYERS = 12
-# The first layer is rewritten with them only once they reach this share of its size.
-REWRITE_SHARE = 0.2
+# An older layer is rewritten with them only once those after it reach this share of its size.
+REWRITE_SHARE = 0.5
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -140,7 +140,7 @@ class Transaction(Snapshot):
         self.layers[table.name] = [self._write(table, rows, partition_by)]
 
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add `rows`, which replace any stored rows with the same key, and return them as written."""
+        """Add `rows`, replacing stored rows with the same key, and return them as written."""
         layer = self._write(table, rows)
         self.layers.setdefault(table.name, []).append(layer)
         if len(self.layers[table.name]) > MAX_LAYERS:
@@ -166,7 +166,9 @@ class Transaction(Snapshot):
     def _fold(self, table: Table) -> None:
         """Keep reads cheap, while the work per run stays in proportion to what changed."""
         folders = self.folders(table)
-        first_size, *sizes = (Folder(self.store.spark, folder).size() for folder in folders)
-        kept = 0 if sum(sizes) >= REWRITE_SHARE * first_size else 1
+        sizes = [Folder(self.store.spark, folder).size() for folder in folders]
+        kept = 0
+        while kept < len(sizes) - 2 and sum(sizes[kept + 1 :]) < REWRITE_SHARE * sizes[kept]:
+            kept += 1
         folded = self._write(table, self._read_folders(table, folders[kept:], _keep_all))
         self.layers[table.name][kept:] = [folded]

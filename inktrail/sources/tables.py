@@ -1,16 +1,11 @@
 """Plain Parquet tables, always read with a declared schema."""
 
-from urllib.parse import unquote
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from inktrail.schemas import ENVELOPES, RECIPIENTS, Table
 from inktrail.session import new_folder
-from inktrail.sources.files import Folder
-
-_MIN_TASK_BYTES = 128 * 1024
-_SPLIT_BYTES = 128 * 1024 * 1024
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -27,34 +22,19 @@ def read_stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return read_table(spark, data_dir, ENVELOPES), read_table(spark, data_dir, RECIPIENTS)
 
 
-def write_table(rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame, name: str, path: str | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write `rows` to `path`, which must not exist, and return what was written.
 
     Without a path the table goes to a new folder, named after `name`, in the shared folder.
     """
     spark = rows.sparkSession
     path = path or new_folder(spark, name)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share out rows that come from a few files over the cores, ahead of costly work per row.
-
-    A Parquet row group is read by one task. Input with at least a file or a full split for
-    every core is parallel enough as it is, and is never shuffled here.
-    """
-    spark, files = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores:
-        return rows
-    size = sum(Folder(spark, unquote(file)).size() for file in files)
-    tasks = min(cores, size // _MIN_TASK_BYTES)
-    if tasks <= len(files) or size >= cores * _SPLIT_BYTES:
-        return rows
-    return rows.repartition(tasks, key)
-
-
 def single_row(spark: SparkSession, **columns: Column) -> DataFrame:
     """One row of constants or scalar subqueries."""
     return spark.range(1, numPartitions=1).select(

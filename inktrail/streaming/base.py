@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from inktrail.operators.parsing import spread
 from inktrail.schemas import Table
 from inktrail.session import new_folder
 from inktrail.sources.store import Store, Transaction
-from inktrail.sources.tables import spread
 
 
 def watch_folder(
@@ -79,5 +79,5 @@ def replay(
     for after, through in pairwise([None, *sorted(set(ends[:-1])), None]):
         part = rows if after is None else rows.where(position > after)
         part = part if through is None else part.where(position <= through)
-        spread(part, order).write.mode("append").parquet(landing)
+        spread(part).write.mode("append").parquet(landing)
         start(watch_folder(spark, landing, table)).awaitTermination()

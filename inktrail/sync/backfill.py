@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.functions.json_values import custom_field, parse_json
+from inktrail.functions.json_values import custom_field
 from inktrail.functions.timestamps import parse_time
+from inktrail.operators.parsing import parse_json
 
 # The retained fields that have a column name, and how each is read from a document.
 RETAINED_FIELDS = {

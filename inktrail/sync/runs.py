@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +24,12 @@ from inktrail.operators.documents import (
 from inktrail.operators.joins import key_filter
 from inktrail.operators.merge import largest_id, rows_to_write
 from inktrail.schemas import ENVELOPES, RECIPIENTS, SYNC_STATE, Table
-from inktrail.session import run_together
+from inktrail.session import keep_and_count, run_together
 from inktrail.sources.feed import not_before
 from inktrail.sources.files import scratch_folder
 from inktrail.sources.pages import audit_listings, listed_documents, page_headers, walk_listings
 from inktrail.sources.store import Store, Transaction
-from inktrail.sources.tables import single_row, spread, write_table
+from inktrail.sources.tables import single_row, write_table
 from inktrail.sync.checkpoint import LOOKBACK_DAYS, resume_point, with_checkpoint
 
 log = logging.getLogger(__name__)
@@ -99,7 +100,7 @@ class RunSummary:
 
 def feed_documents(feed: DataFrame) -> DataFrame:
     """Feed rows in the form that `stage_documents` takes."""
-    return spread(feed, "seq").select("seq", F.lit(0).alias("item"), "payload")
+    return feed.select("seq", F.lit(0).alias("item"), "payload")
 
 
 def page_documents(listed: DataFrame) -> DataFrame:
@@ -116,23 +117,30 @@ def _stage_parsed(
     guarded_origin: str | None,
 ) -> int:
     """Write envelopes, recipients and rejects side by side. Returns the number of rejects."""
-    position = ["origin", *DOCUMENT_ORDER]
+    spark, position = run.store.spark, ["origin", *DOCUMENT_ORDER]
     in_batch = key_filter(parsed, "envelope_id", found)
-    verdicts = resolve_recipients(parsed, in_batch(recipient_docs))
 
     def merge(table: Table, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         stored, last_id = run.read(table, in_batch), largest_id(run.read_all_versions(table))
         applied = F.when(F.col("origin") == guarded_origin, F.struct(*order))
         run.add(table, rows_to_write(stored, changes, keys, order, last_id, applied))
 
-    envelopes = envelope_rows(parsed, now, *position)
-    recipients = recipient_rows(verdicts, *position)
-    errors, *_ = run_together(
-        parsed.sparkSession,
-        lambda: run.add(QUARANTINE, reject_rows(verdicts, *position).hint("rebalance")).count(),
-        lambda: merge(TRACED_ENVELOPES, envelopes, ENVELOPE_KEY, list(DOCUMENT_ORDER)),
-        lambda: merge(TRACED_RECIPIENTS, recipients, RECIPIENT_KEY, list(RECIPIENT_ORDER)),
-    )
+    def stage_envelopes() -> None:
+        envelopes = envelope_rows(parsed, now, *position)
+        merge(TRACED_ENVELOPES, envelopes, ENVELOPE_KEY, list(DOCUMENT_ORDER))
+
+    def stage_recipients_and_rejects() -> int:
+        verdicts = resolve_recipients(parsed, in_batch(recipient_docs))
+        recipients = recipient_rows(verdicts, *position)
+        rejects = reject_rows(verdicts, *position).hint("rebalance")
+        _, (_, errors) = run_together(
+            spark,
+            lambda: merge(TRACED_RECIPIENTS, recipients, RECIPIENT_KEY, list(RECIPIENT_ORDER)),
+            lambda: keep_and_count(rejects, partial(run.add, QUARANTINE)),
+        )
+        return errors
+
+    _, errors = run_together(spark, stage_envelopes, stage_recipients_and_rejects)
     return errors
 
 
@@ -154,8 +162,9 @@ def stage_documents(
     """
     with scratch_folder(run.store.spark) as scratch:
         parsed = parse_documents(documents.withColumn("origin", F.lit(origin)))
-        parsed = write_table(parsed, "documents", f"{scratch}/documents")
-        found, errors = parsed.count(), 0
+        write = partial(write_table, name="documents", path=f"{scratch}/documents")
+        parsed, found = keep_and_count(parsed, write)
+        errors = 0
         if found:
             guarded_origin = origin if keep_later else None
             errors = _stage_parsed(run, parsed, found, recipient_docs, now, guarded_origin)
@@ -166,9 +175,8 @@ def stage_documents(
     return summary
 
 
-def _finish(run: Transaction, now: datetime) -> None:
-    run.replace(SYNC_STATE, with_checkpoint(run.read(SYNC_STATE), now))
-    run.commit()
+def _stage_checkpoint(run: Transaction, moment: datetime) -> None:
+    run.replace(SYNC_STATE, with_checkpoint(run.read(SYNC_STATE), moment))
 
 
 def sync_feed(
@@ -187,10 +195,14 @@ def sync_feed(
     run = store.begin()
     since = resume_point(run.read(SYNC_STATE), now, lookback_days)
     documents = feed_documents(not_before(feed, since))
-    summary = stage_documents(run, documents, recipient_docs, now, FEED)
+    summary, _ = run_together(
+        store.spark,
+        lambda: stage_documents(run, documents, recipient_docs, now, FEED),
+        lambda: _stage_checkpoint(run, now),
+    )
     if approve:
         approve(summary)
-    _finish(run, now)
+    run.commit()
     return summary
 
 
@@ -211,18 +223,19 @@ def sync_pages(
     """
     run = store.begin()
     walk = walk_listings(page_headers(responses))
-    audit = audit_listings(walk)
     documents = page_documents(listed_documents(responses, walk))
     summary, failed, _ = run_together(
         store.spark,
         lambda: stage_documents(run, documents, recipient_docs, now, PAGES),
-        lambda: report_failed_listings(audit),
-        lambda: run.add(LISTINGS, audit),
+        lambda: report_failed_listings(run.add(LISTINGS, audit_listings(walk))),
+        lambda: _stage_checkpoint(run, now),
     )
-    _finish(run, now)
+    run.commit()
     return replace(summary, failed_listings=failed)
 
 
 def move_checkpoint(store: Store, moment: datetime) -> None:
     """Set the checkpoint by hand. Moving it back makes the next run sync that period again."""
-    _finish(store.begin(), moment)
+    run = store.begin()
+    _stage_checkpoint(run, moment)
+    run.commit()

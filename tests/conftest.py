@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from inktrail.session import GROUP_ROWS_SETTING, build_session
+from inktrail.operators.skew import GROUP_ROWS_SETTING
+from inktrail.session import build_session
 from inktrail.sources.store import Store
 
 
