@@ -5,12 +5,9 @@ leaves plain scans with true sizes under every join, which adaptive execution ca
 vertex attracts a large share of the links.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.session import keep_and_measure
 from inktrail.sources.tables import write_table
 
 
@@ -34,11 +31,9 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
             (F.col("depth") + F.coalesce("ahead.depth", F.lit(0))).alias("depth"),
             F.coalesce("ahead.done", F.lit(True)).alias("done"),
         )
-        step, figures = keep_and_measure(
-            doubled, partial(write_table, name="paths"), unfinished=F.count_if(~done)
-        )
+        step = write_table(doubled, "paths")
         finished, paths = finished.unionByName(step.where(done)), step.where(~done)
-        before, unfinished = unfinished, figures["unfinished"]
+        before, unfinished = unfinished, paths.count()
         if unfinished in (0, before):
             return finished.drop("done").unionByName(paths.select("node"), allowMissingColumns=True)
 

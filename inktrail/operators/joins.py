@@ -38,8 +38,8 @@ def join_salted(
     use this where `facts` is an aggregate or the result of another join on the same keys.
     `spread_by` names a column that varies within a key. `rows` is read twice.
     """
-    hot, hot_count = hot_keys(rows, keys, piece_rows or max_group_rows(rows.sparkSession))
-    if not hot_count:
+    hot = hot_keys(rows, keys, piece_rows or max_group_rows(rows.sparkSession))
+    if hot is None:
         return rows.join(facts, list(keys), how)
     pieces = F.coalesce("_pieces", F.lit(1))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from inktrail.operators.joins import join_null_safe
 from inktrail.operators.skew import slice_borders
-from inktrail.session import keep_and_count
+from inktrail.session import materialize
 
 _SLICE = "_slice"
 
@@ -148,11 +148,11 @@ class OrderedGroups:
         return summaries.select(_SLICE, *self.keys, F.struct(*carried).alias("_carry"))
 
 
-def _number_slices(rows: DataFrame, borders: DataFrame, border_count: int) -> DataFrame:
+def _number_slices(rows: DataFrame, borders: DataFrame) -> DataFrame:
     """Number each row's slice by the borders that lie before it, counted by bisection."""
     position, number = F.struct(*borders.columns), F.col(_SLICE)
     ascending = borders.agg(F.sort_array(F.collect_list(position))).scalar()
-    for bit in reversed(range(border_count.bit_length())):
+    for bit in reversed(range(borders.count().bit_length())):
         is_past = F.get(ascending, number + (2**bit - 1)) < position
         rows = rows.withColumn(_SLICE, number + F.when(is_past, 2**bit).otherwise(0))
     return rows
@@ -164,9 +164,7 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     `order` must tell the rows of a group apart, because equal rows cannot be cut between slices.
     The rows are checkpointed, since borders, carries and the window each read them.
     """
-    rows, row_count = keep_and_count(rows)
-    borders, border_count = slice_borders(rows, row_count, keys, order)
-    whole = rows.withColumn(_SLICE, F.lit(0))
-    if not border_count:
-        return OrderedGroups(whole, keys, order, None)
-    return OrderedGroups(_number_slices(whole, borders, border_count), keys, order, borders)
+    rows = materialize(rows).withColumn(_SLICE, F.lit(0))
+    borders = slice_borders(rows, keys, order)
+    sliced = rows if borders is None else _number_slices(rows, borders)
+    return OrderedGroups(sliced, keys, order, borders)

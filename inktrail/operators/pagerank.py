@@ -2,97 +2,139 @@
 
 When nodes without outgoing edges spread their score evenly, the scores are proportional to the
 solution of x = 1 + damping * (flow of x along the edges). Solving that needs no global sum
-between steps, so many steps run as one job. After each job the iterates are blended by reduced
-rank extrapolation (Sidi, 2008), which more than halves the number of steps.
+between steps, so many steps run as one job. After each job its last iterates are blended by
+reduced rank extrapolation (Sidi, 2008), which nearly halves the number of steps.
 """
 
+import math
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inktrail.operators.joins import join_salted
 from inktrail.operators.skew import max_group_rows
-from inktrail.session import cached, materialize
+from inktrail.session import cached, materialize, new_folder
 from inktrail.sources.tables import write_table
 
-STEPS_PER_JOB = 10
-MAX_JOBS = 50
+STEPS_PER_JOB = 20
+BLENDED_STEPS = 8
+MAX_JOBS = 25
 
+_PARTITION_ROWS = 50_000
 _VERTEX = ["vertex", "copy"]
 
 
-def _transitions(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """Rows that send a `share` of one vertex's value to another.
+def _vertices(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each `source` with a `vertex` number, its constant term `base` and its outgoing weight.
 
-    A vertex with too many edges for one task hands its value to copies of itself, which divide
-    the edges among them. Each vertex also has a row to itself whose `base` is not null; it
-    supplies the constant term and carries the earlier iterates along.
+    One with too many edges for one task gets `copies`, which divide the edges among them.
     """
-    group_rows = max_group_rows(edges.sparkSession)
+    group_rows, degree = max_group_rows(edges.sparkSession), F.count("weight")
     ends = nodes.select(F.col("node").alias("source"), F.lit(1.0).alias("base")).unionByName(
         edges.select("source", F.col("weight").cast("double")), allowMissingColumns=True
     )
-    degree, copies, copy = F.count("weight"), F.col("copies"), F.col("copy")
-    vertices = materialize(
-        ends.groupBy("source").agg(
-            F.coalesce(F.max("base"), F.lit(0.0)).alias("base"),
-            F.sum("weight").alias("outgoing"),
-            F.when(degree > group_rows, F.ceil(degree / group_rows)).otherwise(0).alias("copies"),
-        )
+    vertices = ends.groupBy("source").agg(
+        F.coalesce(F.max("base"), F.lit(0.0)).alias("base"),
+        F.sum("weight").alias("outgoing"),
+        F.when(degree > group_rows, F.ceil(degree / group_rows)).otherwise(0).alias("copies"),
     )
+    return materialize(vertices.withColumn("vertex", F.monotonically_increasing_id()))
+
+
+def _transitions(vertices: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """Rows that send a `share` of one vertex's value to another, or all of it to a copy.
+
+    Each vertex also has a row to itself whose `base` is not null; it supplies the constant
+    term and carries earlier iterates along.
+    """
+    copies, copy, zero, null = F.col("copies"), F.col("copy"), F.lit(0), F.lit(None)
+    targets = vertices.select(F.col("source").alias("target"), F.col("vertex").alias("to_vertex"))
+    aimed = materialize(join_salted(edges, targets, ["target"], "source"))
     passed_on = F.when(F.col("base") > 0, damping).otherwise(1.0)
-    flows = join_salted(edges, vertices.where(F.col("outgoing") != 0), ["source"], "target").select(
-        "source",
+    flows = join_salted(aimed, vertices.where(F.col("outgoing") != 0), ["source"], "target").select(
+        "vertex",
         F.when(copies > 0, F.pmod(F.xxhash64("target"), copies) + 1).otherwise(0),
-        "target",
-        F.lit(0),
+        "to_vertex",
+        zero,
         passed_on * F.col("weight") / F.col("outgoing"),
-        F.lit(None),
-    )
-    instances = vertices.withColumn("copy", F.explode(F.sequence(F.lit(0), copies)))
-    to_copies = instances.where(copy > 0).select(
-        "source", F.lit(0), "source", copy, F.lit(1.0), F.lit(None)
-    )
-    to_self = instances.select(
-        "source", copy, "source", copy, F.lit(0.0), F.when(copy == 0, F.col("base")).otherwise(0.0)
+        null,
     )
+    instances = vertices.withColumn("copy", F.explode(F.sequence(zero, copies)))
+    to_copies = instances.where(copy > 0).select("vertex", zero, "vertex", copy, F.lit(1.0), null)
+    own_base = F.when(copy == 0, F.col("base")).otherwise(0.0)
+    to_self = instances.select("vertex", copy, "vertex", copy, F.lit(0.0), own_base)
     names = [*_VERTEX, "to_vertex", "to_copy", "share", "base"]
     return flows.toDF(*names).union(to_copies.toDF(*names)).union(to_self.toDF(*names))
 
 
+def _stepping_session(transitions: DataFrame) -> SparkSession:
+    """A side session in which a job of steps is planned once, and equal steps compiled once.
+
+    There is nothing to adapt to: all steps have the same size, and copies keep them balanced.
+    """
+    spark, setting = transitions.sparkSession, "spark.sql.shuffle.partitions"
+    needed = math.ceil(transitions.count() / _PARTITION_ROWS)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.codegen.useIdInClassName", "false")
+    session.conf.set(setting, max(2, min(needed, int(spark.conf.get(setting)))))
+    return session
+
+
 def _iterate(values: DataFrame, transitions: DataFrame) -> DataFrame:
-    """From column x0, add the next iterates as x1, x2 and so on."""
+    """Step on from column x0. Returns the last iterates as x0, x1 and so on."""
+    latest = 0
     for step in range(STEPS_PER_JOB):
-        kept = [f"max(if(base IS NULL, NULL, x{i})) AS x{i}" for i in range(step + 1)]
-        following = f"max(base) + sum(share * x{step}) AS x{step + 1}"
+        kept = range(latest + 1 if step >= STEPS_PER_JOB - BLENDED_STEPS else 0)
+        columns = [f"max(if(base IS NULL, NULL, x{i})) AS x{i}" for i in kept]
+        columns.append(f"max(base) + sum(share * x{latest}) AS x{len(kept)}")
         values = (
             transitions.join(values.hint("merge"), _VERTEX)
-            .groupBy("to_vertex", "to_copy")
-            .agg(*map(F.expr, [*kept, following]))
-            .withColumnsRenamed({"to_vertex": "vertex", "to_copy": "copy"})
+            .groupBy(F.expr("to_vertex AS vertex"), F.expr("to_copy AS copy"))
+            .agg(*map(F.expr, columns))
         )
+        latest = len(kept)
     return values
 
 
 def _extrapolate(iterates: DataFrame) -> tuple[Column, float]:
     """The blend of the iterates with the least relative residual, and that residual's maximum."""
-    steps = range(STEPS_PER_JOB)
+    steps = range(BLENDED_STEPS)
     moves = iterates.selectExpr(
-        *(f"(x{i + 1} - x{i}) / greatest(abs(x{STEPS_PER_JOB}), 1) AS d{i}" for i in steps)
+        *(f"(x{i + 1} - x{i}) / greatest(abs(x{BLENDED_STEPS}), 1) AS d{i}" for i in steps)
     )
-    upper = np.triu_indices(STEPS_PER_JOB)
+    upper = np.triu_indices(BLENDED_STEPS)
     products = moves.selectExpr(*(f"coalesce(sum(d{i} * d{j}), 0)" for i, j in zip(*upper))).first()
-    gram = np.zeros((STEPS_PER_JOB, STEPS_PER_JOB))
+    gram = np.zeros((BLENDED_STEPS, BLENDED_STEPS))
     gram[upper] = gram.T[upper] = list(products)
     if gram[-1, -1] == 0:
-        return F.col(f"x{STEPS_PER_JOB}"), 0.0
-    steadied = gram / gram.trace() + 1e-14 * np.eye(STEPS_PER_JOB)
-    weights = np.linalg.solve(steadied, np.ones(STEPS_PER_JOB))
+        return F.col(f"x{BLENDED_STEPS}"), 0.0
+    steadied = gram / gram.trace() + 1e-14 * np.eye(BLENDED_STEPS)
+    weights = np.linalg.solve(steadied, np.ones(BLENDED_STEPS))
     weights = (weights / weights.sum()).tolist()
     residual = moves.agg(F.max(F.abs(sum(weights[i] * F.col(f"d{i}") for i in steps)))).first()[0]
     return sum(weights[i] * F.col(f"x{i + 1}") for i in steps), residual
 
 
+def _solve(transitions: DataFrame, tolerance: float) -> DataFrame:
+    """The fixed point, as `vertex` and `value`. Each job's outcome is written to a table."""
+    spark = transitions.sparkSession
+    folder = new_folder(spark, "pagerank")
+    stepping = _stepping_session(write_table(transitions, "transitions", f"{folder}/transitions"))
+    transitions = stepping.read.schema(transitions.schema).parquet(f"{folder}/transitions")
+    values = transitions.where(F.isnotnull("base")).select(*_VERTEX, F.col("base").alias("x0"))
+    with cached(transitions.repartition(*_VERTEX).sortWithinPartitions(*_VERTEX)) as placed:
+        for job in range(MAX_JOBS):
+            iterates = write_table(_iterate(values, placed), "iterates", f"{folder}/{job}")
+            blend, residual = _extrapolate(iterates)
+            if residual <= tolerance:
+                final = spark.read.schema(iterates.schema).parquet(f"{folder}/{job}")
+                return final.where("copy = 0").select("vertex", blend.alias("value"))
+            values = iterates.select(*_VERTEX, blend.alias("x0"))
+    raise RuntimeError(f"PageRank still moves by {residual:.1e} after {MAX_JOBS} jobs")
+
+
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
 ) -> DataFrame:
@@ -102,16 +144,8 @@ def pagerank(
     on all that it receives. Iteration ends when a further step would change no score by more
     than `tolerance` of its size. `edges` is read several times.
     """
-    transitions = write_table(_transitions(nodes, edges, damping), "transitions")
-    values = transitions.where(F.isnotnull("base")).select(*_VERTEX, F.col("base").alias("x0"))
-    with cached(transitions.repartition(*_VERTEX).sortWithinPartitions(*_VERTEX)) as placed:
-        for _ in range(MAX_JOBS):
-            iterates = write_table(_iterate(values, placed), "iterates")
-            blend, residual = _extrapolate(iterates)
-            values = iterates.select(*_VERTEX, blend.alias("x0"))
-            if residual <= tolerance:
-                break
-        else:
-            raise RuntimeError(f"PageRank still moves by {residual:.1e} after {MAX_JOBS} jobs")
-    scores = nodes.join(values.where("copy = 0").withColumnRenamed("vertex", "node"), "node")
-    return scores.select("node", (F.col("x0") / scores.agg(F.sum("x0")).scalar()).alias("score"))
+    vertices = _vertices(nodes, edges)
+    values = _solve(_transitions(vertices, edges, damping), tolerance)
+    scores = materialize(vertices.where(F.col("base") > 0).join(values, "vertex"))
+    score = F.col("value") / scores.agg(F.sum("value")).scalar()
+    return scores.select(F.col("source").alias("node"), score.alias("score"))

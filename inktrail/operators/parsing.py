@@ -1,5 +1,6 @@
 """Parsing a column of JSON text, once per row and on all cores."""
 
+from statistics import mean
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from inktrail.sources.files import Folder
 
 _MIN_TASK_BYTES = 256 * 1024
 _SPLIT_BYTES = 128 * 1024 * 1024
+_FILES_SIZED = 8
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -20,10 +22,10 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     spark, files = rows.sparkSession, [] if rows.isStreaming else rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores:
+    if not 0 < len(files) < cores:
         return rows
-    size = sum(Folder(spark, unquote(file)).size() for file in files)
-    tasks = min(cores, size // _MIN_TASK_BYTES)
+    size = len(files) * mean(Folder(spark, unquote(file)).size() for file in files[:_FILES_SIZED])
+    tasks = min(cores, int(size / _MIN_TASK_BYTES))
     if tasks <= len(files) or size >= cores * _SPLIT_BYTES:
         return rows
     return rows.repartition(tasks)
@@ -33,9 +35,11 @@ def pin(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed exactly once per row.
 
     Spark copies a column's expression into each filter that it pushes down. The output of a
-    generator cannot be copied, so filters on it stay above it.
+    generator cannot be copied, so filters on it stay above it. The array is a column of its own
+    because Spark's size estimates ignore what a generator adds: they would fall far too low
+    once the column is dropped again, and a large table would be broadcast.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, F.array(value)).withColumn(name, F.explode_outer(name))
 
 
 def parse_json(rows: DataFrame, column: str) -> tuple[DataFrame, Json]:

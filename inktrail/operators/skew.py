@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inktrail.session import keep_and_count
+from inktrail.session import materialize
 
 # Groups with more rows than this are cut into pieces before a window or a join.
 GROUP_ROWS_SETTING = "spark.inktrail.maxGroupRows"
@@ -34,8 +34,14 @@ def _probe(rows: DataFrame, piece_rows: int) -> tuple[DataFrame, int]:
     return rows.sample(fraction=probes / piece_rows, seed=0), probes
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> tuple[DataFrame, int]:
-    """The keys with over `piece_rows` rows, each with the `_pieces` it needs, and their number.
+def _unless_empty(rows: DataFrame) -> DataFrame | None:
+    """Fix what a sample gave, so that every reader and every retried task sees the same."""
+    fixed = materialize(rows)
+    return None if fixed.isEmpty() else fixed
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame | None:
+    """The keys with over `piece_rows` rows, if any, each with the `_pieces` that it needs.
 
     There are at most `max_pieces` of them, so they can be broadcast. A key that is not among
     that many most frequent ones is smaller than an average shuffle partition.
@@ -44,21 +50,19 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> tuple[Dat
     sample, probes = _probe(rows.select(*keys), piece_rows)
     pieces = F.least(F.ceil(F.col("count") / probes), F.lit(limit)).alias("_pieces")
     frequent = sample.groupBy(*keys).count().where(F.col("count") > probes)
-    return keep_and_count(frequent.orderBy(F.desc("count")).limit(limit).select(*keys, pieces))
+    return _unless_empty(frequent.orderBy(F.desc("count")).limit(limit).select(*keys, pieces))
 
 
-def slice_borders(
-    rows: DataFrame, row_count: int, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, int]:
-    """The `keys` and `order` at which to cut large groups into even slices, and their number.
+def slice_borders(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """The `keys` and `order` at which to cut large groups, if any, into even slices.
 
     Slices grow with the table, so that there are about `max_pieces` borders at most.
     """
-    spark, positions = rows.sparkSession, rows.select(*keys, *order)
+    spark, row_count = rows.sparkSession, rows.count()
     slice_rows = max(max_group_rows(spark), row_count // max_pieces(spark))
     if row_count <= slice_rows:
-        return positions.limit(0), 0
-    sample, probes = _probe(positions, slice_rows)
+        return None
+    sample, probes = _probe(rows.select(*keys, *order), slice_rows)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     marked = sample.withColumn("_ends_slice", place % probes == 0)
-    return keep_and_count(marked.where("_ends_slice").drop("_ends_slice"))
+    return _unless_empty(marked.where("_ends_slice").drop("_ends_slice"))

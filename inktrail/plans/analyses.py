@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from inktrail.plans.dates import HISTORY_START, STORED_AS_OF
 from inktrail.reports import estimates, networks, recipients, senders, trends, workflow
 from inktrail.schemas import ENVELOPES, RECIPIENTS
-from inktrail.sources.tables import read_stored, read_table, write_table
+from inktrail.sources.inputs import read_stored, read_table
+from inktrail.sources.tables import write_table
 
 
 def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

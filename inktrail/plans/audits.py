@@ -6,7 +6,8 @@ from inktrail.plans.common import read_snapshots, read_verdicts
 from inktrail.plans.ingest import flatten_envelopes
 from inktrail.quality import deliveries, drift, tables
 from inktrail.schemas import ENVELOPE_FEED, ENVELOPES, LOOKUP_REQUESTS, SYNCED_TABLES
-from inktrail.sources.tables import read_stored, read_table, write_table
+from inktrail.sources.inputs import read_stored, read_table
+from inktrail.sources.tables import write_table
 from inktrail.sync import backfill, effects, history
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inktrail.operators import documents
-from inktrail.schemas import ENVELOPE_FEED, ENVELOPES, RECIPIENT_DOCS, RECIPIENTS, SYNCED_TABLES
+from inktrail.schemas import ENVELOPE_FEED, ENVELOPES, RECIPIENT_DOCS, RECIPIENTS
 from inktrail.session import new_folder
+from inktrail.sources.inputs import adopt_tables, read_table
 from inktrail.sources.store import Snapshot, Store
-from inktrail.sources.tables import read_table, table_path
 
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,10 +24,7 @@ def read_verdicts(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
 def seeded_store(spark: SparkSession, data_dir: str) -> Store:
     """A new store that starts from the stored tables in `data_dir`, without copying them."""
     store = Store(spark, new_folder(spark, "store"))
-    seed = store.begin()
-    for table in SYNCED_TABLES:
-        seed.adopt(table, table_path(data_dir, table))
-    seed.commit()
+    adopt_tables(store, data_dir)
     return store
 
 

@@ -11,8 +11,9 @@ from inktrail.reports import running_totals, views
 from inktrail.reports.extracts import MANIFEST, refresh_extract
 from inktrail.schemas import ENVELOPE_FEED, ENVELOPES
 from inktrail.session import new_folder
+from inktrail.sources.inputs import read_stored, read_table
 from inktrail.sources.store import Snapshot, Store
-from inktrail.sources.tables import read_stored, read_table, write_table
+from inktrail.sources.tables import write_table
 
 SENDER_BACKLOG_SQL = """
 WITH waiting AS (

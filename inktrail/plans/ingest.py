@@ -20,8 +20,10 @@ from inktrail.schemas import (
     SYNC_STATE,
 )
 from inktrail.sources import feed, pages
-from inktrail.sources.tables import empty_table, read_table, write_table
-from inktrail.sync.checkpoint import request_bound, resume_point, with_checkpoint
+from inktrail.sources.inputs import read_table
+from inktrail.sources.remote import request_bound
+from inktrail.sources.tables import empty_table, write_table
+from inktrail.sync.checkpoint import resume_point, with_checkpoint
 from inktrail.sync.runs import ENVELOPE_KEY, RECIPIENT_KEY, report_failed_listings
 
 

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from inktrail.models import completion, forecast, segments, signing_time, topics
@@ -9,7 +10,7 @@ from inktrail.plans.dates import FORECAST_START, TRAIN_BEFORE
 from inktrail.reports.workflow import count_reasons
 from inktrail.schemas import ENVELOPES
 from inktrail.session import materialize, new_folder
-from inktrail.sources.tables import read_stored, read_table
+from inktrail.sources.inputs import read_stored, read_table
 
 
 def completion_model(
@@ -21,9 +22,9 @@ def completion_model(
     """Learn which envelopes get completed, save the model, and score later and pending ones."""
     examples = completion.completion_examples(*read_stored(spark, data_dir), train_before)
     examples = materialize(examples)
-    model = completion.fit_completion(examples)
-    model.save(output or new_folder(spark, "completion_model"))
-    return completion.score_completion(model, examples)
+    path = output or new_folder(spark, "completion_model")
+    completion.fit_completion(examples).save(path)
+    return completion.score_completion(PipelineModel.load(path), examples)
 
 
 def signing_time_model(

@@ -11,8 +11,8 @@ from inktrail.plans.common import committed_envelopes, seeded_store
 from inktrail.plans.dates import RUN_AT
 from inktrail.reports.running_totals import current_kpis
 from inktrail.schemas import ENVELOPE_FEED, ENVELOPES, LISTING_PAGES, RECIPIENT_DOCS, RECIPIENTS
+from inktrail.sources.inputs import read_table
 from inktrail.sources.store import Snapshot
-from inktrail.sources.tables import read_table
 from inktrail.streaming import alerts, metrics
 from inktrail.streaming.base import replay
 from inktrail.streaming.sync import start_feed_sync, start_page_sync

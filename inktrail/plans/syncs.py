@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inktrail.functions.timestamps import time_literal
+from inktrail.operators.documents import judge_documents
 from inktrail.plans.common import (
     committed_envelopes,
     read_verdicts,
@@ -28,10 +29,13 @@ from inktrail.schemas import (
 )
 from inktrail.session import new_folder
 from inktrail.sources.database import Database, embedded_database
+from inktrail.sources.feed import not_before
+from inktrail.sources.inputs import read_table
 from inktrail.sources.store import Snapshot, Store
-from inktrail.sources.tables import read_table, write_table
-from inktrail.sync.checkpoint import LOOKBACK_DAYS, read_checkpoint
-from inktrail.sync.effects import compare_written, rebuild_run_log
+from inktrail.sources.tables import write_table
+from inktrail.sync.checkpoint import LOOKBACK_DAYS, read_checkpoint, resume_point
+from inktrail.sync.effects import compare_written, rebuild_run_log, summarize_batch
+from inktrail.sync.repairs import restore_newest
 from inktrail.sync.runs import RunSummary, move_checkpoint, sync_feed, sync_pages
 
 MONTHLY_TREND_SQL = """
@@ -55,6 +59,16 @@ def _sync_from(data_dir: str, store: Store, now: datetime, **options) -> Snapsho
     return store.snapshot()
 
 
+def _due_changes(spark: SparkSession, data_dir: str, now: datetime) -> DataFrame:
+    since = resume_point(read_table(spark, data_dir, SYNC_STATE), now)
+    return not_before(read_table(spark, data_dir, ENVELOPE_FEED), since)
+
+
+def _written_at(moment: datetime, before: Snapshot, after: Snapshot) -> DataFrame:
+    written = after.read_since(before, ENVELOPES).where(F.col("synced_at") == time_literal(moment))
+    return compare_written(before.read(ENVELOPES), written)
+
+
 def paged_sync(spark: SparkSession, data_dir: str, now: datetime = RUN_AT) -> DataFrame:
     """Sync the landed pages into the stored tables; return the committed envelopes."""
     store = seeded_store(spark, data_dir)
@@ -131,9 +145,22 @@ def sync_replay(
     first = _sync_from(data_dir, store, now)
     move_checkpoint(store, rewind_to)
     later = now + timedelta(hours=1)
-    second = _sync_from(data_dir, store, later)
-    written = second.read(ENVELOPES).where(F.col("synced_at") == time_literal(later))
-    return compare_written(first.read(ENVELOPES), written)
+    return _written_at(later, first, _sync_from(data_dir, store, later))
+
+
+def stale_repair(spark: SparkSession, data_dir: str, now: datetime = RUN_AT) -> DataFrame:
+    """Sync, and an hour later undo overwrites by older snapshots; return the restored rows."""
+    store = seeded_store(spark, data_dir)
+    synced, later = _sync_from(data_dir, store, now), now + timedelta(hours=1)
+    answers = read_table(spark, data_dir, RECIPIENT_DOCS)
+    restore_newest(store, _due_changes(spark, data_dir, now), answers, later)
+    return _written_at(later, synced, store.snapshot())
+
+
+def sync_summary(spark: SparkSession, data_dir: str, now: datetime = RUN_AT) -> DataFrame:
+    """A dry run: the documents that the next sync would find, fail and have to look up."""
+    answers = read_table(spark, data_dir, RECIPIENT_DOCS)
+    return summarize_batch(judge_documents(_due_changes(spark, data_dir, now), answers))
 
 
 def hourly_sync_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

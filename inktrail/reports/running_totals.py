@@ -13,7 +13,7 @@ from inktrail.functions.timestamps import hours_to_sign
 from inktrail.operators.joins import key_filter
 from inktrail.reports.views import creation_month, kpis_from_tallies, tally_by
 from inktrail.schemas import Table
-from inktrail.session import keep_and_count, materialize, run_together
+from inktrail.session import materialize, run_together
 from inktrail.sources.store import Snapshot, Store, Transaction
 
 _FACTS = {"year_month": "string", "status": "string", "hours_to_sign": "double"}
@@ -56,8 +56,8 @@ def stage_load(run: Transaction, facts: DataFrame) -> None:
     """Apply one load of `counted_facts`. A lower `seq` than the counted one changes nothing."""
     old, new = F.col("old"), F.col("new")
     version = F.struct("seq", *_FACTS)
-    latest, changed = keep_and_count(facts.groupBy("envelope_id").agg(F.max(version).alias("new")))
-    counted = run.read(COUNTED_VERSIONS, key_filter(latest, "envelope_id", changed))
+    latest = materialize(facts.groupBy("envelope_id").agg(F.max(version).alias("new")))
+    counted = run.read(COUNTED_VERSIONS, key_filter(latest, "envelope_id", latest.count()))
     pairs = latest.join(counted.select("envelope_id", version.alias("old")), "envelope_id", "left")
     moves = materialize(pairs.where(F.isnull(old["seq"]) | (old["seq"] < new["seq"])))
     added = moves.select("envelope_id", "new.*")

@@ -7,21 +7,18 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A sync generates more classes than the default cache holds, and repeats them every batch.
+    # Every batch of a stream runs the same generated classes. These two let Spark reuse them.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
-# Computes rows, stores them and returns them as stored, like `materialize`.
-Keeper = Callable[[DataFrame], DataFrame]
-
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by `settings`."""
@@ -56,24 +53,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def keep_and_measure(
-    rows: DataFrame, keep: Keeper = materialize, **aggregates: Column
-) -> tuple[DataFrame, dict]:
-    """Store `rows` and compute `aggregates` over them on the way, without a second pass.
-
-    They are taken in the writing stage, where Spark counts a retried task once.
-    """
-    observation = Observation()
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return keep(rows.observe(observation, *named)), observation.get
-
-
-def keep_and_count(rows: DataFrame, keep: Keeper = materialize) -> tuple[DataFrame, int]:
-    """Store `rows` and count them on the way."""
-    kept, figures = keep_and_measure(rows, keep, rows_kept=F.count("*"))
-    return kept, figures["rows_kept"]
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while a block runs. Lost partitions are computed again."""

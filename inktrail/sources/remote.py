@@ -1,6 +1,6 @@
 """Pulling changes from the signing service, on the executors.
 
-Authentication and transport belong to the caller, who supplies two plain functions. Their
+Authentication and transport belong to the caller, who supplies plain functions. Their
 answers are landed as files before anything reads them: Spark may run a task twice, and the
 service may answer differently the second time.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.operators.documents import parse_documents
-from inktrail.schemas import LISTING_PAGES, RECIPIENT_DOCS
+from inktrail.schemas import ENVELOPE_FEED, LISTING_PAGES, RECIPIENT_DOCS
 from inktrail.sources.feed import ANY_STATUS
 from inktrail.sources.pages import (
     PAGE_SIZE,
@@ -25,11 +25,14 @@ from inktrail.sources.pages import (
     walk_listings,
 )
 from inktrail.sources.store import Snapshot, Store, Transaction
-from inktrail.sync.checkpoint import LOOKBACK_DAYS, request_bound, resume_point
 
 # Page numbers of a listing start at its id times this, so they keep growing across listings.
 _PAGES_PER_LISTING = 100_000_000
 
+# Landed answers keep the reason why a request failed.
+LANDED_RECIPIENTS = RECIPIENT_DOCS.widened(error="string")
+LANDED_ENVELOPES = ENVELOPE_FEED.widened(envelope_id="string", error="string")
+
 
 class ExtractionError(RuntimeError):
     """A needed page could not be had. Nothing of the extraction is visible."""
@@ -40,12 +43,14 @@ class Service:
     """How to reach the service. The functions return JSON text and raise if a request fails.
 
     `list_page(from_date, status, start_position)` gives one page of changed envelopes and
-    `get_recipients(envelope_id)` one recipients document. At most `connections` requests are
+    `get_recipients(envelope_id)` one recipients document. `get_envelope(envelope_id)` gives one
+    envelope document and is needed only to fetch by id. At most `connections` requests are
     under way at a time, and each is tried up to `attempts` times.
     """
 
     list_page: Callable[[str, str, int], str]
     get_recipients: Callable[[str], str]
+    get_envelope: Callable[[str], str] | None = None
     connections: int = 8
     attempts: int = 2
     retry_pause_seconds: float = 1.0
@@ -80,6 +85,11 @@ class Service:
         return keys.repartition(self.connections).mapInPandas(request_all, schema)
 
 
+def request_bound(since: datetime) -> str:
+    """`since` as the service takes it: whole seconds, marked as UTC."""
+    return f"{since.isoformat(timespec='seconds')}Z"
+
+
 def _land_listing(run: Transaction, service: Service, from_date: str, status: str) -> DataFrame:
     """Land all pages of one listing and return its documents.
 
@@ -111,24 +121,37 @@ def _land_listing(run: Transaction, service: Service, from_date: str, status: st
         wave, land = range(missing, total, PAGE_SIZE), run.add
 
 
+def _land_recipients(run: Transaction, service: Service, documents: DataFrame) -> None:
+    """Ask once for each envelope that lacks its recipients. A failed request lands as null."""
+    lacking = parse_documents(documents).where("needs_lookup").select("envelope_id").distinct()
+    answers = service.request_each(lacking, service.get_recipients)
+    run.replace(LANDED_RECIPIENTS, answers.withColumnRenamed("body", "recipients"))
+
+
 def extract_changes(
-    landing: Store,
-    service: Service,
-    sync_state: DataFrame,
-    now: datetime,
-    status: str = ANY_STATUS,
-    lookback_days: int = LOOKBACK_DAYS,
+    landing: Store, service: Service, since: datetime, status: str = ANY_STATUS
 ) -> Snapshot:
-    """Land the pages of changes since the checkpoint, and the recipients that they lack.
+    """Land the pages of changes since a time, and the recipients that they lack.
 
     The result holds `LISTING_PAGES` and `RECIPIENT_DOCS` of this extraction, ready for
-    `sync_pages`. A failed page fails the run. A failed recipients request is landed as null and
-    costs only that envelope's recipients.
+    `sync_pages`. A failed page fails the run; a failed recipients request costs only that
+    envelope's recipients.
     """
     run = landing.begin()
-    from_date = request_bound(resume_point(sync_state, now, lookback_days))
-    documents = _land_listing(run, service, from_date, status)
-    lacking = parse_documents(documents).where("needs_lookup").select("envelope_id").distinct()
-    answers = service.request_each(lacking, service.get_recipients)
-    run.replace(RECIPIENT_DOCS, answers.withColumnRenamed("body", "recipients"))
+    _land_recipients(run, service, _land_listing(run, service, request_bound(since), status))
+    return run.commit()
+
+
+def extract_envelopes(landing: Store, service: Service, ids: DataFrame) -> Snapshot:
+    """Land the document of each `envelope_id` as `ENVELOPE_FEED`, with `RECIPIENT_DOCS`.
+
+    A failed request lands as a null payload. Each id occurs once, so `seq` is only a label.
+    """
+    if service.get_envelope is None:
+        raise ValueError("the service has no get_envelope function")
+    run, wanted = landing.begin(), ids.select("envelope_id").dropna().distinct()
+    answers = service.request_each(wanted, service.get_envelope)
+    labels = {"seq": F.monotonically_increasing_id(), "changed_at": F.lit(None)}
+    run.replace(LANDED_ENVELOPES, answers.withColumns(labels).withColumnRenamed("body", "payload"))
+    _land_recipients(run, service, run.read(ENVELOPE_FEED))
     return run.commit()

@@ -77,9 +77,16 @@ class Store:
         return self.snapshot().read(table)
 
     def begin(self) -> "Transaction":
+        """Start a change on top of the newest commit."""
         current = self.snapshot()
         return Transaction(self, current.version, current.layers, current.marks)
 
+    def begin_first(self) -> "Transaction":
+        """Like `begin`, for filling a new store: refuses one that is in use."""
+        if self.latest_version():
+            raise FileExistsError(f"{self.root} holds a store already")
+        return Transaction(self, version=0)
+
 
 @dataclass
 class Snapshot:
@@ -102,6 +109,12 @@ class Snapshot:
         """The rows of all layers, replaced ones included: a plain scan."""
         return self.read(Table(table.name, table.types))
 
+    def read_since(self, earlier: "Snapshot", table: Table) -> DataFrame:
+        """The rows written after an `earlier` state, and any others that were folded with them."""
+        known = earlier.folders(table)
+        added = [folder for folder in self.folders(table) if folder not in known]
+        return self._read_folders(table, added, _keep_all)
+
     def _locate(self, layer: str) -> str:
         return f"{self.store.root}/{layer}" if layer.startswith("data/") else layer
 
@@ -131,9 +144,9 @@ class Snapshot:
 class Transaction(Snapshot):
     """A state in the making. It reads its own writes; others see them after `commit`."""
 
-    def adopt(self, table: Table, path: str) -> None:
-        """Start a table from existing Parquet files. They are read in place, never changed."""
-        self.layers[table.name] = [Folder(self.store.spark, path).uri()]
+    def adopt(self, table: Table, *paths: str) -> None:
+        """Start a table from existing Parquet layers. They are read in place, never changed."""
+        self.layers[table.name] = [Folder(self.store.spark, path).uri() for path in paths]
 
     def replace(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make `rows` the whole table."""

@@ -4,22 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from inktrail.schemas import ENVELOPES, RECIPIENTS, Table
+from inktrail.schemas import Table
 from inktrail.session import new_folder
 
 
-def table_path(data_dir: str, table: Table) -> str:
-    return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder of files."""
-    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
-
-
-def read_stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The envelopes and the recipients, in the order in which reports take them."""
-    return read_table(spark, data_dir, ENVELOPES), read_table(spark, data_dir, RECIPIENTS)
+def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read a file, or a folder of files, as `table`."""
+    return spark.read.schema(table.ddl).parquet(path)
 
 
 def write_table(

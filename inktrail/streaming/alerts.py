@@ -12,7 +12,7 @@ from inktrail.operators.documents import accepted_envelopes
 from inktrail.operators.joins import key_filter
 from inktrail.operators.ordered import ordered_groups, previous_row
 from inktrail.schemas import Table
-from inktrail.session import keep_and_count, keep_and_measure
+from inktrail.session import materialize
 from inktrail.sources.store import Snapshot, Store, Transaction
 from inktrail.streaming.base import start_job
 
@@ -54,8 +54,8 @@ def stage_transitions(run: Transaction, snapshots: DataFrame) -> None:
 
     An envelope's known status joins its snapshots as a row without a `seq`, which sorts first.
     """
-    arrived, count = keep_and_count(snapshots)
-    known = run.read(KNOWN_STATUSES, key_filter(arrived, "envelope_id", count))
+    arrived = materialize(snapshots)
+    known = run.read(KNOWN_STATUSES, key_filter(arrived, "envelope_id", arrived.count()))
     rows = arrived.unionByName(known, allowMissingColumns=True)
     timeline = ordered_groups(rows, ["envelope_id"], ["seq"]).scan(before=previous_row("status"))
     is_new = F.isnull("before")
@@ -90,9 +90,9 @@ def stage_alerts(run: Transaction, changed: DataFrame) -> None:
     Deadlines are kept in a table, so one falls due without a further snapshot of its envelope.
     """
     before = datetime.fromisoformat(run.marks.get(_CLOCK, datetime.min.isoformat()))
-    latest = F.max("latest").cast("string")
-    envelopes, batch = keep_and_measure(changed, envelopes=F.count("*"), latest=latest)
-    clock = max(before, datetime.fromisoformat(batch["latest"] or before.isoformat()))
+    envelopes = materialize(changed)
+    count, latest = envelopes.agg(F.count("*"), F.max("latest")).first()
+    clock = max(before, latest or before)
     revised = run.add(DEADLINES, envelopes.where(F.isnotnull("due_at")))
     due_at, is_active = F.col("due_at"), F.col("is_active")
     was_due = due_at < time_literal(before)
@@ -100,7 +100,7 @@ def stage_alerts(run: Transaction, changed: DataFrame) -> None:
     judged = fell_due.unionByName(revised.where(was_due)).withColumn(
         "is_active", F.isnull("closed_at") | (F.col("closed_at") > due_at)
     )
-    raised = run.read(OVERDUE_ALERTS, key_filter(revised, "envelope_id", batch["envelopes"]))
+    raised = run.read(OVERDUE_ALERTS, key_filter(revised, "envelope_id", count))
     withdrawn = judged.where(was_due & ~is_active).join(raised, "envelope_id", "semi")
     run.add(OVERDUE_ALERTS, judged.where(is_active).unionByName(withdrawn))
     run.marks[_CLOCK] = clock.isoformat()

@@ -2,14 +2,13 @@
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from inktrail.schemas import LISTING_PAGES
-from inktrail.session import keep_and_measure, materialize, run_together
+from inktrail.session import materialize, run_together
 from inktrail.sources.files import scratch_folder
 from inktrail.sources.pages import audit_listings, listed_documents, page_headers, walk_listings
 from inktrail.sources.store import Store, Transaction
@@ -61,12 +60,9 @@ def stage_pages(
     is_waiting = F.col("outcome") == "failed"
     listing_id = F.col("listing_id")
     with scratch_folder(run.store.spark) as scratch:
-        write = partial(write_table, name="pages", path=f"{scratch}/pages")
-        arrived, span = keep_and_measure(
-            page_headers(responses), write, first=F.min(listing_id), last=F.max(listing_id)
-        )
+        arrived = write_table(page_headers(responses), "pages", f"{scratch}/pages")
         # This range reaches the scans, which then skip the files of older listings.
-        in_span = listing_id.between(span["first"], span["last"])
+        in_span = listing_id.between(*arrived.agg(F.min(listing_id), F.max(listing_id)).first())
         pages = arrived.unionByName(run.read(HELD_PAGES).where(in_span))
         merged = run.read_all_versions(LISTINGS).where(in_span & ~is_waiting)
         unsettled = materialize(

@@ -35,11 +35,6 @@ def resume_point(
     return read_checkpoint(sync_state) or now - timedelta(days=lookback_days)
 
 
-def request_bound(since: datetime) -> str:
-    """`since` as the service takes it: whole seconds, marked as UTC."""
-    return f"{since.isoformat(timespec='seconds')}Z"
-
-
 def with_checkpoint(sync_state: DataFrame, moment: datetime) -> DataFrame:
     """The state table with the checkpoint set to `moment` and every other row as it was."""
     is_checkpoint = F.col("key") == CHECKPOINT_KEY

@@ -93,3 +93,25 @@ def rebuild_run_log(verdicts: DataFrame, stored: DataFrame) -> DataFrame:
         (F.col("written") - inserted).alias("updated"),
         (stored.agg(F.count("*")).scalar() + F.col("growth")).alias("envelope_rows"),
     )
+
+
+def summarize_batch(verdicts: DataFrame) -> DataFrame:
+    """One row on what syncing these documents would report, write and have to look up."""
+    stage = F.col("stage")
+    accepted_id = F.when(~stage.eqNullSafe("envelope"), F.col("envelope_id")).alias("accepted_id")
+    counts = {
+        "found": F.count("*"),
+        "synced": F.count_if(F.isnull(stage)),
+        "errors": F.count(stage),
+        "envelope_errors": F.count_if(stage == "envelope"),
+        "recipient_errors": F.count_if(stage == "recipients"),
+    }
+    per_envelope = verdicts.groupBy(accepted_id).agg(
+        *(count.alias(name) for name, count in counts.items()),
+        F.bool_or(F.col("source") != "embedded").alias("is_looked_up"),
+    )
+    return per_envelope.agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
+        F.count("accepted_id").alias("envelopes"),
+        F.count_if("is_looked_up").alias("lookups"),
+    )

@@ -8,7 +8,6 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from inktrail.operators.documents import (
 from inktrail.operators.joins import key_filter
 from inktrail.operators.merge import largest_id, rows_to_write
 from inktrail.schemas import ENVELOPES, RECIPIENTS, SYNC_STATE, Table
-from inktrail.session import keep_and_count, run_together
+from inktrail.session import run_together
 from inktrail.sources.feed import not_before
 from inktrail.sources.files import scratch_folder
 from inktrail.sources.pages import audit_listings, listed_documents, page_headers, walk_listings
@@ -133,10 +132,10 @@ def _stage_parsed(
         verdicts = resolve_recipients(parsed, in_batch(recipient_docs))
         recipients = recipient_rows(verdicts, *position)
         rejects = reject_rows(verdicts, *position).hint("rebalance")
-        _, (_, errors) = run_together(
+        _, errors = run_together(
             spark,
             lambda: merge(TRACED_RECIPIENTS, recipients, RECIPIENT_KEY, list(RECIPIENT_ORDER)),
-            lambda: keep_and_count(rejects, partial(run.add, QUARANTINE)),
+            lambda: run.add(QUARANTINE, rejects).count(),
         )
         return errors
 
@@ -162,9 +161,8 @@ def stage_documents(
     """
     with scratch_folder(run.store.spark) as scratch:
         parsed = parse_documents(documents.withColumn("origin", F.lit(origin)))
-        write = partial(write_table, name="documents", path=f"{scratch}/documents")
-        parsed, found = keep_and_count(parsed, write)
-        errors = 0
+        parsed = write_table(parsed, "documents", f"{scratch}/documents")
+        found, errors = parsed.count(), 0
         if found:
             guarded_origin = origin if keep_later else None
             errors = _stage_parsed(run, parsed, found, recipient_docs, now, guarded_origin)
