@@ -7,7 +7,6 @@ import duckdb
 import pytest
 
 from inktrail import schemas
-from inktrail.plans.expected import expected_sql
 
 INPUT_TABLES = (
     schemas.LISTING_PAGES,
@@ -58,9 +57,9 @@ def _without_free_parts(name, rows, data_dir):
     return rows
 
 
-def assert_matches_sql(name, result, data_dir):
+def assert_matches_sql(name, result, data_dir, sql):
     actual = [row.asDict() for row in result.collect()]
-    expected = run_sql(data_dir, expected_sql()[name])
+    expected = run_sql(data_dir, sql)
     assert_same_rows(
         _without_free_parts(name, actual, data_dir), _without_free_parts(name, expected, data_dir)
     )
