@@ -36,7 +36,7 @@ def sender_traits(envelopes: DataFrame) -> DataFrame:
 def segment_senders(envelopes: DataFrame, segments: int = 5) -> DataFrame:
     """Each sender's traits and `segment`, by k-means on the standardised traits."""
     senders = materialize(sender_traits(envelopes))
-    if senders.isEmpty():
+    if senders.select(*TRAITS).distinct().count() < 2:
         return senders.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=list(TRAITS), outputCol="traits").transform(senders)
     scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True)
