@@ -28,6 +28,7 @@ from inktrail.sync import mirror, remote, repairs, runs
 from inktrail.sync.checkpoint import LOOKBACK_DAYS, utc_now
 
 SHOWN_ROWS = 50
+SHOWN_WIDTH = 160
 
 STREAMS = ("feed-sync", "page-sync", "health", "totals", "transitions", "hourly", "overdue")
 
@@ -237,6 +238,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("inktrail").setLevel(logging.INFO)
     result = args.action(spark or build_session(), args)
     if isinstance(result, DataFrame):
-        result.show(SHOWN_ROWS)
+        result.show(SHOWN_ROWS, truncate=SHOWN_WIDTH)
     elif result:
         print(json.dumps(asdict(result)))

@@ -1,6 +1,6 @@
 """What the two supervised models share: hashed features and a ridge penalty.
 
-Hashing keeps the model the same size however many senders and signers there are, and gives
+Hashing bounds the size of the model however many senders and signers there are, and gives
 unseen or null values no weight, so they fall back on what the other features say.
 """
 
@@ -11,7 +11,8 @@ from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HASHED_FEATURES = 2**18
+# The number of weights grows with the training rows, between these powers of two.
+MIN_WEIGHT_BITS, MAX_WEIGHT_BITS = 14, 20
 MAX_ITERATIONS = 30
 
 
@@ -38,8 +39,7 @@ def fit_hashed(
         constant = "NULL" if lowest is None else lowest
         statement = f"SELECT *, CAST({constant} AS DOUBLE) AS prediction FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=statement)])
-    hasher = FeatureHasher(
-        inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
-    )
+    bits = min(max(rows.bit_length() + 1, MIN_WEIGHT_BITS), MAX_WEIGHT_BITS)
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**bits)
     learner.setRegParam(prior_rows / rows).setStandardization(False).setMaxIter(MAX_ITERATIONS)
     return Pipeline(stages=[hasher, learner]).fit(training)

@@ -63,6 +63,7 @@ ROUTING_ORDER = "routingOrder"
 RECIPIENT_KINDS = ("signers", "carbonCopies", "certifiedDeliveries", "agents")
 
 _ENVELOPE_COLUMNS = ("envelope_id", *ENVELOPE_TEXTS, *ENVELOPE_TIMES, "envelope_fault")
+_VERDICT_COLUMNS = ("envelope_id", "envelope_fault", "needs_lookup", "recipients_fault")
 
 
 def _first_fault(checks: dict[str, Column]) -> Column:
@@ -226,8 +227,7 @@ def judge_documents(deliveries: DataFrame, recipient_docs: DataFrame, *keep: str
     `keep` names further columns of the deliveries or of `parse_documents`. Only those are
     computed and checkpointed.
     """
-    needed = ["seq", "envelope_id", "envelope_fault", "needs_lookup", "recipients_fault", *keep]
-    parsed = materialize(parse_documents(deliveries).select(needed))
+    parsed = materialize(parse_documents(deliveries).select("seq", *_VERDICT_COLUMNS, *keep))
     verdicts = resolve_recipients(parsed, recipient_docs)
     return verdicts.select("seq", "envelope_id", "source", "stage", "reason", *keep)
 
@@ -275,6 +275,14 @@ def reject_rows(verdicts: DataFrame, *keep: str) -> DataFrame:
     return failed.select(*keep, envelope_id, "stage", "reason", "payload")
 
 
+def find_rejects(deliveries: DataFrame, recipient_docs: DataFrame) -> DataFrame:
+    """The deliveries that fail. Those that are sound without a lookup are dropped at the scan."""
+    parsed = parse_documents(deliveries).select("seq", *_VERDICT_COLUMNS, "payload")
+    may_fail = F.col("needs_lookup") | F.isnotnull(F.coalesce("envelope_fault", "recipients_fault"))
+    suspects = materialize(pin(parsed, "may_fail", may_fail).where("may_fail"))
+    return reject_rows(resolve_recipients(suspects, recipient_docs), "seq")
+
+
 def recipient_sources(deliveries: DataFrame, recipient_docs: DataFrame) -> DataFrame:
     """Where each accepted document's recipients come from, and how many there are."""
     verdicts = judge_documents(deliveries, recipient_docs, "recipients")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from inktrail.operators.skew import hot_keys, max_group_rows
 
-# The most 8-byte key hashes that are sent to every executor.
-MAX_BROADCAST_KEYS = 2_000_000
+# The most 64-bit words in a `KeyFilter`. With ten million keys it lets 1% of other rows through.
+FILTER_WORDS = 2**21
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -52,13 +52,33 @@ def join_salted(
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def key_filter(batch: DataFrame, key: str, batch_rows: int) -> RowFilter:
-    """A filter that thins a huge table, at the scan, to the rows that can match `batch` on `key`.
+class KeyFilter:
+    """A Bloom filter of a batch's keys, which sorts out the rows of a huge table at the scan.
 
-    It may let other rows through, so an exact join must follow. A batch with too many rows to
-    broadcast gets a filter that keeps everything, and that join then does all the work.
+    A key sets three bits in one of `FILTER_WORDS` words, so the broadcast is bounded however
+    large the batch is. A fuller filter only lets more rows through to the exact join that
+    must follow.
     """
-    if batch_rows > MAX_BROADCAST_KEYS:
-        return lambda table: table
-    hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_wanted")))
-    return lambda table: table.join(hashes, F.xxhash64(key) == F.col("_wanted"), "semi")
+
+    def __init__(self, batch: DataFrame, *keys: str):
+        digest = f"xxhash64({', '.join(keys)})"
+        word = F.expr(f"pmod({digest} >> 18, {FILTER_WORDS})")
+        bits = F.expr(" | ".join(f"(1L << int(({digest} >> {at}) & 63))" for at in (0, 6, 12)))
+        words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        self._words = F.broadcast(words)
+        self._may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+
+    def candidates(self, table: DataFrame) -> DataFrame:
+        """All rows that match the batch, and a few that do not."""
+        return table.join(self._words, self._may_match, "semi")
+
+    def others(self, table: DataFrame) -> DataFrame:
+        """The remaining rows, none of which matches."""
+        return table.join(self._words, self._may_match, "anti")
+
+
+def without_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A null-safe anti join that scans `table` twice instead of shuffling all of it."""
+    sieve = KeyFilter(batch, *keys)
+    checked = join_null_safe(sieve.candidates(table), batch.select(*keys), keys, "anti")
+    return sieve.others(table).unionByName(checked)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inktrail.operators.joins import without_keys
 from inktrail.operators.ordered import ordered_groups, row_number
 
 
@@ -77,5 +78,4 @@ def upsert(
 ) -> DataFrame:
     """The whole merged table. Columns that only `changes` has are null in untouched rows."""
     written = rows_to_write(stored, changes, keys, order, largest_id(stored))
-    untouched = stored.join(written.select("id"), "id", "anti")
-    return untouched.unionByName(written, allowMissingColumns=True)
+    return without_keys(stored, written, ["id"]).unionByName(written, allowMissingColumns=True)

@@ -15,17 +15,20 @@ from inktrail.sources.inputs import read_stored, read_table
 from inktrail.sources.store import Snapshot, Store
 from inktrail.sources.tables import write_table
 
+# A union rather than a second join, which would keep Spark from splitting a huge envelope.
 SENDER_BACKLOG_SQL = """
-WITH waiting AS (
-    SELECT envelope_id, count(*) AS people
+WITH open_work AS (
+    SELECT envelope_id, struct(sender_name, sender_email) AS sender, 0 AS people
+    FROM vw_envelopes
+    WHERE is_pending = 1
+    UNION ALL
+    SELECT envelope_id, NULL, 1
     FROM vw_recipients
     WHERE recipient_status IN ('sent', 'delivered') AND envelope_status IN ('sent', 'delivered')
-    GROUP BY envelope_id
 ), backlog AS (
-    SELECT sender_name, sender_email, count(*) AS pending, sum(people) AS people
-    FROM vw_envelopes LEFT JOIN waiting USING (envelope_id)
-    WHERE is_pending = 1
-    GROUP BY sender_name, sender_email
+    SELECT sender.sender_name, sender.sender_email, count(*) AS pending, sum(people) AS people
+    FROM (SELECT max(sender) AS sender, sum(people) AS people FROM open_work GROUP BY envelope_id)
+    GROUP BY ALL
 )
 SELECT senders.sender_name,
        senders.sender_email,
@@ -75,7 +78,7 @@ def report_extract_refresh(
 ) -> DataFrame:
     """Replace the extract of the five views at `output`, and return its manifest."""
     extract = Store(spark, output or new_folder(spark, "extract"))
-    return refresh_extract(extract, *read_stored(spark, data_dir)).read(MANIFEST)
+    return refresh_extract(extract, *read_stored(spark, data_dir)).read(MANIFEST).drop("folder")
 
 
 def monthly_volume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from inktrail.schemas import (
     SYNC_STATE,
 )
 from inktrail.sources import feed, pages
-from inktrail.sources.inputs import read_table
+from inktrail.sources.inputs import read_table, read_tables
 from inktrail.sources.remote import request_bound
 from inktrail.sources.tables import empty_table, write_table
 from inktrail.sync.checkpoint import resume_point, with_checkpoint
@@ -54,14 +54,12 @@ def changed_since(
 
 def envelope_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last delivered document for each envelope id that users asked about."""
-    requests = read_table(spark, data_dir, LOOKUP_REQUESTS)
-    return feed.look_up_envelopes(requests, read_table(spark, data_dir, ENVELOPE_FEED))
+    return feed.look_up_envelopes(*read_tables(spark, data_dir, LOOKUP_REQUESTS, ENVELOPE_FEED))
 
 
 def recipient_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recipients document for each envelope id that users asked about."""
-    requests = read_table(spark, data_dir, LOOKUP_REQUESTS)
-    return feed.look_up_recipients(requests, read_table(spark, data_dir, RECIPIENT_DOCS))
+    return feed.look_up_recipients(*read_tables(spark, data_dir, LOOKUP_REQUESTS, RECIPIENT_DOCS))
 
 
 def flatten_envelopes(spark: SparkSession, data_dir: str, now: datetime = RUN_AT) -> DataFrame:
@@ -81,13 +79,12 @@ def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recipient_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each accepted snapshot's recipients are embedded, looked up or unavailable."""
-    deliveries = read_table(spark, data_dir, ENVELOPE_FEED)
-    return documents.recipient_sources(deliveries, read_table(spark, data_dir, RECIPIENT_DOCS))
+    return documents.recipient_sources(*read_tables(spark, data_dir, ENVELOPE_FEED, RECIPIENT_DOCS))
 
 
 def rejected_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the faulty snapshots to a quarantine table, with the stage that failed and why."""
-    rejects = documents.reject_rows(read_verdicts(spark, data_dir, "payload"), "seq")
+    rejects = documents.find_rejects(*read_tables(spark, data_dir, ENVELOPE_FEED, RECIPIENT_DOCS))
     return write_table(rejects, "quarantine", output)
 
 

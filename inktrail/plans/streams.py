@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from inktrail.plans.common import committed_envelopes, seeded_store
 from inktrail.plans.dates import RUN_AT
-from inktrail.reports.running_totals import current_kpis
 from inktrail.schemas import ENVELOPE_FEED, ENVELOPES, LISTING_PAGES, RECIPIENT_DOCS, RECIPIENTS
 from inktrail.sources.inputs import read_table
 from inktrail.sources.store import Snapshot
@@ -50,7 +49,8 @@ def streaming_page_sync(spark: SparkSession, data_dir: str, now: datetime = RUN_
 def streaming_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the headline cards live from the feed; return the final row."""
     stored = read_table(spark, data_dir, ENVELOPES)
-    return current_kpis(_replay_feed(spark, data_dir, metrics.start_live_totals, envelopes=stored))
+    state = _replay_feed(spark, data_dir, metrics.start_live_totals, envelopes=stored)
+    return state.read(metrics.LIVE_KPIS)
 
 
 def streaming_hourly_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,10 @@
-"""Estimates from mergeable sketches of fixed size, where exact answers would need a shuffle."""
+"""Estimates from mergeable sketches of fixed size, where exact answers would need a shuffle.
 
-from pyspark.sql import DataFrame
+Every scan task makes its own sketches. They are merged in two stages, so that no single task has
+to take in those of a hundred thousand others.
+"""
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from inktrail.functions.timestamps import month_label
@@ -9,22 +13,27 @@ from inktrail.reports.trends import with_periods
 
 # 2^15 HyperLogLog registers: a standard error of 0.6% in at most 32 kB.
 REGISTER_BITS = 15
-# Quantile summaries are off by about 1 / QUANTILE_ACCURACY in rank.
-QUANTILE_ACCURACY = 5_000
+# A KLL sketch of this size is off by less than 0.0005 in rank, 99 times out of 100.
+QUANTILE_SKETCH_SIZE = 8192
 # Counters of the frequent-items sketch; counts are off by under 3.5 / 16,384 of all rows.
 TRACKED_ITEMS = 12_000
 
+_FIRST_MERGES = 256
+
+
+def _in_shards(rows: DataFrame, *groups: Column | str) -> GroupedData:
+    shard = F.pmod(F.spark_partition_id(), F.lit(_FIRST_MERGES))
+    return rows.withColumn("_shard", shard).groupBy(*groups, "_shard")
+
 
 def monthly_reach(recipients: DataFrame) -> DataFrame:
     """Per sending month: the number of requests and a sketch of the addresses reached."""
-    return (
-        with_address(recipients)
-        .where(F.isnotnull("sent_at"))
-        .groupBy(month_label(F.col("sent_at")).alias("year_month"))
-        .agg(
-            F.count("*").alias("requests"),
-            F.hll_sketch_agg("address", REGISTER_BITS).alias("sketch"),
-        )
+    sent = with_address(recipients).where(F.isnotnull("sent_at"))
+    shards = _in_shards(sent, month_label(F.col("sent_at")).alias("year_month")).agg(
+        F.count("*").alias("requests"), F.hll_sketch_agg("address", REGISTER_BITS).alias("sketch")
+    )
+    return shards.groupBy("year_month").agg(
+        F.sum("requests").alias("requests"), F.hll_union_agg("sketch").alias("sketch")
     )
 
 
@@ -42,18 +51,20 @@ def people_reached(months: DataFrame) -> DataFrame:
 
 def signing_quantiles(recipients: DataFrame) -> DataFrame:
     """The median and tail of recipients' hours to sign, per role and overall."""
-    quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    estimates = F.percentile_approx("hours_to_sign", list(quantiles.values()), QUANTILE_ACCURACY)
-    return (
-        recipients.where(F.isnotnull("hours_to_sign"))
-        .rollup("role_name")
-        .agg(
-            F.when(F.grouping("role_name") == 1, "all").otherwise("role").alias("level"),
-            F.count("*").alias("measured"),
-            *(estimates[place].alias(name) for place, name in enumerate(quantiles)),
-        )
-        .select("level", "role_name", "measured", *quantiles)
+    shards = _in_shards(recipients.where(F.isnotnull("hours_to_sign")), "role_name").agg(
+        F.count("*").alias("measured"),
+        F.kll_sketch_agg_double("hours_to_sign", QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    groups = shards.rollup("role_name").agg(
+        F.when(F.grouping("role_name") == 1, "all").otherwise("role").alias("level"),
+        F.sum("measured").alias("measured"),
+        F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
+    quantiles = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias(f"p{percent}")
+        for percent in (50, 90, 99)
+    )
+    return groups.select("level", "role_name", "measured", *quantiles)
 
 
 def frequent_addresses(recipients: DataFrame, min_share: float = 0.0015) -> DataFrame:
@@ -62,11 +73,15 @@ def frequent_addresses(recipients: DataFrame, min_share: float = 0.0015) -> Data
     No more than 1 / `min_share` addresses can have that share, so asking the sketch for that
     many loses none.
     """
-    wanted = F.lit(int(1 / min_share) + 1)
-    top = F.call_function("approx_top_k", F.col("address"), wanted, F.lit(TRACKED_ITEMS))
-    return (
-        with_address(recipients)
-        .agg(top.alias("top"), F.count("*").alias("total_requests"))
-        .select(F.inline("top").alias("address", "requests"), "total_requests")
-        .where(F.col("requests") >= min_share * F.col("total_requests"))
+    shards = _in_shards(with_address(recipients)).agg(
+        F.count("*").alias("requests"),
+        F.expr(f"approx_top_k_accumulate(address, {TRACKED_ITEMS})").alias("sketch"),
+    )
+    # With a constant key no sketch is made of nothing, which Spark could not serialize.
+    total = shards.groupBy(F.lit("all")).agg(
+        F.sum("requests").alias("total_requests"),
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS})").alias("sketch"),
     )
+    top = F.expr(f"approx_top_k_estimate(sketch, {int(1 / min_share) + 1})")
+    found = total.select(F.inline(top).alias("address", "requests"), "total_requests")
+    return found.where(F.col("requests") >= min_share * F.col("total_requests"))

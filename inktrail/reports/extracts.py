@@ -1,7 +1,8 @@
 """The five views as Parquet files for a BI tool to import.
 
 An extract is a store with one table per view. A refresh writes new folders and commits them
-together, so an import never meets half of one refresh or rows left over from another.
+together, so an import never meets half of one refresh or rows left over from another. The
+manifest tells in which folder each view now lies.
 """
 
 from functools import partial, reduce
@@ -26,31 +27,27 @@ MANIFEST = Table(
         "row_count": "bigint",
         "null_subjects": "bigint",
         "subject_chars": "bigint",
+        "folder": "string",
     },
 )
 
 
 def _export(refresh: Transaction, name: str, view: DataFrame) -> DataFrame:
     """Write one view, and return its manifest rows as read back from the files."""
-    row_count = F.count("*").alias("row_count")
-    if name not in DETAIL_VIEWS:
-        table = Table(name, dict(view.dtypes))
-        refresh.replace(table, view)
-        return refresh.read(table).agg(F.lit(name).alias("view_name"), row_count)
-
-    monthly = view.withColumn("year_month", month_label(F.col(DETAIL_VIEWS[name])))
-    table = Table(name, dict(monthly.dtypes))
-    # Rebalancing gathers each month for few files, yet splits a month too large for one task.
-    refresh.replace(table, monthly.hint("rebalance", "year_month"), partition_by=["year_month"])
-    return (
-        refresh.read(table)
-        .groupBy(F.lit(name).alias("view_name"), "year_month")
-        .agg(
-            row_count,
+    months, figures = [], [F.count("*").alias("row_count")]
+    if name in DETAIL_VIEWS:
+        months = ["year_month"]
+        view = view.withColumn("year_month", month_label(F.col(DETAIL_VIEWS[name])))
+        # Rebalancing gathers each month for few files, yet splits a month too large for one task.
+        view = view.hint("rebalance", "year_month")
+        figures += [
             F.count_if(F.isnull("subject")).alias("null_subjects"),
             F.coalesce(F.sum(F.length("subject")), F.lit(0)).alias("subject_chars"),
-        )
-    )
+        ]
+    table = Table(name, dict(view.dtypes))
+    refresh.replace(table, view, partition_by=months)
+    labels = {"view_name": F.lit(name), "folder": F.lit(refresh.folders(table)[0])}
+    return refresh.read(table).groupBy(*months).agg(*figures).withColumns(labels)
 
 
 def refresh_extract(extract: Store, envelopes: DataFrame, recipients: DataFrame) -> Snapshot:

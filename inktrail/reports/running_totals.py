@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from inktrail.functions.measures import TALLIES, envelope_tallies, mean_hours, summed_tallies
 from inktrail.functions.timestamps import hours_to_sign
-from inktrail.operators.joins import key_filter
+from inktrail.operators.joins import KeyFilter
 from inktrail.reports.views import creation_month, kpis_from_tallies, tally_by
 from inktrail.schemas import Table
 from inktrail.session import materialize, run_together
@@ -57,7 +57,7 @@ def stage_load(run: Transaction, facts: DataFrame) -> None:
     old, new = F.col("old"), F.col("new")
     version = F.struct("seq", *_FACTS)
     latest = materialize(facts.groupBy("envelope_id").agg(F.max(version).alias("new")))
-    counted = run.read(COUNTED_VERSIONS, key_filter(latest, "envelope_id", latest.count()))
+    counted = run.read(COUNTED_VERSIONS, KeyFilter(latest, "envelope_id").candidates)
     pairs = latest.join(counted.select("envelope_id", version.alias("old")), "envelope_id", "left")
     moves = materialize(pairs.where(F.isnull(old["seq"]) | (old["seq"] < new["seq"])))
     added = moves.select("envelope_id", "new.*")

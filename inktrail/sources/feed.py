@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from inktrail.functions.timestamps import time_literal
 from inktrail.operators.documents import RECIPIENT_KINDS
+from inktrail.operators.joins import KeyFilter
 from inktrail.operators.merge import last_versions
 from inktrail.operators.parsing import parse_json
 
@@ -54,7 +55,8 @@ def look_up_envelopes(requests: DataFrame, feed: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("requests"))
     )
     documents = with_id_and_status(feed.select("seq", "changed_at", "payload"))
-    latest = last_versions(documents, ["envelope_id"], ["seq"])
+    wanted = KeyFilter(requests, "envelope_id").candidates(documents)
+    latest = last_versions(wanted, ["envelope_id"], ["seq"])
     return asked.join(latest, "envelope_id", "left").select(
         "envelope_id",
         "requests",
@@ -69,7 +71,8 @@ def look_up_envelopes(requests: DataFrame, feed: DataFrame) -> DataFrame:
 def look_up_recipients(requests: DataFrame, recipient_docs: DataFrame) -> DataFrame:
     """The recipients document of each requested id, telling unknown ids from failed requests."""
     asked = requests.select("envelope_id").where(F.isnotnull("envelope_id")).distinct()
-    answers = recipient_docs.withColumn("is_known", F.lit(True))
+    wanted = KeyFilter(requests, "envelope_id").candidates(recipient_docs)
+    answers = wanted.withColumn("is_known", F.lit(True))
     rows, document = parse_json(asked.join(answers, "envelope_id", "left"), "recipients")
     found = document.is_object()
     outcome = F.when(found, "found").when(F.col("is_known"), "failed").otherwise("unknown")

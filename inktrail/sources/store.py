@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inktrail.operators.joins import RowFilter
+from inktrail.operators.joins import RowFilter, join_null_safe, without_keys
 from inktrail.schemas import Table
 from inktrail.sources.files import Folder
 from inktrail.sources.tables import empty_table
@@ -26,6 +26,8 @@ from inktrail.sources.tables import empty_table
 MAX_LAYERS = 12
 # An older layer is rewritten with them only once those after it reach this share of its size.
 REWRITE_SHARE = 0.5
+# From this size on, a first layer is scanned twice rather than shuffled to apply the others.
+LARGE_LAYER_BYTES = 2**30
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -130,15 +132,21 @@ class Snapshot:
         reader = spark.read.schema(table.ddl)
         if len(folders) == 1 or not table.key:
             return keep(reader.parquet(*folders)).select(table.columns)
-        first, *later = (
+        first = keep(reader.parquet(folders[0]))
+        later = (
             reader.parquet(folder).withColumn("_layer", F.lit(number))
-            for number, folder in enumerate(folders)
+            for number, folder in enumerate(folders[1:])
         )
-        changes = keep(reduce(DataFrame.unionByName, later))
-        same_key = [f"row.`{key}` <=> newer.`{key}`" for key in table.key]
-        replaced = F.expr(" AND ".join([*same_key, "row._layer < newer._layer"]))
-        rows = keep(first).unionByName(changes).alias("row")
-        return rows.join(changes.alias("newer"), replaced, "anti").select(table.columns)
+        changes = current = keep(reduce(DataFrame.unionByName, later))
+        if len(folders) > 2:
+            same_key = [f"row.`{key}` <=> newer.`{key}`" for key in table.key]
+            replaced = F.expr(" AND ".join([*same_key, "row._layer < newer._layer"]))
+            current = changes.alias("row").join(changes.alias("newer"), replaced, "anti")
+        if keep is _keep_all and Folder(spark, folders[0]).size() >= LARGE_LAYER_BYTES:
+            untouched = without_keys(first, changes, table.key)
+        else:
+            untouched = join_null_safe(first, changes.select(*table.key), table.key, "anti")
+        return untouched.unionByName(current.drop("_layer"))
 
 
 class Transaction(Snapshot):

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from inktrail.functions.status import FINISHED, PENDING, has_status
 from inktrail.functions.timestamps import time_literal
 from inktrail.operators.documents import accepted_envelopes
-from inktrail.operators.joins import key_filter
+from inktrail.operators.joins import KeyFilter
 from inktrail.operators.ordered import ordered_groups, previous_row
 from inktrail.schemas import Table
 from inktrail.session import materialize
@@ -55,7 +55,7 @@ def stage_transitions(run: Transaction, snapshots: DataFrame) -> None:
     An envelope's known status joins its snapshots as a row without a `seq`, which sorts first.
     """
     arrived = materialize(snapshots)
-    known = run.read(KNOWN_STATUSES, key_filter(arrived, "envelope_id", arrived.count()))
+    known = run.read(KNOWN_STATUSES, KeyFilter(arrived, "envelope_id").candidates)
     rows = arrived.unionByName(known, allowMissingColumns=True)
     timeline = ordered_groups(rows, ["envelope_id"], ["seq"]).scan(before=previous_row("status"))
     is_new = F.isnull("before")
@@ -91,8 +91,7 @@ def stage_alerts(run: Transaction, changed: DataFrame) -> None:
     """
     before = datetime.fromisoformat(run.marks.get(_CLOCK, datetime.min.isoformat()))
     envelopes = materialize(changed)
-    count, latest = envelopes.agg(F.count("*"), F.max("latest")).first()
-    clock = max(before, latest or before)
+    clock = max(before, envelopes.agg(F.max("latest")).first()[0] or before)
     revised = run.add(DEADLINES, envelopes.where(F.isnotnull("due_at")))
     due_at, is_active = F.col("due_at"), F.col("is_active")
     was_due = due_at < time_literal(before)
@@ -100,7 +99,7 @@ def stage_alerts(run: Transaction, changed: DataFrame) -> None:
     judged = fell_due.unionByName(revised.where(was_due)).withColumn(
         "is_active", F.isnull("closed_at") | (F.col("closed_at") > due_at)
     )
-    raised = run.read(OVERDUE_ALERTS, key_filter(revised, "envelope_id", count))
+    raised = run.read(OVERDUE_ALERTS, KeyFilter(revised, "envelope_id").candidates)
     withdrawn = judged.where(was_due & ~is_active).join(raised, "envelope_id", "semi")
     run.add(OVERDUE_ALERTS, judged.where(is_active).unionByName(withdrawn))
     run.marks[_CLOCK] = clock.isoformat()

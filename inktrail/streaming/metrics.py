@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from inktrail.functions.measures import COUNTS
 from inktrail.functions.timestamps import hour_start, hours_between
 from inktrail.operators.documents import accepted_envelopes, judge_documents
-from inktrail.reports.running_totals import counted_facts, stage_load, start_totals
+from inktrail.reports.running_totals import counted_facts, current_kpis, stage_load, start_totals
 from inktrail.schemas import Table
 from inktrail.sources.store import Store, Transaction
 from inktrail.streaming.base import start_job
@@ -19,6 +20,15 @@ LATE_HOURS = 2
 # Copies of one change are first thinned out in this many separate groups.
 _COPY_GROUPS = 256
 
+LIVE_KPIS = Table(
+    "live_kpis",
+    {
+        **dict.fromkeys(COUNTS, "bigint"),
+        "completion_rate_pct": "double",
+        "avg_hours_to_sign": "double",
+    },
+)
+
 HOURLY_CHANGES = Table(
     "hourly_changes",
     {
@@ -48,9 +58,14 @@ SYNC_HEALTH = Table(
 def start_live_totals(
     feed: DataFrame, store: Store, envelopes: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `current_kpis` and `current_monthly_volume` live, starting from `envelopes`."""
+    """Keep `LIVE_KPIS` and the stored monthly report current, starting from `envelopes`."""
+
+    def stage(run: Transaction, facts: DataFrame) -> None:
+        stage_load(run, facts)
+        run.replace(LIVE_KPIS, current_kpis(run))
+
     start_totals(store, envelopes)
-    return start_job(counted_facts(accepted_envelopes(feed)), store, "totals", stage_load, interval)
+    return start_job(counted_facts(accepted_envelopes(feed)), store, "totals", stage, interval)
 
 
 def start_hourly_changes(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inktrail.operators.joins import KeyFilter
 from inktrail.operators.ordered import ordered_groups, running_sum
 from inktrail.schemas import ENVELOPES
 from inktrail.session import materialize
@@ -17,11 +18,14 @@ def _content(name: str) -> Column:
 
 def preview_merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Per changed envelope: whether a merge would insert it, and which columns it would alter."""
-    latest = changes.groupBy("envelope_id").agg(
-        F.max("seq").alias("seq"),
-        F.count("*").alias("versions"),
-        F.max_by(_content("new"), "seq").alias("new"),
+    latest = materialize(
+        changes.groupBy("envelope_id").agg(
+            F.max("seq").alias("seq"),
+            F.count("*").alias("versions"),
+            F.max_by(_content("new"), "seq").alias("new"),
+        )
     )
+    stored = KeyFilter(latest, "envelope_id").candidates(stored)
     old, new = F.col("old"), F.col("new")
     is_insert = F.isnull(old)
     differing = (F.when(~is_insert & ~old[name].eqNullSafe(new[name]), name) for name in COMPARED)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.operators.joins import key_filter
+from inktrail.operators.joins import KeyFilter
 from inktrail.operators.ordered import (
     group_sum,
     next_row,
@@ -54,9 +54,9 @@ def states_as_of(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
         F.struct(F.col("changed_at").alias("at"), F.lit("change").alias("event")),
         F.struct(F.col("fetched_at").alias("at"), F.lit("delivery").alias("event")),
     )
-    was_asked_for = key_filter(requests, "envelope_id", requests.count())
     events = (
-        was_asked_for(snapshots)
+        KeyFilter(requests, "envelope_id")
+        .candidates(snapshots)
         .select("envelope_id", seq, "status", F.inline(happenings))
         .where(F.isnotnull("at"))
         .unionByName(asked.withColumn("event", F.lit("request")), allowMissingColumns=True)

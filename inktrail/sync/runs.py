@@ -20,7 +20,7 @@ from inktrail.operators.documents import (
     reject_rows,
     resolve_recipients,
 )
-from inktrail.operators.joins import key_filter
+from inktrail.operators.joins import KeyFilter
 from inktrail.operators.merge import largest_id, rows_to_write
 from inktrail.schemas import ENVELOPES, RECIPIENTS, SYNC_STATE, Table
 from inktrail.session import run_together
@@ -107,40 +107,29 @@ def page_documents(listed: DataFrame) -> DataFrame:
     return listed.select(F.col("page_no").alias("seq"), F.col("pos").alias("item"), "payload")
 
 
-def _stage_parsed(
+def _stage_merge(
     run: Transaction,
-    parsed: DataFrame,
-    found: int,
-    recipient_docs: DataFrame,
-    now: datetime,
+    table: Table,
+    changes: DataFrame,
+    keys: Sequence[str],
+    batch: KeyFilter,
     guarded_origin: str | None,
-) -> int:
-    """Write envelopes, recipients and rejects side by side. Returns the number of rejects."""
-    spark, position = run.store.spark, ["origin", *DOCUMENT_ORDER]
-    in_batch = key_filter(parsed, "envelope_id", found)
-
-    def merge(table: Table, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-        stored, last_id = run.read(table, in_batch), largest_id(run.read_all_versions(table))
-        applied = F.when(F.col("origin") == guarded_origin, F.struct(*order))
-        run.add(table, rows_to_write(stored, changes, keys, order, last_id, applied))
+) -> None:
+    order = [column for column in RECIPIENT_ORDER if column in table.types]
+    stored, last_id = run.read(table, batch.candidates), largest_id(run.read_all_versions(table))
+    applied = F.when(F.col("origin") == guarded_origin, F.struct(*order))
+    run.add(table, rows_to_write(stored, changes, keys, order, last_id, applied))
 
-    def stage_envelopes() -> None:
-        envelopes = envelope_rows(parsed, now, *position)
-        merge(TRACED_ENVELOPES, envelopes, ENVELOPE_KEY, list(DOCUMENT_ORDER))
 
-    def stage_recipients_and_rejects() -> int:
-        verdicts = resolve_recipients(parsed, in_batch(recipient_docs))
-        recipients = recipient_rows(verdicts, *position)
-        rejects = reject_rows(verdicts, *position).hint("rebalance")
-        _, errors = run_together(
-            spark,
-            lambda: merge(TRACED_RECIPIENTS, recipients, RECIPIENT_KEY, list(RECIPIENT_ORDER)),
-            lambda: run.add(QUARANTINE, rejects).count(),
-        )
-        return errors
-
-    _, errors = run_together(spark, stage_envelopes, stage_recipients_and_rejects)
-    return errors
+def _stage_records(
+    run: Transaction, rejects: DataFrame, found: int, now: datetime, origin: str
+) -> RunSummary:
+    """Quarantine the rejects and add the run to the log."""
+    errors = run.add(QUARANTINE, rejects.hint("rebalance")).count()
+    summary = RunSummary(found, found - errors, errors)
+    entry = {name: F.lit(value) for name, value in (asdict(summary) | {"origin": origin}).items()}
+    run.add(RUN_LOG, single_row(run.store.spark, run_at=time_literal(now), **entry))
+    return summary
 
 
 def stage_documents(
@@ -159,17 +148,27 @@ def stage_documents(
     origin. Streams need that, since their batches can overtake each other; a replay must not
     use it.
     """
-    with scratch_folder(run.store.spark) as scratch:
+    spark, position = run.store.spark, ["origin", *DOCUMENT_ORDER]
+    with scratch_folder(spark) as scratch:
         parsed = parse_documents(documents.withColumn("origin", F.lit(origin)))
         parsed = write_table(parsed, "documents", f"{scratch}/documents")
-        found, errors = parsed.count(), 0
-        if found:
-            guarded_origin = origin if keep_later else None
-            errors = _stage_parsed(run, parsed, found, recipient_docs, now, guarded_origin)
-    summary = RunSummary(found, found - errors, errors)
-    entry = {name: F.lit(value) for name, value in (asdict(summary) | {"origin": origin}).items()}
-    run.add(RUN_LOG, single_row(run.store.spark, run_at=time_literal(now), **entry))
-    log.info("%s: %d documents found, %d synced, %d failed", origin, found, summary.synced, errors)
+        batch, guard = KeyFilter(parsed, "envelope_id"), origin if keep_later else None
+
+        def stage_envelopes() -> None:
+            rows = envelope_rows(parsed, now, *position)
+            _stage_merge(run, TRACED_ENVELOPES, rows, ENVELOPE_KEY, batch, guard)
+
+        def stage_the_rest() -> RunSummary:
+            verdicts = resolve_recipients(parsed, batch.candidates(recipient_docs))
+            rows, rejects = recipient_rows(verdicts, *position), reject_rows(verdicts, *position)
+            return run_together(
+                spark,
+                lambda: _stage_records(run, rejects, parsed.count(), now, origin),
+                lambda: _stage_merge(run, TRACED_RECIPIENTS, rows, RECIPIENT_KEY, batch, guard),
+            )[0]
+
+        _, summary = run_together(spark, stage_envelopes, stage_the_rest)
+    log.info("%s: %s", origin, summary)
     return summary
 
 

@@ -56,3 +56,10 @@ def test_all_frequent_addresses_and_no_rare_ones_are_found(recipients, rows):
     for row in found:
         assert row.total_requests == total and counts[row.address] >= 0.001 * total
         assert row.requests == pytest.approx(counts[row.address], abs=0.0005 * total)
+
+
+def test_no_rows_give_no_estimates(recipients):
+    nobody = recipients.where("email = 'nobody'")
+    assert estimates.people_reached(estimates.monthly_reach(nobody)).collect() == []
+    assert estimates.signing_quantiles(nobody).collect() == []
+    assert estimates.frequent_addresses(nobody).collect() == []

@@ -21,7 +21,9 @@ def test_a_missing_folder_holds_empty_typed_tables(store):
         assert store.read(table).isEmpty()
 
 
-def test_rows_are_visible_to_others_only_after_the_commit(store):
+@pytest.mark.parametrize("large_from", [0, store_module.LARGE_LAYER_BYTES])
+def test_rows_are_visible_to_others_only_after_the_commit(store, monkeypatch, large_from):
+    monkeypatch.setattr(store_module, "LARGE_LAYER_BYTES", large_from)
     before = stage(store.begin(), ("a", 1), (None, 2), ("b", 3)).commit()
     run = stage(store.begin(), ("a", None), (None, 4))
     old, new = [(None, 2), ("a", 1), ("b", 3)], [(None, 4), ("a", None), ("b", 3)]

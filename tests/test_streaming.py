@@ -7,7 +7,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from inktrail.reports.running_totals import current_kpis, current_monthly_volume
+from inktrail.reports.running_totals import current_monthly_volume
 from inktrail.schemas import ENVELOPE_FEED, ENVELOPES, LISTING_PAGES, RECIPIENTS
 from inktrail.sources.store import Transaction
 from inktrail.streaming import alerts, metrics
@@ -94,7 +94,7 @@ def test_live_totals_take_back_the_earlier_version(spark, store, deliver):
     start = partial(metrics.start_live_totals, envelopes=stored)
     deliver(start, delivery(9, document("e1", "completed", createdDateTime="2025-01-05")))
     deliver(start, delivery(4, document("e1", "voided")), delivery(5, document("new")))
-    assert tuples(current_kpis(store.snapshot())) == [(2, 1, 0, 0, 1, 50.0, None)]
+    assert tuples(store.read(metrics.LIVE_KPIS)) == [(2, 1, 0, 0, 1, 50.0, None)]
     months = current_monthly_volume(store.snapshot())
     assert tuples(months, "year_month", "total_sent") == [(None, 1), ("2025-01", 1)]
 

@@ -5,7 +5,6 @@ import pytest
 
 from inktrail.reports import views
 from inktrail.reports.extracts import MANIFEST, refresh_extract
-from inktrail.schemas import Table
 from tests.builders import envelopes_of, recipients_of, tuples
 
 JANUARY, FEBRUARY = datetime(2024, 1, 31, 23, 59), datetime(2024, 2, 1)
@@ -72,8 +71,8 @@ def test_a_refreshed_extract_has_no_stale_months(spark, store, envelopes):
     recipients = recipients_of(spark, [{}])
     refresh_extract(store, envelopes, recipients)
     remaining = envelopes_of(spark, [{"subject": ' "🖊"\n'}, {"created_at": FEBRUARY}])
-    extract = refresh_extract(store, remaining, recipients)
-    assert tuples(extract.read(MANIFEST)) == [
+    manifest = refresh_extract(store, remaining, recipients).read(MANIFEST)
+    assert tuples(manifest.drop("folder")) == [
         ("vw_envelopes", None, 1, 0, 5),
         ("vw_envelopes", "2024-02", 1, 1, 0),
         ("vw_kpis", None, 1, None, None),
@@ -81,5 +80,5 @@ def test_a_refreshed_extract_has_no_stale_months(spark, store, envelopes):
         ("vw_recipients", None, 1, 0, 5),
         ("vw_sender_ranking", None, 1, None, None),
     ]
-    (folder,) = extract.folders(Table("vw_envelopes", {}))
+    folder = manifest.where("view_name = 'vw_envelopes'").first().folder
     assert [path.name for path in Path(folder).glob("year_month=2*")] == ["year_month=2024-02"]
