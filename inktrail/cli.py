@@ -19,10 +19,11 @@ from inktrail.schemas import ENVELOPE_FEED, ENVELOPES, LISTING_PAGES, RECIPIENT_
 from inktrail.session import build_session
 from inktrail.sources.database import Database
 from inktrail.sources.inputs import adopt_tables
+from inktrail.sources.pages import read_page_files
 from inktrail.sources.store import Store
 from inktrail.sources.tables import read_parquet
 from inktrail.streaming import alerts, metrics
-from inktrail.streaming.base import watch_folder
+from inktrail.streaming.base import stream_reader, watch_folder
 from inktrail.streaming.sync import start_feed_sync, start_page_sync
 from inktrail.sync import mirror, remote, repairs, runs
 from inktrail.sync.checkpoint import LOOKBACK_DAYS, utc_now
@@ -43,6 +44,7 @@ _OPTIONS = {
     "store": {"help": "folder of the store"},
     "feed": {"help": "Parquet files of delivered snapshots"},
     "pages": {"help": "Parquet files of landed responses"},
+    "raw": {"help": "pages are files <listing>_<offset>.json instead", "action": "store_true"},
     "recipient-docs": {"help": "Parquet files of recipients documents"},
     "service": {"help": "a Service object, as package.module:name", "type": pkgutil.resolve_name},
     "ids": {"help": "Parquet files with a column envelope_id"},
@@ -111,14 +113,17 @@ def sync_feed(spark: SparkSession, args: Namespace) -> runs.RunSummary:
     return runs.sync_feed(store, feed, _answers(spark, args), args.now, args.lookback_days, approve)
 
 
-@_command("store", "pages", "recipient-docs", optional=["now"])
+@_command("store", "pages", "recipient-docs", optional=["raw", "now"])
 def sync_pages(spark: SparkSession, args: Namespace) -> runs.RunSummary:
     """Merge the complete listings among landed responses."""
-    responses = read_parquet(spark, args.pages, LISTING_PAGES)
+    if args.raw:
+        responses = read_page_files(spark.read, args.pages)
+    else:
+        responses = read_parquet(spark, args.pages, LISTING_PAGES)
     return runs.sync_pages(Store(spark, args.store), responses, _answers(spark, args), args.now)
 
 
-@_command("job", "store", "source", optional=["recipient-docs", "interval", "max-files"])
+@_command("job", "store", "source", optional=["raw", "recipient-docs", "interval", "max-files"])
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over a folder, once or at an interval."""
     store, answers = Store(spark, args.store), partial(_answers, spark, args)
@@ -131,8 +136,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         "hourly": metrics.start_hourly_changes,
         "overdue": alerts.start_overdue_alerts,
     }[args.job]
-    table = LISTING_PAGES if args.job == "page-sync" else ENVELOPE_FEED
-    source = watch_folder(spark, args.source, table, args.max_files)
+    if args.job != "page-sync":
+        source = watch_folder(spark, args.source, ENVELOPE_FEED, args.max_files)
+    elif args.raw:
+        source = read_page_files(stream_reader(spark, args.max_files), args.source)
+    else:
+        source = watch_folder(spark, args.source, LISTING_PAGES, args.max_files)
     start(source, store, interval=args.interval).awaitTermination()
 
 

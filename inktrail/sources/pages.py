@@ -5,8 +5,9 @@ reaches the total that this page declares. If one of those offsets has no good r
 listing has failed and yields nothing: a corrupt page is never taken for an empty one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from inktrail.operators.joins import join_salted
 from inktrail.operators.parsing import parse_json
@@ -14,6 +15,35 @@ from inktrail.session import materialize
 
 PAGE_SIZE = 100
 
+_PAGES_PER_LISTING = 100_000_000
+
+
+def page_number(listing_id: Column, offset: Column) -> Column:
+    """A `page_no` for a page that lands only once. It keeps growing across listings."""
+    return listing_id.cast("bigint") * _PAGES_PER_LISTING + F.floor(offset / PAGE_SIZE)
+
+
+def read_page_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Responses saved as they came, in files named `<listing_id>_<start_position>.json`.
+
+    `reader` is `spark.read` or `spark.readStream`. A later listing must have a higher id; its
+    start in Unix seconds will do.
+    """
+    name = F.col("_metadata.file_name")
+    parts = F.when(name.rlike(r"^\d+_\d+\.json$"), F.split(name, "[_.]")).otherwise(
+        F.raise_error(F.concat(F.lit("not the name of a page: "), name))
+    )
+    listing_id, offset = parts[0].cast("bigint"), parts[1].cast("int")
+    saved_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return reader.text(folder, wholetext=True, pathGlobFilter="*.json").select(
+        page_number(listing_id, offset).alias("page_no"),
+        listing_id.alias("listing_id"),
+        offset.alias("start_position"),
+        F.convert_timezone(None, F.lit("UTC"), saved_at).alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.col("value").alias("body"),
+    )
+
 
 def page_headers(responses: DataFrame) -> DataFrame:
     """Add `is_good`, the declared `total` and the number of `documents` to each response."""

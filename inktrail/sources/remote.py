@@ -22,13 +22,11 @@ from inktrail.sources.pages import (
     audit_listings,
     listed_documents,
     page_headers,
+    page_number,
     walk_listings,
 )
 from inktrail.sources.store import Snapshot, Store, Transaction
 
-# Page numbers of a listing start at its id times this, so they keep growing across listings.
-_PAGES_PER_LISTING = 100_000_000
-
 # Landed answers keep the reason why a request failed.
 LANDED_RECIPIENTS = RECIPIENT_DOCS.widened(error="string")
 LANDED_ENVELOPES = ENVELOPE_FEED.widened(envelope_id="string", error="string")
@@ -100,7 +98,7 @@ def _land_listing(run: Transaction, service: Service, from_date: str, status: st
     offset = F.col("start_position")
     labels = {
         "listing_id": F.lit(listing_id),
-        "page_no": listing_id * _PAGES_PER_LISTING + F.floor(offset / PAGE_SIZE),
+        "page_no": page_number(F.lit(listing_id), offset),
         "http_status": F.when(F.isnull("error"), 200),
         "body": F.coalesce("body", "error"),
     }

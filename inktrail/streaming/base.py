@@ -10,7 +10,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from inktrail.operators.parsing import spread
 from inktrail.schemas import Table
@@ -18,12 +18,16 @@ from inktrail.session import new_folder
 from inktrail.sources.store import Store, Transaction
 
 
+def stream_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader of landing files that takes at most `max_files` to a batch."""
+    return spark.readStream.options(**({"maxFilesPerTrigger": max_files} if max_files else {}))
+
+
 def watch_folder(
     spark: SparkSession, folder: str, table: Table, max_files: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that land in `folder`, at most `max_files` to a batch."""
-    limits = {"maxFilesPerTrigger": max_files} if max_files else {}
-    return spark.readStream.schema(table.ddl).options(**limits).parquet(folder)
+    """A stream of the Parquet files that land in `folder`."""
+    return stream_reader(spark, max_files).schema(table.ddl).parquet(folder)
 
 
 def start_job(

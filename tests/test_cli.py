@@ -6,7 +6,7 @@ from inktrail.cli import main
 from inktrail.plans.catalog import all_plans
 from inktrail.schemas import ENVELOPE_FEED, ENVELOPES, RECIPIENT_DOCS, SYNC_STATE
 from inktrail.sync.checkpoint import read_checkpoint
-from tests.builders import NOW, delivery, document, tuples, write_file
+from tests.builders import NOW, delivery, document, page, tuples, write_file
 
 
 @pytest.fixture
@@ -15,7 +15,7 @@ def inktrail(spark, capsys):
 
     def run(command, **options):
         flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
-        main([command, *flags], spark)
+        main([*command.split(), *flags], spark)
         return capsys.readouterr().out
 
     return run
@@ -46,6 +46,15 @@ def test_from_files_to_reports(spark, store, inktrail, inputs, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "months"))) == [(None, 1, 1, None)]
 
 
+def test_raw_pages_can_be_streamed(store, inktrail, inputs, tmp_path):
+    source, answers = tmp_path / "pages", inputs["recipient_docs"]
+    source.mkdir()
+    (source / "1_0.json").write_text(json.dumps(page(1, document("a"))))
+    command = "stream --job page-sync --raw"
+    inktrail(command, store=store.root, source=source, recipient_docs=answers)
+    assert tuples(store.read(ENVELOPES), "envelope_id") == [("a",)]
+
+
 def test_too_many_errors_commit_nothing(store, inktrail, inputs):
     with pytest.raises(SystemExit, match="1 of 2"):
         inktrail("sync-feed", store=store.root, now=NOW, max_error_share=0.1, **inputs)

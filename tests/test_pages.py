@@ -62,3 +62,13 @@ def test_a_listing_too_large_for_one_task(spark, small_groups):
     audit, listed = follow(pages_of(spark, *responses))
     assert tuples(audit, "responses", "pages_read") == [(120, 90)]
     assert sorted(int(row.payload) for row in listed.collect()) == list(range(90))
+
+
+def test_pages_saved_as_plain_files(spark, tmp_path):
+    bodies = {"7_0": page(101, 1), "7_100": page(101, "é"), "1750000000_0": page(101, 3)}
+    for name, body in bodies.items():
+        (tmp_path / f"{name}.json").write_text(json.dumps(body, indent=2))
+    (tmp_path / "1750000000_100.json").touch()
+    audit, listed = follow(pages.read_page_files(spark.read, str(tmp_path)))
+    assert tuples(audit, "listing_id", "failed_offset") == [(7, None), (1750000000, 100)]
+    assert [json.loads(payload) for *_, payload in tuples(listed)] == [1, "é"]
