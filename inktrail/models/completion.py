@@ -2,20 +2,17 @@
 
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.functions.status import PENDING, has_status
 from inktrail.functions.text import domain_of, normalized
 from inktrail.functions.timestamps import time_literal
-from inktrail.models.features import fit_hashed, subject_topic, template_family
+from inktrail.models.features import subject_topic, template_family
+from inktrail.models.mixed import BINARY, MixedModel, fit_mixed, terms
 from inktrail.sync.backfill import with_retained_fields
 
 FEATURES = (
-    "sender",
     "template",
     "topic",
     "department",
@@ -34,11 +31,11 @@ _MANY = 6
 def completion_examples(
     envelopes: DataFrame, recipients: DataFrame, train_before: datetime
 ) -> DataFrame:
-    """Sent envelopes with `FEATURES`, `label` and their `split`: train, test or pending."""
+    """Sent envelopes with their `split` (train, test or pending). The `person` is the sender."""
     first = F.min(F.struct("routing_order", "id", "role_name", "email"))
     audiences = recipients.groupBy("envelope_id").agg(
-        F.least(F.count("*"), F.lit(_MANY)).cast("string").alias("people"),
-        F.least(F.count_distinct("routing_order"), F.lit(_MANY)).cast("string").alias("steps"),
+        F.least(F.count("*"), F.lit(_MANY)).alias("people"),
+        F.least(F.count_distinct("routing_order"), F.lit(_MANY)).alias("steps"),
         first["role_name"].alias("first_role"),
         domain_of(normalized(first["email"])).alias("first_domain"),
     )
@@ -55,7 +52,7 @@ def completion_examples(
             "envelope_id",
             split.alias("split"),
             label.alias("label"),
-            normalized("sender_email").alias("sender"),
+            normalized("sender_email").alias("person"),
             template_family().alias("template"),
             subject_topic().alias("topic"),
             normalized("department").alias("department"),
@@ -63,20 +60,17 @@ def completion_examples(
             F.dayname(F.col("sent_at").cast("date")).alias("weekday"),
         )
         .join(audiences, "envelope_id", "left")
+        .select("envelope_id", "split", "label", "person", terms(FEATURES))
     )
 
 
-def fit_completion(examples: DataFrame) -> PipelineModel:
+def fit_completion(examples: DataFrame) -> MixedModel:
     """A logistic regression on the training split."""
-    training = examples.where(F.col("split") == "train")
-    return fit_hashed(training, FEATURES, LogisticRegression(family="binomial"), prior_rows=5)
+    return fit_mixed(examples.where(F.col("split") == "train"), BINARY)
 
 
-def score_completion(model: PipelineModel, examples: DataFrame) -> DataFrame:
+def score_completion(model: MixedModel, examples: DataFrame) -> DataFrame:
     """`p_complete` for the test and pending envelopes; even odds if nothing could be learned."""
-    scored = model.transform(examples.where(F.col("split") != "train"))
-    if "probability" in scored.columns:
-        chance = vector_to_array(F.col("probability"))[1]
-    else:
-        chance = F.coalesce("prediction", F.lit(0.5))
+    scored = model.score(examples.where(F.col("split") != "train"), "envelope_id")
+    chance = BINARY.expected(F.col("score"))
     return scored.select("envelope_id", "split", "label", chance.alias("p_complete"))

@@ -1,20 +1,8 @@
-"""What the two supervised models share: hashed features and a ridge penalty.
+"""Features that both supervised models derive from an envelope."""
 
-Hashing bounds the size of the model however many senders and signers there are, and gives
-unseen or null values no weight, so they fall back on what the other features say.
-"""
-
-from collections.abc import Sequence
-
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The number of weights grows with the training rows, between these powers of two.
-MIN_WEIGHT_BITS, MAX_WEIGHT_BITS = 14, 20
-MAX_ITERATIONS = 30
-
 
 def template_family() -> Column:
     """`template_id` without its trailing revision number."""
@@ -24,22 +12,3 @@ def template_family() -> Column:
 def subject_topic() -> Column:
     """The first two words of the subject after any "Please sign:" prefix, lower-cased."""
     return F.lower(F.regexp_extract("subject", r"^(?:[^:]*:)?\P{L}*(\p{L}+(?: \p{L}+)?)", 1))
-
-
-def fit_hashed(
-    training: DataFrame, features: Sequence[str], learner: Estimator, prior_rows: float
-) -> PipelineModel:
-    """Fit a linear `learner` to `label`. Its weights are shrunk as if by `prior_rows` neutral rows.
-
-    Without two different labels there is nothing to learn, and the model only adds a null
-    `prediction` or the one label seen.
-    """
-    rows, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        constant = "NULL" if lowest is None else lowest
-        statement = f"SELECT *, CAST({constant} AS DOUBLE) AS prediction FROM __THIS__"
-        return PipelineModel([SQLTransformer(statement=statement)])
-    bits = min(max(rows.bit_length() + 1, MIN_WEIGHT_BITS), MAX_WEIGHT_BITS)
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**bits)
-    learner.setRegParam(prior_rows / rows).setStandardization(False).setMaxIter(MAX_ITERATIONS)
-    return Pipeline(stages=[hasher, learner]).fit(training)

@@ -2,19 +2,17 @@
 
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.functions.status import PENDING, has_status
 from inktrail.functions.text import domain_of, normalized
 from inktrail.functions.timestamps import time_literal
-from inktrail.models.features import fit_hashed, subject_topic, template_family
+from inktrail.models.features import subject_topic, template_family
+from inktrail.models.mixed import NUMERIC, MixedModel, fit_mixed, terms
 from inktrail.sync.backfill import with_retained_fields
 
 FEATURES = (
-    "address",
     "domain",
     "role",
     "turn",
@@ -30,7 +28,7 @@ FEATURES = (
 def signing_examples(
     envelopes: DataFrame, recipients: DataFrame, train_before: datetime
 ) -> DataFrame:
-    """Requests with `FEATURES`, their `split` and the `label` ln(1 + hours).
+    """Requests with their `split` and the `label` ln(1 + hours). The `person` is the signer.
 
     A request sent before `train_before` but signed after it is in no split: its outcome was not
     known at that time, and it is not new either.
@@ -49,7 +47,7 @@ def signing_examples(
         split.alias("split"),
         hours.alias("actual_hours"),
         F.log1p(hours).alias("label"),
-        normalized("email").alias("address"),
+        normalized("email").alias("person"),
         domain_of(normalized("email")).alias("domain"),
         F.col("role_name").alias("role"),
         F.col("routing_order").cast("string").alias("turn"),
@@ -63,17 +61,18 @@ def signing_examples(
         template_family().alias("template"),
         subject_topic().alias("topic"),
     )
-    return requests.join(parents, "envelope_id", "left").drop("envelope_id")
+    return requests.join(parents, "envelope_id", "left").select(
+        "id", "split", "actual_hours", "label", "person", terms(FEATURES)
+    )
 
 
-def fit_signing_time(examples: DataFrame) -> PipelineModel:
+def fit_signing_time(examples: DataFrame) -> MixedModel:
     """A ridge regression on the training split."""
-    training = examples.where(F.col("split") == "train")
-    return fit_hashed(training, FEATURES, LinearRegression(solver="l-bfgs"), prior_rows=10)
+    return fit_mixed(examples.where(F.col("split") == "train"), NUMERIC)
 
 
-def predict_signing_time(model: PipelineModel, examples: DataFrame) -> DataFrame:
+def predict_signing_time(model: MixedModel, examples: DataFrame) -> DataFrame:
     """`predicted_hours` for the test and pending requests, never below zero."""
-    hours = F.expm1(F.greatest("prediction", F.lit(0.0)))
-    scored = model.transform(examples.where(F.col("split") != "train"))
+    hours = F.expm1(F.greatest("score", F.lit(0.0)))
+    scored = model.score(examples.where(F.col("split") != "train"), "id")
     return scored.select("id", "split", "actual_hours", hours.alias("predicted_hours"))

@@ -44,7 +44,7 @@ def join_salted(
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), list(keys), "left")
+        marked = join_null_safe(side, F.broadcast(hot), keys, "left")
         return marked.withColumn("_salt", salt).drop("_pieces")
 
     spread = salted(rows, F.pmod(F.xxhash64(spread_by), pieces))

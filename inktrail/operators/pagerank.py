@@ -75,10 +75,14 @@ def _stepping_session(transitions: DataFrame) -> SparkSession:
     """
     spark, setting = transitions.sparkSession, "spark.sql.shuffle.partitions"
     needed = math.ceil(transitions.count() / _PARTITION_ROWS)
+    settings = spark.conf.getAll | {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.codegen.useIdInClassName": "false",
+        setting: str(max(2, min(needed, int(spark.conf.get(setting))))),
+    }
     session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.codegen.useIdInClassName", "false")
-    session.conf.set(setting, max(2, min(needed, int(spark.conf.get(setting)))))
+    for name, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
     return session
 
 

@@ -2,10 +2,10 @@
 
 from datetime import date, datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from inktrail.models import completion, forecast, segments, signing_time, topics
+from inktrail.models.mixed import MixedModel
 from inktrail.plans.dates import FORECAST_START, TRAIN_BEFORE
 from inktrail.reports.workflow import count_reasons
 from inktrail.schemas import ENVELOPES
@@ -24,7 +24,7 @@ def completion_model(
     examples = materialize(examples)
     path = output or new_folder(spark, "completion_model")
     completion.fit_completion(examples).save(path)
-    return completion.score_completion(PipelineModel.load(path), examples)
+    return completion.score_completion(MixedModel.load(spark, path), examples)
 
 
 def signing_time_model(
@@ -36,9 +36,9 @@ def signing_time_model(
     """Learn how long signing takes, save the model, and predict later and waiting requests."""
     examples = signing_time.signing_examples(*read_stored(spark, data_dir), train_before)
     examples = materialize(examples)
-    model = signing_time.fit_signing_time(examples)
-    model.save(output or new_folder(spark, "signing_time_model"))
-    return signing_time.predict_signing_time(model, examples)
+    path = output or new_folder(spark, "signing_time_model")
+    signing_time.fit_signing_time(examples).save(path)
+    return signing_time.predict_signing_time(MixedModel.load(spark, path), examples)
 
 
 def volume_forecast(

@@ -5,9 +5,9 @@ from datetime import date, datetime
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
 from inktrail.models import completion, forecast, segments, signing_time, topics
+from inktrail.models.mixed import MixedModel
 from inktrail.plans import predictions
 from inktrail.plans.dates import FORECAST_START, TRAIN_BEFORE
 from tests.builders import NOW, envelopes_of, frame, recipients_of, tuples
@@ -40,7 +40,7 @@ def test_signing_time_beats_the_mean_and_the_saved_model_scores_anyone(spark, da
 
     stranger = recipients_of(spark, [{"status": "sent", "sent_at": NOW}])
     examples = signing_time.signing_examples(envelopes_of(spark, []), stranger, TRAIN_BEFORE)
-    (row,) = signing_time.predict_signing_time(PipelineModel.load(saved), examples).collect()
+    (row,) = signing_time.predict_signing_time(MixedModel.load(spark, saved), examples).collect()
     assert row.split == "pending" and 0 < row.predicted_hours < 1000
 
 
