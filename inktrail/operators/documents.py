@@ -165,7 +165,7 @@ def accepted_envelopes(deliveries: DataFrame) -> DataFrame:
 
 
 def parse_documents(deliveries: DataFrame) -> DataFrame:
-    """Parse each `payload` once, for both stages. No row is dropped and nothing is shuffled.
+    """Parse each `payload` once, for both stages. No row is dropped.
 
     Adds the envelope's typed columns, `envelope_fault`, the embedded `recipients` with their
     `recipients_fault`, and `needs_lookup` for accepted documents that embed none.

@@ -92,6 +92,13 @@ def pending_blockers(
     return workflow.find_blockers(*read_stored(spark, data_dir), as_of)
 
 
+def expiring_envelopes(
+    spark: SparkSession, data_dir: str, as_of: datetime = STORED_AS_OF
+) -> DataFrame:
+    """Pending envelopes whose time to sign has run out, or will within two weeks."""
+    return workflow.find_expiring(read_table(spark, data_dir, ENVELOPES), as_of, timedelta(days=14))
+
+
 def routing_step_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which step of a signing sequence takes longest."""
     return workflow.step_latencies(*read_stored(spark, data_dir))

@@ -1,14 +1,18 @@
 """Checks on the stored tables and the feed, and the history that the upsert discards."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from inktrail.plans.common import read_snapshots, read_verdicts
+from inktrail.plans.dates import RUN_AT
 from inktrail.plans.ingest import flatten_envelopes
 from inktrail.quality import deliveries, drift, tables
-from inktrail.schemas import ENVELOPE_FEED, ENVELOPES, LOOKUP_REQUESTS, SYNCED_TABLES
+from inktrail.schemas import ENVELOPE_FEED, ENVELOPES, LOOKUP_REQUESTS, SYNC_STATE, SYNCED_TABLES
 from inktrail.sources.inputs import read_stored, read_table
 from inktrail.sources.tables import write_table
 from inktrail.sync import backfill, effects, history
+from inktrail.sync.checkpoint import resume_point
 
 
 def sync_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +44,22 @@ def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.find_stale_overwrites(read_snapshots(spark, data_dir))
 
 
+def missed_changes(spark: SparkSession, data_dir: str, now: datetime = RUN_AT) -> DataFrame:
+    """Envelopes with late snapshots that a sync from the stored checkpoint passes over."""
+    checkpoint = resume_point(read_table(spark, data_dir, SYNC_STATE), now)
+    return deliveries.find_missed_changes(read_snapshots(spark, data_dir), checkpoint)
+
+
+def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Envelopes that the service delivered again without a change."""
+    return deliveries.find_repeats(read_snapshots(spark, data_dir))
+
+
+def unstored_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People in the retained documents whose kind the sync does not store."""
+    return tables.find_unstored_recipients(read_table(spark, data_dir, ENVELOPES))
+
+
 def removed_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored recipients that their envelope no longer lists."""
     return tables.find_removed_recipients(*read_stored(spark, data_dir))

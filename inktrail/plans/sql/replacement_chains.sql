@@ -12,7 +12,8 @@ WITH RECURSIVE attempts AS (
     SELECT attempts.envelope_id, root_id, first_sent_at, depth + 1
     FROM chains JOIN attempts ON attempts.parent = chains.envelope_id
 )
-SELECT envelope_id, root_id, depth, nullif(count(root_id) OVER (PARTITION BY root_id), 0) AS chain_size,
+SELECT envelope_id, root_id, depth,
+       nullif(count(root_id) OVER (PARTITION BY root_id), 0) AS chain_size,
        date_diff('microsecond', first_sent_at, completed_at) / 3.6e9 AS hours_from_first_send,
        root_id IS NULL AS is_cyclic
 FROM attempts LEFT JOIN chains USING (envelope_id)

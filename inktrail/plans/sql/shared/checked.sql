@@ -11,7 +11,8 @@ WITH judged AS (
                json_extract(doc, ['createdDateTime', 'sentDateTime', 'deliveredDateTime',
                                   'completedDateTime', 'voidedDateTime']),
                lambda t: json_type(t) <> 'VARCHAR'
-                         AND t::VARCHAR NOT IN ('null', 'false', '0', '0.0', '[]', '{}')) AS accepted,
+                         AND t::VARCHAR NOT IN ('null', 'false', '0', '0.0', '[]', '{}')
+           ) AS accepted,
            coalesce(json_extract(doc, 'recipients')::VARCHAR, 'null')
                IN ('null', 'false', '0', '0.0', '[]', '{}', '""') AS lacks_recipients
     FROM deliveries

@@ -14,6 +14,7 @@ SELECT * FROM stored ANTI JOIN winners USING (run, envelope_id)
 UNION ALL BY NAME
 SELECT coalesce(stored.id,
                 if(is_seeded, (SELECT coalesce(max(id), 0) FROM envelopes), 0)
-                + row_number() OVER (PARTITION BY run, stored.id IS NULL ORDER BY first_seen)) AS id,
+                + row_number() OVER (PARTITION BY run, stored.id IS NULL
+                                     ORDER BY first_seen)) AS id,
        winners.* EXCLUDE (is_seeded, first_seen)
 FROM winners LEFT JOIN stored USING (run, envelope_id)

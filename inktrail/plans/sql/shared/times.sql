@@ -3,7 +3,8 @@
 WITH documents AS (
     SELECT doc FROM deliveries UNION ALL SELECT doc FROM answers UNION ALL SELECT doc FROM retained
 ), written AS (
-    SELECT DISTINCT unnest(regexp_extract_all(json(doc)::VARCHAR, 'DateTime":("[^"]*")', 1)) AS literal
+    SELECT DISTINCT
+           unnest(regexp_extract_all(json(doc)::VARCHAR, 'DateTime":("[^"]*")', 1)) AS literal
     FROM documents
 ), parts AS (
     SELECT literal,

@@ -6,6 +6,7 @@ WITH marked AS (
 )
 SELECT address, session_no, min(signed_at) AS started_at, max(signed_at) AS ended_at,
        count(*) AS signatures, count(DISTINCT envelope_id) AS envelope_count
-FROM (SELECT *, (sum(is_first::INT) OVER (PARTITION BY address ORDER BY signed_at))::INT AS session_no
+FROM (SELECT *,
+             (sum(is_first::INT) OVER (PARTITION BY address ORDER BY signed_at))::INT AS session_no
       FROM marked)
 GROUP BY 1, 2

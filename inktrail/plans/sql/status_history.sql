@@ -1,7 +1,8 @@
 -- uses: snapshots
 WITH islands AS (
     SELECT *, row_number() OVER (PARTITION BY envelope_id ORDER BY changed_at, seq) AS place,
-           row_number() OVER (PARTITION BY envelope_id, status ORDER BY changed_at, seq) AS own_place
+           row_number() OVER (PARTITION BY envelope_id, status
+                              ORDER BY changed_at, seq) AS own_place
     FROM snapshots WHERE changed_at IS NOT NULL
 ), spells AS (
     SELECT envelope_id, status, min(place) AS place, min(changed_at) AS valid_from,

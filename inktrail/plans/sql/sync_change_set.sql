@@ -14,7 +14,8 @@ WITH latest AS (
     FROM compared
 )
 SELECT envelope_id, seq, versions,
-       CASE WHEN id IS NULL THEN 'insert' WHEN names = [] THEN 'unchanged' ELSE 'update' END AS action,
+       CASE WHEN id IS NULL THEN 'insert'
+            WHEN names = [] THEN 'unchanged' ELSE 'update' END AS action,
        coalesce(array_to_string(names, ','), '') AS changed_columns,
        len(list_filter(names, lambda c: (becomes ->> c) IS NULL))::INT AS nulled_columns,
        was ->> 'status' AS old_status, becomes ->> 'status' AS new_status

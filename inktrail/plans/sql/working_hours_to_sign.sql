@@ -10,6 +10,7 @@ WITH days AS (
 SELECT envelope_id, is_open,
        sum(if(isodow(day) > 5, 0,
               greatest(0, date_diff('microsecond', greatest(sent_at, day + INTERVAL 9 HOUR),
-                                    least(until, day + INTERVAL 17 HOUR))))) / 3.6e9 AS working_hours,
+                                    least(until, day + INTERVAL 17 HOUR)))))
+           / 3.6e9 AS working_hours,
        working_hours > 16 AS breached
 FROM days GROUP BY id, envelope_id, is_open

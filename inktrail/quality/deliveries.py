@@ -1,10 +1,12 @@
 """Envelopes that the order or the faults of their deliveries have left wrong in the store."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.functions.status import FINISHED, has_status
-from inktrail.functions.timestamps import seconds_between
+from inktrail.functions.timestamps import seconds_between, time_literal
 from inktrail.operators.joins import join_salted
 from inktrail.session import materialize
 
@@ -62,3 +64,42 @@ def find_stale_overwrites(snapshots: DataFrame) -> DataFrame:
             (was_finished & ~has_status(*FINISHED, column="applied.status")).alias("reopened"),
         )
     )
+
+
+def find_missed_changes(snapshots: DataFrame, checkpoint: datetime) -> DataFrame:
+    """Envelopes with snapshots that came after the checkpoint but are dated before it.
+
+    No scheduled run asks for those. Each row shows the newest of them; unless a later change
+    has superseded it, the store lacks it until the checkpoint is rewound to its `changed_at`.
+    """
+    bound, changed_at = time_literal(checkpoint.replace(microsecond=0)), F.col("changed_at")
+    is_missed = (changed_at < bound) & (F.col("fetched_at") > bound)
+    return (
+        snapshots.where(is_missed | (changed_at >= bound))
+        .groupBy("envelope_id")
+        .agg(
+            F.count_if(is_missed).alias("missed"),
+            F.max(F.when(is_missed, F.struct(changed_at, "seq", "status"))).alias("newest"),
+            F.bool_or(changed_at >= bound).alias("is_superseded"),
+        )
+        .where(F.col("missed") > 0)
+        .select("envelope_id", "missed", "newest.*", "is_superseded")
+    )
+
+
+def find_repeats(snapshots: DataFrame) -> DataFrame:
+    """Envelopes whose unchanged document was delivered again, as by a loop in the service.
+
+    Documents are compared by their SHA-256 digest, so that none is shuffled.
+    """
+    return (
+        snapshots.groupBy("envelope_id")
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.count_distinct(F.sha2("payload", 256)).alias("versions"),
+            F.min("fetched_at").alias("first_fetched_at"),
+            F.max("fetched_at").alias("last_fetched_at"),
+        )
+        .withColumn("repeats", F.col("deliveries") - F.col("versions"))
+        .where(F.col("repeats") > 0)
+    )

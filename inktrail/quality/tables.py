@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.functions.status import KNOWN, PENDING, has_status
-from inktrail.operators.documents import listed_recipients
+from inktrail.operators.documents import RECIPIENT_KINDS, listed_recipients
 from inktrail.operators.joins import join_null_safe
 from inktrail.operators.parsing import parse_json
 from inktrail.session import materialize
@@ -130,3 +130,19 @@ def find_removed_recipients(envelopes: DataFrame, recipients: DataFrame) -> Data
         .join(sizes, "envelope_id")
         .select("id", "envelope_id", "recipient_id", "email", "status", "current_recipients")
     )
+
+
+def find_unstored_recipients(envelopes: DataFrame) -> DataFrame:
+    """People whom a retained document lists under a kind that the sync does not store.
+
+    Editors and in-person signers can hold up an envelope without showing in any report.
+    """
+    rows, document = parse_json(envelopes, "raw_json")
+    person = "struct<recipientId:string,email:string,status:string>"
+    kinds = document["recipients"].cast(f"map<string,array<{person}>>")
+    return (
+        rows.select("envelope_id", F.explode(kinds).alias("kind", "people"))
+        .where(~F.col("kind").isin(*RECIPIENT_KINDS))
+        .select("envelope_id", "kind", F.inline(F.array_compact("people")))
+        .withColumnRenamed("recipientId", "recipient_id")
+    )

@@ -1,6 +1,6 @@
 """Where envelopes stall on their way to a signature, and why they fail."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,6 +104,18 @@ def find_blockers(envelopes: DataFrame, recipients: DataFrame, as_of: datetime)
     )
 
 
+def find_expiring(envelopes: DataFrame, as_of: datetime, within: timedelta) -> DataFrame:
+    """Pending envelopes whose time to sign has run out at `as_of`, or will `within` a time."""
+    days, expires_at = F.col("expire_after_days"), F.col("expires_at")
+    return (
+        with_retained_fields(envelopes.where(F.col("status").isin(*PENDING)), "expire_after_days")
+        .withColumn("expires_at", F.when(days > 0, F.col("sent_at") + F.make_dt_interval(days)))
+        .where(expires_at <= time_literal(as_of + within))
+        .select("envelope_id", "sender_email", "subject", "sent_at", expires_at)
+        .withColumn("is_expired", expires_at <= time_literal(as_of))
+    )
+
+
 def step_latencies(envelopes: DataFrame, recipients: DataFrame) -> DataFrame:
     """How long each step of completed signing sequences takes, by length of the sequence.
 

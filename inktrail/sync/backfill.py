@@ -12,6 +12,7 @@ RETAINED_FIELDS = {
     "template_id": lambda document: document["templateId"].text(),
     "declined_at": lambda document: parse_time(document["declinedDateTime"].string()),
     "blurb_chars": lambda document: F.length(document["emailBlurb"].text()),
+    "expire_after_days": lambda document: document["expireAfter"].number().try_cast("smallint"),
     "department": lambda document: custom_field(document, "department"),
     "cost_center": lambda document: custom_field(document, "cost_center"),
     "replaces": lambda document: custom_field(document, "replaces"),

@@ -85,6 +85,7 @@ class Draws(random.Random):
             "emailSubject": self.text(),
             "sender": self.choices([{"email": self.email()}, None], [20, 1])[0],
             "templateId": self.text(),
+            "expireAfter": self.choice(["30", 14, 0, "never", None, 10**12]),
             "customFields": {"textCustomFields": chosen},
             "recipients": self.recipients_document(),
             **{f"{e}DateTime": self.written_time() for e in ("created", "sent", "completed")},
