@@ -9,17 +9,23 @@ from inktrail.operators.skew import GROUP_ROWS_SETTING
 from inktrail.session import build_session
 from inktrail.sources.store import Store
 
+# Tests run many short jobs, for which the optimizing compiler costs more than it saves.
+JVM_FLAGS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """The time zone has daylight-saving gaps, which no result may depend on."""
     scratch = tmp_path_factory.mktemp("spark")
+    java_options = f"{JVM_FLAGS} -Dderby.stream.error.file={scratch}/derby.log"
     session = build_session(
         {
             "spark.master": "local[*]",
+            "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+            "spark.driver.extraJavaOptions": java_options,
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

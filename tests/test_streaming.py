@@ -20,6 +20,7 @@ from tests.builders import (
     delivery,
     document,
     envelopes_of,
+    feed_of,
     page,
     response,
     tuples,
@@ -73,6 +74,20 @@ def test_an_overtaken_batch_overwrites_nothing_newer(spark, store, deliver):
     assert tuples(store.read(RECIPIENTS), "id", "status") == [(1, "completed"), (2, "sent")]
 
 
+def test_with_an_interval_the_job_keeps_watching(spark, store, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    feed = watch_folder(spark, str(folder), ENVELOPE_FEED)
+    job = start_feed_sync(feed, store, lambda: answers_of(spark), interval="1 second")
+    try:
+        feed_of(spark, document("a")).write.mode("append").parquet(str(folder))
+        job.processAllAvailable()
+        assert job.isActive
+    finally:
+        job.stop()
+    assert tuples(store.read(ENVELOPES), "envelope_id") == [("a",)]
+
+
 def test_a_listing_waits_for_its_last_page(spark, store, deliver):
     start = partial(start_page_sync, recipient_docs=lambda: answers_of(spark))
     land = partial(deliver, start, table=LISTING_PAGES)
