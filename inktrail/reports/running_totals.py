@@ -57,9 +57,14 @@ def stage_load(run: Transaction, facts: DataFrame) -> None:
     old, new = F.col("old"), F.col("new")
     version = F.struct("seq", *_FACTS)
     latest = materialize(facts.groupBy("envelope_id").agg(F.max(version).alias("new")))
-    counted = run.read(COUNTED_VERSIONS, KeyFilter(latest, "envelope_id").candidates)
-    pairs = latest.join(counted.select("envelope_id", version.alias("old")), "envelope_id", "left")
-    moves = materialize(pairs.where(F.isnull(old["seq"]) | (old["seq"] < new["seq"])))
+    counted = KeyFilter(latest, "envelope_id").candidates(run.read_all_versions(COUNTED_VERSIONS))
+    moves = materialize(
+        counted.select("envelope_id", version.alias("old"))
+        .unionByName(latest, allowMissingColumns=True)
+        .groupBy("envelope_id")
+        .agg(F.max(old).alias("old"), F.max(new).alias("new"))
+        .where(F.isnotnull(new) & (F.isnull(old["seq"]) | (old["seq"] < new["seq"])))
+    )
     added = moves.select("envelope_id", "new.*")
     tallies = envelope_tallies()
     taken_back = (

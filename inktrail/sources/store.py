@@ -12,9 +12,8 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inktrail.operators.joins import RowFilter, join_null_safe, without_keys
@@ -38,6 +37,12 @@ def _keep_all(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _place_among(folders: Sequence[str]) -> Column:
+    """Which of `folders` a scanned row comes from."""
+    own = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    return F.array_position(F.lit([folder.rpartition("/")[2] for folder in folders]), own)
+
+
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 
@@ -133,11 +138,8 @@ class Snapshot:
         if len(folders) == 1 or not table.key:
             return keep(reader.parquet(*folders)).select(table.columns)
         first = keep(reader.parquet(folders[0]))
-        later = (
-            reader.parquet(folder).withColumn("_layer", F.lit(number))
-            for number, folder in enumerate(folders[1:])
-        )
-        changes = current = keep(reduce(DataFrame.unionByName, later))
+        later = reader.parquet(*folders[1:]).withColumn("_layer", _place_among(folders))
+        changes = current = keep(later)
         if len(folders) > 2:
             same_key = [f"row.`{key}` <=> newer.`{key}`" for key in table.key]
             replaced = F.expr(" AND ".join([*same_key, "row._layer < newer._layer"]))

@@ -139,7 +139,8 @@ def start_sync_health(
 
     def stage(run: Transaction, batch: DataFrame) -> None:
         verdicts = judge_documents(batch, recipient_docs(), "changed_at", "fetched_at")
-        parts = run.read(SYNC_HEALTH).unionByName(_health_windows(verdicts), True)
+        windows = _health_windows(verdicts)
+        parts = run.read(SYNC_HEALTH).unionByName(windows, allowMissingColumns=True)
         run.replace(SYNC_HEALTH, parts.groupBy("window_start").agg(*_health_totals()))
 
     return start_job(feed, store, SYNC_HEALTH.name, stage, interval)

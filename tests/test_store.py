@@ -34,8 +34,10 @@ def test_rows_are_visible_to_others_only_after_the_commit(store, monkeypatch, la
 
 
 def test_a_filter_does_not_bring_back_a_replaced_row(store):
-    stage(stage(store.begin(), ("a", 1)), ("a", 2)).commit()
-    assert store.read(NOTES).where("value = 1").isEmpty()
+    for value in (1, 2, 3):
+        stage(store.begin(), ("a", value)).commit()
+    assert store.read(NOTES).where("value < 3").isEmpty()
+    assert tuples(store.read(NOTES)) == [("a", 3)]
 
 
 def test_the_slower_of_two_writers_fails(store):
