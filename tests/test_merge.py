@@ -48,3 +48,14 @@ def test_a_batch_equals_its_changes_one_by_one_in_pieces_and_twice(spark, small_
     assert merge(spark, stored, draw.sample(changes, len(changes))) == expected
     assert merge(spark, merge(spark, stored, changes[:100]), changes[100:]) == expected
     assert merge(spark, expected, changes) == expected
+
+
+def test_new_ids_stay_the_same_when_lost_work_is_done_again(spark, small_groups):
+    batch = frame(spark, CHANGES, [(seq, str(seq % 70), None, seq) for seq in range(200)])
+    merged = upsert(frame(spark, STORED, []), batch, ["a", "b"], ["seq"]).select("id", "a")
+    expected = [(n + 1, str(n)) for n in range(70)]
+    assert tuples(merged) == expected
+    # Forgetting an executor's shuffle output is what Spark does when it loses one.
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert tuples(merged) == expected
