@@ -2,14 +2,15 @@
 
 import json
 import logging
-import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import datetime, timezone
 from functools import partial
+from importlib import import_module
 from pathlib import Path
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from inktrail.plans.catalog import all_plans
@@ -20,6 +21,7 @@ from inktrail.session import build_session
 from inktrail.sources.database import Database
 from inktrail.sources.inputs import adopt_tables
 from inktrail.sources.pages import read_page_files
+from inktrail.sources.remote import Service
 from inktrail.sources.store import Store
 from inktrail.sources.tables import read_parquet
 from inktrail.streaming import alerts, metrics
@@ -39,6 +41,14 @@ def _moment(text: str) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def _service(location: str) -> Service:
+    """Load a service whose functions travel to the executors, which need not have its module."""
+    module_name, name = location.split(":")
+    module = import_module(module_name)
+    cloudpickle.register_pickle_by_value(module)
+    return getattr(module, name)
+
+
 # Every option, by the name under which commands ask for it.
 _OPTIONS = {
     "store": {"help": "folder of the store"},
@@ -46,7 +56,7 @@ _OPTIONS = {
     "pages": {"help": "Parquet files of landed responses"},
     "raw": {"help": "pages are files <listing>_<offset>.json instead", "action": "store_true"},
     "recipient-docs": {"help": "Parquet files of recipients documents"},
-    "service": {"help": "a Service object, as package.module:name", "type": pkgutil.resolve_name},
+    "service": {"help": "a Service object, as package.module:name", "type": _service},
     "ids": {"help": "Parquet files with a column envelope_id"},
     "now": {"help": "ISO 8601 time of the run; by default the present", "type": _moment},
     "to": {"help": "ISO 8601 time from which to sync again", "type": _moment},

@@ -8,6 +8,19 @@ from inktrail.schemas import ENVELOPE_FEED, ENVELOPES, RECIPIENT_DOCS, SYNC_STAT
 from inktrail.sync.checkpoint import read_checkpoint
 from tests.builders import NOW, delivery, document, page, tuples, write_file
 
+# The source of a made-up service, which only this process can import.
+SERVICE_MODULE = """
+from inktrail.sources.remote import Service
+
+def list_page(from_date, status, start_position):
+    return '{"envelopes": [{"envelopeId": "a"}]}'
+
+def get_recipients(envelope_id):
+    return '{"signers": []}'
+
+service = Service(list_page, get_recipients, connections=1)
+"""
+
 
 @pytest.fixture
 def inktrail(spark, capsys):
@@ -55,6 +68,14 @@ def test_raw_pages_can_be_streamed(store, inktrail, inputs, tmp_path):
     assert tuples(store.read(ENVELOPES), "envelope_id") == [("a",)]
 
 
+def test_a_service_module_need_not_be_on_the_executors(store, inktrail, tmp_path, monkeypatch):
+    (tmp_path / "local_service.py").write_text(SERVICE_MODULE)
+    monkeypatch.syspath_prepend(tmp_path)
+    counts = inktrail("sync-remote", store=store.root, service="local_service:service")
+    assert json.loads(counts)["synced"] == 1
+    assert tuples(store.read(ENVELOPES), "envelope_id") == [("a",)]
+
+
 def test_too_many_errors_commit_nothing(store, inktrail, inputs):
     with pytest.raises(SystemExit, match="1 of 2"):
         inktrail("sync-feed", store=store.root, now=NOW, max_error_share=0.1, **inputs)
