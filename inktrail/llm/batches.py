@@ -19,7 +19,8 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.LargeStringArray]]:
     ends = np.cumsum(pc.binary_length(texts).to_numpy())
     starts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1)).tolist()
     for start, stop in pairwise([*starts, len(texts)]):
-        yield slice(start, stop), texts[start:stop].cast(pa.large_string())
+        # The copy makes offsets start at 0, which some of Arrow's string functions assume.
+        yield slice(start, stop), pa.concat_arrays([texts[start:stop]]).cast(pa.large_string())
 
 
 def text_udf(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[..., Column]:
