@@ -19,7 +19,6 @@ from inktrail.llm.batches import (
     text_slices,
     text_udf,
 )
-from inktrail.llm.columns import named
 from inktrail.llm.staging import shuffle_partitions
 
 # The shingles of about this much text are counted in one call.
@@ -27,6 +26,7 @@ BUCKET_TEXT_BYTES = 2**24
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _POSTINGS = "bucket long, prints binary, owners binary, repeats binary, sizes binary"
+_REPLIES = "home long, shared binary, sizes binary"
 
 
 def _extend(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -71,56 +71,77 @@ def shingle_set(text: Column, width: int) -> Column:
     return text_udf(pack, "shingles array<bigint>, content binary")(text)
 
 
-def _by_bucket(buckets: np.ndarray, used: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
+def _bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    return ((hashes >> 32) % n_buckets).astype(np.min_scalar_type(n_buckets))
+
+
+def _home_of(ids: np.ndarray, n_buckets: int) -> np.ndarray:
+    """The bucket in which a document's counts are added up."""
+    return _bucket_of(_extend(ids.view(np.uint64), _MULTIPLIER), n_buckets)
+
+
+def _pack(buckets: np.ndarray, used: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
     """For each of the `used` buckets, the bytes of its values in each of the `columns`."""
     order = np.argsort(buckets, kind="stable")
-    offsets = offsets_of(np.bincount(buckets, minlength=used[-1] + 1)[used])
+    offsets = offsets_of(np.bincount(buckets, minlength=used.max(initial=0) + 1)[used])
     return {
         name: cut_bytes(values[order].ravel(), offsets * values[:1].nbytes, pa.binary())
         for name, values in columns.items()
     }
 
 
+def _unpack(column: pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
+    return raw_bytes(column.cast(pa.large_binary()).combine_chunks())[0].view(kind)
+
+
 def _postings(ids: np.ndarray, sets: list[np.ndarray], n_buckets: int) -> pa.RecordBatch:
     """Deal the shingles of some documents to buckets, as one packed row per bucket.
 
     Within a bucket 32 bits name a shingle; a collision only makes two of them look shared. A
     shingle that these documents share is sent once, among the `repeats`, so none is a hot key.
-    Each document's size travels with them, to a bucket picked by its id.
+    `sizes` tells each document's home its id, its size and how many shingles it has sent.
     """
-    sizes = np.array([len(hashes) for hashes in sets])
+    sizes = [len(hashes) for hashes in sets]
     hashes, owners = np.concatenate(sets), np.repeat(ids, sizes)
     order = np.argsort(hashes)
     first = _is_first(hashes[order])
     last = np.roll(first, -1)
     once, repeated = np.zeros(len(hashes), bool), order[first & ~last]
     once[order] = first & last
+    sent = np.diff(offsets_of(once)[offsets_of(sizes)])
 
-    narrow = np.min_scalar_type(n_buckets)
-    buckets, prints = ((hashes >> 32) % n_buckets).astype(narrow), hashes.astype(np.uint32)
-    homes = (_extend(ids.view(np.uint64), _MULTIPLIER) % np.uint64(n_buckets)).astype(narrow)
-    used = np.flatnonzero(np.bincount(np.concatenate([buckets, homes])))
+    buckets, homes = _bucket_of(hashes, n_buckets), _home_of(ids, n_buckets)
+    used, prints = np.flatnonzero(np.bincount(np.append(buckets, homes))), hashes.astype(np.uint32)
     return pa.record_batch(
         {"bucket": used}
-        | _by_bucket(buckets[once], used, prints=prints[once], owners=owners[once])
-        | _by_bucket(buckets[repeated], used, repeats=prints[repeated])
-        | _by_bucket(homes, used, sizes=np.column_stack([ids, sizes]))
+        | _pack(buckets[once], used, prints=prints[once], owners=owners[once])
+        | _pack(buckets[repeated], used, repeats=prints[repeated])
+        | _pack(homes, used, sizes=np.column_stack([ids, sizes, sent]))
     )
 
 
-def _count_bucket(rows: pa.Table) -> pa.Table:
-    def joined(name: str, kind: type) -> np.ndarray:
-        return raw_bytes(rows[name].cast(pa.large_binary()).combine_chunks())[0].view(kind)
-
-    owners = joined("owners", np.int64)
-    prints = np.concatenate([joined("prints", np.uint32), joined("repeats", np.uint32)])
+def _replies(postings: pa.Table, n_buckets: int) -> pa.Table:
+    """Tell each document's home how many of its shingles in one bucket others have too."""
+    owners, sizes = _unpack(postings["owners"]), _unpack(postings["sizes"]).reshape(-1, 3)
+    prints = np.concatenate([_unpack(postings[name], np.uint32) for name in ("prints", "repeats")])
     ranked = np.sort(prints.astype(np.int64) << 31 | np.arange(len(prints)))
     first = _is_first(ranked >> 31)
-    alone = ranked[first & np.roll(first, -1)] & (2**31 - 1)
-    holders, private = np.unique(owners[alone[alone < len(owners)]], return_counts=True)
-    ids, sizes = joined("sizes", np.int64).reshape(-1, 2).T
-    parts = [pa.table({"id": holders, "private": private}), pa.table({"id": ids, "size": sizes})]
-    return pa.concat_tables(parts, promote_options="default")
+    places = ranked[~(first & np.roll(first, -1))] & (2**31 - 1)
+    shared = np.column_stack(np.unique(owners[places[places < len(owners)]], return_counts=True))
+    homes, own = _home_of(shared[:, 0], n_buckets), _home_of(sizes[:, 0], n_buckets)
+    used = np.union1d(homes, own).astype(np.int64)
+    packed = _pack(homes, used, shared=shared) | _pack(own, used, sizes=sizes)
+    return pa.table({"home": used} | packed)
+
+
+def _totals(replies: pa.Table) -> pa.Table:
+    ids, sizes, sent = _unpack(replies["sizes"]).reshape(-1, 3).T
+    holders, shared = _unpack(replies["shared"]).reshape(-1, 2).T
+    counts = pa.table({"id": np.append(ids, holders), "private": np.append(sent, -shared)})
+    size = pa.concat_arrays([pa.array(sizes), pa.nulls(len(holders), pa.int64())])
+    by_id = counts.append_column("size", size).group_by("id", use_threads=False)
+    totals = by_id.aggregate([("size", "count"), ("size", "max"), ("private", "sum")])
+    return totals.rename_columns(["id", "rows", "size", "private"])
 
 
 def count_private_shingles(texts: DataFrame, width: int) -> DataFrame:
@@ -137,7 +158,10 @@ def count_private_shingles(texts: DataFrame, width: int) -> DataFrame:
             for rows, own in text_slices(batch["text"]):
                 yield _postings(batch["id"][rows].to_numpy(), shingle_sets(own, width), n_buckets)
 
-    buckets = texts.mapInArrow(deal, _POSTINGS).groupBy("bucket")
-    counts = buckets.applyInArrow(_count_bucket, "id long, private long, size long").groupBy("id")
-    private = F.coalesce(F.sum("private"), F.lit(0))
-    return counts.agg(*named(rows=F.count("size"), size=F.max("size"), private=private))
+    def count(postings: pa.Table) -> pa.Table:
+        return _replies(postings, n_buckets)
+
+    replies = texts.mapInArrow(deal, _POSTINGS).groupBy("bucket").applyInArrow(count, _REPLIES)
+    return replies.groupBy("home").applyInArrow(
+        _totals, "id long, rows long, size long, private long"
+    )
