@@ -23,7 +23,7 @@ from inktrail.llm.columns import named, nest, text_or_empty, unnest
 from inktrail.llm.count_tree import bulk_load, count_vectors, overlaps, reaches, surviving_pairs
 from inktrail.llm.links import PairFinder, Pairs, link_in_tiles, plan_tiles, with_classes
 from inktrail.llm.shingles import count_private_shingles, shingle_set
-from inktrail.llm.staging import stage
+from inktrail.llm.staging import id_list, stage
 
 # A slab holds about this many shingles at most, however few sets that is.
 SLAB_SHINGLES = 2**21
@@ -39,7 +39,7 @@ def _candidate_sets(
 ) -> DataFrame:
     """The `shingles`, `size` and `content` digest of each `id` that may have a link."""
     may_link = (F.col("size") > 0) & (F.col("private") <= _may_miss(threshold))
-    candidates = counts.where(may_link | (F.col("rows") > 1))
+    candidates = id_list(counts.where(may_link | (F.col("rows") > 1)).select("id"))
     chosen = texts.join(candidates, "id", "semi").groupBy("id").agg(F.max("text").alias("text"))
     sets = chosen.select("id", shingle_set(F.col("text"), width).alias("set"))
     return sets.select("id", F.size("set.shingles").cast("bigint").alias("size"), "set.*")
@@ -133,4 +133,4 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     Rows without an id stay.
     """
     copies = jaccard_join(docs, width, threshold).where("doc_id != component_id").select("doc_id")
-    return unnest(nest(docs, doc_id=F.col("doc_id")).join(copies, "doc_id", "anti"))
+    return unnest(nest(docs, doc_id=F.col("doc_id")).join(id_list(copies), "doc_id", "anti"))

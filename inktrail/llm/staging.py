@@ -9,6 +9,9 @@ from inktrail.llm.columns import named
 from inktrail.operators.joins import join_null_safe
 from inktrail.sources.tables import write_table
 
+# Lists of up to this many ids, some 30 bytes each in a hash table, are broadcast.
+MAX_BROADCAST_IDS = 4_000_000
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -31,6 +34,12 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def id_list(ids: DataFrame) -> DataFrame:
+    """One column of ids to filter texts by. If there are few enough, the texts need no shuffle."""
+    listed = stage(ids, "ids")
+    return F.broadcast(listed) if listed.count() <= MAX_BROADCAST_IDS else listed
+
+
 def with_totals_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Column
 ) -> DataFrame:
