@@ -3,6 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Chinese and Japanese put no spaces between words, so each of their characters counts as one.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
+WORD = rf"[{UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+"
+
 
 def normalized(text: Column | str) -> Column:
     """`text` lower-cased and without outer spaces; null if nothing is left."""

@@ -2,19 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.functions.status import PENDING, has_status
 from inktrail.functions.text import domain_of, normalized
 from inktrail.functions.timestamps import time_literal
-from inktrail.models.features import subject_topic, template_family
+from inktrail.models.features import subject_words, template_family
 from inktrail.models.mixed import BINARY, MixedModel, fit_mixed, terms
 from inktrail.sync.backfill import with_retained_fields
 
 FEATURES = (
     "template",
-    "topic",
     "department",
     "is_resend",
     "weekday",
@@ -24,8 +23,10 @@ FEATURES = (
     "steps",
 )
 
-# Counts of people and steps are categories, and all from this number on are one.
-_MANY = 6
+
+def _magnitude(count: Column) -> Column:
+    """A count as a category. There are two for each doubling, without an upper end."""
+    return F.floor(2 * F.log2(count + 0.5))
 
 
 def completion_examples(
@@ -34,8 +35,8 @@ def completion_examples(
     """Sent envelopes with their `split` (train, test or pending). The `person` is the sender."""
     first = F.min(F.struct("routing_order", "id", "role_name", "email"))
     audiences = recipients.groupBy("envelope_id").agg(
-        F.least(F.count("*"), F.lit(_MANY)).alias("people"),
-        F.least(F.count_distinct("routing_order"), F.lit(_MANY)).alias("steps"),
+        _magnitude(F.count("*")).alias("people"),
+        _magnitude(F.count_distinct("routing_order")).alias("steps"),
         first["role_name"].alias("first_role"),
         domain_of(normalized(first["email"])).alias("first_domain"),
     )
@@ -54,13 +55,13 @@ def completion_examples(
             label.alias("label"),
             normalized("sender_email").alias("person"),
             template_family().alias("template"),
-            subject_topic().alias("topic"),
+            subject_words().alias("subject"),
             normalized("department").alias("department"),
             F.isnotnull("replaces").alias("is_resend"),
             F.dayname(F.col("sent_at").cast("date")).alias("weekday"),
         )
         .join(audiences, "envelope_id", "left")
-        .select("envelope_id", "split", "label", "person", terms(FEATURES))
+        .select("envelope_id", "split", "label", "person", terms(FEATURES, "subject"))
     )
 
 

@@ -3,12 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from inktrail.functions.text import WORD
+
 
 def template_family() -> Column:
     """`template_id` without its trailing revision number."""
     return F.regexp_replace("template_id", r"[-_.]v?\d+$", "")
 
 
-def subject_topic() -> Column:
-    """The first two words of the subject after any "Please sign:" prefix, lower-cased."""
-    return F.lower(F.regexp_extract("subject", r"^(?:[^:]*:)?\P{L}*(\p{L}+(?: \p{L}+)?)", 1))
+def subject_words() -> Column:
+    """The distinct words of the whole subject, lower-cased."""
+    return F.array_distinct(F.regexp_extract_all(F.lower("subject"), F.lit(WORD), 0))

@@ -23,7 +23,13 @@ from inktrail.operators.joins import join_salted
 from inktrail.session import cached, materialize
 
 SHARED_WEIGHTS = 2**15
-MAX_ITERATIONS = 20
+# A fit ends when its loss changes by less than this share, and fails if that takes too long.
+TOLERANCE = 1e-6
+MAX_ITERATIONS = 2000
+
+
+class ConvergenceError(RuntimeError):
+    """A fit did not reach `TOLERANCE`."""
 
 
 @dataclass(frozen=True)
@@ -57,9 +63,11 @@ BINARY = Family(
 )
 
 
-def terms(features: Sequence[str]) -> Column:
-    """The `terms` of an example: one number for each feature and its value."""
-    return F.array(*(F.xxhash64(F.lit(name), name) for name in features)).alias("terms")
+def terms(features: Sequence[str], words: str) -> Column:
+    """The `terms` of an example: a number for each feature's value and for each of its `words`."""
+    values = F.array(*(F.xxhash64(F.lit(name), name) for name in features))
+    hashed = F.transform(words, lambda word: F.xxhash64(F.lit(words), word))
+    return F.concat(values, F.coalesce(hashed, F.array())).alias("terms")
 
 
 def _shared_score(scored: DataFrame) -> Column:
@@ -102,7 +110,9 @@ def fit_mixed(training: DataFrame, family: Family) -> MixedModel:
             linear = SQLTransformer(statement=f"SELECT *, {constant}D AS prediction FROM __THIS__")
         else:
             penalty = {"regParam": family.shrinkage / rows, "standardization": False}
-            linear = family.learner(maxIter=MAX_ITERATIONS, **penalty).fit(vectors)
+            linear = family.learner(maxIter=MAX_ITERATIONS, tol=TOLERANCE, **penalty).fit(vectors)
+            if linear.summary.totalIterations >= MAX_ITERATIONS:
+                raise ConvergenceError(f"the loss still changes after {MAX_ITERATIONS} iterations")
         scored = linear.transform(vectors.where(F.isnotnull("person")))
         expected = family.expected(_shared_score(scored))
         evidence = F.sum(family.variance(expected)) + family.shrinkage

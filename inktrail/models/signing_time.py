@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from inktrail.functions.status import PENDING, has_status
 from inktrail.functions.text import domain_of, normalized
 from inktrail.functions.timestamps import time_literal
-from inktrail.models.features import subject_topic, template_family
+from inktrail.models.features import subject_words, template_family
 from inktrail.models.mixed import NUMERIC, MixedModel, fit_mixed, terms
 from inktrail.sync.backfill import with_retained_fields
 
@@ -21,7 +21,6 @@ FEATURES = (
     "hour_of_week",
     "sender",
     "template",
-    "topic",
 )
 
 
@@ -59,10 +58,10 @@ def signing_examples(
         "envelope_id",
         normalized("sender_email").alias("sender"),
         template_family().alias("template"),
-        subject_topic().alias("topic"),
+        subject_words().alias("subject"),
     )
     return requests.join(parents, "envelope_id", "left").select(
-        "id", "split", "actual_hours", "label", "person", terms(FEATURES)
+        "id", "split", "actual_hours", "label", "person", terms(FEATURES, "subject")
     )
 
 

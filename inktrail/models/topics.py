@@ -1,11 +1,12 @@
 """Themes in the free-text reasons for voiding and declining.
 
 People reuse stock phrases and add their own words to them. So themes are phrases found in the
-data, which needs no word list and works in any language that puts spaces between words:
+data, which needs no word list and works in any language:
 
 1. A set of words that is often a whole reason is a theme, unless it extends a more common one.
 2. A reason belongs to the theme of which it contains the largest part.
-3. Reasons left over form themes around the pairs of longer words that they often share.
+3. Reasons left over form themes around the pairs of neighbouring words that they often share.
+   A pair counts the less, the more often its words occur without each other, as articles do.
 
 Case, accents and punctuation are ignored, and all of a reason's text is read.
 """
@@ -13,6 +14,7 @@ Case, accents and punctuation are ignored, and all of a reason's text is read.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inktrail.functions.text import UNSPACED, WORD
 from inktrail.session import materialize
 
 NO_REASON = "(no reason given)"
@@ -20,8 +22,6 @@ OTHER = "(other)"
 
 # The share of a theme's words that a reason must contain to belong to it.
 MIN_COVERAGE = 0.75
-# Shorter words are mostly articles and prepositions, in most languages, and name no theme.
-MIN_WORD_LENGTH = 4
 
 # Accented Latin letters, and the plain letters that they are compared as.
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
@@ -30,7 +30,7 @@ _PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy"
 
 def _words(text: Column) -> Column:
     folded = F.regexp_replace(F.translate(text, _ACCENTED, _PLAIN), r"[\x{300}-\x{36f}]", "")
-    return F.coalesce(F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), F.array())
+    return F.coalesce(F.regexp_extract_all(folded, F.lit(WORD), 0), F.array())
 
 
 def _with_stock_phrase(wordings: DataFrame, min_cases: Column) -> DataFrame:
@@ -67,22 +67,33 @@ def _with_stock_phrase(wordings: DataFrame, min_cases: Column) -> DataFrame:
     return with_themes.withColumn("topic", topic).drop("themes", "vocabulary")
 
 
-def _with_word_pair(wordings: DataFrame, min_cases: Column, max_themes: int) -> DataFrame:
-    """Give each wording, as its `topic`, the most common of the top word pairs that it has."""
-    words = F.filter(_words(F.col("reason")), lambda word: F.length(word) >= MIN_WORD_LENGTH)
-    neighbours = F.regexp_extract_all(F.array_join(words, " "), F.lit(r"(?<!\S)(?=(\S+ \S+))"), 1)
-    pairs = wordings.withColumn("pairs", F.array_distinct(neighbours))
-    common = (
-        pairs.select("cases", F.explode("pairs").alias("pair"))
-        .groupBy("pair")
-        .agg(F.sum("cases").alias("support"))
-        .where(F.col("support") >= min_cases)
-        .orderBy(F.desc("support"), "pair")
-        .limit(max_themes)
-        .agg(F.sort_array(F.collect_list(F.struct(-F.col("support"), "pair")))["pair"])
+def _word_pairs(wordings: DataFrame) -> DataFrame:
+    """Each distinct `pair` of neighbouring words in each `wording`, with its `place` there."""
+    spaced = F.array_join(_words(F.col("reason")), " ")
+    neighbours = F.regexp_extract_all(spaced, F.lit(r"(?<!\S)(?=(\S+ \S+))"), 1)
+    pairs = F.posexplode(F.array_distinct(neighbours)).alias("place", "pair")
+    return wordings.select("wording", "cases", pairs)
+
+
+def _with_word_pair(rest: DataFrame, everything: DataFrame, min_cases: Column) -> DataFrame:
+    """Give each of the `rest`, as its `topic`, the weightiest of the common pairs that it has."""
+    rest = rest.drop("topic").withColumn("wording", F.sha2("reason", 256))
+    pairs, support = _word_pairs(rest), F.col("support")
+    usage = everything.select("cases", F.explode("vocabulary").alias("word")).groupBy("word")
+    themes = materialize(
+        pairs.groupBy("pair")
+        .agg(F.sum("cases").alias("support"), F.min("place").alias("place"))
+        .where(support >= min_cases)
+        .withColumn("word", F.explode(F.split("pair", " ")))
+        .join(usage.agg(F.sum("cases").alias("frequency")), "word")
+        .groupBy("pair", "support", "place")
+        .agg((support * (support / F.max("frequency"))).alias("weight"))
+        .select("pair", F.struct("weight", -F.col("place"), "pair").alias("merit"))
     )
-    best = F.get(F.array_intersect(common.scalar(), "pairs"), 0)
-    return pairs.withColumn("topic", F.coalesce(best, F.lit(OTHER))).drop("pairs")
+    best = pairs.join(themes, "pair").groupBy("wording").agg(F.max("merit")["pair"].alias("topic"))
+    label = F.regexp_replace("topic", f"(?<=[{UNSPACED}]) (?=[{UNSPACED}])", "")
+    labelled = rest.join(best, "wording", "left").drop("wording")
+    return labelled.withColumn("topic", F.coalesce(label, F.lit(OTHER)))
 
 
 def assign_topics(reasons: DataFrame, min_share: float = 0.005) -> DataFrame:
@@ -101,7 +112,7 @@ def assign_topics(reasons: DataFrame, min_share: float = 0.005) -> DataFrame:
     )
     min_cases = F.lit(max(2, min_share * (wordings.agg(F.sum(cases)).first()[0] or 0)))
     matched = materialize(_with_stock_phrase(wordings, min_cases))
-    rest = _with_word_pair(matched.where(F.isnull("topic")), min_cases, int(1 / min_share))
+    rest = _with_word_pair(matched.where(F.isnull("topic")), wordings, min_cases)
     return matched.where(F.isnotnull("topic")).unionByName(rest)
 
 

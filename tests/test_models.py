@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from inktrail.models import completion, forecast, segments, signing_time, topics
+from inktrail.models import completion, forecast, mixed, segments, signing_time, topics
 from inktrail.models.mixed import MixedModel
 from inktrail.plans import predictions
 from inktrail.plans.dates import FORECAST_START, TRAIN_BEFORE
@@ -92,6 +92,38 @@ def test_topics_gather_variants_and_lose_no_case(spark):
     ]
 
 
+def test_themes_in_short_or_unspaced_words_survive_beside_a_long_repeated_text(spark):
+    letter = " ".join(f"word{n}" for n in range(260))
+    phrases = {"budget freeze": 20, "bad nda": 20, "合同金额错误": 20, letter: 21}
+    reasons = [("void", f"{text} {n}", 1) for text, cases in phrases.items() for n in range(cases)]
+    counts = frame(spark, "kind string, reason string, cases bigint", reasons)
+    summary = tuples(topics.summarize_topics(topics.assign_topics(counts)), "topic", "cases")
+    assert summary == [("bad nda", 20), ("budget freeze", 20), ("word0 word1", 21), ("合同", 20)]
+
+
+def test_a_subjects_last_word_is_learned_and_a_fit_must_converge(spark, monkeypatch):
+    def envelope(last_word, status):
+        subject = f"Please sign: the yearly supply contract, {last_word}"
+        return {"subject": subject, "status": status, "sent_at": datetime(2024, 5, 1)}
+
+    history = [envelope("final", "completed"), envelope("draft", "voided")] * 50
+    envelopes = envelopes_of(spark, [envelope("final", "sent"), envelope("draft", "sent"), *history])
+    examples = completion.completion_examples(envelopes, recipients_of(spark, []), TRAIN_BEFORE)
+    scores = completion.score_completion(completion.fit_completion(examples), examples)
+    (_, final), (_, draft) = tuples(scores, "envelope_id", "p_complete")
+    assert final > 0.8 > 0.2 > draft
+    monkeypatch.setattr(mixed, "MAX_ITERATIONS", 1)
+    with pytest.raises(mixed.ConvergenceError):
+        completion.fit_completion(examples)
+
+
+def test_large_audiences_are_told_apart(spark):
+    envelopes = envelopes_of(spark, [{"status": "sent", "sent_at": NOW}] * 2)
+    recipients = recipients_of(spark, [{}] * 10 + [{"envelope_id": "e2"}] * 90)
+    few, many = completion.completion_examples(envelopes, recipients, TRAIN_BEFORE).collect()
+    assert few.terms != many.terms
+
+
 def test_models_cope_with_next_to_no_history(spark):
     only = {"status": "sent", "sender_email": "a", "sent_at": NOW, "hours_to_sign": 1.0}
     envelopes = envelopes_of(spark, [only | {"created_at": datetime(2025, 1, 31)}, {}])
