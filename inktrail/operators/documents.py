@@ -24,7 +24,7 @@ from inktrail.functions.timestamps import (
     parse_time,
     time_literal,
 )
-from inktrail.operators.parsing import parse_json, pin
+from inktrail.operators.parsing import parse_json, parsed_name, pin
 from inktrail.schemas import ENVELOPES, RECIPIENTS
 from inktrail.session import materialize
 
@@ -174,7 +174,7 @@ def parse_documents(deliveries: DataFrame) -> DataFrame:
     embedded = document["recipients"]
     needs_lookup = F.isnull("envelope_fault") & ~embedded.has_members() & embedded.is_blank()
     return _read_recipients(rows, embedded).select(
-        *deliveries.columns,
+        *(column for column in deliveries.columns if column != parsed_name("payload")),
         *_ENVELOPE_COLUMNS,
         "recipients",
         "recipients_fault",
@@ -182,6 +182,23 @@ def parse_documents(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def with_requested_ids(parsed: DataFrame) -> DataFrame:
+    """Name parsed answers by their `requested_id`, and fail those that are not that envelope."""
+    fault = F.coalesce(
+        F.when(F.isnull("payload"), "the request for the envelope failed"),
+        "envelope_fault",
+        F.when(F.col("envelope_id") != F.col("requested_id"), "the answer is another envelope"),
+    )
+    is_answer = F.isnotnull("requested_id")
+    return parsed.withColumns(
+        {
+            "envelope_id": F.coalesce("requested_id", "envelope_id"),
+            "envelope_fault": F.when(is_answer, fault).otherwise(F.col("envelope_fault")),
+            "needs_lookup": F.col("needs_lookup") & F.isnull(fault),
+        }
+    )
+
+
 def _look_up(lacking: DataFrame, recipient_docs: DataFrame) -> DataFrame:
     """The usable answers for the envelopes of `lacking`, each parsed once however often needed.
 

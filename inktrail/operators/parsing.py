@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.functions.json_values import Json
+from inktrail.session import REPEATED_KEYS_SETTING
 from inktrail.sources.files import Folder
 
 _MIN_TASK_BYTES = 256 * 1024
@@ -42,15 +43,28 @@ def pin(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.array(value)).withColumn(name, F.explode_outer(name))
 
 
+def parsed_name(column: str) -> str:
+    """The name under which rows may bring the JSON value of a text column, already parsed."""
+    return f"{column}_value"
+
+
 def parse_json(rows: DataFrame, column: str) -> tuple[DataFrame, Json]:
     """Parse a text column once. Returns the rows with a working column, and its JSON value.
 
     Malformed text reads as an absent value. Spark's parser stops at the end of the first value,
-    so the text is parsed as the first of two array elements, which trailing junk breaks.
-    Of a repeated key the last value counts; Spark offers this only as a session setting.
+    so the text is parsed as the first of two array elements. The second is the text's own hash,
+    which trailing junk cannot imitate.
+
+    Of a repeated key the last value counts. Spark offers this only as a session setting that it
+    reads when the plan runs, so it is switched on here unless the session has made its choice.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    name = f"_{column}_json"
-    rows = pin(spread(rows), name, F.try_parse_json(F.concat(F.lit("["), column, F.lit(",0]"))))
-    rows = pin(rows, name, F.when(Json(name).length() == 2, F.col(name)))
+    if parsed_name(column) in rows.columns:
+        return rows, Json(parsed_name(column))
+    settings = rows.sparkSession.conf
+    if settings.get(REPEATED_KEYS_SETTING, None) is None:
+        settings.set(REPEATED_KEYS_SETTING, "true")
+    name, seal = f"_{column}_json", f"xxhash64(`{column}`)"
+    sealed = F.expr(f"try_parse_json(concat('[', `{column}`, ',', {seal}, ']'))")
+    is_whole = Json(name, "$[1]").cast("bigint") == F.expr(seal)
+    rows = pin(pin(spread(rows), name, sealed), name, F.when(is_whole, F.col(name)))
     return rows, Json(name, "$[0]")

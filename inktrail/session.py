@@ -9,7 +9,11 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Lets JSON objects repeat a key, as documents of the service may.
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 RECOMMENDED_SETTINGS = {
+    REPEATED_KEYS_SETTING: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Every batch of a stream runs the same generated classes. These two let Spark reuse them.

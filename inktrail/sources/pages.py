@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from inktrail.operators.joins import join_salted
-from inktrail.operators.parsing import parse_json
+from inktrail.operators.parsing import parse_json, parsed_name
 from inktrail.session import materialize
 
 PAGE_SIZE = 100
 
 _PAGES_PER_LISTING = 100_000_000
+# The end of a fraction in JSON text that Spark has printed.
+_FRACTION = r"\.\d++(?:E-?\d++)?[,\]}]"
 
 
 def page_number(listing_id: Column, offset: Column) -> Column:
@@ -117,20 +119,20 @@ def audit_listings(walk: DataFrame) -> DataFrame:
 def unnest_pages(responses: DataFrame) -> DataFrame:
     """One row per element of each page's array, with its place `pos` and its JSON `payload`.
 
-    `from_json` hands over an object's text as it was written, but takes the quotes off a string.
-    So elements that are not objects are printed from the parsed page.
+    `from_json` keeps an object's keys in their order, but takes the quotes off a string and
+    rounds fractions to doubles. So such elements are printed from the parsed page, which keeps
+    38 digits. The parsed element comes along, and later steps need not read its text again.
     """
     rows, body = parse_json(responses, "body")
     written = F.from_json("body", "envelopes array<string>")["envelopes"]
     elements = F.arrays_zip(
         written.alias("text"), body["envelopes"].cast("array<variant>").alias("value")
     )
-    value = F.col("element.value")
-    is_object = F.isnotnull(value.try_cast("struct<>"))
-    payload = F.when(is_object, F.col("element.text")).otherwise(F.to_json(value))
-    return rows.select(
-        "listing_id", "page_no", F.posexplode(elements).alias("pos", "element")
-    ).select("listing_id", "page_no", "pos", payload.alias("payload"))
+    text, value = F.col("element.text"), F.col("element.value")
+    is_intact = F.isnotnull(value.try_cast("struct<>")) & ~text.rlike(_FRACTION)
+    payload = F.when(is_intact, text).otherwise(F.to_json(value)).alias("payload")
+    listed = rows.select("listing_id", "page_no", F.posexplode(elements).alias("pos", "element"))
+    return listed.select("*", payload, value.alias(parsed_name("payload"))).drop("element")
 
 
 def listed_documents(responses: DataFrame, walk: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 import json
+from decimal import Decimal
 
 import pytest
 
+from inktrail.operators.documents import find_rejects
+from inktrail.schemas import ENVELOPES
 from inktrail.sources import pages
-from tests.builders import page, pages_of, response, tuples
+from inktrail.sync.runs import sync_pages
+from tests.builders import NOW, answers_of, feed_of, page, pages_of, response, tuples
 
 # Made-up listings, some corrupted on purpose: responses as (offset, body[, HTTP status]) in
 # landing order, then the documents that the listing yields and the offset at which it fails.
@@ -23,6 +27,7 @@ LISTINGS = {
     "gap": ([(0, page(250, 1)), (200, page(250, 3))], [], 100),
     "timeout": ([(0, page(150, 1)), (100, None, None)], [], 100),
     "cut off": ([(0, '{"totalSetSize": "1", "envelopes": [')], [], 0),
+    "trailing junk": ([(0, '{"envelopes": [1]},0] junk')], [], 0),
     "not JSON": ([(0, "<html>")], [], 0),
     "null array": ([(0, {"envelopes": None})], [], 0),
     "null total": ([(0, {"totalSetSize": None})], [], 0),
@@ -71,4 +76,20 @@ def test_pages_saved_as_plain_files(spark, tmp_path):
     (tmp_path / "1750000000_100.json").touch()
     audit, listed = follow(pages.read_page_files(spark.read, str(tmp_path)))
     assert tuples(audit, "listing_id", "failed_offset") == [(7, None), (1750000000, 100)]
-    assert [json.loads(payload) for *_, payload in tuples(listed)] == [1, "é"]
+    assert [json.loads(payload) for *_, payload in tuples(listed, "page_no", "payload")] == [1, "é"]
+
+
+def test_long_numbers_reach_the_stored_json_unchanged(spark, store):
+    written = '{"envelopeId": "a", "fee": 12345678901234567.89, "n": 123456789012345678901234567}'
+    responses = pages_of(spark, response(1, 1, 0, f'{{"envelopes": [{written}]}}'))
+    sync_pages(store, responses, answers_of(spark), NOW)
+    stored = store.read(ENVELOPES).first().raw_json
+    assert json.loads(stored, parse_float=Decimal) == json.loads(written, parse_float=Decimal)
+
+
+def test_nothing_may_follow_a_document(spark):
+    # Made-up documents, corrupted on purpose.
+    endings = ["", " \n", ",0] junk", ",0", "]", "{}"]
+    feed = feed_of(spark, *('{"envelopeId":"j","recipients":{"a":1}}' + end for end in endings))
+    rejects = find_rejects(feed, answers_of(spark))
+    assert tuples(rejects, "seq", "stage") == [(seq, "envelope") for seq in (3, 4, 5, 6)]
