@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from inktrail.functions.timestamps import month_label
 from inktrail.plans.common import read_snapshots
 from inktrail.reports import running_totals, views
-from inktrail.reports.extracts import MANIFEST, refresh_extract
+from inktrail.reports.extracts import refresh_extract
 from inktrail.schemas import ENVELOPE_FEED, ENVELOPES
 from inktrail.session import new_folder
 from inktrail.sources.inputs import read_stored, read_table
@@ -77,8 +77,7 @@ def report_extract_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replace the extract of the five views at `output`, and return its manifest."""
-    extract = Store(spark, output or new_folder(spark, "extract"))
-    return refresh_extract(extract, *read_stored(spark, data_dir)).read(MANIFEST).drop("folder")
+    return refresh_extract(output or new_folder(spark, "extract"), *read_stored(spark, data_dir))
 
 
 def monthly_volume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

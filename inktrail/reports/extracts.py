@@ -1,10 +1,13 @@
 """The five views as Parquet files for a BI tool to import.
 
-An extract is a store with one table per view. A refresh writes new folders and commits them
-together, so an import never meets half of one refresh or rows left over from another. The
-manifest tells in which folder each view now lies.
+    <output>/<view name>/        the current files of each view, at a path that never changes
+    <output>/_refreshes/<name>/  one refresh: where it was written, and the extract before it
+
+A refresh writes all five views aside and only then swaps them in, so one that fails while
+writing leaves the extract as it was. Nothing is deleted; let `_refreshes` expire.
 """
 
+import uuid
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -12,51 +15,53 @@ from pyspark.sql import functions as F
 
 from inktrail.functions.timestamps import month_label
 from inktrail.reports.views import all_views
-from inktrail.schemas import Table
-from inktrail.session import run_together
-from inktrail.sources.store import Snapshot, Store, Transaction
+from inktrail.session import materialize, run_together
+from inktrail.sources.files import Folder
 
 # The views that are split by month, and the column that holds the envelope's creation time.
 DETAIL_VIEWS = {"vw_envelopes": "created_at", "vw_recipients": "envelope_created_at"}
 
-MANIFEST = Table(
-    "manifest",
-    {
-        "view_name": "string",
-        "year_month": "string",
-        "row_count": "bigint",
-        "null_subjects": "bigint",
-        "subject_chars": "bigint",
-        "folder": "string",
-    },
-)
-
-
-def _export(refresh: Transaction, name: str, view: DataFrame) -> DataFrame:
-    """Write one view, and return its manifest rows as read back from the files."""
+_REFRESHES = "_refreshes"
+
+
+def _export(name: str, view: DataFrame, folder: str) -> None:
+    if name in DETAIL_VIEWS:
+        # Rebalancing gathers each month for few files, yet splits a month too large for one task.
+        view.hint("rebalance", "year_month").write.partitionBy("year_month").parquet(folder)
+    else:
+        view.write.parquet(folder)
+
+
+def _manifest_rows(name: str, written: DataFrame) -> DataFrame:
     months, figures = [], [F.count("*").alias("row_count")]
     if name in DETAIL_VIEWS:
         months = ["year_month"]
-        view = view.withColumn("year_month", month_label(F.col(DETAIL_VIEWS[name])))
-        # Rebalancing gathers each month for few files, yet splits a month too large for one task.
-        view = view.hint("rebalance", "year_month")
         figures += [
             F.count_if(F.isnull("subject")).alias("null_subjects"),
             F.coalesce(F.sum(F.length("subject")), F.lit(0)).alias("subject_chars"),
         ]
-    table = Table(name, dict(view.dtypes))
-    refresh.replace(table, view, partition_by=months)
-    labels = {"view_name": F.lit(name), "folder": F.lit(refresh.folders(table)[0])}
-    return refresh.read(table).groupBy(*months).agg(*figures).withColumns(labels)
-
-
-def refresh_extract(extract: Store, envelopes: DataFrame, recipients: DataFrame) -> Snapshot:
-    """Replace the extract with the views over these tables, and its `MANIFEST` with them."""
-    refresh = extract.begin()
-    views = all_views(envelopes, recipients)
-    entries = run_together(
-        extract.spark, *(partial(_export, refresh, name, view) for name, view in views.items())
+    return written.groupBy(*months).agg(*figures).select(F.lit(name).alias("view_name"), "*")
+
+
+def refresh_extract(output: str, envelopes: DataFrame, recipients: DataFrame) -> DataFrame:
+    """Replace the extract at `output` with the views over these tables; return its manifest.
+
+    Raises FileExistsError rather than displace a folder that no refresh has written.
+    """
+    spark, views = envelopes.sparkSession, all_views(envelopes, recipients)
+    extract, refresh = Folder(spark, output), f"{_REFRESHES}/{uuid.uuid4().hex}"
+    if not extract.contains(_REFRESHES) and any(map(extract.contains, views)):
+        raise FileExistsError(f"{output} holds view folders, but is not an extract")
+    for name, created_at in DETAIL_VIEWS.items():
+        views[name] = views[name].withColumn("year_month", month_label(F.col(created_at)))
+    exports = (partial(_export, n, view, f"{output}/{refresh}/new/{n}") for n, view in views.items())
+    run_together(spark, *exports)
+    for name in views:
+        if extract.contains(name):
+            extract.move(name, f"{refresh}/previous/{name}")
+        extract.move(f"{refresh}/new/{name}", name)
+    entries = (
+        _manifest_rows(name, spark.read.schema(view.schema).parquet(f"{output}/{name}"))
+        for name, view in views.items()
     )
-    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
-    refresh.replace(MANIFEST, reduce(stack, entries))
-    return refresh.commit()
+    return materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries))

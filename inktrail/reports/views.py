@@ -31,7 +31,11 @@ def envelope_detail(envelopes: DataFrame) -> DataFrame:
         "status",
         "sender_name",
         "sender_email",
-        *(f"{event}_at" for event in ("created", "sent", "delivered", "completed", "voided")),
+        "created_at",
+        "sent_at",
+        "delivered_at",
+        "completed_at",
+        "voided_at",
         "void_reason",
         "hours_to_sign",
         *(outcome_flag(outcome).alias(f"is_{outcome}") for outcome in OUTCOMES),
@@ -52,7 +56,10 @@ def recipient_detail(envelopes: DataFrame, recipients: DataFrame) -> DataFrame:
         "role_name",
         F.col("status").alias("recipient_status"),
         "routing_order",
-        *(f"{event}_at" for event in ("sent", "delivered", "signed", "declined")),
+        "sent_at",
+        "delivered_at",
+        "signed_at",
+        "declined_at",
         "decline_reason",
         "hours_to_sign",
     )

@@ -30,6 +30,17 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        """The files and folders directly in this one."""
+        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give something below this folder a relative path that is not yet taken."""
+        target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
+        if self.contains(new_name) or not self._files.rename(self._child(name), target):
+            raise FileExistsError(f"{self.uri()}/{new_name}")
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -39,14 +50,13 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all; fail if the name is taken."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.contains(name) or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.uri()}/{name}")
+        self.move(draft, name)
 
 
 @contextmanager

@@ -1,10 +1,9 @@
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
 from inktrail.reports import views
-from inktrail.reports.extracts import MANIFEST, refresh_extract
+from inktrail.reports.extracts import refresh_extract
 from tests.builders import envelopes_of, recipients_of, tuples
 
 JANUARY, FEBRUARY = datetime(2024, 1, 31, 23, 59), datetime(2024, 2, 1)
@@ -67,12 +66,11 @@ def test_publishing_again_replaces_the_views(spark, envelopes):
     assert tuples(views.query_views(envelopes.limit(0), recipients, count)) == [(0,)]
 
 
-def test_a_refreshed_extract_has_no_stale_months(spark, store, envelopes):
+def test_a_refreshed_extract_has_no_stale_or_doubled_rows(spark, envelopes, tmp_path):
     recipients = recipients_of(spark, [{}])
-    refresh_extract(store, envelopes, recipients)
+    refresh_extract(str(tmp_path), envelopes, recipients)
     remaining = envelopes_of(spark, [{"subject": ' "🖊"\n'}, {"created_at": FEBRUARY}])
-    manifest = refresh_extract(store, remaining, recipients).read(MANIFEST)
-    assert tuples(manifest.drop("folder")) == [
+    assert tuples(refresh_extract(str(tmp_path), remaining, recipients)) == [
         ("vw_envelopes", None, 1, 0, 5),
         ("vw_envelopes", "2024-02", 1, 1, 0),
         ("vw_kpis", None, 1, None, None),
@@ -80,5 +78,12 @@ def test_a_refreshed_extract_has_no_stale_months(spark, store, envelopes):
         ("vw_recipients", None, 1, 0, 5),
         ("vw_sender_ranking", None, 1, None, None),
     ]
-    folder = manifest.where("view_name = 'vw_envelopes'").first().folder
-    assert [path.name for path in Path(folder).glob("year_month=2*")] == ["year_month=2024-02"]
+    for name, view in views.all_views(remaining, recipients).items():
+        files = spark.read.parquet(str(tmp_path / name), recursiveFileLookup=True)
+        assert tuples(files) == tuples(view, *files.columns)
+
+
+def test_an_extract_displaces_no_foreign_folder(spark, envelopes, tmp_path):
+    (tmp_path / "vw_kpis").mkdir()
+    with pytest.raises(FileExistsError):
+        refresh_extract(str(tmp_path), envelopes, recipients_of(spark, []))
