@@ -1,6 +1,6 @@
-"""Joins for keys that may be null or very frequent, and for small batches against huge tables."""
+"""Joins for keys that may be null or very frequent."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 
 from inktrail.operators.skew import hot_keys, max_group_rows
 
-# The most 64-bit words in a `KeyFilter`. With ten million keys it lets 1% of other rows through.
-FILTER_WORDS = 2**21
-
-RowFilter = Callable[[DataFrame], DataFrame]
-
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -31,12 +26,15 @@ def join_salted(
     spread_by: str,
     how: str = "inner",
     piece_rows: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join `rows` to their `facts`, cutting frequent keys into pieces of `piece_rows` rows.
 
     Adaptive execution splits a skewed join only when both sides come straight from a shuffle;
     use this where `facts` is an aggregate or the result of another join on the same keys.
     `spread_by` names a column that varies within a key. `rows` is read twice.
+
+    Spark sizes a join by its input. If the output is much larger, name the number of `tasks`.
     """
     hot = hot_keys(rows, keys, piece_rows or max_group_rows(rows.sparkSession))
     if hot is None:
@@ -45,40 +43,9 @@ def join_salted(
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = join_null_safe(side, F.broadcast(hot), keys, "left")
-        return marked.withColumn("_salt", salt).drop("_pieces")
+        marked = marked.withColumn("_salt", salt).drop("_pieces")
+        return marked.repartition(tasks, *keys, "_salt") if tasks else marked
 
     spread = salted(rows, F.pmod(F.xxhash64(spread_by), pieces))
     copies = salted(facts, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
-class KeyFilter:
-    """A Bloom filter of a batch's keys, which sorts out the rows of a huge table at the scan.
-
-    A key sets three bits in one of `FILTER_WORDS` words, so the broadcast is bounded however
-    large the batch is. A fuller filter only lets more rows through to the exact join that
-    must follow.
-    """
-
-    def __init__(self, batch: DataFrame, *keys: str):
-        digest = f"xxhash64({', '.join(keys)})"
-        word = F.expr(f"pmod({digest} >> 18, {FILTER_WORDS})")
-        bits = F.expr(" | ".join(f"(1L << int(({digest} >> {at}) & 63))" for at in (0, 6, 12)))
-        words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        self._words = F.broadcast(words)
-        self._may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-
-    def candidates(self, table: DataFrame) -> DataFrame:
-        """All rows that match the batch, and a few that do not."""
-        return table.join(self._words, self._may_match, "semi")
-
-    def others(self, table: DataFrame) -> DataFrame:
-        """The remaining rows, none of which matches."""
-        return table.join(self._words, self._may_match, "anti")
-
-
-def without_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A null-safe anti join that scans `table` twice instead of shuffling all of it."""
-    sieve = KeyFilter(batch, *keys)
-    checked = join_null_safe(sieve.candidates(table), batch.select(*keys), keys, "anti")
-    return sieve.others(table).unionByName(checked)

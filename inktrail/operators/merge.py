@@ -1,81 +1,85 @@
 """Upserts by natural key, with surrogate ids that never change.
 
 The last change of a key replaces the whole row, nulls included. Nothing is deleted. A null in
-a key matches a null.
+a key matches a null. If stored rows share a key, only the one with the lowest id is replaced.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.operators.joins import without_keys
 from inktrail.operators.ordered import ordered_groups, row_number
+from inktrail.session import materialize
 
+# Up to this many ids, some 50 bytes each with their positions, are broadcast.
+MAX_BROADCAST_IDS = 2_000_000
 
-def last_versions(
-    changes: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
-) -> DataFrame:
-    """The last row of each key, with any further `aggregates` over all its rows.
-
-    Being an aggregate and not a window, it shrinks a hot key before the shuffle.
-    """
-    values = F.struct(*(column for column in changes.columns if column not in keys))
-    last = F.max_by(values, F.struct(*order)).alias("_last")
-    return changes.groupBy(*keys).agg(last, *aggregates).select("*", "_last.*").drop("_last")
 
+class Merge(NamedTuple):
+    """The `rows` that a merge inserts or replaces, and their `ids` alone, which read cheaply."""
 
-def largest_id(table: DataFrame) -> Column:
-    """The largest `id` of a table, 0 if it is empty, as a scalar subquery."""
-    return table.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-
-
-def _hide_nulls(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Mark text keys so that null is an ordinary value, the empty string.
-
-    An aggregate and a join on such keys share one shuffle, which a null-safe join would not.
-    """
-    return rows.withColumns({key: F.coalesce(F.concat(key, F.lit(".")), F.lit("")) for key in keys})
+    rows: DataFrame
+    ids: DataFrame
 
 
-def _restore_nulls(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.withColumns(
-        {key: F.when(F.col(key) != "", F.left(key, F.length(key) - 1)) for key in keys}
-    )
+def last_versions(changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each key. Being an aggregate, it shrinks a hot key before the shuffle."""
+    values = F.struct(*(column for column in changes.columns if column not in keys))
+    last = F.max_by(values, F.struct(*order)).alias("_last")
+    return changes.groupBy(*keys).agg(last).select(*keys, "_last.*")
 
 
-def rows_to_write(
+def plan_merge(
     stored: DataFrame,
     changes: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    last_id: Column,
-    stored_order: Column | None = None,
-) -> DataFrame:
-    """The rows that merging `changes` into `stored` inserts or replaces, each with its `id`.
-
-    A stored key keeps its id. New keys count on from `last_id` in the order of their first
-    change, so merging a batch whole or in consecutive pieces gives the same ids. Of `stored`
-    only keys and ids are read, and it needs to hold only the rows that may match.
-
-    `stored_order` tells, as a struct like `order`, which change a stored row came from. Where
-    it is not null, an earlier change leaves the row alone: batches may then come in any order.
+    stays: Callable[[Column, Column], Column] | None = None,
+    among: DataFrame | None = None,
+) -> Merge:
+    """Decide which of `changes` are written into `stored`, and under which `id`.
+
+    A stored key keeps its id. New keys count on from the largest in the order of their first
+    change, so merging a batch whole or in consecutive pieces gives the same ids. All that is
+    worked out on keys and positions; the other columns join only at the end. `order` must tell
+    the changes apart, which are read several times.
+
+    `stays` is given a row of `stored` and the `order` of its key's last change, and tells if the
+    row is to be left alone. `among` has some key columns of all changes, if that reads faster.
     """
-    arrival, applied = F.struct(*order), F.col("_applied")
-    winners = last_versions(_hide_nulls(changes, keys), keys, order, F.min(arrival).alias("_first"))
-    known = stored.select(*keys, "id", F.lit(stored_order).alias("_applied"))
-    matched = winners.join(_hide_nulls(known, keys), list(keys), "left")
-    matched = matched.where(F.isnull(applied) | (applied <= arrival)).drop("_applied")
-    # The new keys are the one group without an id, and are numbered like any other large group.
-    placed = ordered_groups(_restore_nulls(matched, keys), ["id"], ["_first"])
-    return placed.scan(_place=row_number()).rows.select(
-        F.coalesce("id", last_id + F.col("_place")).alias("id"), *changes.columns
+    position, held = F.struct(*order), F.col("held")
+    among = changes.select(keys[0]) if among is None else among
+    same = [F.col(f"stored.{key}").eqNullSafe(F.col(f"among.{key}")) for key in among.columns]
+    candidates = stored.alias("stored").join(among.alias("among"), same, "semi")
+    details = [column for column in stored.columns if stays and column not in ("id", *keys)]
+    sides = changes.select(*keys, position.alias("position")).unionByName(
+        candidates.select(*keys, F.struct("id", *details).alias("held")), allowMissingColumns=True
+    )
+    matched = sides.groupBy(*keys).agg(
+        F.min(held).alias("held"), F.min("position").alias("first"), F.max("position").alias("last")
     )
+    is_left_alone = stays(held, F.col("last")).eqNullSafe(True) if stays else F.lit(False)
+    winners = materialize(
+        matched.where(F.isnotnull("last") & ~is_left_alone).select("held.id", "first", "last")
+    )
+
+    all_ids = winners.selectExpr("id", "true AS wins").union(stored.selectExpr("id", "false"))
+    last_id, written, new = all_ids.selectExpr(
+        "coalesce(max(id), 0)", "count_if(wins)", "count_if(wins AND id IS NULL)"
+    ).first()
+    queue = ordered_groups(winners.where(F.isnull("id")), [], ["first"], row_count=new)
+    inserts = queue.scan(place=row_number()).rows.selectExpr(f"{last_id}L + place AS id", "last.*")
+    ids = winners.where(F.isnotnull("id")).select("id", "last.*").union(inserts)
+    ids = F.broadcast(ids) if written <= MAX_BROADCAST_IDS else ids
+    return Merge(changes.join(ids, list(order)).select("id", *changes.columns), ids)
 
 
 def upsert(
     stored: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """The whole merged table. Columns that only `changes` has are null in untouched rows."""
-    written = rows_to_write(stored, changes, keys, order, largest_id(stored))
-    return without_keys(stored, written, ["id"]).unionByName(written, allowMissingColumns=True)
+    merge = plan_merge(stored, changes, keys, order)
+    untouched = stored.join(merge.ids, "id", "anti")
+    return untouched.unionByName(merge.rows, allowMissingColumns=True)

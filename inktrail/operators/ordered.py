@@ -158,13 +158,19 @@ def _number_slices(rows: DataFrame, borders: DataFrame) -> DataFrame:
     return rows
 
 
-def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+def ordered_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+) -> OrderedGroups:
     """Prepare `rows` for scans per `keys` (none for one global order), ascending by `order`.
 
     `order` must tell the rows of a group apart, because equal rows cannot be cut between slices.
-    The rows are checkpointed, since borders, carries and the window each read them.
+    Borders, carries and the window each read the rows, so they are checkpointed and counted
+    here, unless the caller has done so and gives their `row_count`.
     """
-    rows = materialize(rows).withColumn(_SLICE, F.lit(0))
-    borders = slice_borders(rows, keys, order)
+    if row_count is None:
+        rows = materialize(rows)
+        row_count = rows.count()
+    rows = rows.withColumn(_SLICE, F.lit(0))
+    borders = slice_borders(rows, row_count, keys, order)
     sliced = rows if borders is None else _number_slices(rows, borders)
     return OrderedGroups(sliced, keys, order, borders)

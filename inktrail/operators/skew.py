@@ -53,12 +53,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame
     return _unless_empty(frequent.orderBy(F.desc("count")).limit(limit).select(*keys, pieces))
 
 
-def slice_borders(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+def slice_borders(
+    rows: DataFrame, row_count: int, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame | None:
     """The `keys` and `order` at which to cut large groups, if any, into even slices.
 
     Slices grow with the table, so that there are about `max_pieces` borders at most.
     """
-    spark, row_count = rows.sparkSession, rows.count()
+    spark = rows.sparkSession
     slice_rows = max(max_group_rows(spark), row_count // max_pieces(spark))
     if row_count <= slice_rows:
         return None

@@ -19,12 +19,13 @@ from inktrail.schemas import (
     RECIPIENTS,
     SYNC_STATE,
 )
+from inktrail.session import materialize
 from inktrail.sources import feed, pages
 from inktrail.sources.inputs import read_table, read_tables
 from inktrail.sources.remote import request_bound
 from inktrail.sources.tables import empty_table, write_table
 from inktrail.sync.checkpoint import resume_point, with_checkpoint
-from inktrail.sync.runs import ENVELOPE_KEY, RECIPIENT_KEY, report_failed_listings
+from inktrail.sync.runs import report_failed_listings
 
 
 def paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,8 @@ def upsert_envelopes(
 ) -> DataFrame:
     """Write the envelopes table with the whole feed merged in; return it without the raw JSON."""
     stored = read_table(spark, data_dir, ENVELOPES)
-    merged = upsert(stored, flatten_envelopes(spark, data_dir, now), ENVELOPE_KEY, ["seq"])
+    changes = materialize(flatten_envelopes(spark, data_dir, now))
+    merged = upsert(stored, changes, ENVELOPES.unique, ["seq"])
     merged = merged.withColumnRenamed("seq", "source_seq")
     return write_table(merged, "envelopes", output).drop("raw_json")
 
@@ -101,7 +103,8 @@ def upsert_envelopes(
 def upsert_recipients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the recipients table with those of every sound snapshot merged in."""
     stored = read_table(spark, data_dir, RECIPIENTS)
-    merged = upsert(stored, flatten_recipients(spark, data_dir), RECIPIENT_KEY, ["seq", "pos"])
+    changes = materialize(flatten_recipients(spark, data_dir))
+    merged = upsert(stored, changes, RECIPIENTS.unique, ["seq", "pos"])
     merged = merged.drop("pos").withColumnRenamed("seq", "source_seq")
     return write_table(merged, "recipients", output)
 

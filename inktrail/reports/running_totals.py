@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from inktrail.functions.measures import TALLIES, envelope_tallies, mean_hours, summed_tallies
 from inktrail.functions.timestamps import hours_to_sign
-from inktrail.operators.joins import KeyFilter
 from inktrail.reports.views import creation_month, kpis_from_tallies, tally_by
 from inktrail.schemas import Table
 from inktrail.session import materialize, run_together
@@ -19,7 +18,10 @@ from inktrail.sources.store import Snapshot, Store, Transaction
 _FACTS = {"year_month": "string", "status": "string", "hours_to_sign": "double"}
 
 COUNTED_VERSIONS = Table(
-    "counted_versions", {"envelope_id": "string", "seq": "bigint", **_FACTS}, key=("envelope_id",)
+    "counted_versions",
+    {"envelope_id": "string", "seq": "bigint", **_FACTS},
+    key=("envelope_id",),
+    part="year_month",
 )
 
 MONTHLY_VOLUME = Table(
@@ -41,7 +43,7 @@ def _stage_report(run: Transaction, months: DataFrame) -> None:
 def start_totals(store: Store, envelopes: DataFrame) -> None:
     """Count the stored envelopes once. Does nothing if the store has totals already."""
     run = store.begin()
-    if run.folders(MONTHLY_VOLUME):
+    if run.holds(MONTHLY_VOLUME):
         return
     facts = envelopes.select("*", creation_month(), F.lit(None).alias("seq"))
     run_together(
@@ -57,7 +59,7 @@ def stage_load(run: Transaction, facts: DataFrame) -> None:
     old, new = F.col("old"), F.col("new")
     version = F.struct("seq", *_FACTS)
     latest = materialize(facts.groupBy("envelope_id").agg(F.max(version).alias("new")))
-    counted = KeyFilter(latest, "envelope_id").candidates(run.read_all_versions(COUNTED_VERSIONS))
+    counted = run.read(COUNTED_VERSIONS).join(latest, "envelope_id", "semi")
     moves = materialize(
         counted.select("envelope_id", version.alias("old"))
         .unionByName(latest, allowMissingColumns=True)
@@ -66,12 +68,9 @@ def stage_load(run: Transaction, facts: DataFrame) -> None:
         .where(F.isnotnull(new) & (F.isnull(old["seq"]) | (old["seq"] < new["seq"])))
     )
     added = moves.select("envelope_id", "new.*")
+    replaced = moves.where(F.isnotnull(old)).select("envelope_id", "old.*")
     tallies = envelope_tallies()
-    taken_back = (
-        moves.where(F.isnotnull(old))
-        .select("old.*")
-        .withColumns({name: -tally for name, tally in tallies.items()})
-    )
+    taken_back = replaced.withColumns({name: -tally for name, tally in tallies.items()})
     months = (
         run.read(MONTHLY_VOLUME)
         .unionByName(added.withColumns(tallies), allowMissingColumns=True)
@@ -82,7 +81,7 @@ def stage_load(run: Transaction, facts: DataFrame) -> None:
     )
     run_together(
         run.store.spark,
-        lambda: run.add(COUNTED_VERSIONS, added),
+        lambda: run.merge(COUNTED_VERSIONS, added, added.union(replaced)),
         lambda: _stage_report(run, months),
     )
 

@@ -7,12 +7,15 @@ from dataclasses import dataclass, replace
 class Table:
     """A table's name and typed columns.
 
-    In a store, a row replaces earlier rows with the same `key`; without a key rows accumulate.
+    A store merges rows by `key`, and keeps a folder for each value of the SQL expression `part`,
+    a number or a month. `unique` is the natural key of a table whose `id` is a surrogate.
     """
 
     name: str
     types: dict[str, str]
     key: tuple[str, ...] = ()
+    part: str | None = None
+    unique: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -34,6 +37,14 @@ class Table:
         return replace(self, name=name)
 
 
+def month_of(column: str) -> str:
+    """The `part` of a table that is divided by the month of a time."""
+    return f"left(CAST({column} AS STRING), 7)"
+
+
+# Ids rise with time and mostly recent envelopes change, so a run touches few of these ranges.
+ID_RANGE = "id div 4000000"
+
 LISTING_PAGES = Table(
     "listing_pages",
     {
@@ -56,9 +67,9 @@ ENVELOPE_FEED = Table(
     },
 )
 
-RECIPIENT_DOCS = Table(
-    "recipient_docs", {"envelope_id": "string", "recipients": "string"}, key=("envelope_id",)
-)
+RECIPIENT_DOCS = Table("recipient_docs", {"envelope_id": "string", "recipients": "string"})
+
+ENVELOPE_DOCS = Table("envelope_docs", {"envelope_id": "string", "payload": "string"})
 
 LOOKUP_REQUESTS = Table(
     "lookup_requests", {"envelope_id": "string", "requested_at": "timestamp_ntz"}
@@ -84,6 +95,8 @@ ENVELOPES = Table(
         "synced_at": "timestamp_ntz",
     },
     key=("id",),
+    part=ID_RANGE,
+    unique=("envelope_id",),
 )
 
 RECIPIENTS = Table(
@@ -105,9 +118,13 @@ RECIPIENTS = Table(
         "hours_to_sign": "double",
     },
     key=("id",),
+    part=ID_RANGE,
+    unique=("envelope_id", "recipient_id"),
 )
 
-SYNC_STATE = Table("sync_state", {"id": "bigint", "key": "string", "value": "string"}, key=("id",))
+SYNC_STATE = Table(
+    "sync_state", {"id": "bigint", "key": "string", "value": "string"}, key=("id",), unique=("key",)
+)
 
 # The three tables that a sync keeps, in the order in which they are published.
 SYNCED_TABLES = (ENVELOPES, RECIPIENTS, SYNC_STATE)

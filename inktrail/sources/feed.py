@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from inktrail.functions.timestamps import time_literal
 from inktrail.operators.documents import RECIPIENT_KINDS
-from inktrail.operators.joins import KeyFilter
 from inktrail.operators.merge import last_versions
 from inktrail.operators.parsing import parse_json
 
@@ -55,7 +54,7 @@ def look_up_envelopes(requests: DataFrame, feed: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("requests"))
     )
     documents = with_id_and_status(feed.select("seq", "changed_at", "payload"))
-    wanted = KeyFilter(requests, "envelope_id").candidates(documents)
+    wanted = documents.join(asked, "envelope_id", "semi")
     latest = last_versions(wanted, ["envelope_id"], ["seq"])
     return asked.join(latest, "envelope_id", "left").select(
         "envelope_id",
@@ -71,7 +70,7 @@ def look_up_envelopes(requests: DataFrame, feed: DataFrame) -> DataFrame:
 def look_up_recipients(requests: DataFrame, recipient_docs: DataFrame) -> DataFrame:
     """The recipients document of each requested id, telling unknown ids from failed requests."""
     asked = requests.select("envelope_id").where(F.isnotnull("envelope_id")).distinct()
-    wanted = KeyFilter(requests, "envelope_id").candidates(recipient_docs)
+    wanted = recipient_docs.join(asked, "envelope_id", "semi")
     answers = wanted.withColumn("is_known", F.lit(True))
     rows, document = parse_json(asked.join(answers, "envelope_id", "left"), "recipients")
     found = document.is_object()

@@ -16,7 +16,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     state = Store(spark, str(data_dir)).snapshot()
 
     def read(table: Table) -> DataFrame:
-        if state.folders(table):
+        if state.holds(table):
             return state.read(table)
         return read_parquet(spark, table_path(data_dir, table), table)
 
@@ -37,5 +37,5 @@ def adopt_tables(store: Store, data_dir: str) -> Snapshot:
     """Start an empty store from the three stored tables in `data_dir`, without copying them."""
     source, seed = Store(store.spark, str(data_dir)).snapshot(), store.begin_first()
     for table in SYNCED_TABLES:
-        seed.adopt(table, *(source.folders(table) or [table_path(data_dir, table)]))
+        seed.adopt(table, source.folders(table) if source.version else table_path(data_dir, table))
     return seed.commit()

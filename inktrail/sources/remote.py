@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.operators.documents import parse_documents
-from inktrail.schemas import ENVELOPE_FEED, LISTING_PAGES, RECIPIENT_DOCS
+from inktrail.schemas import ENVELOPE_DOCS, LISTING_PAGES, RECIPIENT_DOCS
 from inktrail.sources.feed import ANY_STATUS
 from inktrail.sources.pages import (
     PAGE_SIZE,
@@ -29,7 +29,7 @@ from inktrail.sources.store import Snapshot, Store, Transaction
 
 # Landed answers keep the reason why a request failed.
 LANDED_RECIPIENTS = RECIPIENT_DOCS.widened(error="string")
-LANDED_ENVELOPES = ENVELOPE_FEED.widened(envelope_id="string", error="string")
+LANDED_ENVELOPES = ENVELOPE_DOCS.widened(error="string")
 
 
 class ExtractionError(RuntimeError):
@@ -94,7 +94,7 @@ def _land_listing(run: Transaction, service: Service, from_date: str, status: st
     The first page tells the total, and the others are then fetched together. If the last of
     them tells a larger total, the listing has grown meanwhile and another wave follows.
     """
-    listing_id, list_page = run.version + 1, service.list_page
+    listing_id, list_page = run.version, service.list_page
     offset = F.col("start_position")
     labels = {
         "listing_id": F.lit(listing_id),
@@ -116,7 +116,7 @@ def _land_listing(run: Transaction, service: Service, from_date: str, status: st
             answer = landed.where(offset == missing).first()["body"]
             raise ExtractionError(f"no good page at offset {missing}: {answer!r:.200}")
         total = walk.where(F.col("offset") == wave[-1]).first()["page"]["total"]
-        wave, land = range(missing, total, PAGE_SIZE), run.add
+        wave, land = range(missing, total, PAGE_SIZE), run.append
 
 
 def _land_recipients(run: Transaction, service: Service, documents: DataFrame) -> None:
@@ -141,15 +141,13 @@ def extract_changes(
 
 
 def extract_envelopes(landing: Store, service: Service, ids: DataFrame) -> Snapshot:
-    """Land the document of each `envelope_id` as `ENVELOPE_FEED`, with `RECIPIENT_DOCS`.
+    """Land the document of each distinct `envelope_id` as `ENVELOPE_DOCS`, with `RECIPIENT_DOCS`.
 
-    A failed request lands as a null payload. Each id occurs once, so `seq` is only a label.
+    A failed request lands as a null payload.
     """
     if service.get_envelope is None:
         raise ValueError("the service has no get_envelope function")
-    run, wanted = landing.begin(), ids.select("envelope_id").dropna().distinct()
-    answers = service.request_each(wanted, service.get_envelope)
-    labels = {"seq": F.monotonically_increasing_id(), "changed_at": F.lit(None)}
-    run.replace(LANDED_ENVELOPES, answers.withColumns(labels).withColumnRenamed("body", "payload"))
-    _land_recipients(run, service, run.read(ENVELOPE_FEED))
+    run, answers = landing.begin(), service.request_each(ids, service.get_envelope)
+    run.replace(LANDED_ENVELOPES, answers.withColumnRenamed("body", "payload"))
+    _land_recipients(run, service, run.read(ENVELOPE_DOCS).select("payload"))
     return run.commit()

@@ -1,50 +1,44 @@
 """A folder of Parquet tables that change together.
 
-    <root>/data/<table>/<random name>/   rows, written once and never changed
-    <root>/commits/<version>.json        the folders that make up each table
+    <root>/data/<table>/<random name>/   plain Parquet, written once and never changed
+    <root>/commits/<version>.json        for each table, the folder of each of its parts
 
-A run writes only the rows that it changes, as a new *layer* of the table, and then one commit
-file. Readers start from the newest commit file, so they see all of a run or none of it, and the
-output of a run that died is simply never read. A store takes one writer at a time.
+A run rewrites the parts that it touches, such as a few ranges of ids, and then writes one commit
+file. Readers scan the folders that the newest commit file names, so they see all of a run or
+none of it, and the output of a run that died is never read. A store takes one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inktrail.operators.joins import RowFilter, join_null_safe, without_keys
+from inktrail.operators.joins import join_null_safe
 from inktrail.schemas import Table
 from inktrail.sources.files import Folder
 from inktrail.sources.tables import empty_table
 
-# With more layers than this, a table's newest layers are folded into one.
-MAX_LAYERS = 12
-# An older layer is rewritten with them only once those after it reach this share of its size.
-REWRITE_SHARE = 0.5
-# From this size on, a first layer is scanned twice rather than shuffled to apply the others.
-LARGE_LAYER_BYTES = 2**30
+# The name of the only part of a table that is not divided.
+_WHOLE = "*"
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed first. Nothing of this run is visible; run it again."""
 
 
-def _keep_all(rows: DataFrame) -> DataFrame:
-    return rows
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"
 
 
-def _place_among(folders: Sequence[str]) -> Column:
-    """Which of `folders` a scanned row comes from."""
-    own = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    return F.array_position(F.lit([folder.rpartition("/")[2] for folder in folders]), own)
+def _typed(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*(f"CAST(`{c}` AS {kind}) AS `{c}`" for c, kind in table.types.items()))
 
 
-def _commit_name(version: int) -> str:
-    return f"{version:010d}.json"
+def _part(table: Table) -> Column:
+    return F.expr(f"coalesce(CAST({table.part} AS STRING), 'none')")
 
 
 @dataclass(frozen=True)
@@ -72,9 +66,9 @@ class Store:
                 missing = middle
         return found
 
-    def snapshot(self, version: int | None = None) -> "Snapshot":
-        """All tables as of one commit, by default the newest."""
-        version = self.latest_version() if version is None else version
+    def snapshot(self) -> "Snapshot":
+        """All tables as of the newest commit."""
+        version = self.latest_version()
         if version == 0:
             return Snapshot(self, version)
         return Snapshot(self, version, **json.loads(self.commits.read_text(_commit_name(version))))
@@ -86,112 +80,96 @@ class Store:
     def begin(self) -> "Transaction":
         """Start a change on top of the newest commit."""
         current = self.snapshot()
-        return Transaction(self, current.version, current.layers, current.marks)
+        return Transaction(self, current.version + 1, current.parts, current.marks)
 
     def begin_first(self) -> "Transaction":
         """Like `begin`, for filling a new store: refuses one that is in use."""
         if self.latest_version():
             raise FileExistsError(f"{self.root} holds a store already")
-        return Transaction(self, version=0)
+        return Transaction(self, version=1)
 
 
 @dataclass
 class Snapshot:
-    """One state of a store: each table's folders, oldest first, and the progress of its jobs."""
+    """One state of a store: the folder of each part of each table, and the progress of its jobs."""
 
     store: Store
     version: int
-    layers: dict[str, list[str]] = field(default_factory=dict)
-    marks: dict[str, int | str] = field(default_factory=dict)
+    parts: dict[str, dict[str, str]] = field(default_factory=dict)
+    marks: dict[str, object] = field(default_factory=dict)
 
-    def folders(self, table: Table) -> list[str]:
-        """Where the table's files are."""
-        return [self._locate(layer) for layer in self.layers.get(table.name, [])]
+    def holds(self, table: Table) -> bool:
+        """Whether the table was ever written, even without rows."""
+        return table.name in self.parts
 
-    def read(self, table: Table, keep: RowFilter | None = None) -> DataFrame:
-        """The table's rows. `keep` thins them at the scans, before layers are compared."""
-        return self._read_folders(table, self.folders(table), keep or _keep_all)
+    def folders(self, table: Table) -> dict[str, str]:
+        """Where the files of each part of the table are."""
+        return {
+            part: f"{self.store.root}/{folder}" if folder.startswith("data/") else folder
+            for part, folder in self.parts.get(table.name, {}).items()
+        }
 
-    def read_all_versions(self, table: Table) -> DataFrame:
-        """The rows of all layers, replaced ones included: a plain scan."""
-        return self.read(Table(table.name, table.types))
+    def read(self, table: Table) -> DataFrame:
+        """The table's rows, as a plain scan."""
+        return self._scan(table, self.folders(table).values())
 
-    def read_since(self, earlier: "Snapshot", table: Table) -> DataFrame:
-        """The rows written after an `earlier` state, and any others that were folded with them."""
-        known = earlier.folders(table)
-        added = [folder for folder in self.folders(table) if folder not in known]
-        return self._read_folders(table, added, _keep_all)
+    def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
+        spark, paths = self.store.spark, list(folders)
+        return spark.read.schema(table.ddl).parquet(*paths) if paths else empty_table(spark, table)
 
-    def _locate(self, layer: str) -> str:
-        return f"{self.store.root}/{layer}" if layer.startswith("data/") else layer
 
-    def _read_folders(self, table: Table, folders: Sequence[str], keep: RowFilter) -> DataFrame:
-        """Stack layers, dropping rows whose key occurs again in a later one.
+class Transaction(Snapshot):
+    """The next state in the making. It reads its own writes; others see them after `commit`."""
 
-        An anti join on the keys of the changes, unlike a window or an aggregate over whole
-        rows, lets filters and column pruning reach every scan.
-        """
+    def adopt(self, table: Table, folders: str | dict[str, str]) -> None:
+        """Start a table from a Parquet table or another store's `folders`, read in place."""
+        by_part = {_WHOLE: folders} if isinstance(folders, str) else folders
         spark = self.store.spark
-        if not folders:
-            return empty_table(spark, table)
-        reader = spark.read.schema(table.ddl)
-        if len(folders) == 1 or not table.key:
-            return keep(reader.parquet(*folders)).select(table.columns)
-        first = keep(reader.parquet(folders[0]))
-        later = reader.parquet(*folders[1:]).withColumn("_layer", _place_among(folders))
-        changes = current = keep(later)
-        if len(folders) > 2:
-            same_key = [f"row.`{key}` <=> newer.`{key}`" for key in table.key]
-            replaced = F.expr(" AND ".join([*same_key, "row._layer < newer._layer"]))
-            current = changes.alias("row").join(changes.alias("newer"), replaced, "anti")
-        if keep is _keep_all and Folder(spark, folders[0]).size() >= LARGE_LAYER_BYTES:
-            untouched = without_keys(first, changes, table.key)
-        else:
-            untouched = join_null_safe(first, changes.select(*table.key), table.key, "anti")
-        return untouched.unionByName(current.drop("_layer"))
-
+        self.parts[table.name] = {part: Folder(spark, path).uri() for part, path in by_part.items()}
 
-class Transaction(Snapshot):
-    """A state in the making. It reads its own writes; others see them after `commit`."""
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        self.parts[table.name] = self._write(table, _typed(table, rows))
 
-    def adopt(self, table: Table, *paths: str) -> None:
-        """Start a table from existing Parquet layers. They are read in place, never changed."""
-        self.layers[table.name] = [Folder(self.store.spark, path).uri() for path in paths]
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add `rows` to an undivided log, as a part of their own, and return them as written."""
+        parts = self.parts.setdefault(table.name, {})
+        part = str(len(parts))
+        parts[part] = self._write(table, _typed(table, rows))[_WHOLE]
+        return self._scan(table, [self.folders(table)[part]])
 
-    def replace(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make `rows` the whole table."""
-        self.layers[table.name] = [self._write(table, rows, partition_by)]
+    def merge(self, table: Table, rows: DataFrame, affected: DataFrame | None = None) -> None:
+        """Put `rows` in place of the stored rows that share a key with `affected`.
 
-    def add(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add `rows`, replacing stored rows with the same key, and return them as written."""
-        layer = self._write(table, rows)
-        self.layers.setdefault(table.name, []).append(layer)
-        if len(self.layers[table.name]) > MAX_LAYERS:
-            self._fold(table)
-        return self._read_folders(table, [self._locate(layer)], _keep_all)
+        `affected` stands for all rows that come or go, by default just `rows`, and is read
+        twice. It needs only the columns of the key and the part. Other parts stay as they are.
+        """
+        affected, folders = rows if affected is None else affected, self.folders(table)
+        rows, touched = _typed(table, rows), set(folders)
+        if len(folders) > 1:
+            touched = set(affected.agg(F.collect_set(_part(table))).first()[0])
+            rows = rows.withColumn("part", _part(table)).hint("rebalance", "part").drop("part")
+        if stored := [folders[part] for part in touched & folders.keys()]:
+            keys = affected.select(*table.key)
+            rows = join_null_safe(self._scan(table, stored), keys, table.key, "anti").union(rows)
+        others = {part: self.parts[table.name][part] for part in folders.keys() - touched}
+        self.parts[table.name] = others | self._write(table, rows)
 
     def commit(self) -> Snapshot:
         """Make everything written so far visible at once."""
-        version = self.version + 1
-        state = json.dumps({"layers": self.layers, "marks": self.marks}, indent=2)
+        state = json.dumps({"parts": self.parts, "marks": self.marks}, indent=2, sort_keys=True)
         try:
-            self.store.commits.create_text(_commit_name(version), state)
+            self.store.commits.create_text(_commit_name(self.version), state)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{error} was committed by another writer") from error
-        return Snapshot(self.store, version, **json.loads(state))
-
-    def _write(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        layer = f"data/{table.name}/{uuid.uuid4().hex}"
-        typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.types.items())
-        rows.selectExpr(*typed).write.partitionBy(*partition_by).parquet(self._locate(layer))
-        return layer
-
-    def _fold(self, table: Table) -> None:
-        """Keep reads cheap, while the work per run stays in proportion to what changed."""
-        folders = self.folders(table)
-        sizes = [Folder(self.store.spark, folder).size() for folder in folders]
-        kept = 0
-        while kept < len(sizes) - 2 and sum(sizes[kept + 1 :]) < REWRITE_SHARE * sizes[kept]:
-            kept += 1
-        folded = self._write(table, self._read_folders(table, folders[kept:], _keep_all))
-        self.layers[table.name][kept:] = [folded]
+        return Snapshot(self.store, self.version, **json.loads(state))
+
+    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+        folder = f"data/{table.name}/{uuid.uuid4().hex}"
+        path = f"{self.store.root}/{folder}"
+        if not table.part:
+            rows.write.parquet(path)
+            return {_WHOLE: folder}
+        rows.withColumn("part", _part(table)).write.partitionBy("part").parquet(path)
+        written = (name for name in Folder(self.store.spark, path).names() if "=" in name)
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in written}

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.operators.joins import KeyFilter
 from inktrail.operators.ordered import ordered_groups, running_sum
 from inktrail.schemas import ENVELOPES
 from inktrail.session import materialize
@@ -25,7 +24,7 @@ def preview_merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
             F.max_by(_content("new"), "seq").alias("new"),
         )
     )
-    stored = KeyFilter(latest, "envelope_id").candidates(stored)
+    stored = stored.join(latest, "envelope_id", "semi")
     old, new = F.col("old"), F.col("new")
     is_insert = F.isnull(old)
     differing = (F.when(~is_insert & ~old[name].eqNullSafe(new[name]), name) for name in COMPARED)

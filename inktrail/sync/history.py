@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.operators.joins import KeyFilter
 from inktrail.operators.ordered import (
     group_sum,
     next_row,
@@ -55,8 +54,7 @@ def states_as_of(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
         F.struct(F.col("fetched_at").alias("at"), F.lit("delivery").alias("event")),
     )
     events = (
-        KeyFilter(requests, "envelope_id")
-        .candidates(snapshots)
+        snapshots.join(requests.select("envelope_id").distinct(), "envelope_id", "semi")
         .select("envelope_id", seq, "status", F.inline(happenings))
         .where(F.isnotnull("at"))
         .unionByName(asked.withColumn("event", F.lit("request")), allowMissingColumns=True)

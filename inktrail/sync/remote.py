@@ -1,14 +1,23 @@
 """Syncs straight from the signing service. Its answers are kept in `<store>/landing`."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from inktrail.schemas import ENVELOPE_FEED, LISTING_PAGES, RECIPIENT_DOCS, SYNC_STATE
+from inktrail.schemas import ENVELOPE_DOCS, LISTING_PAGES, RECIPIENT_DOCS, SYNC_STATE
 from inktrail.sources.remote import Service, extract_changes, extract_envelopes
 from inktrail.sources.store import Store
 from inktrail.sync.checkpoint import LOOKBACK_DAYS, resume_point
-from inktrail.sync.runs import RunSummary, feed_documents, stage_documents, sync_pages
+from inktrail.sync.runs import REFETCH, SERVICE, RunSummary, stage_documents, sync_pages
+
+
+class LandedAnswers(NamedTuple):
+    """What the service has answered to requests by envelope id, as tables."""
+
+    envelope_docs: DataFrame
+    recipient_docs: DataFrame
 
 
 def _landing(store: Store) -> Store:
@@ -24,14 +33,31 @@ def sync_remote(
     """
     since = resume_point(store.read(SYNC_STATE), now, lookback_days)
     landed = extract_changes(_landing(store), service, since)
-    return sync_pages(store, landed.read(LISTING_PAGES), landed.read(RECIPIENT_DOCS), now)
+    return sync_pages(store, landed.read(LISTING_PAGES), landed.read(RECIPIENT_DOCS), now, SERVICE)
 
 
-def refetch_envelopes(store: Store, service: Service, ids: DataFrame, now: datetime) -> RunSummary:
-    """Fetch and merge the envelopes in `ids`, such as a retry list. The checkpoint stays."""
-    landed = extract_envelopes(_landing(store), service, ids)
-    run, origin = store.begin(), f"refetch-{landed.version}"
-    documents = feed_documents(landed.read(ENVELOPE_FEED))
-    summary = stage_documents(run, documents, landed.read(RECIPIENT_DOCS), now, origin)
+def refetch_envelopes(
+    store: Store, source: Service | LandedAnswers, ids: DataFrame, now: datetime
+) -> RunSummary:
+    """Fetch and merge the envelopes in `ids`, such as a retry list. The checkpoint stays.
+
+    A failed request, a faulty answer and the document of another envelope are quarantined under
+    the requested id. A request's position follows from its id, so a later success clears it.
+    """
+    wanted = ids.select("envelope_id").dropna().distinct()
+    if isinstance(source, Service):
+        landed = extract_envelopes(_landing(store), source, wanted)
+        answers, recipient_docs = landed.read(ENVELOPE_DOCS), landed.read(RECIPIENT_DOCS)
+    else:
+        answers = wanted.join(source.envelope_docs, "envelope_id", "left")
+        recipient_docs = source.recipient_docs
+    documents = answers.select(
+        F.xxhash64("envelope_id").alias("seq"),
+        F.hash("envelope_id").alias("item"),
+        F.col("envelope_id").alias("requested_id"),
+        "payload",
+    )
+    run = store.begin()
+    summary = stage_documents(run, documents, recipient_docs, now, REFETCH)
     run.commit()
     return summary

@@ -2,35 +2,47 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.operators.documents import accepted_envelopes
 from inktrail.quality.deliveries import find_stale_overwrites
 from inktrail.sources.store import Store
 from inktrail.sync.runs import (
+    DOCUMENT_ORDER,
     FEED,
     QUARANTINE,
+    REFETCH,
     TRACED_ENVELOPES,
     RunSummary,
     feed_documents,
+    is_ahead_in_origin,
     stage_documents,
 )
 
 
-def replay_quarantine(
-    store: Store, recipient_docs: DataFrame, now: datetime, origin: str = FEED
-) -> RunSummary:
-    """Try the quarantined documents of one origin again, as after an outage of the lookups.
+def _came_later(row: Column, document: Column) -> Column:
+    def arrival(one: Column) -> Column:
+        return F.struct(*(one[name] for name in DOCUMENT_ORDER))
+
+    return (arrival(row) > arrival(document)) | is_ahead_in_origin(row, document)
+
 
-    Those that pass leave the quarantine. They fill in what is missing, but never overwrite a
-    row that a later document of that origin wrote.
+def replay_quarantine(store: Store, recipient_docs: DataFrame, now: datetime) -> RunSummary:
+    """Try the failed stage of each quarantined document again, as after an outage of the lookups.
+
+    Those that pass leave the quarantine. They keep their place in the order of arrival, so they
+    never overwrite a row that a later document wrote, whatever its origin, or a later repair.
     """
     run = store.begin()
-    held, is_replayed = run.read(QUARANTINE), F.col("origin") == origin
-    run.replace(QUARANTINE, held.where(~is_replayed))
-    documents = held.where(is_replayed).select("seq", "item", "payload")
-    summary = stage_documents(run, documents, recipient_docs, now, origin, keep_later=True)
+    documents = run.read(QUARANTINE).select(
+        "origin",
+        *DOCUMENT_ORDER,
+        "payload",
+        F.when(F.col("origin") == REFETCH, F.col("envelope_id")).alias("requested_id"),
+        (F.col("stage") == "recipients").alias("envelope_done"),
+    )
+    summary = stage_documents(run, documents, recipient_docs, now, QUARANTINE.name, _came_later)
     run.commit()
     return summary
 

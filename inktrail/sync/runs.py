@@ -5,11 +5,11 @@ so a change made while the run is under way is picked up by the next one.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.functions.timestamps import time_literal
@@ -19,33 +19,31 @@ from inktrail.operators.documents import (
     recipient_rows,
     reject_rows,
     resolve_recipients,
+    with_requested_ids,
 )
-from inktrail.operators.joins import KeyFilter
-from inktrail.operators.merge import largest_id, rows_to_write
+from inktrail.operators.merge import plan_merge
 from inktrail.schemas import ENVELOPES, RECIPIENTS, SYNC_STATE, Table
-from inktrail.session import run_together
+from inktrail.session import materialize, run_together
 from inktrail.sources.feed import not_before
 from inktrail.sources.files import scratch_folder
 from inktrail.sources.pages import audit_listings, listed_documents, page_headers, walk_listings
-from inktrail.sources.store import Store, Transaction
+from inktrail.sources.store import Snapshot, Store, Transaction
 from inktrail.sources.tables import single_row, write_table
 from inktrail.sync.checkpoint import LOOKBACK_DAYS, resume_point, with_checkpoint
 
 log = logging.getLogger(__name__)
 
-ENVELOPE_KEY = ("envelope_id",)
-RECIPIENT_KEY = ("envelope_id", "recipient_id")
+# Where documents come from: the feed, landed pages, pulled pages, or requests by id.
+FEED, PAGES, SERVICE, REFETCH = "feed", "pages", "service", "refetch"
 
-# Where documents come from. Their positions can be compared only within one origin.
-FEED, PAGES = "feed", "pages"
+# A document's position: the commit with which it arrived, its feed row or page, and its place
+# on the page. The last two can be compared only within one origin.
+DOCUMENT_ORDER = {"arrived_in": "bigint", "seq": "bigint", "item": "int"}
 
-# A document's position: its feed row or page, then its place on the page.
-DOCUMENT_ORDER = {"seq": "bigint", "item": "int"}
-RECIPIENT_ORDER = DOCUMENT_ORDER | {"pos": "int"}
-
-# The stored tables, with the position of the document from which each row was written.
-TRACED_ENVELOPES = ENVELOPES.widened(origin="string", **DOCUMENT_ORDER)
-TRACED_RECIPIENTS = RECIPIENTS.widened(origin="string", **RECIPIENT_ORDER)
+# The stored tables, with the commit that wrote each row and the document that it came from.
+_TRACE = {"written_in": "bigint", "origin": "string", **DOCUMENT_ORDER}
+TRACED_ENVELOPES = ENVELOPES.widened(**_TRACE)
+TRACED_RECIPIENTS = RECIPIENTS.widened(**_TRACE)
 
 QUARANTINE = Table(
     "quarantine",
@@ -57,7 +55,8 @@ QUARANTINE = Table(
         "reason": "string",
         "payload": "string",
     },
-    key=("origin", *DOCUMENT_ORDER),
+    key=("origin", "seq", "item"),
+    part="arrived_in div 24",
 )
 
 RUN_LOG = Table(
@@ -74,6 +73,7 @@ RUN_LOG = Table(
 LISTINGS = Table(
     "listings",
     {
+        "origin": "string",
         "listing_id": "bigint",
         "responses": "bigint",
         "bad_responses": "bigint",
@@ -83,9 +83,11 @@ LISTINGS = Table(
         "failed_offset": "int",
         "outcome": "string",
     },
-    key=("listing_id",),
+    key=("origin", "listing_id"),
 )
 
+Guard = Callable[[Column, Column], Column]
+
 
 @dataclass(frozen=True)
 class RunSummary:
@@ -104,32 +106,40 @@ def feed_documents(feed: DataFrame) -> DataFrame:
 
 def page_documents(listed: DataFrame) -> DataFrame:
     """Unnested pages in the form that `stage_documents` takes."""
-    return listed.select(F.col("page_no").alias("seq"), F.col("pos").alias("item"), "payload")
+    return listed.drop("listing_id").withColumnsRenamed({"page_no": "seq", "pos": "item"})
+
+
+def is_ahead_in_origin(row: Column, document: Column) -> Column:
+    """A guard for streams, whose batches can overtake each other."""
+    row_place, document_place = (F.struct(one["seq"], one["item"]) for one in (row, document))
+    return (row["origin"] == document["origin"]) & (row_place > document_place)
 
 
 def _stage_merge(
-    run: Transaction,
-    table: Table,
-    changes: DataFrame,
-    keys: Sequence[str],
-    batch: KeyFilter,
-    guarded_origin: str | None,
+    run: Transaction, table: Table, changes: DataFrame, parsed: DataFrame, guard: Guard | None
 ) -> None:
-    order = [column for column in RECIPIENT_ORDER if column in table.types]
-    stored, last_id = run.read(table, batch.candidates), largest_id(run.read_all_versions(table))
-    applied = F.when(F.col("origin") == guarded_origin, F.struct(*order))
-    run.add(table, rows_to_write(stored, changes, keys, order, last_id, applied))
+    order = [column for column in (*DOCUMENT_ORDER, "pos", "origin") if column in changes.columns]
+    stored = run.read(table).select("id", *table.unique, "origin", *DOCUMENT_ORDER)
+    merge = plan_merge(stored, changes, table.unique, order, guard, parsed.select("envelope_id"))
+    run.merge(table, merge.rows.withColumn("written_in", F.lit(run.version)), merge.ids)
 
 
-def _stage_records(
-    run: Transaction, rejects: DataFrame, found: int, now: datetime, origin: str
-) -> RunSummary:
-    """Quarantine the rejects and add the run to the log."""
-    errors = run.add(QUARANTINE, rejects.hint("rebalance")).count()
-    summary = RunSummary(found, found - errors, errors)
-    entry = {name: F.lit(value) for name, value in (asdict(summary) | {"origin": origin}).items()}
-    run.add(RUN_LOG, single_row(run.store.spark, run_at=time_literal(now), **entry))
-    return summary
+def _stage_quarantine(run: Transaction, parsed: DataFrame, rejects: DataFrame) -> None:
+    """A document that comes again leaves the quarantine, and returns only if it fails again."""
+    held = run.read(QUARANTINE).join(parsed, list(QUARANTINE.key), "semi")
+    run.merge(QUARANTINE, rejects, held.unionByName(rejects))
+
+
+def _stage_log(run: Transaction, summary: RunSummary, now: datetime, origin: str) -> None:
+    values = {name: F.lit(value) for name, value in (asdict(summary) | {"origin": origin}).items()}
+    entry = single_row(run.store.spark, run_at=time_literal(now), **values).select(RUN_LOG.columns)
+    run.replace(RUN_LOG, run.read(RUN_LOG).union(entry).coalesce(1))
+
+
+def _summarize(parsed: DataFrame, rejects: DataFrame) -> RunSummary:
+    both = parsed.selectExpr("false AS failed").union(rejects.selectExpr("true"))
+    found, errors = both.selectExpr("count_if(NOT failed)", "count_if(failed)").first()
+    return RunSummary(found, found - errors, errors)
 
 
 def stage_documents(
@@ -138,33 +148,44 @@ def stage_documents(
     recipient_docs: DataFrame,
     now: datetime,
     origin: str,
-    keep_later: bool = False,
+    guard: Guard | None = None,
 ) -> RunSummary:
-    """Write what `documents` change, their rejects and a log row into an open transaction.
+    """Write what `(seq, item, payload)` documents change, their rejects and a log row into a run.
 
     The documents are parsed once into a scratch table, of which each output reads its columns.
+    A `guard` tells which stored rows outrank which documents; without one, documents always win.
 
-    With `keep_later`, a stored row survives documents that lie before its own in the same
-    origin. Streams need that, since their batches can overtake each other; a replay must not
-    use it.
+    Documents may bring further columns: their own `origin` and `arrived_in`, the `requested_id`
+    that they must have, and `envelope_done` if only their recipients are still to be written.
     """
     spark, position = run.store.spark, ["origin", *DOCUMENT_ORDER]
+    defaults = {"origin": origin, "arrived_in": run.version, "envelope_done": False}
+    absent = defaults.keys() - set(documents.columns)
+    parsed = parse_documents(documents.withColumns({c: F.lit(defaults[c]) for c in sorted(absent)}))
+    if "requested_id" in documents.columns:
+        parsed = with_requested_ids(parsed)
+
     with scratch_folder(spark) as scratch:
-        parsed = parse_documents(documents.withColumn("origin", F.lit(origin)))
         parsed = write_table(parsed, "documents", f"{scratch}/documents")
-        batch, guard = KeyFilter(parsed, "envelope_id"), origin if keep_later else None
 
         def stage_envelopes() -> None:
-            rows = envelope_rows(parsed, now, *position)
-            _stage_merge(run, TRACED_ENVELOPES, rows, ENVELOPE_KEY, batch, guard)
+            rows = envelope_rows(parsed.where("NOT envelope_done"), now, *position)
+            _stage_merge(run, TRACED_ENVELOPES, rows, parsed, guard)
+
+        def stage_records(verdicts: DataFrame) -> RunSummary:
+            rejects = materialize(reject_rows(verdicts, *position).hint("rebalance"))
+            _stage_quarantine(run, parsed, rejects)
+            summary = _summarize(parsed, rejects)
+            _stage_log(run, summary, now, origin)
+            return summary
 
         def stage_the_rest() -> RunSummary:
-            verdicts = resolve_recipients(parsed, batch.candidates(recipient_docs))
-            rows, rejects = recipient_rows(verdicts, *position), reject_rows(verdicts, *position)
+            verdicts = resolve_recipients(parsed, recipient_docs)
+            rows = recipient_rows(verdicts, *position)
             return run_together(
                 spark,
-                lambda: _stage_records(run, rejects, parsed.count(), now, origin),
-                lambda: _stage_merge(run, TRACED_RECIPIENTS, rows, RECIPIENT_KEY, batch, guard),
+                lambda: stage_records(verdicts),
+                lambda: _stage_merge(run, TRACED_RECIPIENTS, rows, parsed, guard),
             )[0]
 
         _, summary = run_together(spark, stage_envelopes, stage_the_rest)
@@ -173,7 +194,7 @@ def stage_documents(
 
 
 def _stage_checkpoint(run: Transaction, moment: datetime) -> None:
-    run.replace(SYNC_STATE, with_checkpoint(run.read(SYNC_STATE), moment))
+    run.replace(SYNC_STATE, with_checkpoint(run.read(SYNC_STATE).coalesce(1), moment).coalesce(1))
 
 
 def sync_feed(
@@ -211,21 +232,48 @@ def report_failed_listings(audit: DataFrame) -> int:
     return failed
 
 
+def unmerged(state: Snapshot, responses: DataFrame, origin: str) -> DataFrame:
+    """The responses to listings that no run has merged. Others are repeats or lie past the end."""
+    if not state.holds(LISTINGS):
+        return responses
+    is_merged = (F.col("origin") == origin) & (F.col("outcome") != "failed")
+    return responses.join(state.read(LISTINGS).where(is_merged), "listing_id", "anti")
+
+
+def stage_listings(run: Transaction, walk: DataFrame, origin: str) -> DataFrame:
+    """Record how each listing of a walk ended, and return those records."""
+    audit = materialize(audit_listings(walk).withColumn("origin", F.lit(origin)))
+    run.merge(LISTINGS, audit)
+    return audit
+
+
 def sync_pages(
-    store: Store, responses: DataFrame, recipient_docs: DataFrame, now: datetime
+    store: Store,
+    responses: DataFrame,
+    recipient_docs: DataFrame,
+    now: datetime,
+    origin: str = PAGES,
 ) -> RunSummary:
-    """Merge the documents of every complete listing and set the checkpoint to `now`.
+    """Merge the documents of every complete listing that no earlier run has merged.
 
-    A failed listing changes nothing. The `LISTINGS` table tells where each one broke off.
+    A failed listing changes nothing and keeps the checkpoint where it is, so that its changes
+    are asked for again; `LISTINGS` tells where it broke off. Otherwise the checkpoint is `now`.
     """
     run = store.begin()
+    responses = unmerged(run, responses, origin)
     walk = walk_listings(page_headers(responses))
     documents = page_documents(listed_documents(responses, walk))
-    summary, failed, _ = run_together(
+
+    def stage_progress() -> int:
+        failed = report_failed_listings(stage_listings(run, walk, origin))
+        if not failed:
+            _stage_checkpoint(run, now)
+        return failed
+
+    summary, failed = run_together(
         store.spark,
-        lambda: stage_documents(run, documents, recipient_docs, now, PAGES),
-        lambda: report_failed_listings(run.add(LISTINGS, audit_listings(walk))),
-        lambda: _stage_checkpoint(run, now),
+        lambda: stage_documents(run, documents, recipient_docs, now, origin),
+        stage_progress,
     )
     run.commit()
     return replace(summary, failed_listings=failed)

@@ -50,8 +50,7 @@ def test_from_files_to_reports(spark, store, inktrail, inputs, tmp_path):
     source = inputs.pop("feed")
     write_file(source / "2.parquet", ENVELOPE_FEED, [delivery(3, document("a", "completed"))])
     inktrail("stream", job="feed-sync", store=store.root, source=source, **inputs)
-    inktrail("compact", store=store.root)
-    (folder,) = store.snapshot().folders(ENVELOPES)
+    (folder,) = store.snapshot().folders(ENVELOPES).values()
     assert tuples(spark.read.parquet(folder), "id", "status") == [(1, "completed")]
 
     assert "100.0" in inktrail("sql", store=store.root, query="SELECT * FROM vw_kpis")

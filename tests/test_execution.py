@@ -6,11 +6,14 @@ from io import StringIO
 
 import pytest
 
+from inktrail.operators.merge import upsert
 from inktrail.plans import dashboard, ingest
 from inktrail.plans.catalog import all_plans
+from inktrail.reports.views import kpis
 from inktrail.schemas import ENVELOPES
 from inktrail.sources.inputs import read_table
 from inktrail.sync.backfill import with_retained_fields
+from tests.builders import envelopes_of
 
 
 @pytest.fixture
@@ -53,3 +56,23 @@ def test_parsing_does_not_make_a_table_look_small_enough_to_broadcast(spark, dat
     envelopes = read_table(spark, data_dir, ENVELOPES)
     parsed = with_retained_fields(envelopes, "template_id").select("envelope_id", "template_id")
     assert estimated_bytes(parsed) >= estimated_bytes(envelopes.select("envelope_id"))
+
+
+def test_a_store_reads_as_one_plain_scan_after_many_runs(spark, store):
+    for number in range(15):
+        run = store.begin()
+        run.merge(ENVELOPES, envelopes_of(spark, [{}, {"id": 1_000_000 * number + 2}]).coalesce(1))
+        run.commit()
+    headline = kpis(store.read(ENVELOPES))
+    plan = explained(headline, "simple")
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert headline.first().total_envelopes == 16
+
+
+def test_only_the_keys_of_new_rows_are_numbered(spark):
+    stored = envelopes_of(spark, [{}])
+    changes = envelopes_of(spark, [{}, {}]).withColumnRenamed("id", "seq")
+    plan = explained(upsert(stored, changes, ENVELOPES.unique, ["seq"]))
+    windows = re.findall(r"\) Window\nInput .*", plan)
+    assert windows and not any("raw_json" in window for window in windows)
+    assert re.search(r"Condition : isnull\(id", plan)

@@ -31,6 +31,11 @@ def test_the_last_change_replaces_the_whole_row(spark):
     ]
 
 
+def test_of_stored_rows_with_one_key_only_the_lowest_id_is_replaced(spark):
+    stored = [(8, "x", None, 1), (3, "x", None, 2)]
+    assert merge(spark, stored, [(1, "x", None, 5)]) == [(3, "x", None, 5), (8, "x", None, 1)]
+
+
 def test_either_side_may_be_empty(spark):
     assert merge(spark, [], [(5, "x", "1", 1)]) == [(1, "x", "1", 1)]
     assert merge(spark, [(5, "x", "1", 1)], []) == [(5, "x", "1", 1)]

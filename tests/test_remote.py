@@ -9,8 +9,9 @@ from inktrail.schemas import ENVELOPES, LISTING_PAGES, RECIPIENTS, SYNC_STATE
 from inktrail.sources.remote import ExtractionError, Service, extract_changes
 from inktrail.sync.checkpoint import read_checkpoint
 from inktrail.sync.remote import refetch_envelopes, sync_remote
-from inktrail.sync.runs import RunSummary
-from tests.builders import NOW, document, page, tuples
+from inktrail.sync.repairs import replay_quarantine
+from inktrail.sync.runs import QUARANTINE, RunSummary
+from tests.builders import NOW, answers_of, document, page, tuples
 
 
 def service_of(calls, pages=None, recipients=None, envelopes=None, flaky=()):
@@ -74,8 +75,14 @@ def test_a_missing_or_corrupt_page_fails_the_run(store, calls, second_page):
 
 
 def test_envelopes_are_fetched_again_by_id(spark, store, calls):
-    service = service_of(calls, envelopes={"a": document("a", "completed")})
-    ids = spark.sql("VALUES ('a'), ('a'), ('gone'), (NULL) AS ids(envelope_id)")
-    assert refetch_envelopes(store, service, ids, NOW) == RunSummary(found=2, synced=1, errors=1)
+    service = service_of(calls, envelopes={"a": document("a", "completed"), "b": document("B")})
+    ids = spark.sql("VALUES ('a'), ('a'), ('b'), ('gone'), (NULL) AS ids(envelope_id)")
+    assert refetch_envelopes(store, service, ids, NOW) == RunSummary(found=3, synced=1, errors=2)
+    assert replay_quarantine(store, answers_of(spark), NOW).errors == 2
     assert tuples(store.read(ENVELOPES), "envelope_id", "status") == [("a", "completed")]
+    assert tuples(store.read(QUARANTINE), "envelope_id") == [("b",), ("gone",)]
     assert read_checkpoint(store.read(SYNC_STATE)) is None
+
+    mended = service_of(calls, envelopes={"b": document("b")})
+    refetch_envelopes(store, mended, ids.where("envelope_id = 'b'"), NOW)
+    assert tuples(store.read(QUARANTINE), "envelope_id") == [("gone",)]

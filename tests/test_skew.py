@@ -66,19 +66,6 @@ def test_a_salted_join_equals_a_plain_one(spark, events, how):
     assert tuples(salted) == tuples(events.join(facts, "key", how))
 
 
-def test_a_key_filter_sorts_out_the_rows_that_cannot_match(spark, events):
-    sieve = joins.KeyFilter(frame(spark, "key string", [("hot",), ("absent",), (None,)]), "key")
-    assert tuples(sieve.candidates(events)) == tuples(events.where("key = 'hot' OR key IS NULL"))
-
-
-def test_an_overfull_key_filter_still_gives_an_exact_anti_join(events, monkeypatch):
-    monkeypatch.setattr(joins, "FILTER_WORDS", 8)
-    batch = events.where("id < 300")
-    assert 300 < joins.KeyFilter(batch, "key", "id").candidates(events).count() < ROWS
-    remaining = joins.without_keys(events, batch, ["key", "id"])
-    assert tuples(remaining) == tuples(events.where("id >= 300"))
-
-
 def test_percentiles_are_exact(events):
     measured = events.withColumn("hours", F.floor(F.col("id") / 7) / F.col("at"))
     values = measured.where(F.isnotnull("hours")).collect()

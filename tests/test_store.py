@@ -2,16 +2,15 @@ import pytest
 
 from inktrail.schemas import ENVELOPES, SYNCED_TABLES, Table
 from inktrail.session import new_folder
-from inktrail.sources import store as store_module
 from inktrail.sources.inputs import adopt_tables, read_table
 from inktrail.sources.store import ConcurrentWriteError
 from tests.builders import frame, tuples, write_file
 
-NOTES = Table("notes", {"key": "string", "value": "int"}, key=("key",))
+NOTES = Table("notes", {"key": "string", "value": "int"}, key=("key",), part="value div 10")
 
 
 def stage(run, *rows):
-    run.add(NOTES, frame(run.store.spark, NOTES.ddl, rows).coalesce(1))
+    run.merge(NOTES, frame(run.store.spark, NOTES.ddl, rows).coalesce(1))
     return run
 
 
@@ -21,23 +20,21 @@ def test_a_missing_folder_holds_empty_typed_tables(store):
         assert store.read(table).isEmpty()
 
 
-@pytest.mark.parametrize("large_from", [0, store_module.LARGE_LAYER_BYTES])
-def test_rows_are_visible_to_others_only_after_the_commit(store, monkeypatch, large_from):
-    monkeypatch.setattr(store_module, "LARGE_LAYER_BYTES", large_from)
-    before = stage(store.begin(), ("a", 1), (None, 2), ("b", 3)).commit()
-    run = stage(store.begin(), ("a", None), (None, 4))
-    old, new = [(None, 2), ("a", 1), ("b", 3)], [(None, 4), ("a", None), ("b", 3)]
+def test_rows_are_visible_to_others_only_after_the_commit(store):
+    before = stage(store.begin(), ("a", 1), (None, 2), ("b", None)).commit()
+    run = stage(store.begin(), ("a", 3), (None, 4))
+    old, new = [(None, 2), ("a", 1), ("b", None)], [(None, 4), ("a", 3), ("b", None)]
     assert (tuples(store.read(NOTES)), tuples(run.read(NOTES))) == (old, new)
-    after = run.commit()
-    assert (tuples(store.snapshot(1).read(NOTES)), tuples(store.read(NOTES))) == (old, new)
-    assert tuples(after.read_since(before, NOTES)) == [(None, 4), ("a", None)]
+    run.commit()
+    assert (tuples(before.read(NOTES)), tuples(store.read(NOTES))) == (old, new)
 
 
-def test_a_filter_does_not_bring_back_a_replaced_row(store):
-    for value in (1, 2, 3):
-        stage(store.begin(), ("a", value)).commit()
-    assert store.read(NOTES).where("value < 3").isEmpty()
-    assert tuples(store.read(NOTES)) == [("a", 3)]
+def test_affected_rows_can_move_to_another_part_or_go(spark, store):
+    run = stage(store.begin(), ("moves", 1), ("goes", 11), ("stays", 12))
+    moved = frame(spark, NOTES.ddl, [("moves", 21)])
+    run.merge(NOTES, moved, moved.union(run.read(NOTES).where("key != 'stays'")))
+    assert tuples(run.commit().read(NOTES)) == [("moves", 21), ("stays", 12)]
+    assert store.snapshot().folders(NOTES).keys() == {"1", "2"}
 
 
 def test_the_slower_of_two_writers_fails(store):
@@ -48,17 +45,11 @@ def test_the_slower_of_two_writers_fails(store):
     assert tuples(store.read(NOTES)) == [("a", 2)]
 
 
-def test_small_changes_are_folded_without_rewriting_a_large_table(store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_LAYERS", 3)
-    expected = {str(n): n for n in range(5000)}
-    (first,) = stage(store.begin(), *expected.items()).commit().folders(NOTES)
-    for n in range(6):
-        changes = {"0": -n, f"new {n}": n}
-        state = stage(store.begin(), *changes.items()).commit()
-        expected |= changes
-    assert store.latest_version() == 7
-    assert len(state.folders(NOTES)) <= 3 and state.folders(NOTES)[0] == first
-    assert tuples(state.read(NOTES)) == sorted(expected.items())
+def test_untouched_parts_are_not_rewritten(store):
+    before = stage(store.begin(), ("a", 1), ("b", 11), ("c", 12)).commit().folders(NOTES)
+    after = stage(store.begin(), ("b", 13), ("d", 21)).commit().folders(NOTES)
+    assert after["0"] == before["0"] and after["1"] != before["1"] and len(after) == 3
+    assert tuples(store.read(NOTES)) == [("a", 1), ("b", 13), ("c", 12), ("d", 21)]
 
 
 def test_existing_files_start_a_store_once(spark, store, tmp_path):

@@ -4,8 +4,9 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from inktrail.schemas import ENVELOPE_FEED, ENVELOPES, RECIPIENTS, SYNC_STATE
+from inktrail.schemas import ENVELOPE_DOCS, ENVELOPE_FEED, ENVELOPES, RECIPIENTS, SYNC_STATE
 from inktrail.sync import checkpoint
+from inktrail.sync.remote import LandedAnswers, refetch_envelopes
 from inktrail.sync.repairs import replay_quarantine, restore_newest
 from inktrail.sync.runs import (
     LISTINGS,
@@ -20,6 +21,7 @@ from tests.builders import (
     NOW,
     YESTERDAY,
     answers_of,
+    as_text,
     delivery,
     document,
     feed_of,
@@ -102,6 +104,12 @@ def test_a_failed_listing_is_reported_and_changes_nothing(spark, store):
     assert summary == RunSummary(2, 2, 0, failed_listings=1)
     assert envelopes(store) == [(1, "a", "sent")]
     assert tuples(store.read(LISTINGS), "listing_id", "failed_offset") == [(1, None), (2, 100)]
+    assert stored_checkpoint(store) is None
+
+    completed = responses.union(pages_of(spark, response(3, 2, 100, page(101))))
+    assert sync_pages(store, completed, answers_of(spark), LATER) == RunSummary(2, 2, 0)
+    assert envelopes(store) == [(1, "a", "voided"), (2, "b", "sent")]
+    assert stored_checkpoint(store) == LATER
 
 
 def test_a_replayed_quarantine_fills_gaps_but_keeps_later_rows(spark, store):
@@ -116,6 +124,32 @@ def test_a_replayed_quarantine_fills_gaps_but_keeps_later_rows(spark, store):
     assert stored_checkpoint(store) == NOW
 
 
+@pytest.mark.parametrize("later_run", ["pages", "refetch", "restore"])
+def test_a_replay_leaves_what_later_runs_of_any_kind_wrote(spark, store, later_run):
+    newest, no_answers = document("a", "completed"), answers_of(spark)
+    rows = [delivery(1, newest, NOW), delivery(2, {"envelopeId": "a", "status": "sent"})]
+    feed = frame(spark, ENVELOPE_FEED.ddl, rows)
+    sync_feed(store, feed, no_answers, NOW)
+    if later_run == "pages":
+        sync_pages(store, pages_of(spark, response(0, 1, 0, page(1, newest))), no_answers, NOW)
+    elif later_run == "refetch":
+        answers = frame(spark, ENVELOPE_DOCS.ddl, [("a", as_text(newest))])
+        refetch_envelopes(store, LandedAnswers(answers, no_answers), answers, NOW)
+    else:
+        restore_newest(store, feed, no_answers, NOW)
+    answers = answers_of(spark, a=document("a", signers=["1", "2"])["recipients"])
+    assert replay_quarantine(store, answers, LATER) == RunSummary(1, 1, 0)
+    assert envelopes(store) == [(1, "a", "completed")]
+    assert recipients(store) == [(1, "a", "1", "completed"), (2, "a", "2", "sent")]
+
+
+def test_a_document_that_passes_in_any_run_leaves_the_quarantine(spark, store):
+    feed = feed_of(spark, {"envelopeId": "a"}, None)
+    sync_feed(store, feed, answers_of(spark), YESTERDAY)
+    sync_feed(store, feed, answers_of(spark, a={"signers": []}), NOW)
+    assert tuples(store.read(QUARANTINE), "seq") == [(2,)]
+
+
 def test_an_overwritten_snapshot_is_restored_once(spark, store):
     rows = [delivery(1, document("a", "completed"), NOW), delivery(2, document("a"), YESTERDAY)]
     feed, answers = frame(spark, ENVELOPE_FEED.ddl, rows), answers_of(spark)
