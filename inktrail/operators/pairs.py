@@ -6,15 +6,15 @@ meet in a group that is the largest of neither. So each member skips its largest
 mass mailing pairs only those who are also together with others in a still larger one.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.operators.joins import join_salted
-from inktrail.operators.skew import max_group_rows
 from inktrail.session import materialize
 
+# This many members of a large group are paired with all the others in one piece of work.
+_PIECE_MEMBERS = 16
+
 
 def _prefixes(memberships: DataFrame) -> DataFrame:
     """Each member's groups but the largest, with a `profile`: name, group count, largest group."""
@@ -32,6 +32,19 @@ def _prefixes(memberships: DataFrame) -> DataFrame:
     )
 
 
+def meetings(profiles: DataFrame) -> DataFrame:
+    """The pairs `a` < `b` of each `(group, profile)`, shared out evenly however few groups."""
+    paired = join_salted(
+        profiles.withColumnRenamed("profile", "a"),
+        profiles.withColumnRenamed("profile", "b"),
+        ["group"],
+        spread_by="a",
+        piece_rows=_PIECE_MEMBERS,
+        tasks=int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+    )
+    return paired.where("a.member < b.member")
+
+
 def pairs_sharing_groups(memberships: DataFrame) -> DataFrame:
     """Pairs `member_a` < `member_b` with two or more groups in common.
 
@@ -39,16 +52,8 @@ def pairs_sharing_groups(memberships: DataFrame) -> DataFrame:
     each member's own number of groups, `groups_a` and `groups_b`.
     """
     memberships = materialize(memberships.select("group", "member").distinct())
-    prefixes = _prefixes(memberships)
     a, b = F.col("a"), F.col("b")
-    meetings = join_salted(
-        prefixes.withColumnRenamed("profile", "a"),
-        prefixes.withColumnRenamed("profile", "b"),
-        ["group"],
-        spread_by="a",
-        piece_rows=math.isqrt(max_group_rows(memberships.sparkSession)),
-    )
-    candidates = meetings.where(a["member"] < b["member"]).groupBy("a", "b").count()
+    candidates = meetings(_prefixes(memberships)).groupBy("a", "b").count()
 
     # Of the skipped groups only the smaller one can be common to both. One lookup settles it.
     a_is_smaller = a["largest"] < b["largest"]

@@ -6,9 +6,10 @@ from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from inktrail.operators.graphs import connected_components, trace_to_roots
-from inktrail.operators.pairs import pairs_sharing_groups
+from inktrail.operators.pairs import meetings, pairs_sharing_groups
 from inktrail.reports.networks import rank_handoffs
 from tests.builders import NOW, frame, recipients_of, tuples
 
@@ -45,6 +46,12 @@ def test_pairs_sharing_groups_equal_all_pairs_checked(spark, small_groups):
     assert tuples(pairs_sharing_groups(frame(spark, "group int, member int", rows))) == expected
 
 
+def test_the_pairs_of_one_large_group_are_shared_among_tasks(spark):
+    pairs = meetings(spark.range(2000).selectExpr("1 AS group", "struct(id AS member) AS profile"))
+    shares = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 1_999_000 and len(shares) >= 4 and max(shares) < 0.45 * sum(shares)
+
+
 def test_handoff_scores_solve_the_pagerank_equations(spark, small_groups):
     """Includes a hub, a closed loop, and two large steps that overlap and repeat an address."""
     draw = random.Random(5)
