@@ -74,4 +74,4 @@ def streaming_status_transitions(spark: SparkSession, data_dir: str) -> DataFram
 
 def streaming_overdue_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing alerts for envelopes that went 72 hours without an outcome."""
-    return alerts.active_alerts(_replay_feed(spark, data_dir, alerts.start_overdue_alerts))
+    return _replay_feed(spark, data_dir, alerts.start_overdue_alerts).read(alerts.OVERDUE_ALERTS)

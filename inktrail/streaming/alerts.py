@@ -1,6 +1,7 @@
 """Events and alerts from the change feed, for notifications downstream."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,15 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 from inktrail.functions.status import FINISHED, PENDING, has_status
 from inktrail.functions.timestamps import time_literal
 from inktrail.operators.documents import accepted_envelopes
-from inktrail.operators.joins import KeyFilter
 from inktrail.operators.ordered import ordered_groups, previous_row
-from inktrail.schemas import Table
+from inktrail.schemas import Table, month_of
 from inktrail.session import materialize
-from inktrail.sources.store import Snapshot, Store, Transaction
+from inktrail.sources.store import Store, Transaction
 from inktrail.streaming.base import start_job
 
 KNOWN_STATUSES = Table(
-    "known_statuses", {"envelope_id": "string", "status": "string"}, key=("envelope_id",)
+    "known_statuses",
+    {"envelope_id": "string", "status": "string", "known_since": "timestamp_ntz"},
+    key=("envelope_id",),
+    part=month_of("known_since"),
 )
 
 STATUS_TRANSITIONS = Table(
@@ -41,21 +44,25 @@ DEADLINES = Table(
         "closed_at": "timestamp_ntz",
     },
     key=("envelope_id",),
+    part=month_of("coalesce(due_at, closed_at)"),
 )
 
-# An alert that a late snapshot withdraws stays in the table, no longer active.
-OVERDUE_ALERTS = DEADLINES.widened(is_active="boolean").named("overdue_alerts")
+OVERDUE_ALERTS = DEADLINES.named("overdue_alerts")
 
 _CLOCK = "overdue_clock"
 
 
+def _stored_rows(run: Transaction, table: Table, envelopes: DataFrame) -> DataFrame:
+    return run.read(table).join(envelopes.select("envelope_id").distinct(), "envelope_id", "semi")
+
+
 def stage_transitions(run: Transaction, snapshots: DataFrame) -> None:
     """Append an event for each snapshot whose status is not the one known before it.
 
     An envelope's known status joins its snapshots as a row without a `seq`, which sorts first.
     """
     arrived = materialize(snapshots)
-    known = run.read(KNOWN_STATUSES, KeyFilter(arrived, "envelope_id").candidates)
+    known = materialize(_stored_rows(run, KNOWN_STATUSES, arrived))
     rows = arrived.unionByName(known, allowMissingColumns=True)
     timeline = ordered_groups(rows, ["envelope_id"], ["seq"]).scan(before=previous_row("status"))
     is_new = F.isnull("before")
@@ -64,9 +71,11 @@ def stage_transitions(run: Transaction, snapshots: DataFrame) -> None:
     ).withColumns(
         {"is_new": is_new, "from_status": F.col("before.status"), "to_status": F.col("status")}
     )
-    events = run.add(STATUS_TRANSITIONS, transitions)
-    latest = F.max_by("to_status", "seq").alias("status")
-    run.add(KNOWN_STATUSES, events.groupBy("envelope_id").agg(latest))
+    events = run.append(STATUS_TRANSITIONS, transitions)
+    latest = events.groupBy("envelope_id").agg(
+        F.max_by("to_status", "seq").alias("status"), F.max("fetched_at").alias("known_since")
+    )
+    run.merge(KNOWN_STATUSES, latest, latest.union(known.join(latest, "envelope_id", "semi")))
 
 
 def start_status_transitions(
@@ -77,31 +86,44 @@ def start_status_transitions(
     On the first start, the known statuses are those of `envelopes`.
     """
     run = store.begin()
-    if not run.folders(KNOWN_STATUSES):
-        run.replace(KNOWN_STATUSES, envelopes)
+    if not run.holds(KNOWN_STATUSES):
+        run.replace(KNOWN_STATUSES, envelopes.withColumn("known_since", F.col("created_at")))
         run.commit()
     snapshots = accepted_envelopes(feed).select("envelope_id", "seq", "fetched_at", "status")
     return start_job(snapshots, store, STATUS_TRANSITIONS.name, stage_transitions, interval)
 
 
-def stage_alerts(run: Transaction, changed: DataFrame) -> None:
-    """Advance the clock, raise the alerts that it has reached, and revise those of `changed`.
+def stage_alerts(run: Transaction, snapshots: DataFrame, patience: timedelta) -> None:
+    """Advance the clock, raise the alerts that it has reached, and revise those of `snapshots`.
 
-    Deadlines are kept in a table, so one falls due without a further snapshot of its envelope.
+    The table `DEADLINES` is the job's only state. It is divided by due month, so a deadline is
+    found when it falls due without a further snapshot of its envelope or a scan of the others.
     """
+    changed_at, due_at = F.col("changed_at"), F.col("due_at")
+    milestones = materialize(
+        snapshots.groupBy("envelope_id").agg(
+            F.min(F.when(has_status(*PENDING), changed_at)).alias("pending_since"),
+            F.min(F.when(has_status(*FINISHED), changed_at)).alias("closed_at"),
+            F.max(changed_at).alias("latest"),
+        )
+    )
     before = datetime.fromisoformat(run.marks.get(_CLOCK, datetime.min.isoformat()))
-    envelopes = materialize(changed)
-    clock = max(before, envelopes.agg(F.max("latest")).first()[0] or before)
-    revised = run.add(DEADLINES, envelopes.where(F.isnotnull("due_at")))
-    due_at, is_active = F.col("due_at"), F.col("is_active")
+    clock = max(before, milestones.agg(F.max("latest")).first()[0] or before)
+    news = milestones.dropna("all", subset=["pending_since", "closed_at"])
+    known = materialize(_stored_rows(run, DEADLINES, news))
+    revised = materialize(
+        known.unionByName(news, allowMissingColumns=True)
+        .groupBy("envelope_id")
+        .agg(*(F.min(name).alias(name) for name in ("pending_since", "closed_at")))
+        .withColumn("due_at", F.col("pending_since") + F.lit(patience))
+    )
+    run.merge(DEADLINES, revised, known.unionByName(revised))
+
     was_due = due_at < time_literal(before)
     fell_due = run.read(DEADLINES).where(~was_due & (due_at < time_literal(clock)))
-    judged = fell_due.unionByName(revised.where(was_due)).withColumn(
-        "is_active", F.isnull("closed_at") | (F.col("closed_at") > due_at)
-    )
-    raised = run.read(OVERDUE_ALERTS, KeyFilter(revised, "envelope_id").candidates)
-    withdrawn = judged.where(was_due & ~is_active).join(raised, "envelope_id", "semi")
-    run.add(OVERDUE_ALERTS, judged.where(is_active).unionByName(withdrawn))
+    judged = fell_due.unionByName(revised.where(was_due))
+    overdue = judged.where(F.isnull("closed_at") | (F.col("closed_at") > due_at))
+    run.merge(OVERDUE_ALERTS, overdue, overdue.unionByName(known.where(was_due)))
     run.marks[_CLOCK] = clock.isoformat()
 
 
@@ -115,20 +137,7 @@ def start_overdue_alerts(
 
     The clock is the latest change time seen, so a replay of old data raises the same alerts.
     """
-    changed_at = F.col("changed_at")
-    milestones = (
-        accepted_envelopes(feed.where(F.isnotnull(changed_at)))
-        .groupBy("envelope_id")
-        .agg(
-            F.min(F.when(has_status(*PENDING), changed_at)).alias("pending_since"),
-            F.min(F.when(has_status(*FINISHED), changed_at)).alias("closed_at"),
-            F.max(changed_at).alias("latest"),
-        )
-        .withColumn("due_at", F.col("pending_since") + F.lit(patience))
-    )
-    return start_job(milestones, store, OVERDUE_ALERTS.name, stage_alerts, interval, "update")
-
-
-def active_alerts(state: Snapshot) -> DataFrame:
-    """The overdue alerts that stand."""
-    return state.read(OVERDUE_ALERTS).where("is_active").drop("is_active")
+    dated = accepted_envelopes(feed.where(F.isnotnull("changed_at")))
+    snapshots = dated.select("envelope_id", "status", "changed_at")
+    stage = partial(stage_alerts, patience=patience)
+    return start_job(snapshots, store, OVERDUE_ALERTS.name, stage, interval)

@@ -1,10 +1,12 @@
 """What all streaming jobs share: a folder as the source and a store as the sink.
 
-A job writes each batch in one transaction that also records the batch's number. When Spark
-delivers a batch again after a failure, the number shows that it is done, so every batch takes
-effect exactly once. No job sets a watermark: snapshots arrive months late and must still count.
+A job writes each batch in one transaction that also records the stream's id and the batch's
+number. When Spark delivers a batch again after a failure, they show that it is done, so every
+batch takes effect exactly once. No job sets a watermark: snapshots arrive months late and must
+still count.
 """
 
+import json
 from collections.abc import Callable
 from itertools import pairwise
 
@@ -15,9 +17,14 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from inktrail.operators.parsing import spread
 from inktrail.schemas import Table
 from inktrail.session import new_folder
+from inktrail.sources.files import Folder
 from inktrail.sources.store import Store, Transaction
 
 
+class ProgressMismatchError(RuntimeError):
+    """A job's saved progress is not the one with which the store's tables were written."""
+
+
 def stream_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
     """A reader of landing files that takes at most `max_files` to a batch."""
     return spark.readStream.options(**({"maxFilesPerTrigger": max_files} if max_files else {}))
@@ -41,23 +48,32 @@ def start_job(
     """Pass each batch to `stage` and commit what it writes. Progress is saved in the store.
 
     With an `interval` such as "1 hour" the job runs until stopped; without one it works off
-    what has landed and ends.
+    what has landed and ends. If the progress was lost or is from another time than the tables,
+    the job fails, since it could neither skip batches nor apply them safely.
     """
+    progress = f"{store.root}/progress/{name}"
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         run = store.begin()
-        if batch_id <= run.marks.get(name, -1):
+        stream_id = json.loads(Folder(store.spark, progress).read_text("metadata"))["id"]
+        last = run.marks.get(name, {"stream": stream_id, "batch": -1})
+        if last["stream"] != stream_id or batch_id - last["batch"] not in (0, 1):
+            raise ProgressMismatchError(
+                f"{progress} does not continue batch {last['batch']} of stream {last['stream']};"
+                " restore that folder, or start a new store from this one with import-files"
+            )
+        if batch_id == last["batch"]:
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
         stage(run, batch)
-        run.marks[name] = batch_id
+        run.marks[name] = {"stream": stream_id, "batch": batch_id}
         run.commit()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.root}/progress/{name}")
+        .option("checkpointLocation", progress)
         .foreachBatch(commit_batch)
         .trigger(**trigger)
         .start()

@@ -1,7 +1,8 @@
 """Live figures from the change feed. None depends on how the stream is cut or ordered."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,16 +11,14 @@ from inktrail.functions.measures import COUNTS
 from inktrail.functions.timestamps import hour_start, hours_between
 from inktrail.operators.documents import accepted_envelopes, judge_documents
 from inktrail.reports.running_totals import counted_facts, current_kpis, stage_load, start_totals
-from inktrail.schemas import Table
+from inktrail.schemas import Table, month_of
+from inktrail.session import materialize
 from inktrail.sources.store import Store, Transaction
 from inktrail.streaming.base import start_job
 
 # A delivery is late if it comes more than this many hours after the change.
 LATE_HOURS = 2
 
-# Copies of one change are first thinned out in this many separate groups.
-_COPY_GROUPS = 256
-
 LIVE_KPIS = Table(
     "live_kpis",
     {
@@ -38,6 +37,7 @@ HOURLY_CHANGES = Table(
         "envelope_count": "bigint",
     },
     key=("hour_start", "status"),
+    part=month_of("hour_start"),
 )
 
 SYNC_HEALTH = Table(
@@ -51,7 +51,6 @@ SYNC_HEALTH = Table(
         "late": "bigint",
         "max_lag_hours": "double",
     },
-    key=("window_start",),
 )
 
 
@@ -68,6 +67,17 @@ def start_live_totals(
     return start_job(counted_facts(accepted_envelopes(feed)), store, "totals", stage, interval)
 
 
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Drop the repeats among neighbouring rows, which needs neither state nor a shuffle."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def start_hourly_changes(
     feed: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
@@ -75,21 +85,18 @@ def start_hourly_changes(
 
     Streams cannot count distinct values, so each snapshot becomes two facts, one with its exact
     time and one without, and the distinct facts of each sort are counted. A stream drops
-    duplicates only after its shuffle; the salted first pass keeps a looping envelope from
-    sending all its copies to one task.
+    duplicates only after its shuffle, so the copies of a looping envelope are thinned before it.
     """
-    fact = ["envelope_id", "status", "hour_start", "instant"]
+    snapshots = accepted_envelopes(feed.where(F.isnotnull("changed_at")))
     counts = (
-        accepted_envelopes(feed.where(F.isnotnull("changed_at")))
+        _thinned(snapshots.select("envelope_id", "status", "changed_at"))
         .select(
             "envelope_id",
             "status",
             hour_start(F.col("changed_at")).alias("hour_start"),
             F.explode(F.array("changed_at", F.lit(None))).alias("instant"),
-            F.pmod(F.xxhash64("seq"), F.lit(_COPY_GROUPS)).alias("salt"),
         )
-        .dropDuplicates([*fact, "salt"])
-        .dropDuplicates(fact)
+        .dropDuplicates()
         .groupBy("hour_start", "status")
         .agg(
             F.count("instant").alias("changes"),
@@ -98,7 +105,7 @@ def start_hourly_changes(
     )
 
     def stage(run: Transaction, changed: DataFrame) -> None:
-        run.add(HOURLY_CHANGES, changed)
+        run.merge(HOURLY_CHANGES, materialize(changed))
 
     return start_job(counts, store, HOURLY_CHANGES.name, stage, interval, output_mode="update")
 

@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from inktrail.schemas import LISTING_PAGES
-from inktrail.session import materialize, run_together
+from inktrail.session import run_together
 from inktrail.sources.files import scratch_folder
-from inktrail.sources.pages import audit_listings, listed_documents, page_headers, walk_listings
+from inktrail.sources.pages import listed_documents, page_headers, walk_listings
 from inktrail.sources.store import Store, Transaction
 from inktrail.sources.tables import write_table
 from inktrail.streaming.base import start_job
 from inktrail.sync.checkpoint import utc_now
 from inktrail.sync.runs import (
     FEED,
-    LISTINGS,
     PAGES,
     feed_documents,
+    is_ahead_in_origin,
     page_documents,
     stage_documents,
+    stage_listings,
+    unmerged,
 )
 
 # Responses whose listing was still incomplete at the end of their batch, with their headers.
@@ -44,7 +46,7 @@ def start_feed_sync(
 
     def stage(run: Transaction, batch: DataFrame) -> None:
         documents = feed_documents(batch)
-        stage_documents(run, documents, recipient_docs(), clock(), FEED, keep_later=True)
+        stage_documents(run, documents, recipient_docs(), clock(), FEED, is_ahead_in_origin)
 
     return start_job(feed, store, "feed_sync", stage, interval)
 
@@ -57,27 +59,25 @@ def stage_pages(
     A listing that still lacks a page stands in `LISTINGS` as failed. Responses to a listing
     that is merged already are repeats or lie past its end, and are ignored.
     """
-    is_waiting = F.col("outcome") == "failed"
     listing_id = F.col("listing_id")
     with scratch_folder(run.store.spark) as scratch:
-        arrived = write_table(page_headers(responses), "pages", f"{scratch}/pages")
-        # This range reaches the scans, which then skip the files of older listings.
+        headers = page_headers(unmerged(run, responses, PAGES))
+        arrived = write_table(headers, "pages", f"{scratch}/pages")
+        # This range reaches the scan, which then skips the files of older listings.
         in_span = listing_id.between(*arrived.agg(F.min(listing_id), F.max(listing_id)).first())
-        pages = arrived.unionByName(run.read(HELD_PAGES).where(in_span))
-        merged = run.read_all_versions(LISTINGS).where(in_span & ~is_waiting)
-        unsettled = materialize(
-            arrived.select(listing_id).distinct().join(merged, "listing_id", "anti")
-        )
-        walk = walk_listings(pages.join(unsettled, "listing_id", "semi"))
+        held = run.read(HELD_PAGES).where(in_span)
+        continued = held.join(arrived.select(listing_id).distinct(), "listing_id", "semi")
+        pages = arrived.unionByName(continued)
+        walk = walk_listings(pages)
         documents = page_documents(listed_documents(pages, walk))
 
         def hold_back() -> None:
-            waiting = run.add(LISTINGS, audit_listings(walk)).where(is_waiting)
-            run.add(HELD_PAGES, arrived.join(waiting, "listing_id", "semi"))
+            waiting = stage_listings(run, walk, PAGES).where(F.col("outcome") == "failed")
+            run.append(HELD_PAGES, arrived.join(waiting, "listing_id", "semi"))
 
         run_together(
             responses.sparkSession,
-            lambda: stage_documents(run, documents, recipient_docs, now, PAGES, keep_later=True),
+            lambda: stage_documents(run, documents, recipient_docs, now, PAGES, is_ahead_in_origin),
             hold_back,
         )
 

@@ -1,5 +1,6 @@
 """Streaming jobs across restarts, repeated batches and late data."""
 
+import shutil
 from datetime import timedelta
 from functools import partial
 from itertools import count
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from inktrail.reports.running_totals import current_monthly_volume
 from inktrail.schemas import ENVELOPE_FEED, ENVELOPES, LISTING_PAGES, RECIPIENTS
-from inktrail.sources.store import Transaction
+from inktrail.sources.store import Store, Transaction
 from inktrail.streaming import alerts, metrics
 from inktrail.streaming.base import watch_folder
 from inktrail.streaming.sync import start_feed_sync, start_page_sync
@@ -66,6 +67,14 @@ def test_a_repeated_batch_takes_effect_once(spark, store, deliver, committed):
     assert tuples(store.read(RUN_LOG), "found") == [(2,)]
 
 
+def test_a_store_without_its_progress_fails_rather_than_skip_files(spark, store, deliver, tmp_path):
+    start = partial(metrics.start_sync_health, recipient_docs=lambda: answers_of(spark))
+    deliver(start, delivery(1, document("a")))
+    copy = shutil.copytree(store.root, tmp_path / "copy", ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(StreamingQueryException, match="ProgressMismatchError"):
+        deliver(lambda feed, _: start(feed, Store(spark, str(copy))), delivery(2, document("b")))
+
+
 def test_an_overtaken_batch_overwrites_nothing_newer(spark, store, deliver):
     start = partial(start_feed_sync, recipient_docs=lambda: answers_of(spark))
     deliver(start, delivery(9, document("a", "completed")))
@@ -133,8 +142,8 @@ def test_known_statuses_outlast_a_restart(spark, store, deliver):
 def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_outcome(store, deliver):
     start, due = alerts.start_overdue_alerts, NOW + timedelta(hours=72)
     deliver(start, delivery(1, document("a"), NOW), delivery(2, document("b", "created"), due))
-    assert alerts.active_alerts(store.snapshot()).isEmpty()
+    assert store.read(alerts.OVERDUE_ALERTS).isEmpty()
     deliver(start, delivery(3, document("b", "created"), due + timedelta(microseconds=1)))
-    assert tuples(alerts.active_alerts(store.snapshot())) == [("a", NOW, due, None)]
+    assert tuples(store.read(alerts.OVERDUE_ALERTS)) == [("a", NOW, due, None)]
     deliver(start, delivery(4, document("a", "completed"), due))
-    assert alerts.active_alerts(store.snapshot()).isEmpty()
+    assert store.read(alerts.OVERDUE_ALERTS).isEmpty()
