@@ -14,8 +14,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from inktrail.plans.catalog import all_plans
-from inktrail.reports.extracts import MANIFEST, refresh_extract
-from inktrail.reports.views import all_views, query_views
+from inktrail.reports.extracts import refresh_extract
+from inktrail.reports.views import query_views
 from inktrail.schemas import ENVELOPE_FEED, ENVELOPES, LISTING_PAGES, RECIPIENT_DOCS, RECIPIENTS
 from inktrail.session import build_session
 from inktrail.sources.database import Database
@@ -62,14 +62,13 @@ _OPTIONS = {
     "to": {"help": "ISO 8601 time from which to sync again", "type": _moment},
     "lookback-days": {"help": "reach of a first run", "type": int, "default": LOOKBACK_DAYS},
     "max-error-share": {"help": "commit nothing if more fail", "type": float, "default": 1.0},
-    "origin": {"help": "where the documents came from", "default": runs.FEED},
     "job": {"help": "which streaming job", "choices": STREAMS},
     "source": {"help": "folder in which Parquet files land"},
     "interval": {"help": "such as '1 hour'; by default work off what has landed and end"},
     "max-files": {"help": "the most files to a batch", "type": int},
     "url": {"help": "JDBC URL of the database"},
     "jdbc-options": {"help": "JSON file with user, password and other options", "type": Path},
-    "views": {"help": "also copy the five views, as tables", "action": "store_true"},
+    "views": {"help": "also offer the five views, from now on", "action": "store_true"},
     "query": {"help": "SQL over the five views"},
     "plan": {"help": "see the command `plans`", "choices": all_plans(), "metavar": "PLAN"},
     "data": {"help": "a store, or a folder of <table>.parquet"},
@@ -161,11 +160,10 @@ def rewind(spark: SparkSession, args: Namespace) -> None:
     runs.move_checkpoint(Store(spark, args.store), args.to)
 
 
-@_command("store", "recipient-docs", optional=["origin", "now"])
+@_command("store", "recipient-docs", optional=["now"])
 def replay_quarantine(spark: SparkSession, args: Namespace) -> runs.RunSummary:
     """Try the quarantined documents again."""
-    store = Store(spark, args.store)
-    return repairs.replay_quarantine(store, _answers(spark, args), args.now, args.origin)
+    return repairs.replay_quarantine(Store(spark, args.store), _answers(spark, args), args.now)
 
 
 @_command("store", "feed", "recipient-docs", optional=["now"])
@@ -182,15 +180,6 @@ def refetch(spark: SparkSession, args: Namespace) -> runs.RunSummary:
     return remote.refetch_envelopes(Store(spark, args.store), args.service, ids, args.now)
 
 
-@_command("store")
-def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite envelopes and recipients as plain Parquet tables, which read fastest."""
-    run = Store(spark, args.store).begin()
-    for table in (runs.TRACED_ENVELOPES, runs.TRACED_RECIPIENTS):
-        run.replace(table, run.read(table))
-    run.commit()
-
-
 @_command("store", "data")
 def import_files(spark: SparkSession, args: Namespace) -> None:
     """Start a store from existing Parquet tables, which are read in place."""
@@ -206,16 +195,13 @@ def import_database(spark: SparkSession, args: Namespace) -> None:
 @_command("store", "url", optional=["jdbc-options", "views"])
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Bring a SQL database up to date with the store."""
-    database = _database(spark, args)
-    mirror.mirror_store(Store(spark, args.store), database)
-    if args.views:
-        database.publish(all_views(*_stored(spark, args)))
+    mirror.mirror_store(Store(spark, args.store), _database(spark, args), args.views)
 
 
 @_command("store", "output")
 def extract(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refresh the Parquet extract of the five views, and show its manifest."""
-    return refresh_extract(Store(spark, args.output), *_stored(spark, args)).read(MANIFEST)
+    return refresh_extract(args.output, *_stored(spark, args))
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> DataFrame | None:

@@ -3,7 +3,7 @@
 import uuid
 from contextlib import suppress
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,26 +17,37 @@ from inktrail.plans.common import (
     with_recipient_counts,
 )
 from inktrail.plans.dates import RUN_AT
+from inktrail.quality.deliveries import find_unrecovered
+from inktrail.reports.database_views import DETAIL_VIEWS, SUMMARY_TABLES
 from inktrail.reports.views import query_views
 from inktrail.schemas import (
+    ENVELOPE_DOCS,
     ENVELOPE_FEED,
     ENVELOPES,
     LISTING_PAGES,
     RECIPIENT_DOCS,
     RECIPIENTS,
     SYNC_STATE,
-    SYNCED_TABLES,
 )
 from inktrail.session import new_folder
 from inktrail.sources.database import Database, embedded_database
 from inktrail.sources.feed import not_before
-from inktrail.sources.inputs import read_table
+from inktrail.sources.inputs import read_table, read_tables
 from inktrail.sources.store import Snapshot, Store
 from inktrail.sources.tables import write_table
 from inktrail.sync.checkpoint import LOOKBACK_DAYS, read_checkpoint, resume_point
 from inktrail.sync.effects import compare_written, rebuild_run_log, summarize_batch
+from inktrail.sync.mirror import mirror_store
+from inktrail.sync.remote import LandedAnswers, refetch_envelopes
 from inktrail.sync.repairs import restore_newest
-from inktrail.sync.runs import RunSummary, move_checkpoint, sync_feed, sync_pages
+from inktrail.sync.runs import (
+    QUARANTINE,
+    TRACED_ENVELOPES,
+    RunSummary,
+    move_checkpoint,
+    sync_feed,
+    sync_pages,
+)
 
 MONTHLY_TREND_SQL = """
 WITH pending AS (
@@ -64,17 +75,22 @@ def _due_changes(spark: SparkSession, data_dir: str, now: datetime) -> DataFrame
     return not_before(read_table(spark, data_dir, ENVELOPE_FEED), since)
 
 
-def _written_at(moment: datetime, before: Snapshot, after: Snapshot) -> DataFrame:
-    written = after.read_since(before, ENVELOPES).where(F.col("synced_at") == time_literal(moment))
+def _written_between(before: Snapshot, after: Snapshot) -> DataFrame:
+    written = after.read(TRACED_ENVELOPES).where(F.col("written_in") > before.version)
     return compare_written(before.read(ENVELOPES), written)
 
 
+def _with_last_sync(rows: DataFrame, sync_state: DataFrame) -> DataFrame:
+    return rows.withColumn("last_sync_at", time_literal(read_checkpoint(sync_state)))
+
+
 def paged_sync(spark: SparkSession, data_dir: str, now: datetime = RUN_AT) -> DataFrame:
     """Sync the landed pages into the stored tables; return the committed envelopes."""
     store = seeded_store(spark, data_dir)
     responses = read_table(spark, data_dir, LISTING_PAGES)
     sync_pages(store, responses, read_table(spark, data_dir, RECIPIENT_DOCS), now)
-    return committed_envelopes(store.snapshot())
+    state = store.snapshot()
+    return _with_last_sync(committed_envelopes(state), state.read(SYNC_STATE))
 
 
 def incremental_sync(
@@ -145,7 +161,7 @@ def sync_replay(
     first = _sync_from(data_dir, store, now)
     move_checkpoint(store, rewind_to)
     later = now + timedelta(hours=1)
-    return _written_at(later, first, _sync_from(data_dir, store, later))
+    return _written_between(first, _sync_from(data_dir, store, later))
 
 
 def stale_repair(spark: SparkSession, data_dir: str, now: datetime = RUN_AT) -> DataFrame:
@@ -154,7 +170,7 @@ def stale_repair(spark: SparkSession, data_dir: str, now: datetime = RUN_AT) ->
     synced, later = _sync_from(data_dir, store, now), now + timedelta(hours=1)
     answers = read_table(spark, data_dir, RECIPIENT_DOCS)
     restore_newest(store, _due_changes(spark, data_dir, now), answers, later)
-    return _written_at(later, synced, store.snapshot())
+    return _written_between(synced, store.snapshot())
 
 
 def sync_summary(spark: SparkSession, data_dir: str, now: datetime = RUN_AT) -> DataFrame:
@@ -176,16 +192,71 @@ def sync_to_reports(spark: SparkSession, data_dir: str, now: datetime = RUN_AT)
     return query_views(state.read(ENVELOPES), state.read(RECIPIENTS), MONTHLY_TREND_SQL)
 
 
+def envelope_refetch(spark: SparkSession, data_dir: str, now: datetime = RUN_AT) -> DataFrame:
+    """Fetch the envelopes whose last delivery failed by id, merge them, and tell each outcome."""
+    store = seeded_store(spark, data_dir)
+    verdicts = read_verdicts(spark, data_dir, "fetched_at")
+    retries = write_table(find_unrecovered(verdicts, store.read(ENVELOPES)), "retry_list")
+    answers = LandedAnswers(*read_tables(spark, data_dir, ENVELOPE_DOCS, RECIPIENT_DOCS))
+    refetch_envelopes(store, answers, retries, now)
+    state = store.snapshot()
+    failure = F.when(F.isnull("payload"), "unavailable").otherwise(F.col("stage"))
+    failures = state.read(QUARANTINE).select("envelope_id", failure.alias("outcome"))
+    outcomes = retries.select("envelope_id").join(failures, "envelope_id", "left").fillna("synced")
+    rows = state.read(ENVELOPES).join(outcomes, "envelope_id", "full")
+    rows = rows.select(*ENVELOPES.columns, "outcome")
+    counted = with_recipient_counts(rows, state.read(RECIPIENTS), signed_count=F.count("signed_at"))
+    return _with_last_sync(counted, state.read(SYNC_STATE))
+
+
+def _database(spark: SparkSession, url: str | None) -> Database:
+    return Database(spark, url) if url else embedded_database(spark, uuid.uuid4().hex)
+
+
 def database_publish(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Copy the three stored tables to the database at a JDBC `url`, and read the envelopes back.
 
-    Without a URL the copy goes to an embedded database, one for each `data_dir`.
+    Without a URL the copy goes to a new embedded database, here and in the next two plans.
     """
-    name = uuid.uuid5(uuid.NAMESPACE_URL, str(data_dir)).hex
-    database = Database(spark, url) if url else embedded_database(spark, name)
-    database.publish({table.name: read_table(spark, data_dir, table) for table in SYNCED_TABLES})
-    envelopes = database.read(ENVELOPES.name, split_by="id")
-    return with_recipient_counts(
-        envelopes.withColumn("raw_json_chars", F.length("raw_json").cast("bigint")),
-        database.read(RECIPIENTS.name, split_by="id"),
+    database = _database(spark, url)
+    mirror_store(seeded_store(spark, data_dir), database)
+    chars = F.length("raw_json").cast("bigint")
+    envelopes = database.read_table(ENVELOPES).withColumn("raw_json_chars", chars)
+    return with_recipient_counts(envelopes, database.read_table(RECIPIENTS))
+
+
+def database_mirror(
+    spark: SparkSession, data_dir: str, url: str | None = None, now: datetime = RUN_AT
+) -> DataFrame:
+    """Publish, sync, and send only the written rows; return the database's envelopes."""
+    store, database = seeded_store(spark, data_dir), _database(spark, url)
+    published = mirror_store(store, database)
+    _sync_from(data_dir, store, now)
+    sent = mirror_store(store, database)
+
+    def marked(rows: DataFrame, among: DataFrame, name: str) -> DataFrame:
+        return rows.join(among.select("id", F.lit(True).alias(name)), "id", "left")
+
+    envelopes = marked(database.read_table(ENVELOPES), sent[ENVELOPES.name], "was_sent")
+    envelopes = marked(envelopes, published[ENVELOPES.name], "was_there")
+    action = F.when(F.isnull("was_sent"), "none").when(F.col("was_there"), "update")
+    counted = with_recipient_counts(
+        envelopes.select(*ENVELOPES.columns, action.otherwise("insert").alias("action")),
+        marked(database.read_table(RECIPIENTS), sent[RECIPIENTS.name], "was_sent"),
+        signed_count=F.count("signed_at"),
+        recipients_mirrored=F.count("was_sent"),
     )
+    return _with_last_sync(counted, database.read_table(SYNC_STATE))
+
+
+def database_views(
+    spark: SparkSession, data_dir: str, url: str | None = None, now: datetime = RUN_AT
+) -> DataFrame:
+    """Offer the five views in a database, sync and update it; return the rows of all five."""
+    store, database = seeded_store(spark, data_dir), _database(spark, url)
+    mirror_store(store, database, views=True)
+    _sync_from(data_dir, store, now)
+    mirror_store(store, database)
+    names = [*DETAIL_VIEWS, *(table.name for table in SUMMARY_TABLES)]
+    views = (database.read(name).select(F.lit(name).alias("view_name"), "*") for name in names)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), views)

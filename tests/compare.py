@@ -12,10 +12,14 @@ INPUT_TABLES = (
     schemas.LISTING_PAGES,
     schemas.ENVELOPE_FEED,
     schemas.RECIPIENT_DOCS,
+    schemas.ENVELOPE_DOCS,
     schemas.LOOKUP_REQUESTS,
     *schemas.SYNCED_TABLES,
 )
 
+# Plans that may number new rows in any order, and the table of those rows.
+FREE_IDS = {"streaming_page_sync": "recipients", "envelope_refetch": "envelopes"}
+
 
 def run_sql(data_dir, sql):
     """The rows of a DuckDB statement over the tables in `data_dir`, as dictionaries."""
@@ -43,16 +47,17 @@ def assert_same_rows(actual, expected):
 
 
 def _without_free_parts(name, rows, data_dir):
-    """Three plans leave something open: JSON spacing, wording, or the order of new ids."""
+    """Four plans leave something open: JSON spacing, wording, or the order of new ids."""
     if name == "paged_scan":
         for row in rows:
             row["payload"] = json.dumps(json.loads(row["payload"]))
     elif name == "rejected_documents":
         assert all(row.pop("reason", "not stated in SQL") for row in rows)
-    elif name == "streaming_page_sync":
-        assert len({row["id"] for row in rows}) == len(rows)
-        (largest,) = run_sql(data_dir, "SELECT coalesce(max(id), 0) AS id FROM recipients")
-        for row in rows:
+    elif table := FREE_IDS.get(name):
+        numbered = [row for row in rows if row["id"] is not None]
+        assert len({row["id"] for row in numbered}) == len(numbered)
+        (largest,) = run_sql(data_dir, f"SELECT coalesce(max(id), 0) AS id FROM {table}")
+        for row in numbered:
             row["id"] = min(row["id"], largest["id"] + 1)
     return rows
 

@@ -110,7 +110,7 @@ class Draws(random.Random):
         return {
             "id": 3 * number + 1,
             "envelope_id": self.envelope_id(),
-            "recipient_id": str(number) if number else None,
+            "recipient_id": str(number) if number % 20 else None,
             "name": self.or_null(self.choice(["", f"Name {self.randrange(150)}"])),
             "email": self.email(),
             "role_name": self.text(),
@@ -130,12 +130,16 @@ class Draws(random.Random):
         body = self.json(page(250, *(self.document(self.envelope_id()) for _ in range(3))))
         return response(page_no, self.skewed(7), 100 * self.randrange(4), body, self.or_null(200))
 
+    def answer(self, number):
+        answered = self.choices([f"e{number}", f"E{number}", self.envelope_id()], [8, 1, 1])[0]
+        return f"e{number}", self.json(self.document(answered))
+
     def request(self, _):
         return self.or_null(self.envelope_id()), self.or_null(self.recent_time())
 
 
 def write_odd_tables(folder, seed=0):
-    """Write all seven tables into `folder`, their rows in no order."""
+    """Write all eight tables into `folder`, their rows in no order."""
     draw = Draws(seed)
     tables = [
         (schemas.ENVELOPES, draw.envelope, range(STORED_ENVELOPES)),
@@ -149,6 +153,7 @@ def write_odd_tables(folder, seed=0):
             range(0, 100, 2),
         ),
         (schemas.SYNC_STATE, lambda number: (number, "last_sync_at", "2025-04-28T00:30:00.5"), [2]),
+        (schemas.ENVELOPE_DOCS, draw.answer, [number for number in range(110) if number % 9 != 8]),
     ]
     for table, make_row, numbers in tables:
         rows = [make_row(number) for number in draw.sample(numbers, len(numbers))]

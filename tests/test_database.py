@@ -6,12 +6,25 @@ from datetime import datetime
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from inktrail.schemas import ENVELOPES, RECIPIENTS, SYNCED_TABLES
-from inktrail.sources.database import embedded_database
+from inktrail.plans import syncs
+from inktrail.plans.common import seeded_store
+from inktrail.reports.views import all_views
+from inktrail.schemas import ENVELOPE_FEED, ENVELOPES, RECIPIENT_DOCS, RECIPIENTS, SYNCED_TABLES
+from inktrail.sources.database import Load, embedded_database
+from inktrail.sources.inputs import read_tables
 from inktrail.sources.store import Store
 from inktrail.sync.mirror import import_database, mirror_store
-from inktrail.sync.runs import move_checkpoint
-from tests.builders import NOW, envelopes_of, recipients_of, tuples
+from inktrail.sync.runs import sync_feed
+from tests.builders import (
+    NOW,
+    YESTERDAY,
+    answers_of,
+    document,
+    envelopes_of,
+    feed_of,
+    recipients_of,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -23,35 +36,71 @@ def test_values_survive_and_a_second_publication_replaces_the_first(spark, datab
     rows = [
         {"subject": "", "created_at": datetime(2024, 3, 10, 2, 30, 0, 1), "hours_to_sign": -0.01},
         {"subject": " a'b\"\n🖊 ", "raw_json": "é" * 100_000},
-        {},
+        {"envelope_id": "e1 "},
     ]
     envelopes = envelopes_of(spark, rows)
-    database.publish({"envelopes": envelopes_of(spark, [{}] * 5)})
-    database.publish({"envelopes": envelopes})
-    assert tuples(database.read("envelopes", split_by="id")) == tuples(envelopes)
+    database.publish([Load(ENVELOPES, envelopes_of(spark, [{}] * 5))])
+    database.publish([Load(ENVELOPES, envelopes)])
+    assert tuples(database.read_table(ENVELOPES)) == tuples(envelopes)
+
+
+def test_rows_that_a_retried_task_loads_again_arrive_once(spark, database):
+    envelopes = envelopes_of(spark, [{"raw_json": "{}"}] * 3)
+    database.publish([Load(ENVELOPES, envelopes.union(envelopes.where("id > 1")))])
+    assert tuples(database.read_table(ENVELOPES)) == tuples(envelopes)
+
+
+def test_a_repeated_key_without_a_null_fails_and_changes_no_table(spark, database):
+    def publish(status, recipient_id):
+        people = recipients_of(spark, [{"recipient_id": recipient_id}] * 2)
+        envelopes = envelopes_of(spark, [{"status": status}])
+        database.publish([Load(ENVELOPES, envelopes), Load(RECIPIENTS, people)])
+
+    publish("sent", None)
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        publish("completed", "1")
+    assert tuples(database.read_table(ENVELOPES), "status") == [("sent",)]
+    assert tuples(database.read_table(RECIPIENTS), "recipient_id") == [(None,), (None,)]
 
 
 def test_a_mirror_sends_only_changes_and_can_start_another_store(spark, store, database, tmp_path):
-    def commit(table, rows):
-        run = store.begin()
-        run.add(table, rows)
-        run.commit()
+    def sync(*documents):
+        sync_feed(store, feed_of(spark, *documents), answers_of(spark), YESTERDAY)
 
-    commit(ENVELOPES, envelopes_of(spark, [{"status": "sent"}] * 3))
-    mirror_store(store, database)
-    commit(ENVELOPES, envelopes_of(spark, [{"status": "completed"}, {"id": 9}]))
-    commit(RECIPIENTS, recipients_of(spark, [{}]))
-    move_checkpoint(store, NOW)
+    sync(document("a"), document("b"))
     mirror_store(store, database)
-    assert tuples(database.read("envelopes_changes"), "id") == [(1,), (9,)]
+    sync(document("a", "completed"))
+    sync(document("c"))
+    assert tuples(mirror_store(store, database)["envelopes"], "envelope_id") == [("a",), ("c",)]
+    assert mirror_store(store, database) == {}
     copy = import_database(Store(spark, str(tmp_path / "copy")), database)
     for table in SYNCED_TABLES:
         assert tuples(copy.read(table)) == tuples(store.read(table))
 
 
-def test_a_failed_merge_changes_no_table(spark, database):
-    database.publish({"envelopes": envelopes_of(spark, [{"status": "sent"}])})
-    changes = envelopes_of(spark, [{"status": "completed"}])
-    with pytest.raises(Py4JJavaError, match="UNPUBLISHED"):
-        database.merge({"envelopes": changes, "unpublished": changes})
-    assert tuples(database.read("envelopes"), "status") == [("sent",)]
+def test_the_views_tell_case_and_trailing_spaces_apart(spark, store, database):
+    rows = [
+        {"status": "completed", "sender_name": "A", "created_at": NOW, "hours_to_sign": 1.15},
+        {"status": "completed ", "sender_name": "A ", "envelope_id": "e1 "},
+        {"status": "Sent", "sender_name": ""},
+        {},
+    ]
+    envelopes, recipients = envelopes_of(spark, rows), recipients_of(spark, [{}, {}])
+    run = store.begin()
+    run.replace(ENVELOPES, envelopes)
+    run.replace(RECIPIENTS, recipients)
+    run.commit()
+    mirror_store(store, database)
+    mirror_store(store, database, views=True)
+    for name, view in all_views(envelopes, recipients).items():
+        assert database.read(name).dtypes == view.dtypes
+        assert tuples(database.read(name)) == tuples(view)
+
+
+def test_the_views_follow_a_sync(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    store = seeded_store(spark, data_dir)
+    sync_feed(store, *read_tables(spark, data_dir, ENVELOPE_FEED, RECIPIENT_DOCS), NOW)
+    offered = syncs.database_views(spark, data_dir)
+    for name, view in all_views(store.read(ENVELOPES), store.read(RECIPIENTS)).items():
+        assert tuples(offered.where(offered.view_name == name), *view.columns) == tuples(view)
