@@ -3,6 +3,7 @@
 A source's *demand* up to a moment is the integral of its share of the mix. Its documents stand
 in a seeded random queue, which repeats for every epoch. A document is drawn at the moment when
 the demand reaches the middle of its place in that queue. Training reads documents by that moment.
+Where the next document would pass the source's target, the one that best fills the gap goes.
 """
 
 from collections.abc import Sequence
@@ -125,6 +126,35 @@ def _moment(demand: Column, curriculum: Curriculum) -> Column:
     return start + 2 * rest / (share + reached_share)
 
 
+def _with_last_draws(sources: DataFrame, queued: DataFrame) -> DataFrame:
+    """Add the whole `epochs`, the `rest` of the target and the `closer` that best completes it."""
+    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
+    rest = F.col("target") - epochs * F.col("source_size")
+    sources = sources.withColumns({"epochs": epochs, "rest": rest})
+    unread = join_null_safe(queued, sources, ["source"]).where("mass > 0 AND ahead + mass > rest")
+    # Between plain scans, adaptive execution can split the joins on a very large source.
+    gaps = stage(unread.groupBy("source").agg(F.expr("max(rest - ahead) AS gap")), "gaps")
+    helpful = join_null_safe(unread, gaps, ["source"]).where("mass < 2 * gap")
+    closer = F.expr("min(struct(abs(mass - gap) AS miss, ahead, gap)) AS closer")
+    closers = helpful.groupBy("source").agg(closer)
+    return stage(join_null_safe(sources, closers, ["source"], "left"), "sources")
+
+
+def _demands(curriculum: Curriculum) -> Column:
+    """The demands of its source at which a queued document is drawn."""
+    mass, ahead, epochs = F.col("mass"), F.col("ahead"), F.col("epochs")
+
+    def demand(epoch: Column) -> Column:
+        in_turn = (epoch < epochs) | (ahead + mass <= F.col("rest"))
+        return (
+            F.when((mass == 0) | (epoch > epochs), None)
+            .when(in_turn, epoch * F.col("source_size") + ahead + mass / 2)
+            .when(ahead == F.col("closer.ahead"), F.col("target") - F.col("closer.gap") / 2)
+        )
+
+    return F.array_compact(F.transform(F.lit(list(range(curriculum.max_epochs))), demand))
+
+
 def assign_positions(sizes: DataFrame, curriculum: Curriculum) -> DataFrame:
     """Add `source_size`, `target` and `positions` to the rows of `measure_documents`.
 
@@ -135,16 +165,12 @@ def assign_positions(sizes: DataFrame, curriculum: Curriculum) -> DataFrame:
     schedules add up. Documents of size 0 are never read. The result depends only on the rows
     and the seed, and no rows give none.
     """
-    mass = F.col("size") * F.col("copies")
-    sources = _with_targets(_integrate(sizes, curriculum), curriculum)
-    shuffled = sizes.withColumn("lot", F.xxhash64(F.lit(curriculum.seed), "doc_id"))
-    queued = with_totals_before(shuffled, ["source"], ["lot", "doc_id", "size"], ahead=mass)
-    middles = F.transform(
-        F.sequence(F.lit(0), F.lit(curriculum.max_epochs - 1)),
-        lambda epoch: epoch * F.col("source_size") + F.col("ahead") + mass / 2,
-    )
-    reached = F.filter(middles, lambda middle: (mass > 0) & (middle < F.col("target")))
-    positions = F.transform(reached, lambda middle: _moment(middle, curriculum))
+    lot = F.xxhash64(F.lit(curriculum.seed), "doc_id")
+    shuffled = sizes.withColumns({"lot": lot, "mass": F.col("size") * F.col("copies")})
+    order = ["lot", "doc_id", "size"]
+    queued = stage(with_totals_before(shuffled, ["source"], order, ahead=F.col("mass")), "queues")
+    sources = _with_last_draws(_with_targets(_integrate(sizes, curriculum), curriculum), queued)
+    positions = F.transform(_demands(curriculum), lambda demand: _moment(demand, curriculum))
     return join_null_safe(queued, sources, ["source"]).select(
         *sizes.columns, "source_size", "target", positions.alias("positions")
     )

@@ -76,3 +76,5 @@ def test_each_source_of_the_sample_corpus_comes_near_its_target(spark, data_dir)
     for source, own in mix.groupby("source"):
         assert own.target.to_numpy() == pytest.approx(targets[source])
         assert abs(own.taken.sum() - targets[source]) <= own["size"].max() / 2
+    misses = mix.groupby("source").taken.sum() / pd.Series(targets) - 1
+    assert misses.abs().median() < 0.005
