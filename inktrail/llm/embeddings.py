@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.llm.columns import digest, named
-from inktrail.llm.links import Pairs, link_in_tiles, plan_tiles, with_classes
+from inktrail.llm.links import Pairs, link_all, with_classes
 from inktrail.llm.staging import stage
 
 _QUERIES_AT_ONCE = 128
@@ -176,8 +176,8 @@ def find_near_vectors(
     twins = members.where(F.isnotnull("content")).groupBy("content", "space")
     originals = twins.agg(*named(id=F.min("id"), copies=F.count("*"), vector=F.first("vector")))
     originals = stage(originals, "distinct-vectors")
-    planned = plan_tiles(stage(_deal(originals, search), "entries"), F.lit(1 / search.slab_vectors))
-    loaded = planned.join(originals.select("id", "copies", "vector"), "id")
-    links = link_in_tiles(loaded, search.find_pairs)
+    entries = _deal(originals, search).withColumn("load", F.lit(1 / search.slab_vectors))
+    items = originals.select("id", "copies", "vector")
+    links = link_all(stage(entries, "entries"), items, search.find_pairs)
     found = with_classes(members.select("id", "content"), originals, links)
     return found.selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from inktrail.llm.columns import named, nest, text_or_empty, unnest
 from inktrail.llm.count_tree import bulk_load, count_vectors, overlaps, reaches, surviving_pairs
-from inktrail.llm.links import PairFinder, Pairs, link_in_tiles, plan_tiles, with_classes
+from inktrail.llm.links import PairFinder, Pairs, link_all, link_until_connected, with_classes
 from inktrail.llm.shingles import count_private_shingles, shingle_set
 from inktrail.llm.staging import id_list, stage
 
@@ -90,10 +90,11 @@ def jaccard_join(
     docs: DataFrame,
     width: int = 5,
     threshold: float = 0.8,
+    count_links: bool = False,
     groups: int = 128,
     slab_sets: int = 2048,
 ) -> DataFrame:
-    """Per `doc_id`: `n_shingles`, `component_id` (the least id that links reach) and `n_links`.
+    """Per `doc_id`: `n_shingles` and `component_id`, the least id that its links lead to.
 
     A document's set holds the distinct runs of `width` words in its whole `text`, split at ASCII
     white space and with A to Z in lower case; a shorter text is one shingle. Two documents link
@@ -101,6 +102,9 @@ def jaccard_join(
     are compared by 64-bit hashes. `groups`, the dimension of the count vectors, and `slab_sets`,
     half the size of a tile, change only the speed.
 
+    `count_links` adds `n_links`, the documents linked directly. Near copies that are known to
+    be of one component must then still be compared, in time quadratic in their number.
+
     A text that is null or has no word has an empty set and no links. Of rows with the same id
     the greatest text counts, and rows without an id are not reported. Other columns are ignored,
     and no rows give none.
@@ -117,14 +121,15 @@ def jaccard_join(
     twins = twins.agg(*named(id=F.min("id"), copies=F.count("*")))
     originals = stage(sets.join(twins.drop("content"), "id"), "distinct-sets")
     load = F.greatest(F.lit(1 / slab_sets), F.col("size") / SLAB_SHINGLES)
-    planned = plan_tiles(stage(_blocks(originals, exact), "entries"), load)
-    loaded = planned.join(originals.select("id", "copies", "shingles"), "id")
-    links = link_in_tiles(loaded, _tree_join(exact, groups))
+    entries = stage(_blocks(originals, exact).withColumn("load", load), "entries")
+    link = link_all if count_links else link_until_connected
+    links = link(entries, originals.select("id", "copies", "shingles"), _tree_join(exact, groups))
 
     settled = counts.join(sets, "id", "anti").select("id", "size")
     members = sets.select("id", "size", "content").unionByName(settled, allowMissingColumns=True)
     classes = with_classes(members, originals, links)
-    return classes.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
+    result = classes.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:

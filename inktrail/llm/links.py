@@ -4,6 +4,8 @@ Identical items are first reduced to one representative that knows its number of
 Items that may link meet in a *block*. A large block is cut into slabs, and each pair of slabs is
 a *tile*, the work of one call. A tile reports one row per linked item: how many links it found
 for it, and the least item that they lead to. So a group of near copies never becomes pairs.
+
+Counting links takes every tile, which is quadratic in a block. Classes alone do not.
 """
 
 from collections.abc import Callable, Iterable
@@ -17,6 +19,9 @@ from inktrail.llm.columns import named
 from inktrail.llm.staging import shuffle_partitions, stage
 from inktrail.operators.graphs import connected_components
 
+# The share of a slab that `link_until_connected` first compares the rest of a block with.
+ANCHOR_SHARE = 1 / 16
+
 Pairs = Iterable[tuple[np.ndarray, np.ndarray]]
 # Takes a tile and the row numbers of its two slabs, the second None if it has only one.
 # Yields batches of linked pairs of row numbers, each pair once.
@@ -44,22 +49,25 @@ def _summarize(tile: pa.RecordBatch, pairs: Pairs) -> pa.Table:
     return pa.table({"id": ids[linked], "root": ids[roots[linked]], "n_links": n_links[linked]})
 
 
-def plan_tiles(entries: DataFrame, load: Column) -> DataFrame:
-    """Add to `(block, id)` rows the number of `slabs` of their block; drop blocks of one item.
+def _per_block(entries: DataFrame, facts: DataFrame) -> DataFrame:
+    """Between two plain scans, adaptive execution can split the join on a very large block."""
+    return entries.join(stage(facts, "blocks"), "block")
 
-    `load` is the share of a slab that an item fills.
-    """
-    sizes = entries.groupBy("block").agg(*named(items=F.count("*"), load=F.sum(load)))
-    slabs = F.least(F.ceil("load"), "items").cast("int").alias("slabs")
-    # Between two plain scans, adaptive execution can split the join on a very large block.
-    return entries.join(stage(sizes.where("items > 1").select("block", slabs), "blocks"), "block")
 
+def _slab_among(slabs: Column | str) -> Column:
+    return F.pmod(F.xxhash64("id"), slabs)
 
-def link_in_tiles(planned: DataFrame, find_pairs: PairFinder) -> DataFrame:
-    """Run `find_pairs` on every tile of rows with `block`, `slabs`, `id`, `copies` and content.
 
-    Returns `id`, `root` and `n_links`, once for each tile in which the item has links.
-    """
+def _cut_into_slabs(entries: DataFrame, slab_load: float) -> DataFrame:
+    """Add each entry's `slab` and the number of `slabs` of its block. Blocks of one item go."""
+    sizes = entries.groupBy("block").agg(*named(items=F.count("*"), load=F.sum("load")))
+    slabs = F.least(F.ceil(F.col("load") / slab_load), "items").alias("slabs")
+    planned = _per_block(entries, sizes.where("items > 1").select("block", slabs))
+    return planned.withColumn("slab", _slab_among("slabs"))
+
+
+def _link_in_tiles(planned: DataFrame, items: DataFrame, find_pairs: PairFinder) -> DataFrame:
+    """Run `find_pairs` on the tiles that have one of the first `open_slabs` of their block."""
 
     def link(rows: pa.Table) -> pa.Table:
         (tile,) = rows.sort_by("id").combine_chunks().to_batches()
@@ -69,27 +77,73 @@ def link_in_tiles(planned: DataFrame, find_pairs: PairFinder) -> DataFrame:
             return _summarize(tile, [])
         return _summarize(tile, find_pairs(tile, left, None if low == high else right))
 
-    spread = planned.withColumn("slab", F.pmod(F.xxhash64("id"), "slabs"))
-    spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slabs") - 1)))
+    partners = F.expr("sequence(0, if(slab < open_slabs, slabs, open_slabs) - 1)")
     sides = {"low": F.least("slab", "other"), "high": F.greatest("slab", "other")}
-    tiles = spread.withColumns(sides).drop("other", "slabs")
+    tiles = planned.join(items, "id").withColumn("other", F.explode(partners)).withColumns(sides)
+    tiles = tiles.drop("other", "load", "slabs", "open_slabs")
     # The count is explicit because a tile's work grows faster than the bytes that Spark sees.
     tiles = tiles.repartition(shuffle_partitions(planned.sparkSession), "block", *sides)
     links = tiles.groupBy("block", *sides).applyInArrow(link, "id long, root long, n_links long")
     return stage(links, "links")
 
 
+def link_all(entries: DataFrame, items: DataFrame, find_pairs: PairFinder) -> DataFrame:
+    """Find all links within each block: `id`, `root` and `n_links` per tile and linked item.
+
+    `entries` is a table of `block`, `id` and `load`, the share of a slab that the item fills.
+    `items` has each `id` with its `copies` and whatever `find_pairs` compares.
+    """
+    planned = _cut_into_slabs(entries, 1).withColumn("open_slabs", F.col("slabs"))
+    return _link_in_tiles(planned, items, find_pairs)
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    roots = connected_components(links.select("id", "root").toDF("a", "b"))
+    return roots.select(F.col("node").alias("id"), "root")
+
+
+def _around_cores(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """Plan all tiles but those within a block's *core*: its largest class by the `links` so far."""
+    classed = entries.join(_roots(links), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    classed = stage(classed, "classed-entries")
+    classes = classed.groupBy("block", "root").agg(F.sum("load").alias("load"))
+    blocks = classes.groupBy("block").agg(
+        *named(classes=F.count("*"), load=F.sum("load"), core=F.max(F.struct("load", "root")))
+    )
+    outside = F.greatest(F.col("load") - F.col("core.load"), F.lit(ANCHOR_SHARE))
+    core_slabs = F.ceil(F.col("core.load") / F.least(outside, F.lit(1)))
+    plans = blocks.where("classes > 1").select(
+        "block", *named(core=F.col("core.root"), open_slabs=F.ceil(outside), closed=core_slabs)
+    )
+    in_core = F.col("open_slabs") + _slab_among("closed")
+    slab = F.when(F.col("root") == F.col("core"), in_core).otherwise(_slab_among("open_slabs"))
+    cuts = named(slab=slab, slabs=F.col("open_slabs") + F.col("closed"))
+    return _per_block(classed, plans).select(*entries.columns, "open_slabs", *cuts)
+
+
+def link_until_connected(entries: DataFrame, items: DataFrame, find_pairs: PairFinder) -> DataFrame:
+    """Like `link_all` and with the same classes, but `n_links` may be too low.
+
+    Every item first meets one small slab of its block, which unites a group of near copies in
+    linear time. Pairs within the class that this gives need no look.
+    """
+    planned = _cut_into_slabs(entries, ANCHOR_SHARE).withColumn("open_slabs", F.lit(1))
+    links = _link_in_tiles(planned, items, find_pairs)
+    unfinished = planned.where("slabs > 1").select(entries.columns)
+    if unfinished.isEmpty():
+        return links
+    return links.union(_link_in_tiles(_around_cores(unfinished, links), items, find_pairs))
+
+
 def with_classes(members: DataFrame, originals: DataFrame, links: DataFrame) -> DataFrame:
     """Add `n_links` and `component_id` to `members`, which have an `id` and a `content` digest.
 
     `originals` has the least `id` and the number of `copies` of each `content`, and `links`
-    comes from `link_in_tiles`. A member whose content is null links with nothing.
+    are those among them. A member whose content is null links with nothing.
     """
     degrees = links.groupBy("id").agg(F.sum("n_links").alias("others"))
-    roots = connected_components(links.select("id", "root").toDF("a", "b"))
-    roots = roots.select(F.col("node").alias("id"), "root")
     linked = originals.select("content", "id", "copies").join(degrees, "id", "left")
-    classes = linked.join(roots, "id", "left").select(
+    classes = linked.join(_roots(links), "id", "left").select(
         "content",
         (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
         F.coalesce("root", "id").alias("component_id"),

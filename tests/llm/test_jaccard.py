@@ -1,6 +1,7 @@
 import random
 from fractions import Fraction
-from itertools import combinations
+from functools import partial
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,8 @@ import pytest
 
 from inktrail.llm import count_tree
 from inktrail.llm.jaccard import drop_near_duplicates, jaccard_join
-from inktrail.llm.queries import similar_documents
+from inktrail.llm.links import link_until_connected
+from inktrail.llm.queries import read_corpus_table, similar_documents
 from tests.builders import tuples
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -73,8 +75,21 @@ def test_classes_and_links_equal_brute_force(spark, width, percent):
     texts += [" ".join(numbers[150 : 150 + length]) for length in range(1, 16)]
     rows = list(zip(draw.sample(range(-500, 500), len(texts)), texts))
     docs = with_clashing_columns(documents_of(spark, rows))
-    found = jaccard_join(docs, width, percent / 100, slab_sets=25)
-    assert tuples(found) == brute_force(rows, width, percent)
+    join = partial(jaccard_join, docs, width, percent / 100, slab_sets=25)
+    expected = brute_force(rows, width, percent)
+    assert tuples(join(count_links=True)) == expected
+    assert tuples(join()) == [row[:3] for row in expected]
+
+
+def test_a_group_of_near_copies_is_connected_without_comparing_all_its_pairs(spark):
+    def all_pairs(tile, left, right):
+        pairs = list(combinations(left, 2) if right is None else product(left, right))
+        return [np.array(pairs).T] if pairs else []
+
+    items = spark.range(1000, numPartitions=2).selectExpr("id", "1L AS copies")
+    entries = items.selectExpr("0 AS block", "id", "1 / 160 AS load")
+    links = link_until_connected(entries, items, all_pairs).toPandas()
+    assert links.id.nunique() == 1000 and links.n_links.sum() < 1000 * 50
 
 
 def test_repeated_and_missing_ids(spark):
@@ -90,4 +105,5 @@ def test_no_rows_give_none(spark):
 def test_on_the_sample_corpus(spark, data_dir):
     docs = pd.read_parquet(f"{data_dir}/documents.parquet")
     expected = brute_force(zip(docs.doc_id, docs.text), 3, 90)
-    assert tuples(similar_documents(spark, data_dir)) == expected
+    assert tuples(similar_documents(spark, data_dir)) == [row[:3] for row in expected]
+    assert tuples(jaccard_join(read_corpus_table(spark, data_dir), 3, 0.9, True)) == expected
