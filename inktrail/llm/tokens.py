@@ -25,11 +25,11 @@ MAX_KNOWN_CHARS = 32
 
 # The last two UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_ENDINGS = [
-    int.from_bytes(chr(point).encode()[-2:]) for point in range(0x80, 0x3001) if chr(point).isspace()
+    int.from_bytes(char.encode()[-2:]) for char in map(chr, range(0x80, 0x3001)) if char.isspace()
 ]
 _LETTERS = list(ascii_letters.encode())
 # Has every kind of cut, to tell whether a tokenizer treats the chunks as it does the whole.
-_PROBE = "It's one  of the,  e.g. a.com...\n\n Été   à 3.14,x\n\tend. (New York),\n中文 。 \n"
+_PROBE = "It's one  of the,  e.g. a.com...\n\n Été \u00a0 à 3.14,x\n\tend. (New York),\n中文 。 \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

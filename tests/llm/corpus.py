@@ -3,6 +3,7 @@
 import random
 import re
 from collections.abc import Iterable
+from itertools import cycle, islice
 
 import duckdb
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ ODD_TEXTS = [
     "\n",
     "one",
     "Two  Words\n",
-    "Été  İß   à́ ΣΑΣ \u0085 x\x1c y",
+    "Été\u00a0 İß \u2003 à\u0301 ΣΑΣ \u0085 x\x1c y",
     "中文。 🖊🖊 \x00 it's 3.14, <|endoftext|>  <|endoftext|> a\n \n  b ",
     "x" * 20_000,
 ]
@@ -43,9 +44,9 @@ def with_clashing_columns(rows):
 
 def prose(draw: random.Random, words: int, syllables=("ka", "lo", "mi", "ren", "tu", "sha", "ve")):
     """Sentences of invented words, eight words to a sentence and five sentences to a line."""
-    ends = {7: ". ", 15: ". ", 23: ". ", 31: ". ", 39: ".\n"}
-    text = "".join("".join(draw.choices(syllables, k=3)) + ends.get(n % 40, " ") for n in range(words))
-    return text.rstrip(". \n") + "."
+    sentence = [*" " * 7, ". "]
+    gaps = islice(cycle([*sentence * 4, *sentence[:-1], ".\n"]), words)
+    return "".join("".join(draw.choices(syllables, k=3)) + gap for gap in gaps).rstrip(". \n") + "."
 
 
 def words_of(text):

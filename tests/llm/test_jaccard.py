@@ -34,7 +34,8 @@ def brute_force(texts, width, percent):
         return shared and 100 * shared >= percent * (len(a) + len(b) - shared)
 
     sets = {doc_id: shingles(text) for doc_id, text in texts}
-    classes = classes_of(sets, [(a, b) for a, b in combinations(sets, 2) if links(sets[a], sets[b])])
+    linked = [(a, b) for a, b in combinations(sets, 2) if links(sets[a], sets[b])]
+    classes = classes_of(sets, linked)
     return sorted((doc_id, len(sets[doc_id]), *classes[doc_id]) for doc_id in sets)
 
 

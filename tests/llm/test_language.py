@@ -37,7 +37,7 @@ def test_whole_texts_are_judged_and_odd_ones_are_undetermined(spark):
     labelled += [(1, None, "aa"), (2, "unlabelled", None)]
     model = fit_language_model(with_clashing_columns(documents_of(spark, labelled)))
     late_change = prose(draw, 20_000, SYLLABLES["aa"]) + prose(draw, 60_000, SYLLABLES["bb"])
-    texts = [None, "", "12 … ́", "KALOMI", "本の語", late_change, (None, "olzü"), (3, "KALOMI")]
+    texts = [None, "", "12 … \u0301", "KALOMI", "本の語", late_change, (None, "olzü"), (3, "KALOMI")]
     judged = identify_language(with_clashing_columns(documents_of(spark, texts)), model)
     assert [row.lang_pred for row in judged.collect()] == [*["und"] * 3, *"aa cc bb bb aa".split()]
     assert all((row.lang_pred == "und") == (row.score == 0) for row in judged.collect())

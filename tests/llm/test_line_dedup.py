@@ -19,7 +19,7 @@ def test_a_shared_line_stays_only_in_the_largest_document(spark):
         "menu\nown\nMenu",
         "🖊🖊🖊\nÉtat\ntwice",
         "🖊🖊🖊\nétat\ntwice\ntwice",
-        "🖊🖊🖊\nétat\n menu",
+        "🖊🖊🖊\nétat\n\u00a0menu",
     ]
     untouched = [(n, text, text.count("\n") + 1, 0) for n, text in enumerate(texts)]
     assert deduplicated(spark, texts) == [(0, "a\nb\n", 5, 2), (1, "", 1, 1), *untouched[2:]]
@@ -27,7 +27,8 @@ def test_a_shared_line_stays_only_in_the_largest_document(spark):
 
 def test_rows_with_one_id_are_one_document_and_null_is_the_smallest(spark):
     rows = [(1, "rare\nmenu"), (1, "rare\nmenu"), (1, "menu\nrare"), (None, "menu"), (2, "menu")]
-    assert deduplicated(spark, rows) == [(None, "", 1, 1), *[(1, "rare", 2, 1)] * 3, (2, "menu", 1, 0)]
+    expected = [(None, "", 1, 1), *[(1, "rare", 2, 1)] * 3, (2, "menu", 1, 0)]
+    assert deduplicated(spark, rows) == expected
 
 
 def test_odd_and_very_long_texts_and_no_rows(spark):

@@ -27,7 +27,8 @@ def expected_targets(sizes):
 
 def test_totals_run_through_a_group_that_fills_several_slices(spark):
     rows = [(("hot", "hot", None, str(n))[n % 4], n) for n in range(200)]
-    totals = with_totals_before(frame(spark, "key string, n int", rows), ["key"], ["n"], t=F.col("n"))
+    numbers = frame(spark, "key string, n int", rows)
+    totals = with_totals_before(numbers, ["key"], ["n"], total=F.col("n"))
     expected = {(key, n, sum(m for other, m in rows[:n] if other == key)) for key, n in rows}
     assert set(tuples(totals)) == expected
 

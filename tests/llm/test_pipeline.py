@@ -57,7 +57,8 @@ def test_the_mix_repeats_a_small_source_and_thins_a_large_one(stages):
 
 def test_every_reading_is_packed(stages):
     pieces = stages["pack_sequences"]
-    assert Counter(row.doc_id for row in pieces if not row.piece) == ids_after(stages, "mix_sources")
+    readings = Counter(row.doc_id for row in pieces if row.piece == 0)
+    assert readings == ids_after(stages, "mix_sources")
     assert len({(row.sequence_id, row.offset) for row in pieces}) == len(pieces)
     assert max(row.offset + row.length for row in pieces) == 4096
 

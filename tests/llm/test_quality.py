@@ -62,7 +62,8 @@ def test_measures_of_odd_texts_equal_brute_force(spark):
     texts += [" ".join(words) for words in (unique, unique[1:], unique + ["a"] * 50)]
     texts += [" ".join(unique + ["a"] * 51)] * 2
     judged = judge_quality(with_clashing_columns(documents_of(spark, texts)))
-    assert tuples(judged, "doc_id", *MEASURES) == [(n, *measures_of(t)) for n, t in enumerate(texts)]
+    expected = [(n, *measures_of(text)) for n, text in enumerate(texts)]
+    assert tuples(judged, "doc_id", *MEASURES) == expected
     assert judge_quality(documents_of(spark, [None])).first().n_words == 0
     assert judge_quality(documents_of(spark, [])).isEmpty()
 
@@ -70,7 +71,8 @@ def test_measures_of_odd_texts_equal_brute_force(spark):
 def test_verdicts_on_the_sample_corpus_agree_with_its_labels(spark, data_dir):
     judged = quality_verdicts(spark, data_dir).toPandas()
     judged = judged.merge(pd.read_parquet(f"{data_dir}/documents.parquet"))
-    assert list(judged[list(MEASURES)].itertuples(index=False)) == list(map(measures_of, judged.text))
+    measured = judged[list(MEASURES)].itertuples(index=False)
+    assert list(measured) == list(map(measures_of, judged.text))
     labelled = judged[judged.n_words >= 50].merge(pd.read_parquet(f"{data_dir}/labels.parquet"))
     kept = labelled.groupby("quality").kept.mean()
     assert kept[1] >= 0.97 and kept[0] <= 0.1

@@ -11,7 +11,7 @@ from inktrail.llm import tokens
 from inktrail.llm.tokens import text_encoder, tokenizer_file
 
 FRAGMENTS = [
-    *" \n\t\r.,'!aZé1中🖊\x00\x1c\x85\xa0́ ᠎  　Σİ",
+    *" \n\t\r.,'!aZé1中🖊\x00\x1c\x85\xa0\u0301\u1680\u180e\u2009\u2028\u3000Σİ",
     *("  ", "\n\n", "'s", "'ll", "the", "...", "<|endoftext|>"),
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), min_size=1)

@@ -45,7 +45,7 @@ CASES = {
 
 def test_the_sweep_finds_every_prefix_and_splits_a_hot_key(spark):
     draw = random.Random(11)
-    keys = ["".join(draw.choices("ab\x00￿🖊", k=draw.randrange(5))) for _ in range(500)]
+    keys = ["".join(draw.choices("ab\x00\uffff🖊", k=draw.randrange(5))) for _ in range(500)]
     prefixes, keys = sorted({"", "a", "ab", "abb", *keys[:150]}), keys + ["abb"] * 1500
     joined = join_prefixes(
         frame(spark, "item int, key string", enumerate(keys)),
