@@ -76,7 +76,7 @@ def _due_changes(spark: SparkSession, data_dir: str, now: datetime) -> DataFrame
 
 
 def _written_between(before: Snapshot, after: Snapshot) -> DataFrame:
-    written = after.read(TRACED_ENVELOPES).where(F.col("written_in") > before.version)
+    written = after.read(TRACED_ENVELOPES).where(F.col("written_in") > before.number)
     return compare_written(before.read(ENVELOPES), written)
 
 

@@ -54,8 +54,8 @@ def refresh_extract(output: str, envelopes: DataFrame, recipients: DataFrame) ->
         raise FileExistsError(f"{output} holds view folders, but is not an extract")
     for name, created_at in DETAIL_VIEWS.items():
         views[name] = views[name].withColumn("year_month", month_label(F.col(created_at)))
-    exports = (partial(_export, n, view, f"{output}/{refresh}/new/{n}") for n, view in views.items())
-    run_together(spark, *exports)
+    aside = f"{output}/{refresh}/new"
+    run_together(spark, *(partial(_export, name, views[name], f"{aside}/{name}") for name in views))
     for name in views:
         if extract.contains(name):
             extract.move(name, f"{refresh}/previous/{name}")

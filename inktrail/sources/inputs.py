@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from inktrail.schemas import ENVELOPES, RECIPIENTS, SYNCED_TABLES, Table
-from inktrail.sources.store import Snapshot, Store
+from inktrail.sources.store import EARLIER_COMMITS, Snapshot, Store
 from inktrail.sources.tables import read_parquet
 
 
@@ -38,4 +38,5 @@ def adopt_tables(store: Store, data_dir: str) -> Snapshot:
     source, seed = Store(store.spark, str(data_dir)).snapshot(), store.begin_first()
     for table in SYNCED_TABLES:
         seed.adopt(table, source.folders(table) if source.version else table_path(data_dir, table))
+    seed.marks[EARLIER_COMMITS] = source.number
     return seed.commit()

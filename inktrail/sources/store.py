@@ -21,6 +21,9 @@ from inktrail.schemas import Table
 from inktrail.sources.files import Folder
 from inktrail.sources.tables import empty_table
 
+# The mark of a store that was started from another: how many commits that one had.
+EARLIER_COMMITS = "earlier_commits"
+
 # The name of the only part of a table that is not divided.
 _WHOLE = "*"
 
@@ -98,6 +101,11 @@ class Snapshot:
     parts: dict[str, dict[str, str]] = field(default_factory=dict)
     marks: dict[str, object] = field(default_factory=dict)
 
+    @property
+    def number(self) -> int:
+        """The commit's place in the history of the rows, which may have begun in another store."""
+        return self.marks.get(EARLIER_COMMITS, 0) + self.version
+
     def holds(self, table: Table) -> bool:
         """Whether the table was ever written, even without rows."""
         return table.name in self.parts

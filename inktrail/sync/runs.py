@@ -121,7 +121,7 @@ def _stage_merge(
     order = [column for column in (*DOCUMENT_ORDER, "pos", "origin") if column in changes.columns]
     stored = run.read(table).select("id", *table.unique, "origin", *DOCUMENT_ORDER)
     merge = plan_merge(stored, changes, table.unique, order, guard, parsed.select("envelope_id"))
-    run.merge(table, merge.rows.withColumn("written_in", F.lit(run.version)), merge.ids)
+    run.merge(table, merge.rows.withColumn("written_in", F.lit(run.number)), merge.ids)
 
 
 def _stage_quarantine(run: Transaction, parsed: DataFrame, rejects: DataFrame) -> None:
@@ -159,7 +159,7 @@ def stage_documents(
     that they must have, and `envelope_done` if only their recipients are still to be written.
     """
     spark, position = run.store.spark, ["origin", *DOCUMENT_ORDER]
-    defaults = {"origin": origin, "arrived_in": run.version, "envelope_done": False}
+    defaults = {"origin": origin, "arrived_in": run.number, "envelope_done": False}
     absent = defaults.keys() - set(documents.columns)
     parsed = parse_documents(documents.withColumns({c: F.lit(defaults[c]) for c in sorted(absent)}))
     if "requested_id" in documents.columns:

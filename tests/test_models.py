@@ -107,7 +107,8 @@ def test_a_subjects_last_word_is_learned_and_a_fit_must_converge(spark, monkeypa
         return {"subject": subject, "status": status, "sent_at": datetime(2024, 5, 1)}
 
     history = [envelope("final", "completed"), envelope("draft", "voided")] * 50
-    envelopes = envelopes_of(spark, [envelope("final", "sent"), envelope("draft", "sent"), *history])
+    pending = [envelope("final", "sent"), envelope("draft", "sent")]
+    envelopes = envelopes_of(spark, pending + history)
     examples = completion.completion_examples(envelopes, recipients_of(spark, []), TRAIN_BEFORE)
     scores = completion.score_completion(completion.fit_completion(examples), examples)
     (_, final), (_, draft) = tuples(scores, "envelope_id", "p_complete")

@@ -5,6 +5,8 @@ from datetime import datetime, timedelta
 import pytest
 
 from inktrail.schemas import ENVELOPE_DOCS, ENVELOPE_FEED, ENVELOPES, RECIPIENTS, SYNC_STATE
+from inktrail.sources.inputs import adopt_tables
+from inktrail.sources.store import Store
 from inktrail.sync import checkpoint
 from inktrail.sync.remote import LandedAnswers, refetch_envelopes
 from inktrail.sync.repairs import replay_quarantine, restore_newest
@@ -143,6 +145,17 @@ def test_a_replay_leaves_what_later_runs_of_any_kind_wrote(spark, store, later_r
     assert recipients(store) == [(1, "a", "1", "completed"), (2, "a", "2", "sent")]
 
 
+def test_a_store_started_from_another_continues_its_order_of_arrival(spark, store, tmp_path):
+    for _ in range(3):
+        store.begin().commit()
+    sync_feed(store, feed_of(spark, document("a")), answers_of(spark), YESTERDAY)
+    successor = Store(spark, str(tmp_path / "successor"))
+    adopt_tables(successor, store.root)
+    sync_feed(successor, feed_of(spark, None, {"envelopeId": "a"}), answers_of(spark), NOW)
+    replay_quarantine(successor, answers_of(spark, a=document("a", "completed")["recipients"]), NOW)
+    assert recipients(successor) == [(1, "a", "1", "completed")]
+
+
 def test_a_document_that_passes_in_any_run_leaves_the_quarantine(spark, store):
     feed = feed_of(spark, {"envelopeId": "a"}, None)
     sync_feed(store, feed, answers_of(spark), YESTERDAY)
