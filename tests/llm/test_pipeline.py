@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -63,6 +64,16 @@ def test_every_reading_is_packed(stages):
     assert max(row.offset + row.length for row in pieces) == 4096
 
 
+def test_sequences_follow_the_order_of_the_files(spark, monkeypatch):
+    small_partitions = partial(corpus_pipeline.pack_best_fit, partition_pieces=20)
+    monkeypatch.setattr(corpus_pipeline, "pack_best_fit", small_partitions)
+    docs = documents_of(spark, ["word " * (100 - n) for n in range(100)])
+    written = stage(docs.repartitionByRange(4, -docs.doc_id).sortWithinPartitions("text"), "mix")
+    placed = corpus_pipeline.pack_sequences(spark, written, "")
+    sequences = [row.sequence_id for row in placed.orderBy(-placed.doc_id).collect()]
+    assert sequences == sorted(sequences) and len(set(sequences)) == 5
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents_of(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
