@@ -29,7 +29,7 @@ _MAX_CELL_BITS = 32
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     """Rows scaled by powers of two, which changes no cosine and keeps squares from overflowing."""
-    rows = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     _, exponents = np.frexp(np.abs(rows).max(axis=1, keepdims=True))
     return np.ldexp(rows, -exponents)
 
@@ -121,14 +121,17 @@ class CollisionSearch:
                 i, j = i[i < j], j[i < j]
             for start in range(0, len(i), pairs_at_once):
                 a, b = left[i[start:][:pairs_at_once]], others[j[start:][:pairs_at_once]]
+                is_new = (earlier[a] != earlier[b]).all(axis=1)
+                a, b = a[is_new], b[is_new]
                 cosines = np.einsum("ij,ij->i", vectors[a], vectors[b]) / (norms[a] * norms[b])
-                linked = (cosines >= self.threshold) & (earlier[a] != earlier[b]).all(axis=1)
-                yield a[linked], b[linked]
+                yield a[cosines >= self.threshold], b[cosines >= self.threshold]
 
 
 def _members(embeddings: DataFrame) -> DataFrame:
     """One row per `id`. Those that can link have a `content`: a digest of label and vector."""
-    given = F.struct("label", F.col("embedding").cast("array<double>").alias("vector"))
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    given = F.struct("label", vector.alias("vector"))
     rows = embeddings.select(F.col("vec_id").cast("bigint").alias("id"), given.alias("given"))
     rows = rows.where(F.isnotnull("id")).groupBy("id").agg(F.max("given").alias("given"))
     finite = F.forall("given.vector", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
