@@ -71,9 +71,12 @@ def plan_merge(
     ).first()
     queue = ordered_groups(winners.where(F.isnull("id")), [], ["first"], row_count=new)
     inserts = queue.scan(place=row_number()).rows.selectExpr(f"{last_id}L + place AS id", "last.*")
-    ids = winners.where(F.isnotnull("id")).select("id", "last.*").union(inserts)
-    ids = F.broadcast(ids) if written <= MAX_BROADCAST_IDS else ids
-    return Merge(changes.join(ids, list(order)).select("id", *changes.columns), ids)
+    updates = winners.where(F.isnotnull("id")).select("id", "last.*")
+    placed = updates.union(inserts)
+    ids = updates.select("id").union(stored.sparkSession.range(last_id + 1, last_id + new + 1))
+    if written <= MAX_BROADCAST_IDS:
+        placed, ids = F.broadcast(placed), F.broadcast(ids)
+    return Merge(changes.join(placed, list(order)).select("id", *changes.columns), ids)
 
 
 def upsert(

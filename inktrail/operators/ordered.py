@@ -172,5 +172,7 @@ def ordered_groups(
         row_count = rows.count()
     rows = rows.withColumn(_SLICE, F.lit(0))
     borders = slice_borders(rows, row_count, keys, order)
-    sliced = rows if borders is None else _number_slices(rows, borders)
-    return OrderedGroups(sliced, keys, order, borders)
+    if borders is not None:
+        return OrderedGroups(_number_slices(rows, borders), keys, order, borders)
+    # One group that needs no cut fits one task, which can gather it without a shuffle.
+    return OrderedGroups(rows if keys else rows.coalesce(1), keys, order, None)

@@ -44,6 +44,14 @@ def _part(table: Table) -> Column:
     return F.expr(f"coalesce(CAST({table.part} AS STRING), 'none')")
 
 
+def _gathered(table: Table, rows: DataFrame) -> DataFrame:
+    """Typed rows, each part's together, so that not every task writes a file for every part."""
+    rows = _typed(table, rows)
+    if not table.part:
+        return rows
+    return rows.withColumn("part", _part(table)).hint("rebalance", "part").drop("part")
+
+
 @dataclass(frozen=True)
 class Store:
     """The store at `root`. An empty or missing folder is a store whose tables are all empty."""
@@ -137,7 +145,7 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self.parts[table.name] = self._write(table, _typed(table, rows))
+        self.parts[table.name] = self._write(table, _gathered(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to an undivided log, as a part of their own, and return them as written."""
@@ -153,13 +161,14 @@ class Transaction(Snapshot):
         twice. It needs only the columns of the key and the part. Other parts stay as they are.
         """
         affected, folders = rows if affected is None else affected, self.folders(table)
-        rows, touched = _typed(table, rows), set(folders)
+        rows, touched = _gathered(table, rows), set(folders)
         if len(folders) > 1:
             touched = set(affected.agg(F.collect_set(_part(table))).first()[0])
-            rows = rows.withColumn("part", _part(table)).hint("rebalance", "part").drop("part")
-        if stored := [folders[part] for part in touched & folders.keys()]:
-            keys = affected.select(*table.key)
-            rows = join_null_safe(self._scan(table, stored), keys, table.key, "anti").union(rows)
+        if paths := [folders[part] for part in touched & folders.keys()]:
+            stored = self._scan(table, paths)
+            kept = join_null_safe(stored, affected.select(*table.key), table.key, "anti")
+            is_scattered = _WHOLE in folders and len(stored.inputFiles()) > 1
+            rows = rows.union(_gathered(table, kept) if is_scattered else kept)
         others = {part: self.parts[table.name][part] for part in folders.keys() - touched}
         self.parts[table.name] = others | self._write(table, rows)
 

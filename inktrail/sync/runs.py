@@ -173,7 +173,7 @@ def stage_documents(
             _stage_merge(run, TRACED_ENVELOPES, rows, parsed, guard)
 
         def stage_records(verdicts: DataFrame) -> RunSummary:
-            rejects = materialize(reject_rows(verdicts, *position).hint("rebalance"))
+            rejects = materialize(reject_rows(verdicts, *position))
             _stage_quarantine(run, parsed, rejects)
             summary = _summarize(parsed, rejects)
             _stage_log(run, summary, now, origin)

@@ -1,5 +1,8 @@
 import random
 
+import pytest
+
+from inktrail.operators import merge as merge_module
 from inktrail.operators.merge import upsert
 from tests.builders import frame, tuples
 
@@ -20,7 +23,9 @@ def merge_one_by_one(stored, changes):
     return sorted((number, a, b, value) for (a, b), (number, value) in table.items())
 
 
-def test_the_last_change_replaces_the_whole_row(spark):
+@pytest.mark.parametrize("broadcast_up_to", [0, merge_module.MAX_BROADCAST_IDS])
+def test_the_last_change_replaces_the_whole_row(spark, monkeypatch, broadcast_up_to):
+    monkeypatch.setattr(merge_module, "MAX_BROADCAST_IDS", broadcast_up_to)
     stored = [(3, "x", None, 1), (7, "y", "1", 2)]
     changes = [(9, "x", None, None), (2, "x", None, 5), (5, "x", "", 6), (4, "x", ".", 7)]
     assert merge(spark, stored, changes) == [
