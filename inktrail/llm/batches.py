@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Working arrays are some twenty times as large as the text that they describe.
-SLICE_BYTES = 2**22
+SLICE_BYTES = 2**20
 
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.LargeStringArray]]:

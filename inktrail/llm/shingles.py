@@ -22,7 +22,7 @@ from inktrail.llm.batches import (
 from inktrail.llm.staging import shuffle_partitions
 
 # The shingles of about this much text are counted in one call.
-BUCKET_TEXT_BYTES = 2**24
+BUCKET_TEXT_BYTES = 2**23
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _POSTINGS = "bucket long, prints binary, owners binary, repeats binary, sizes binary"

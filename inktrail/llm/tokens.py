@@ -5,23 +5,24 @@ and only chunks that a worker has not met lately go through the tokenizer.
 """
 
 import os
-from array import array
 from collections.abc import Callable
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from inktrail.llm.batches import cut_bytes, raw_bytes
+from inktrail.llm.batches import cut_bytes, offsets_of, raw_bytes
 
 # Ids are passed around as bytes of this type.
 ID_TYPE = np.dtype("<u4")
-# A worker forgets its chunks when it knows this many, which take about 150 MB.
-MAX_KNOWN_CHUNKS = 2**20
-# Longer chunks seldom return and are not remembered.
-MAX_KNOWN_CHARS = 32
+# A worker remembers 2 ** this many chunks, in 64 bytes each. Long ones seldom return.
+CACHE_BITS = 20
+_CHUNK_BYTES, _CHUNK_IDS = 24, 10
+# Odd multipliers of the hash that picks a chunk's slot.
+_SPREAD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 # The last two UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_ENDINGS = [
@@ -50,24 +51,55 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
-def _chunk_ids(chunks: list[str], tokenizer: Tokenizer, known: dict[str, bytes]) -> list[bytes]:
-    if len(known) > MAX_KNOWN_CHUNKS:
-        known.clear()
-    ids = list(map(known.get, chunks))
-    missing = [place for place, found in enumerate(ids) if found is None]
-    for first in range(0, len(missing), 256):
-        places = missing[first : first + 256]
-        new = [chunks[place] for place in places]
-        encodings = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        for place, chunk, encoding in zip(places, new, encodings):
-            ids[place] = array("I", encoding.ids).tobytes()
-            if len(chunk) <= MAX_KNOWN_CHARS:
-                known[chunk] = ids[place]
-    return ids
+def _as_rows(values: np.ndarray, offsets: np.ndarray, width: int, filler: int) -> np.ndarray:
+    """One row for each run of `values`, cut or filled up to `width`."""
+    rows = sliding_window_view(np.pad(values, (0, width)), width)[offsets[:-1]]
+    return np.where(np.arange(width) < np.diff(offsets)[:, None], rows, filler)
+
+
+class _ChunkEncoder:
+    """A tokenizer behind a cache of fixed size, in which a chunk displaces the one in its slot.
+
+    A slot holds the chunk's own bytes, filled up with one that UTF-8 never uses, and its ids
+    plus 1, filled up with 0.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._keys = np.zeros((2**CACHE_BITS, _CHUNK_BYTES // 8), np.uint64)
+        self._ids = np.zeros((2**CACHE_BITS, _CHUNK_IDS), ID_TYPE)
+
+    def encode(self, chunks: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """The ids of each chunk."""
+        data, offsets = raw_bytes(chunks)
+        keys = _as_rows(data, offsets, _CHUNK_BYTES, 0xFF).view(np.uint64)
+        slots, is_short = (keys @ _SPREAD) >> (64 - CACHE_BITS), np.diff(offsets) < _CHUNK_BYTES
+        is_new = ~is_short | (self._keys[slots] != keys).any(axis=1)
+        known = self._ids[slots[~is_new]]
+
+        new_ids, new_lengths = self._tokenize(chunks.filter(is_new).to_numpy(False).tolist())
+        fitting = np.flatnonzero(is_short[is_new] & (new_lengths <= _CHUNK_IDS))
+        taken, first = np.unique(slots[is_new][fitting], return_index=True)
+        new_rows = _as_rows(new_ids + 1, offsets_of(new_lengths), _CHUNK_IDS, 0)
+        self._keys[taken], self._ids[taken] = keys[is_new][fitting[first]], new_rows[fitting[first]]
+
+        ids = np.concatenate([known[known > 0] - 1, new_ids], dtype=ID_TYPE)
+        ends = offsets_of(np.append(np.count_nonzero(known, axis=1), new_lengths))
+        places = np.where(is_new, len(known) + np.cumsum(is_new), np.cumsum(~is_new)) - 1
+        return cut_bytes(ids, ends * ID_TYPE.itemsize, pa.large_binary()).take(places)
+
+    def _tokenize(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = [], []
+        for first in range(0, len(chunks), 256):
+            some = chunks[first : first + 256]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids += encoding.ids
+                lengths.append(len(encoding))
+        return np.array(ids, ID_TYPE), np.array(lengths, np.int64)
 
 
 def _encode(
-    texts: pa.LargeStringArray, tokenizer: Tokenizer, end_id: int, known: dict, may_cut: bool
+    texts: pa.LargeStringArray, encoder: _ChunkEncoder, end_id: int, may_cut: bool
 ) -> tuple[np.ndarray, np.ndarray]:
     data, text_offsets = raw_bytes(texts)
     is_border = np.zeros(len(data) + 1, bool)
@@ -76,14 +108,14 @@ def _encode(
     is_border[text_offsets] = True
     borders = np.flatnonzero(is_border)
     chunks = cut_bytes(data, borders, pa.large_string()).dictionary_encode()
-    entries = _chunk_ids(chunks.dictionary.to_numpy(False).tolist(), tokenizer, known)
+    end = pa.array([np.array(end_id, ID_TYPE).tobytes()], pa.large_binary())
+    table = pa.concat_arrays([encoder.encode(chunks.dictionary), end])
 
     first_chunks = np.searchsorted(borders, text_offsets)
-    with_ends = np.insert(chunks.indices.to_numpy(), first_chunks[1:], len(entries))
-    table = pa.array([*entries, array("I", [end_id]).tobytes()], pa.large_binary())
+    with_ends = np.insert(chunks.indices.to_numpy(), first_chunks[1:], len(table) - 1)
     ids, offsets = raw_bytes(table.take(with_ends))
     starts = offsets[first_chunks + np.arange(len(first_chunks))] // ID_TYPE.itemsize
-    return ids.view(np.uint32).astype(ID_TYPE, copy=False), starts
+    return ids.view(ID_TYPE), starts
 
 
 def text_encoder(
@@ -97,14 +129,16 @@ def text_encoder(
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    in_chunks, _ = _encode(pa.array([_PROBE], pa.large_string()), tokenizer, end_id, {}, True)
+    probe = pa.array([_PROBE], pa.large_string())
+    in_chunks, _ = _encode(probe, _ChunkEncoder(tokenizer), end_id, may_cut=True)
     may_cut = in_chunks[:-1].tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
-    # Each worker unpacks a broadcast once, so its tasks share one memory of chunks.
-    shared = spark.sparkContext.broadcast((tokenizer, {}))
+    # Each worker unpacks a broadcast once, so its tasks find the same cache in it.
+    shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def encode(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        own_tokenizer, known = shared.value
-        return _encode(texts, own_tokenizer, end_id, known, may_cut)
+        if "encoder" not in shared.value:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            shared.value["encoder"] = _ChunkEncoder(shared.value["tokenizer"])
+        return _encode(texts, shared.value["encoder"], end_id, may_cut)
 
     return encode

@@ -35,10 +35,14 @@ def test_chunks_encode_like_whole_texts(encoders, texts):
     assert_same_ids(*encoders, texts)
 
 
-def test_a_full_memory_of_chunks_changes_nothing(encoders, monkeypatch):
-    monkeypatch.setattr(tokens, "MAX_KNOWN_CHUNKS", 2)
-    for text in ("a b c d", "c d e", "e a"):
-        assert_same_ids(*encoders, [text])
+def test_chunks_that_displace_each_other_or_fit_no_slot(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_BITS", 2)
+    path = tokenizer_file("word_bpe_49k.json")
+    encode, tokenizer = text_encoder(spark, path, 7), Tokenizer.from_file(path)
+    at_the_limits = [letter * n for letter in "a7\x00" for n in (10, 11, 23, 24, 25)]
+    for text in ("a b c d e f g", "g c h", *at_the_limits):
+        for _ in range(2):
+            assert_same_ids(encode, tokenizer, [text])
 
 
 def test_a_tokenizer_that_marks_the_start_gets_whole_texts(spark, tmp_path):
