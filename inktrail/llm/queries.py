@@ -12,7 +12,7 @@ from inktrail.llm.line_dedup import drop_shared_lines
 from inktrail.llm.mixing import Curriculum, assign_positions, drifting_schedules, measure_documents
 from inktrail.llm.packing import cut_into_pieces, pack_best_fit
 from inktrail.llm.quality import judge_quality
-from inktrail.llm.signatures import SIGNATURES, Signature
+from inktrail.llm.signatures import BASE_PHRASES
 from inktrail.llm.staging import stage, with_totals_before
 from inktrail.llm.token_shards import write_token_shards
 from inktrail.llm.tokens import tokenizer_file
@@ -21,13 +21,6 @@ from inktrail.session import new_folder
 
 SEQUENCE_TOKENS = 4096
 
-# Phrases that are reported wherever they stand, even within a more specific statement.
-BASE_PHRASES = (
-    Signature("cc-by", "cc", "cc by", 60),
-    Signature("gpl", "general", "general public license", 60),
-    Signature("reserved", "reserved", "all rights reserved", 60),
-)
-
 URL_RULES = (
     ("net", "/", BLOCK),
     ("example.net", "/en/", ALLOW),
@@ -92,12 +85,12 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licenses that each document names, and where the base phrases stand."""
+    """The licenses that each document names, and where base phrases stand, suppressed or not."""
 
     def listed(labels: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
-    scans = scan_licenses(read_corpus_table(spark, data_dir), (*BASE_PHRASES, *SIGNATURES))
+    scans = scan_licenses(read_corpus_table(spark, data_dir))
     base = F.filter("detections", lambda found: found["rule"] < len(BASE_PHRASES))
     findings = named(
         n_base=F.size(base).cast("bigint"),

@@ -286,7 +286,15 @@ no-training    training    not be used for (?:ai|machine learning|model) trainin
 no-training    mining      text and data mining (?:rights )?(?:is|are) (?:reserved|prohibited)
 """
 
+# The commonest statements in their barest form. They are the first rules.
+BASE_PHRASES = (
+    Signature("cc-by", "cc", "cc by", 60),
+    Signature("gpl", "general", "general public license", 60),
+    Signature("reserved", "reserved", "all rights reserved", 60),
+)
+
 SIGNATURES = (
+    *BASE_PHRASES,
     *_signatures(100, IDENTIFIERS),
     *_signatures(90, DENIALS),
     *_signatures(90, WORDINGS),

@@ -6,8 +6,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from inktrail.llm.licenses import WORD, scan_licenses
-from inktrail.llm.queries import BASE_PHRASES, license_findings
-from inktrail.llm.signatures import SIGNATURES, Signature
+from inktrail.llm.queries import license_findings
+from inktrail.llm.signatures import BASE_PHRASES, SIGNATURES, Signature
 from tests.builders import tuples
 from tests.llm.corpus import ODD_TEXTS, documents_of, lower_ascii, with_clashing_columns
 
@@ -19,6 +19,7 @@ NOTICES = {
     "This photo is NOT in the\npublic domain.": ["not-open"],
     "Dual: MIT license or Apache License 2.0. © 2021": ["apache-2.0", "copyright", "mit"],
     "Komm mit! Alle Rechte vorbehalten.": ["reserved"],
+    "CC BY-NC 4.0; otherwise all rights reserved.": ["cc-by-nc", "reserved"],
     "They permit licenses in general.": [],
 }
 
