@@ -2,12 +2,12 @@
 
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inktrail.llm.batches import offsets_of, text_slices, text_udf
@@ -75,6 +75,24 @@ class LanguageModel:
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as one Parquet row for each language."""
+        rows = {
+            "language": pa.array(self.languages, pa.string()),
+            "log_prior": self.log_priors,
+            "log_probabilities": pa.array(list(self.log_probabilities), pa.list_(pa.float32())),
+        }
+        settings = {name: F.lit(value) for name, value in asdict(self.hasher).items()}
+        spark.createDataFrame(pa.table(rows)).withColumns(settings).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Read a saved model that knows at least one language."""
+        rows = spark.read.parquet(path).toArrow().sort_by("language")
+        hasher = NgramHasher(rows["longest"][0].as_py(), rows["bits"][0].as_py())
+        matrix = np.stack(rows["log_probabilities"].to_numpy())
+        return cls(hasher, rows["language"].to_pylist(), rows["log_prior"].to_numpy(), matrix)
+
 
 def _count_ngrams(examples: DataFrame, hasher: NgramHasher) -> DataFrame:
     """The `total` of each `(lang, bucket)`. Tasks sum first, so no language is a hot key."""

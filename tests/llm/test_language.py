@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from inktrail.llm import language
-from inktrail.llm.language import NgramHasher, fit_language_model, identify_language
+from inktrail.llm.language import LanguageModel, NgramHasher, fit_language_model, identify_language
 from inktrail.llm.queries import document_languages
 from tests.builders import tuples
 from tests.llm.corpus import documents_of, prose, with_clashing_columns
@@ -50,6 +50,14 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert tuples(judged, "lang_pred", "score") == [("x", 0.5)] * 2
 
 
+def test_a_saved_model_judges_alike(spark, tmp_path):
+    docs = documents_of(spark, [(1, "ab", "y"), (2, "ba", "x"), (3, "b", "x")])
+    model = fit_language_model(docs, NgramHasher(longest=2, bits=10))
+    model.save(spark, path := str(tmp_path / "model"))
+    loaded = LanguageModel.load(spark, path)
+    assert tuples(identify_language(docs, loaded)) == tuples(identify_language(docs, model))
+
+
 def test_without_examples_nothing_is_known(spark):
     model = fit_language_model(documents_of(spark, []))
     assert identify_language(documents_of(spark, ["text"]), model).first().lang_pred == "und"
