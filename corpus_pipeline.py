@@ -1,9 +1,14 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`. Its result is written as Parquet to the shared folder
-and read again as the next stage's `docs`.
+and read again as the next stage's `docs`. Columns other than `DOCUMENT_COLUMNS` are dropped, and
+nulls, empty texts and repeated rows fare as the stage's operator says. Run it with
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data> <output>
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +19,7 @@ from inktrail.llm.packing import pack_best_fit
 from inktrail.llm.quality import clean_documents
 from inktrail.llm.queries import SEQUENCE_TOKENS, read_corpus_table, training_pieces, training_plan
 from inktrail.llm.staging import stage
+from inktrail.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
@@ -70,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the placed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
