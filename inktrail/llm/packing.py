@@ -3,7 +3,7 @@
 Only documents longer than a sequence are cut (Ding et al., 2024). The pieces are dealt into
 partitions of bounded size, and each is packed by best-fit decreasing. A partition that meets its
 lower bound is provably optimal and is left alone. The others exchange the pieces of their
-unfilled sequences with their neighbours and pack again. Only lengths move in these rounds.
+unfilled sequences with their neighbours and pack again. Only lengths move in an exchange.
 """
 
 import math
@@ -136,8 +136,8 @@ def pack_best_fit(
 
     Adds `sequence_id`, `offset` (gapless from 0) and the certificate of the sequence's
     partition: `partition_id`, `partition_sequences` and `partition_bound`. Columns of these
-    names are replaced and all others kept. Exchanges end when no two partitions have a gap or a
-    round saves no more than the share `tolerance` of all sequences.
+    names are replaced and all others kept. Exchanges end when no two partitions have a gap or
+    one saves no more than the share `tolerance` of all sequences.
 
     Partitions are random samples, which pack best. With an `order` they are consecutive runs of
     it, so ascending sequence ids keep that order to within a few partitions.

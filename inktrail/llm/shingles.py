@@ -83,7 +83,7 @@ def _home_of(ids: np.ndarray, n_buckets: int) -> np.ndarray:
 def _pack(buckets: np.ndarray, used: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
     """For each of the `used` buckets, the bytes of its values in each of the `columns`."""
     order = np.argsort(buckets, kind="stable")
-    offsets = offsets_of(np.bincount(buckets, minlength=used.max(initial=0) + 1)[used])
+    offsets = np.append(np.searchsorted(buckets[order], used), len(order))
     return {
         name: cut_bytes(values[order].ravel(), offsets * values[:1].nbytes, pa.binary())
         for name, values in columns.items()
@@ -111,7 +111,7 @@ def _postings(ids: np.ndarray, sets: list[np.ndarray], n_buckets: int) -> pa.Rec
     sent = np.diff(offsets_of(once)[offsets_of(sizes)])
 
     buckets, homes = _bucket_of(hashes, n_buckets), _home_of(ids, n_buckets)
-    used, prints = np.flatnonzero(np.bincount(np.append(buckets, homes))), hashes.astype(np.uint32)
+    used, prints = np.union1d(buckets, homes).astype(np.int64), hashes.astype(np.uint32)
     return pa.record_batch(
         {"bucket": used}
         | _pack(buckets[once], used, prints=prints[once], owners=owners[once])
