@@ -50,7 +50,7 @@ def plan_merge(
     row is to be left alone. `among` has some key columns of all changes, if that reads faster.
     """
     position, held = F.struct(*order), F.col("held")
-    among = changes.select(keys[0]) if among is None else among
+    among = (changes.select(keys[0]) if among is None else among).distinct()
     same = [F.col(f"stored.{key}").eqNullSafe(F.col(f"among.{key}")) for key in among.columns]
     candidates = stored.alias("stored").join(among.alias("among"), same, "semi")
     details = [column for column in stored.columns if stays and column not in ("id", *keys)]

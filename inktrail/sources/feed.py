@@ -9,6 +9,7 @@ from inktrail.functions.timestamps import time_literal
 from inktrail.operators.documents import RECIPIENT_KINDS
 from inktrail.operators.merge import last_versions
 from inktrail.operators.parsing import parse_json
+from inktrail.session import materialize
 
 ANY_STATUS = "any"
 
@@ -47,8 +48,11 @@ def changes_since(feed: DataFrame, since: datetime, *statuses: str) -> DataFrame
 
 
 def look_up_envelopes(requests: DataFrame, feed: DataFrame) -> DataFrame:
-    """The last delivered document of each requested id; `found` is false for unknown ids."""
-    asked = (
+    """The last delivered document of each requested id; `found` is false for unknown ids.
+
+    Checkpointing the ids lets adaptive execution split the join of a looping envelope.
+    """
+    asked = materialize(
         requests.where(F.isnotnull("envelope_id"))
         .groupBy("envelope_id")
         .agg(F.count("*").alias("requests"))

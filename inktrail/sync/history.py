@@ -11,6 +11,7 @@ from inktrail.operators.ordered import (
     row_number,
     running_max,
 )
+from inktrail.session import materialize
 
 
 def status_intervals(snapshots: DataFrame) -> DataFrame:
@@ -53,8 +54,10 @@ def states_as_of(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
         F.struct(F.col("changed_at").alias("at"), F.lit("change").alias("event")),
         F.struct(F.col("fetched_at").alias("at"), F.lit("delivery").alias("event")),
     )
+    # Checkpointing the ids lets adaptive execution split the join of a looping envelope.
+    wanted = materialize(requests.select("envelope_id").distinct())
     events = (
-        snapshots.join(requests.select("envelope_id").distinct(), "envelope_id", "semi")
+        snapshots.join(wanted, "envelope_id", "semi")
         .select("envelope_id", seq, "status", F.inline(happenings))
         .where(F.isnotnull("at"))
         .unionByName(asked.withColumn("event", F.lit("request")), allowMissingColumns=True)
