@@ -3,11 +3,13 @@
 A source's *demand* up to a moment is the integral of its share of the mix. Its documents stand
 in a seeded random queue, which repeats for every epoch. A document is drawn at the moment when
 the demand reaches the middle of its place in that queue. Training reads documents by that moment.
-Where the next document would pass the source's target, the one that best fills the gap goes.
+Where the next document would pass the source's target, the one that best fills the gap goes. If
+no single one fills it well, those that fit move ahead in the queue.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +29,8 @@ class Curriculum:
 
     `schedules` has a `source` and its `weights`, one for each of the `knots`. Knots are moments
     of training, rising from 0 to 1, and shares change linearly between them. Training reads
-    `volume` times the size of the corpus, and no source more than `max_epochs` times.
+    `volume` times the size of the corpus, and no source more than `max_epochs` times. A source's
+    queue is rearranged only where it would miss its target by more than the share `tolerance`.
     """
 
     schedules: DataFrame
@@ -35,6 +38,7 @@ class Curriculum:
     volume: float = 1.0
     max_epochs: int = 3
     seed: int = 0
+    tolerance: float = 0.01
 
     def __post_init__(self):
         if (self.knots[0], self.knots[-1]) != (0, 1) or min(self.spans) <= 0:
@@ -127,7 +131,10 @@ def _moment(demand: Column, curriculum: Curriculum) -> Column:
 
 
 def _with_last_draws(sources: DataFrame, queued: DataFrame) -> DataFrame:
-    """Add the whole `epochs`, the `rest` of the target and the `closer` that best completes it."""
+    """Add the whole `epochs`, the `rest` of the target and the `closer` that best completes it.
+
+    Of the unread documents that fit the gap, `filler` is the longest and `fitting` their mass.
+    """
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     rest = F.col("target") - epochs * F.col("source_size")
     sources = sources.withColumns({"epochs": epochs, "rest": rest})
@@ -135,11 +142,42 @@ def _with_last_draws(sources: DataFrame, queued: DataFrame) -> DataFrame:
     # Between plain scans, adaptive execution can split the joins on a very large source.
     gaps = stage(unread.groupBy("source").agg(F.expr("max(rest - ahead) AS gap")), "gaps")
     helpful = join_null_safe(unread, gaps, ["source"]).where("mass < 2 * gap")
-    closer = F.expr("min(struct(abs(mass - gap) AS miss, ahead, gap)) AS closer")
-    closers = helpful.groupBy("source").agg(closer)
+    closers = helpful.groupBy("source").agg(
+        F.expr("min(struct(abs(mass - gap) AS miss, ahead, gap)) AS closer"),
+        F.expr("max(struct(mass, ahead)) FILTER (WHERE mass <= gap) AS filler"),
+        F.expr("sum(mass) FILTER (WHERE mass <= gap) AS fitting"),
+    )
     return stage(join_null_safe(sources, closers, ["source"], "left"), "sources")
 
 
+def _queues(sizes: DataFrame, sources: DataFrame, curriculum: Curriculum) -> DataFrame:
+    """Each document with the mass `ahead` of it, and with the last draws of its source.
+
+    Only sources that a long document blocks are queued again. That at least halves their gap or
+    uses up the documents that fit, so the passes are logarithmic in the tolerance.
+    """
+    could_improve = F.expr("fitting > closer.gap - closer.miss")
+    is_far = F.col("closer.miss") > curriculum.tolerance * F.col("target")
+    is_blocked = (is_far & could_improve).eqNullSafe(True)
+    next_turn = (
+        F.when(F.expr("ahead + mass <= rest"), 0)
+        .when(F.expr("ahead = filler.ahead"), 1)
+        .when(F.expr("mass <= closer.gap - filler.mass"), 2)
+        .otherwise(3)
+    )
+    lot, mass = F.xxhash64(F.lit(curriculum.seed), "doc_id"), F.col("size") * F.col("copies")
+    waiting = sizes.withColumns({"turn": F.lit(0), "lot": lot, "mass": mass})
+    order, settled = ["turn", "lot", "doc_id", "size"], []
+    while True:
+        queued = stage(with_totals_before(waiting, ["source"], order, ahead=mass), "queues")
+        last_draws = _with_last_draws(sources, queued)
+        queued = join_null_safe(queued, last_draws, ["source"])
+        settled.append(queued.where(~is_blocked))
+        if last_draws.where(is_blocked).isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        waiting = queued.where(is_blocked).withColumn("turn", next_turn).select(waiting.columns)
+
+
 def _demands(curriculum: Curriculum) -> Column:
     """The demands of its source at which a queued document is drawn."""
     mass, ahead, epochs = F.col("mass"), F.col("ahead"), F.col("epochs")
@@ -165,13 +203,9 @@ def assign_positions(sizes: DataFrame, curriculum: Curriculum) -> DataFrame:
     schedules add up. Documents of size 0 are never read. The result depends only on the rows
     and the seed, and no rows give none.
     """
-    lot = F.xxhash64(F.lit(curriculum.seed), "doc_id")
-    shuffled = sizes.withColumns({"lot": lot, "mass": F.col("size") * F.col("copies")})
-    order = ["lot", "doc_id", "size"]
-    queued = stage(with_totals_before(shuffled, ["source"], order, ahead=F.col("mass")), "queues")
-    sources = _with_last_draws(_with_targets(_integrate(sizes, curriculum), curriculum), queued)
+    sources = _with_targets(_integrate(sizes, curriculum), curriculum)
     positions = F.transform(_demands(curriculum), lambda demand: _moment(demand, curriculum))
-    return join_null_safe(queued, sources, ["source"]).select(
+    return _queues(sizes, sources, curriculum).select(
         *sizes.columns, "source_size", "target", positions.alias("positions")
     )
 

@@ -61,6 +61,19 @@ def test_odd_rows_and_sources_that_reach_their_caps(spark):
     assert tuples(training_plan(docs.repartition(5))) == tuples(plan)
 
 
+def test_short_documents_fill_the_gap_before_one_that_is_too_long(spark):
+    rows = [(n, "blocked", 50_000 if n % 10 == 0 else 10 + n % 7) for n in range(300)]
+    rows += [(n, None, 50_000 if n % 3 else 100) for n in range(300, 600)]
+    docs = frame(spark, "doc_id bigint, source string, words bigint", rows)
+    schedules = frame(spark, SCHEDULES, [("blocked", [1, 1]), (None, [2, 2])])
+    curriculum = Curriculum(schedules, volume=9000 / sum(words for *_, words in rows))
+    plan = assign_positions(measure_documents(docs, F.col("words")), curriculum)
+    taken = plan.groupBy("source").agg(F.sum(F.col("size") * F.size("positions")))
+    assert dict(tuples(taken)) == pytest.approx({"blocked": 3000, None: 6000}, rel=0.01)
+    assert tuples(plan, "doc_id") == [(n,) for n in range(600)]
+    assert all(0 <= moment <= 1 for row in plan.collect() for moment in row.positions)
+
+
 def test_no_rows_give_none_and_bad_settings_are_refused(spark):
     docs = documents_of(spark, [])
     assert training_order(docs, training_plan(docs)).isEmpty()
