@@ -7,6 +7,9 @@ others on few, so only pairs that reach a calibrated count have their cosine com
 Counting is done in tiles of bounded size. A label too large to tile cheaply is first dealt,
 several times over, into cells by the signs of further projections. The calibration covers both
 steps, so the same recall holds at every size.
+
+No projection splits a large group of near copies. But vectors within half the threshold's angle
+of one centre all link, by the triangle inequality, so their links are counted and not searched.
 """
 
 import math
@@ -19,12 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.llm.columns import digest, named
-from inktrail.llm.links import Pairs, link_all, with_classes
+from inktrail.llm.links import Pairs, link_around_cliques, with_classes
 from inktrail.llm.staging import stage
 
 _QUERIES_AT_ONCE = 128
 _COMPONENTS_AT_ONCE = 2**18
 _MAX_CELL_BITS = 32
+# More than the rounding error of a cosine, so that no clique holds a pair below the threshold.
+_CLIQUE_MARGIN = 1e-9
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -34,6 +39,16 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return np.ldexp(rows, -exponents)
 
 
+def _dot(a: str, b: str) -> Column:
+    products = F.zip_with(a, b, lambda x, y: x * y)
+    return F.aggregate(products, F.lit(0.0), lambda so_far, x: so_far + x)
+
+
+def _unit(vector: str) -> Column:
+    length = F.aggregate(vector, F.lit(0.0), lambda so_far, x: F.hypot(so_far, x))
+    return F.zip_with(vector, F.array_repeat(length, F.size(vector)), lambda x, by: x / by)
+
+
 @dataclass(frozen=True)
 class CollisionSearch:
     """Finds a pair of cosine `threshold` with probability `recall`, and nearer pairs more surely.
@@ -126,6 +141,19 @@ class CollisionSearch:
                 cosines = np.einsum("ij,ij->i", vectors[a], vectors[b]) / (norms[a] * norms[b])
                 yield a[cosines >= self.threshold], b[cosines >= self.threshold]
 
+    def find_cliques(self, groups: DataFrame) -> DataFrame:
+        """The rows within half the threshold's angle of their group's mean direction."""
+        units = stage(groups.withColumn("unit", _unit("vector")).drop("vector"), "unit-vectors")
+        components = units.select("clique", F.posexplode_outer("unit").alias("axis", "value"))
+        sums = components.groupBy("clique", "axis").agg(F.sum("value").alias("value"))
+        centre = F.sort_array(F.collect_list(F.struct("axis", "value")))["value"]
+        centres = stage(sums.groupBy("clique").agg(centre.alias("centre")), "centres")
+        least_cosine = math.cos(math.acos(self.threshold) / 2) + _CLIQUE_MARGIN
+        lengths = F.sqrt(_dot("unit", "unit") * _dot("centre", "centre"))
+        # A sum shorter than one vector has cancelled out, and its direction may be mere rounding.
+        is_near = _dot("unit", "centre") > least_cosine * F.greatest(lengths, F.lit(1))
+        return units.join(centres, "clique").where(is_near)
+
 
 def _members(embeddings: DataFrame) -> DataFrame:
     """One row per `id`. Those that can link have a `content`: a digest of label and vector."""
@@ -179,8 +207,9 @@ def find_near_vectors(
     twins = members.where(F.isnotnull("content")).groupBy("content", "space")
     originals = twins.agg(*named(id=F.min("id"), copies=F.count("*"), vector=F.first("vector")))
     originals = stage(originals, "distinct-vectors")
-    entries = _deal(originals, search).withColumn("load", F.lit(1 / search.slab_vectors))
+    load = F.lit(1 / search.slab_vectors)
+    entries = stage(_deal(originals, search).withColumn("load", load), "entries")
     items = originals.select("id", "copies", "vector")
-    links = link_all(stage(entries, "entries"), items, search.find_pairs)
+    links = link_around_cliques(entries, items, search.find_pairs, search.find_cliques)
     found = with_classes(members.select("id", "content"), originals, links)
     return found.selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept")

@@ -5,7 +5,8 @@ Items that may link meet in a *block*. A large block is cut into slabs, and each
 a *tile*, the work of one call. A tile reports one row per linked item: how many links it found
 for it, and the least item that they lead to. So a group of near copies never becomes pairs.
 
-Counting links takes every tile, which is quadratic in a block. Classes alone do not.
+Taking every tile is quadratic in a block. A large group of near copies escapes that in two ways:
+classes need no pairs within a known class, and counts need none within a proven clique.
 """
 
 from collections.abc import Callable, Iterable
@@ -21,11 +22,15 @@ from inktrail.operators.graphs import connected_components
 
 # The share of a slab that `link_until_connected` first compares the rest of a block with.
 ANCHOR_SHARE = 1 / 16
+# A block of more slabs than this is worth searching for a clique.
+CROWDED_SLABS = 4
 
 Pairs = Iterable[tuple[np.ndarray, np.ndarray]]
 # Takes a tile and the row numbers of its two slabs, the second None if it has only one.
 # Yields batches of linked pairs of row numbers, each pair once.
 PairFinder = Callable[[pa.RecordBatch, np.ndarray, np.ndarray | None], Pairs]
+# Takes items in groups named by `clique`, and keeps of each group some that all link.
+CliqueFinder = Callable[[DataFrame], DataFrame]
 
 
 def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -102,10 +107,15 @@ def _roots(links: DataFrame) -> DataFrame:
     return roots.select(F.col("node").alias("id"), "root")
 
 
-def _around_cores(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """Plan all tiles but those within a block's *core*: its largest class by the `links` so far."""
-    classed = entries.join(_roots(links), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    classed = stage(classed, "classed-entries")
+def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the `root` of each `id`. An id that `roots` lacks is its own."""
+    marked = rows.join(roots.select("id", "root"), "id", "left")
+    return marked.withColumn("root", F.coalesce("root", "id"))
+
+
+def _around_cores(entries: DataFrame, roots: DataFrame) -> DataFrame:
+    """Plan all tiles but those within a block's *core*: its largest class of one known root."""
+    classed = stage(_rooted(entries, roots), "classed-entries")
     classes = classed.groupBy("block", "root").agg(F.sum("load").alias("load"))
     blocks = classes.groupBy("block").agg(
         *named(classes=F.count("*"), load=F.sum("load"), core=F.max(F.struct("load", "root")))
@@ -132,7 +142,43 @@ def link_until_connected(entries: DataFrame, items: DataFrame, find_pairs: PairF
     unfinished = planned.where("slabs > 1").select(entries.columns)
     if unfinished.isEmpty():
         return links
-    return links.union(_link_in_tiles(_around_cores(unfinished, links), items, find_pairs))
+    return links.union(_link_in_tiles(_around_cores(unfinished, _roots(links)), items, find_pairs))
+
+
+def _links_within(cliques: DataFrame) -> DataFrame:
+    totals = cliques.groupBy("clique").agg(*named(root=F.min("id"), total=F.sum("copies")))
+    members = cliques.join(stage(totals, "clique-sizes"), "clique")
+    return stage(members.selectExpr("id", "root", "total - copies AS n_links"), "links")
+
+
+def link_around_cliques(
+    entries: DataFrame, items: DataFrame, find_pairs: PairFinder, find_cliques: CliqueFinder
+) -> DataFrame:
+    """Like `link_all`, but the links within a clique are counted without a look at its pairs.
+
+    Near copies crowd the blocks that they share, so the items whose fullest block is the same
+    are offered to `find_cliques` as one group.
+    """
+    loads = entries.groupBy("block").agg(F.sum("load").alias("crowd"))
+    crowds = stage(loads.where(F.col("crowd") > CROWDED_SLABS), "crowds")
+    if crowds.isEmpty():
+        return link_all(entries, items, find_pairs)
+    crowded = stage(entries.join(crowds, "block"), "crowded-entries")
+    fullest = F.max(F.struct("crowd", "block"))["block"].alias("clique")
+    groups = stage(items.join(crowded.groupBy("id").agg(fullest), "id"), "crowded-items")
+    known = _links_within(stage(find_cliques(groups).select("id", "copies", "clique"), "cliques"))
+
+    def find_others(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray | None) -> Pairs:
+        roots = tile["root"].to_numpy()
+        for a, b in find_pairs(tile, left, right):
+            apart = roots[a] != roots[b]
+            yield a[apart], b[apart]
+
+    roomy = _cut_into_slabs(entries.join(crowds, "block", "anti"), 1)
+    planned = roomy.withColumn("open_slabs", F.col("slabs")).unionByName(
+        _around_cores(crowded.drop("crowd"), known)
+    )
+    return known.union(_link_in_tiles(planned, _rooted(items, known), find_others))
 
 
 def with_classes(members: DataFrame, originals: DataFrame, links: DataFrame) -> DataFrame:

@@ -45,6 +45,25 @@ def test_links_equal_brute_force_in_tiles_and_in_cells(spark, slab_vectors, has_
     assert tuples(find_near_vectors(rows, search)) == brute_force(ids, vectors, labels)
 
 
+def test_a_group_of_near_copies_is_counted_without_searching_all_its_pairs(spark):
+    """Around the group lies a halo that links with only some of it, and some rows are equal."""
+    searched = spark.sparkContext.accumulator(0)
+
+    class CountingSearch(CollisionSearch):
+        def candidates(self, queries, points):
+            searched.add(len(queries) * len(points))
+            return CollisionSearch.candidates(self, queries, points)
+
+    draw = np.random.default_rng(11)
+    spreads = np.repeat([0, 0.05, 0.35, 10], [30, 1400, 40, 30])[:, None]
+    vectors = draw.standard_normal(32) + spreads * draw.standard_normal((1500, 32))
+    ids, scales = draw.permutation(1500).tolist(), draw.choice([1e-200, 1, 1e200], (1500, 1))
+    rows = frame(spark, EMBEDDINGS, zip(ids, (vectors * scales).tolist(), [1] * 1500))
+    found = find_near_vectors(rows, CountingSearch(slab_vectors=200))
+    assert tuples(found) == brute_force(ids, vectors, np.ones(1500))
+    assert 0 < searched.value < 1500 * 100
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(odd)]
