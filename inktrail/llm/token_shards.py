@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inktrail.llm.batches import cut_bytes, offsets_of, text_slices
@@ -102,8 +102,7 @@ class TokenShards:
             tokens = shard.tokens.access(places).astype(np.int64)
             return {"position": shard.start + places, "token": tokens}
 
-        overlaps = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)
-        return _map_shards(self._placed().where(overlaps), access, "position bigint, token bigint")
+        return _map_shards(self._holding(start, stop), access, "position bigint, token bigint")
 
     def count(self, tokens: Sequence[int]) -> DataFrame:
         """How many `occurrences` each `token` has in a corpus that is not empty."""
@@ -130,10 +129,22 @@ class TokenShards:
 
         return _map_shards(self._placed(), locate, "position bigint, doc_id bigint, offset bigint")
 
-    def _placed(self) -> DataFrame:
+    def _holding(self, start: int, stop: int) -> DataFrame:
+        """The shards with these positions, by a filter that lets Parquet skip all other planes."""
+        number, begins = F.col("range"), F.col("start")
+        overlapping = self._placed().where((begins < stop) & (begins + F.col("n_tokens") > start))
+        stored = F.struct(number, (begins - F.col("range_start")).alias("start"))
+        first, last = overlapping.agg(F.min(stored), F.max(stored)).first()
+        if first is None:
+            return overlapping.limit(0)
+        from_first = (number > first.range) | ((number == first.range) & (begins >= first.start))
+        to_last = (number < last.range) | ((number == last.range) & (begins <= last.start))
+        return self._placed(from_first & to_last)
+
+    def _placed(self, wanted: Column | str = "true") -> DataFrame:
         """There is one range per shuffle partition of the writer, few enough to broadcast."""
         ranges = self.spark.read.schema(_RANGES).parquet(f"{self.path}/ranges")
-        placed = self.shard_rows().join(F.broadcast(ranges), "range")
+        placed = self.shard_rows().where(wanted).join(F.broadcast(ranges), "range")
         return placed.withColumn("start", F.col("range_start") + F.col("start"))
 
 

@@ -63,3 +63,15 @@ def test_the_sample_corpus_makes_the_round_trip(spark, data_dir):
     expected = expected_documents(zip(docs.doc_id, docs.text))
     digests = [(*row, zlib.crc32(ids)) for *row, ids in expected]
     assert tuples(stored_token_ids(spark, data_dir)) == digests
+
+
+def test_a_short_read_lets_the_scan_skip_other_shards(spark, tmp_path, capsys):
+    docs = documents_of(spark, ["one two three"] * 9)
+    written = write_token_shards(docs, str(tmp_path), tokenizer_file(VOCABULARY), 0, shard_tokens=4)
+    span = written.tokens_between(11, 16)
+    assert tuples(span.where("token = 0")) == [(11, 0), (15, 0)]
+    span.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(start,8)" in plan and "LessThanOrEqual(start,12)" in plan
+    assert written.tokens_between(-5, 99).count() == 36
+    assert written.tokens_between(36, 99).isEmpty()
