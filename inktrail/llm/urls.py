@@ -8,12 +8,17 @@ and a second one, within each of these, the nested path prefixes.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.llm.columns import lower_ascii, named, text_or_empty
+from inktrail.llm.columns import digest, lower_ascii, named, nest, text_or_empty, unnest
 from inktrail.llm.prefix_join import join_prefixes
+from inktrail.llm.staging import stage
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# What may surround a host's name: a user before it, final dots and a port after it.
+_AROUND_HOST = r"(?s)\A.*@|(?<!\.)\.*+(?::\d*+)?\z"
+# A percent sign that is not the escape of a letter, a digit or one of "-._~".
+_OTHER_PERCENT = r"(?i)%(?![46][1-9a-f]|[57][0-9a]|3[0-9]|2[de]|5f|7e)"
 
 
 def _host_key(host: Column) -> Column:
@@ -61,3 +66,50 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     decided = in_paths.groupBy("item").agg(F.max(F.array_max("matches")).alias("best"))
     verdict = F.coalesce("best.verdict", F.lit(default))
     return decided.select("item.*", "best.rule", verdict.alias("verdict"))
+
+
+def _decode_unreserved(url: Column) -> Column:
+    """Decode only the escapes that cannot change where the parts of a URL end."""
+    protected = F.regexp_replace(url, _OTHER_PERCENT, "%25")
+    return F.url_decode(F.replace(protected, F.lit("+"), F.lit("%2B")))
+
+
+def _resolve_dots(path: Column) -> Column:
+    def follow(above: Column, segment: Column) -> Column:
+        parent = F.slice(above, 1, F.greatest(F.size(above) - 1, F.lit(0)))
+        deeper = F.array_append(above, segment)
+        return F.when(segment == ".", above).when(segment == "..", parent).otherwise(deeper)
+
+    relative = F.substr(F.regexp_replace(path, r"/\.\.?\z", "$0/"), F.lit(2))
+    segments = F.aggregate(F.split(relative, "/"), F.array().cast("array<string>"), follow)
+    resolved = F.when(path.contains("/."), F.array_join(segments, "/")).otherwise(relative)
+    return F.concat(F.lit("/"), resolved)
+
+
+def canonical_url(url: Column) -> Column:
+    """One spelling, `://host/path`, for all addresses that a rule should treat alike.
+
+    Scheme, user, port, query, fragment and the host's final dots go. As in RFC 3986, needless
+    escapes are decoded, `.` and `..` are resolved and an empty path is `/`. A URL that is null or
+    lacks `://` becomes empty.
+    """
+    plain = _decode_unreserved(url)
+    authority, path = (F.regexp_extract(plain, _HOST_AND_PATH, part) for part in (1, 2))
+    host = lower_ascii(F.regexp_replace(authority, _AROUND_HOST, ""))
+    address = F.concat(F.lit("://"), host, _resolve_dots(path))
+    return F.when(url.contains("://"), address).otherwise("")
+
+
+def drop_blocked_pages(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+    """The rows whose `url` is allowed in its canonical spelling, unchanged and with all columns.
+
+    Each address is judged once, however many rows have it, and repeated rows stay or go together.
+    A URL that is null or lacks `://` gets the `default` verdict. Either table may be empty.
+    """
+    address = canonical_url(text_or_empty("url"))
+    addresses = pages.select(address.alias("url")).distinct()
+    verdicts = judge_urls(addresses.withColumn("page_id", digest(F.col("url"))), rules, default)
+    blocked = verdicts.where(F.col("verdict") == BLOCK).select(F.col("page_id").alias("address"))
+    # Between two plain scans, adaptive execution can split the join on a very common address.
+    keyed = nest(pages, address=digest(address))
+    return unnest(keyed.join(stage(blocked, "blocked-addresses"), "address", "anti"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from inktrail.llm.expected import URL_VERDICTS_SQL
 from inktrail.llm.prefix_join import join_prefixes
 from inktrail.llm.queries import URL_RULES, url_verdicts
-from inktrail.llm.urls import ALLOW, BLOCK, judge_urls
+from inktrail.llm.urls import ALLOW, BLOCK, canonical_url, drop_blocked_pages, judge_urls
 from tests.builders import frame, tuples
 from tests.llm.corpus import assert_equals_sql, with_clashing_columns
 
@@ -42,6 +42,22 @@ CASES = {
     "http://a.test/a/long/path": ("a.test", "/a/long/path", "test/a/long/path", ALLOW),
 }
 
+# Each URL with its canonical spelling and the verdict on that.
+SPELLINGS = {
+    None: ("", ALLOW),
+    "example.net/": ("", ALLOW),
+    "http://example.net": ("://example.net/", BLOCK),
+    "https://a.org@b@Example.NET.:8080?q": ("://example.net/", BLOCK),
+    "http://example.net@example.org/": ("://example.org/", ALLOW),
+    "http://example%2Ecom/%64%65/x": ("://example.com/de/x", BLOCK),
+    "http://example.com/../en/.././de/x/..": ("://example.com/de/", BLOCK),
+    "http://example.net/en/%2e%2e/x": ("://example.net/x", BLOCK),
+    "http://example.net:80/en/.a/...": ("://example.net/en/.a/...", ALLOW),
+    "http://example.com/de%2Fé+%2564%zz%": ("://example.com/de%2Fé+%2564%zz%", ALLOW),
+    "http://[::1]:80/a//b": ("://[::1]/a//b", ALLOW),
+    "http://example.com" + "/a/.." * 5000 + "/de/": ("://example.com/de/", BLOCK),
+}
+
 
 def test_the_sweep_finds_every_prefix_and_splits_a_hot_key(spark):
     draw = random.Random(11)
@@ -70,5 +86,21 @@ def test_either_table_may_be_empty(spark):
     assert judge_urls(pages.limit(0), rules).isEmpty()
 
 
+def test_every_spelling_of_an_address_has_one_canonical_form(spark):
+    pages = frame(spark, PAGES, enumerate(SPELLINGS))
+    expected = [(n, canonical) for n, (canonical, _) in enumerate(SPELLINGS.values())]
+    assert tuples(pages.withColumn("url", canonical_url(F.col("url")))) == expected
+
+
+def test_no_spelling_gets_a_page_past_a_rule(spark):
+    rows, rules = [(0, None), *enumerate(SPELLINGS)], frame(spark, RULES, URL_RULES)
+    pages = with_clashing_columns(frame(spark, PAGES, rows)).withColumn("address", F.lit(1))
+    kept = drop_blocked_pages(pages, rules)
+    assert kept.columns == pages.columns
+    assert tuples(kept, "page_id", "url") == [row for row in rows if SPELLINGS[row[1]][1] == ALLOW]
+    assert drop_blocked_pages(pages, rules.limit(0), BLOCK).isEmpty()
+    assert drop_blocked_pages(pages.limit(0), rules).isEmpty()
+
+
 def test_on_the_sample_pages(spark, data_dir):
     assert_equals_sql(url_verdicts(spark, data_dir), data_dir, "pages", URL_VERDICTS_SQL)
