@@ -9,6 +9,7 @@ class Table:
 
     A store merges rows by `key`, and keeps a folder for each value of the SQL expression `part`,
     a number or a month. `unique` is the natural key of a table whose `id` is a surrogate.
+    A table that `has_large_rows` is stored so that a scan holds only a few of them at a time.
     """
 
     name: str
@@ -16,6 +17,7 @@ class Table:
     key: tuple[str, ...] = ()
     part: str | None = None
     unique: tuple[str, ...] = ()
+    has_large_rows: bool = False
 
     @property
     def columns(self) -> list[str]:

@@ -7,10 +7,10 @@ service may answer differently the second time.
 
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +27,16 @@ from inktrail.sources.pages import (
 )
 from inktrail.sources.store import Snapshot, Store, Transaction
 
+LANDED_PAGES = replace(LISTING_PAGES, has_large_rows=True)
+
 # Landed answers keep the reason why a request failed.
 LANDED_RECIPIENTS = RECIPIENT_DOCS.widened(error="string")
 LANDED_ENVELOPES = ENVELOPE_DOCS.widened(error="string")
 
+# A worker hands its answers on once they add up to this much text. No answer is split or cut.
+_BATCH_CHARS = 1_000_000
+_ANSWER_FIELDS = {"body": pa.string(), "error": pa.string(), "fetched_at": pa.timestamp("us")}
+
 
 class ExtractionError(RuntimeError):
     """A needed page could not be had. Nothing of the extraction is visible."""
@@ -72,15 +78,21 @@ class Service:
 
         def request_all(batches):
             for batch in batches:
-                values = batch[key].tolist()
-                for start in range(0, len(values), PAGE_SIZE):
-                    yield pd.DataFrame(
-                        (value, *request(value), datetime.now(timezone.utc).replace(tzinfo=None))
-                        for value in values[start : start + PAGE_SIZE]
-                    )
+                fields = pa.schema({key: batch[key].type} | _ANSWER_FIELDS)
+                rows, chars = [], 0
+                for value in batch[key].to_pylist():
+                    body, error = request(value)
+                    now = datetime.now(timezone.utc).replace(tzinfo=None)
+                    rows.append({key: value, "body": body, "error": error, "fetched_at": now})
+                    chars += len(body or error or "")
+                    if chars >= _BATCH_CHARS:
+                        yield pa.RecordBatch.from_pylist(rows, fields)
+                        rows, chars = [], 0
+                if rows:
+                    yield pa.RecordBatch.from_pylist(rows, fields)
 
         schema = f"{key} {kind}, body string, error string, fetched_at timestamp_ntz"
-        return keys.repartition(self.connections).mapInPandas(request_all, schema)
+        return keys.repartition(self.connections).mapInArrow(request_all, schema)
 
 
 def request_bound(since: datetime) -> str:
@@ -106,7 +118,7 @@ def _land_listing(run: Transaction, service: Service, from_date: str, status: st
     while True:
         offsets = run.store.spark.range(wave.start, wave.stop, wave.step).toDF("start_position")
         responses = service.request_each(offsets, lambda at: list_page(from_date, status, at))
-        land(LISTING_PAGES, responses.withColumns(labels))
+        land(LANDED_PAGES, responses.withColumns(labels))
         landed = run.read(LISTING_PAGES)
         walk = walk_listings(page_headers(landed))
         missing = audit_listings(walk).first()["failed_offset"]

@@ -27,6 +27,13 @@ EARLIER_COMMITS = "earlier_commits"
 # The name of the only part of a table that is not divided.
 _WHOLE = "*"
 
+# A scan loads thousands of rows at once whatever their size, but never more than one row group.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 4 * 1024 * 1024,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 10,
+}
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed first. Nothing of this run is visible; run it again."""
@@ -184,9 +191,11 @@ class Transaction(Snapshot):
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{table.name}/{uuid.uuid4().hex}"
         path = f"{self.store.root}/{folder}"
+        options = _SMALL_ROW_GROUPS if table.has_large_rows else {}
         if not table.part:
-            rows.write.parquet(path)
+            rows.write.options(**options).parquet(path)
             return {_WHOLE: folder}
-        rows.withColumn("part", _part(table)).write.partitionBy("part").parquet(path)
+        rows = rows.withColumn("part", _part(table))
+        rows.write.options(**options).partitionBy("part").parquet(path)
         written = (name for name in Folder(self.store.spark, path).names() if "=" in name)
         return {name.removeprefix("part="): f"{folder}/{name}" for name in written}

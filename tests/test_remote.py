@@ -1,8 +1,11 @@
 """Pulling through fetch functions. They are local, so that Spark can send them to its workers."""
 
 import json
+import random
+import weakref
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from inktrail.schemas import ENVELOPES, LISTING_PAGES, RECIPIENTS, SYNC_STATE
@@ -74,6 +77,41 @@ def test_a_missing_or_corrupt_page_fails_the_run(store, calls, second_page):
     assert store.latest_version() == 0
 
 
+def test_large_answers_arrive_whole_without_piling_up_in_a_worker(spark):
+    class Answer(str):
+        """Text that can be watched through a weak reference."""
+
+    # Made-up filler, which stands for a page of long documents.
+    filler, given = "é\N{MEMO}" * 200_000, []
+
+    def fetch(at):
+        held = sum(earlier() is not None for earlier in given)
+        answer = Answer(f"{at} {held} {filler}")
+        given.append(weakref.ref(answer))
+        return answer
+
+    answers = Service(fetch, fetch, connections=1).request_each(spark.range(25), fetch)
+    rows = [(at, error, *body.split()) for at, body, error, _ in tuples(answers)]
+    assert [row[:3] for row in rows] == [(at, None, str(at)) for at in range(25)]
+    assert all(text == filler for *_, text in rows)
+    assert max(int(held) for *_, held, _ in rows) <= 3
+
+
+def test_landed_pages_can_be_scanned_a_few_megabytes_at_a_time(store):
+    def list_page(from_date, status, start):
+        # Made-up filler that does not compress.
+        filler = random.Random(start).randbytes(250_000).hex()
+        return json.dumps({"totalSetSize": "4000", "envelopes": [], "filler": filler})
+
+    service = Service(list_page, str, connections=1)
+    pages = extract_changes(store, service, NOW).read(LISTING_PAGES)
+    expected = [(start, list_page("", "", start)) for start in range(0, 4000, 100)]
+    assert tuples(pages, "start_position", "body") == expected
+    files = map(pq.read_metadata, pages.inputFiles())
+    groups = [file.row_group(n) for file in files for n in range(file.num_row_groups)]
+    assert max(group.total_byte_size for group in groups) < 6_000_000
+
+
 def test_envelopes_are_fetched_again_by_id(spark, store, calls):
     service = service_of(calls, envelopes={"a": document("a", "completed"), "b": document("B")})
     ids = spark.sql("VALUES ('a'), ('a'), ('b'), ('gone'), (NULL) AS ids(envelope_id)")
