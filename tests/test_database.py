@@ -1,6 +1,8 @@
 """Publication to an embedded database that lives in this process."""
 
+import re
 import uuid
+from contextlib import closing
 from datetime import datetime
 
 import pytest
@@ -10,7 +12,7 @@ from inktrail.plans import syncs
 from inktrail.plans.common import seeded_store
 from inktrail.reports.views import all_views
 from inktrail.schemas import ENVELOPE_FEED, ENVELOPES, RECIPIENT_DOCS, RECIPIENTS, SYNCED_TABLES
-from inktrail.sources.database import Load, embedded_database
+from inktrail.sources.database import Load, _Connection, embedded_database
 from inktrail.sources.inputs import read_tables
 from inktrail.sources.store import Store
 from inktrail.sync.mirror import import_database, mirror_store
@@ -32,6 +34,26 @@ def database(spark):
     return embedded_database(spark, uuid.uuid4().hex)
 
 
+@pytest.fixture
+def table_scans(spark, monkeypatch):
+    """How often each full scan starts, with no room for hash joins, as under a large load."""
+    starts, execute = [], _Connection.execute
+
+    def counted(sql, statement):
+        execute(sql, "CALL SYSCS_UTIL.SYSCS_SET_RUNTIMESTATISTICS(1)")
+        execute(sql, statement)
+        report = sql._statement.executeQuery("VALUES SYSCS_UTIL.SYSCS_GET_RUNTIMESTATISTICS()")
+        with closing(report):
+            report.next()
+            plan = report.getString(1) or ""
+        starts.extend(map(int, re.findall(r"(?s)Table Scan .*?Number of opens = (\d+)", plan)))
+
+    monkeypatch.setattr(_Connection, "execute", counted)
+    spark._jvm.System.setProperty("derby.language.maxMemoryPerTable", "0")
+    yield starts
+    spark._jvm.System.clearProperty("derby.language.maxMemoryPerTable")
+
+
 def test_values_survive_and_a_second_publication_replaces_the_first(spark, database):
     rows = [
         {"subject": "", "created_at": datetime(2024, 3, 10, 2, 30, 0, 1), "hours_to_sign": -0.01},
@@ -50,6 +72,17 @@ def test_rows_that_a_retried_task_loads_again_arrive_once(spark, database):
     assert tuples(database.read_table(ENVELOPES)) == tuples(envelopes)
 
 
+@pytest.mark.parametrize("copies", [1, 2])
+def test_changed_rows_are_replaced_without_a_scan_for_each(spark, database, table_scans, copies):
+    changed = envelopes_of(spark, [{"status": "completed"}] * 60).where("id > 40")
+    stored = envelopes_of(spark, [{"status": "sent"}] * 50)
+    database.publish([Load(ENVELOPES, stored)])
+    sent = changed.crossJoin(spark.range(copies).select())
+    database.publish([Load(ENVELOPES, sent, is_whole=False)])
+    assert max(table_scans) == 1
+    assert tuples(database.read_table(ENVELOPES)) == tuples(stored.where("id <= 40").union(changed))
+
+
 def test_a_repeated_key_without_a_null_fails_and_changes_no_table(spark, database):
     def publish(status, recipient_id):
         people = recipients_of(spark, [{"recipient_id": recipient_id}] * 2)
